@@ -1,0 +1,165 @@
+"""Exact searches by distance that do not compare all pairs in a crowded district.
+
+Both searches walk down a tree of cells, one join per level. A cell with few sites lists them. A crowded cell
+lists at most 64 smaller boxes instead, each with one site as a sample. The distance to a box is a lower bound
+for all its sites and the distance to its sample an upper bound for the nearest, so most boxes are never opened.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from placelake.functions.geo import AXES, chord_m, great_circle_m, in_space
+from placelake.lake.scratch import materialize
+from placelake.operators.components import connected_components
+from placelake.operators.joins import StoredLookup, join_lookup
+
+SITES_PER_LEAF = 32
+# Far more than the rounding error of a distance, so that pruning never loses a site to rounding.
+SLACK_M = 1e-6
+
+_BOX = [f"{end}_{axis}" for axis in AXES for end in ("min", "max")]
+_EXTENT = "greatest(max_x - min_x, max_y - min_y, max_z - min_z)"
+
+
+def nearest_within(
+    points: DataFrame, sites: DataFrame, radius_m: float, tie_order: Sequence[Column | str], leaf: int = SITES_PER_LEAF
+) -> DataFrame:
+    """Add to each distinct row of ``points`` the ``nearest`` site within the radius and its ``distance_m``.
+
+    Both tables have ``lat`` and ``lon``. ``nearest`` is a struct of the site's ``tie_order``, whose ascending
+    keys also settle equal distances. Both columns are null if no site is in reach.
+    """
+    key, reach = points.columns, chord_m(radius_m) + SLACK_M
+    side = 2 * reach
+    best_per_position = sites.groupBy("lat", "lon").agg(F.min(F.struct(*tie_order)).alias("identity"))
+    located = best_per_position.withColumns(in_space()).select(
+        F.expr(f"xxhash64({_cube(side)}) AS cell"), F.struct(*AXES, "lat", "lon", "identity").alias("site")
+    )
+    frontier = _in_cells_between(points.withColumns(in_space()), f"{{0}} - {reach}D", f"{{0}} + {reach}D", side)
+    frontier = frontier.withColumn("reach", F.lit(reach))
+
+    found = [points]
+    for entries, is_last in _levels(located, leaf):
+        step = _within_reach(frontier, entries)
+        if not is_last:
+            to_sample = F.expr("sqrt(pow(x - site.x, 2) + pow(y - site.y, 2) + pow(z - site.z, 2))")
+            tighter = F.least("reach", F.min(to_sample).over(Window.partitionBy(*key)) + SLACK_M)
+            step = materialize(step.withColumn("reach", tighter).where("to_box <= reach"))
+            frontier = _opened(step)
+        found.append(step.where("child IS NULL").select(*key, _to_site().alias("distance_m"), "site.identity"))
+    closest = F.expr(f"min(struct(distance_m, identity)) FILTER (WHERE distance_m <= {radius_m}D) AS best")
+    candidates = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+    return candidates.groupBy(*key).agg(closest).selectExpr(*key, "best.identity AS nearest", "best.distance_m")
+
+
+def chain_nearby(points: DataFrame, by: str, radius_m: float, leaf: int = SITES_PER_LEAF) -> DataFrame:
+    """Add ``chain``, shared by all rows with equal text in ``by`` that steps of at most the radius connect.
+
+    Space is cut into cubes whose diagonal is just under the radius. The rows of one cube are connected without
+    being compared, so the graph has one node per cube, and a bounded number of edges per node.
+    """
+    reach = chord_m(radius_m) + SLACK_M
+    side = (reach - 2 * SLACK_M) / math.sqrt(3)
+    placed = materialize(points.withColumns(in_space()).selectExpr("*", f"concat_ws(' ', {by}, {_cube(side)}) AS node"))
+    pairs = materialize(_neighbouring_cubes(placed, by, side, reach, radius_m))
+    links = [pairs.where("is_linked").select("a", "b")]
+    undecided = pairs.where("NOT is_linked").select("a", "b")
+    if not undecided.isEmpty():
+        links += _linked_pairs(undecided, placed, reach, radius_m, leaf)
+    chained = join_lookup(placed, connected_components(reduce(DataFrame.union, links)), ["node"], "left")
+    return chained.selectExpr(*points.columns, "coalesce(component, node) AS chain")
+
+
+def _neighbouring_cubes(placed: DataFrame, by: str, side: float, reach: float, radius_m: float) -> DataFrame:
+    """The cubes ``a`` and ``b`` whose boxes are within reach; ``is_linked`` if their samples already are.
+
+    Cubes meet in blocks of 12 x 12 x 12, so geometry bounds the size of a join group.
+    """
+    block = 12 * side
+    cubes = placed.groupBy(by, "node").agg(*_bounding_box(""), F.expr("min(struct(lat, lon)) AS sample"))
+    corner = ", ".join(f"floor(min_{axis} / {block}D)" for axis in AXES)
+    at_home = cubes.selectExpr(by, f"xxhash64({corner}) AS cell", f"struct(node, sample, {', '.join(_BOX)}) AS a")
+    visiting = _in_cells_between(cubes, f"min_{{0}} - {reach + side}D", f"max_{{0}} + {reach}D", block)
+    gap = " + ".join(f"pow(greatest(a.min_{axis} - b.max_{axis}, b.min_{axis} - a.max_{axis}, 0D), 2)" for axis in AXES)
+    is_linked = great_circle_m("a.sample.lat", "a.sample.lon", "b.sample.lat", "b.sample.lon") <= radius_m
+    return (
+        at_home.join(visiting.selectExpr(by, "cell", f"struct(node, sample, {', '.join(_BOX)}) AS b"), [by, "cell"])
+        .where(f"a.node < b.node AND sqrt({gap}) <= {reach}D")
+        .select(F.expr("a.node AS a"), F.expr("b.node AS b"), is_linked.alias("is_linked"))
+    )
+
+
+def _linked_pairs(pairs: DataFrame, placed: DataFrame, reach: float, radius_m: float, leaf: int) -> list[DataFrame]:
+    """The pairs of cubes with some two points within the radius. A pair leaves the search at its first link."""
+    positions = placed.select("node", *AXES, "lat", "lon")
+    targets = join_lookup(positions, pairs.selectExpr("b AS node").distinct(), ["node"], "left_semi").distinct()
+    sites = targets.select(F.col("node").alias("cell"), F.struct(*AXES, "lat", "lon").alias("site"))
+    frontier = join_lookup(positions.withColumnRenamed("node", "a"), pairs, ["a"])
+    frontier = frontier.selectExpr("*", "b AS cell", f"{reach}D AS reach")
+    links = []
+    for entries, is_last in _levels(sites, leaf):
+        step = _within_reach(frontier, entries)
+        linked = StoredLookup(step.where(_to_site() <= radius_m).select("a", "b").distinct())
+        links.append(linked.rows)
+        if is_last:
+            break
+        frontier = materialize(linked.join(_opened(step), ["a", "b"], "left_anti"))
+        if frontier.isEmpty():
+            break
+    return links
+
+
+def _levels(sites: DataFrame, leaf: int) -> Iterator[tuple[StoredLookup, bool]]:
+    """For ``sites`` (``cell``, ``site``), each level's entries (``cell``, ``child``, box, ``site``) and if it is the last.
+
+    ``child`` is the cell that a box becomes on the next level, and null for a single site. A crowded cell is
+    split along its own bounding box, so a tight cluster is reached in one step however large its cell is.
+    """
+    while True:
+        stored = StoredLookup(sites)
+        boxes = stored.rows.groupBy("cell").agg(F.count("*").alias("n"), *_bounding_box("site."))
+        crowded = StoredLookup(boxes.where(f"n > {leaf:d} AND {_EXTENT} > {SLACK_M}"))
+        as_entry = ["cell", "bigint(NULL) AS child", *(f"site.{name[-1]} AS {name}" for name in _BOX), "site"]
+        if not crowded.count:
+            yield stored.select(*as_entry), True
+            return
+        quarter = ", ".join(f"least(floor(4 * (site.{axis} - min_{axis}) / {_EXTENT}), 3)" for axis in AXES)
+        split = crowded.join(stored.rows, ["cell"]).selectExpr("cell", f"xxhash64(cell, {quarter}) AS child", "site")
+        children = split.groupBy("cell", "child").agg(*_bounding_box("site."), F.min("site").alias("site"))
+        singles = crowded.join(stored.rows, ["cell"], "left_anti").selectExpr(*as_entry)
+        yield StoredLookup(singles.unionByName(children)), False
+        sites = split.selectExpr("child AS cell", "site")
+
+
+def _within_reach(frontier: DataFrame, entries: StoredLookup) -> DataFrame:
+    gap = " + ".join(f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D), 2)" for axis in AXES)
+    met = entries.join(frontier, ["cell"]).selectExpr("*", f"sqrt({gap}) AS to_box")
+    return met.where("to_box <= reach").drop("cell", *_BOX)
+
+
+def _opened(step: DataFrame) -> DataFrame:
+    return step.where("child IS NOT NULL").withColumnRenamed("child", "cell").drop("site", "to_box")
+
+
+def _in_cells_between(rows: DataFrame, low: str, high: str, side: float) -> DataFrame:
+    """Each row once per grid ``cell`` between two corners, given as SQL with ``{0}`` for the axis."""
+    for axis in AXES:
+        span = f"sequence(floor(({low.format(axis)}) / {side}D), floor(({high.format(axis)}) / {side}D))"
+        rows = rows.selectExpr("*", f"explode({span}) AS _{axis}")
+    return rows.selectExpr("*", "xxhash64(_x, _y, _z) AS cell").drop("_x", "_y", "_z")
+
+
+def _cube(side: float) -> str:
+    return ", ".join(f"floor({axis} / {side}D)" for axis in AXES)
+
+
+def _bounding_box(prefix: str) -> list[Column]:
+    return [F.expr(f"{end}({prefix}{axis}) AS {end}_{axis}") for axis in AXES for end in ("min", "max")]
+
+
+def _to_site() -> Column:
+    return great_circle_m("lat", "lon", "site.lat", "site.lon")
