@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelake.functions.clock import instant
-from placelake.lake import Lake, catalog
+from placelake.lake import Lake, Table, catalog
 from placelake.operators.places import score_places, top_places
 from placelake.operators.recommend import recommend, timetable
 from placelake.operators.survey import count_archetypes, sort_archetypes
@@ -18,23 +18,18 @@ log = logging.getLogger(__name__)
 
 
 def publish_locations(lake: Lake, locations: DataFrame) -> DataFrame:
-    """Publish the top places among the valid ``locations`` and return them. If there are none, the old table stays."""
-    table = catalog.GOLD_LOCATIONS
-    published = lake.publish_guarded(table, top_places(score_places(locations)), guard=locations)
-    return lake.read(table) if published else lake.empty(table)
+    """Publish the top places among the valid ``locations`` and return them."""
+    return _publish(lake, catalog.GOLD_LOCATIONS, top_places(score_places(locations)), locations)
 
 
 def publish_features(lake: Lake, answers: DataFrame) -> DataFrame:
-    """Publish the counts of ``answers`` per archetype and return them. If there are none, the old table stays."""
-    table = catalog.GOLD_FEATURES
-    published = lake.publish_guarded(table, sort_archetypes(count_archetypes(answers)), guard=answers)
-    return lake.read(table) if published else lake.empty(table)
+    """Publish the number of ``answers`` per archetype and return them."""
+    return _publish(lake, catalog.GOLD_FEATURES, sort_archetypes(count_archetypes(answers)), answers)
 
 
 def publish_weather(lake: Lake, runs: DataFrame) -> DataFrame:
     """Publish the reading of the newest run and return it. No other response is parsed."""
-    lake.publish_guarded(catalog.CONTEXT_WEATHER, parse_weather(newest_run(runs)), guard=runs)
-    return lake.read(catalog.CONTEXT_WEATHER)
+    return _publish(lake, catalog.CONTEXT_WEATHER, parse_weather(newest_run(runs)), runs)
 
 
 def context_at(spark: SparkSession, as_of: datetime, weather: str) -> DataFrame:
@@ -69,3 +64,8 @@ def publish_recommendations(
 def count_published(lake: Lake) -> int:
     """The number of recommendations that readers of the lake see."""
     return lake.read(catalog.RECOMMENDATIONS).count()
+
+
+def _publish(lake: Lake, table: Table, rows: DataFrame, source: DataFrame) -> DataFrame:
+    """``rows`` as read back. For an empty ``source`` there are none, although the old table stays."""
+    return lake.read(table) if lake.publish_guarded(table, rows, guard=source) else lake.empty(table)

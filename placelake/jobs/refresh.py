@@ -9,20 +9,11 @@ from placelake.functions.clock import instant
 from placelake.jobs import gold, silver
 from placelake.lake import Lake, catalog
 from placelake.lake.scratch import scratch_scope
+from placelake.operators.weather import parse_weather
 from placelake.session import run_together
+from placelake.sources.tables import Inputs
 from placelake.vocabulary import DEFAULT_SEED
 
-REFRESHED_TABLES = (
-    catalog.SURVEY_DATA,
-    catalog.RULES_DATA,
-    catalog.LOCATIONS,
-    catalog.HOLIDAYS,
-    catalog.CONTEXT_WEATHER,
-    catalog.GOLD_LOCATIONS,
-    catalog.GOLD_FEATURES,
-    catalog.RECOMMENDATIONS,
-)
-
 
 @dataclass(frozen=True)
 class RawInputs:
@@ -33,6 +24,10 @@ class RawInputs:
     holidays: DataFrame | None = None
     run_contexts: DataFrame | None = None
 
+    @classmethod
+    def from_tables(cls, tables: Inputs) -> "RawInputs":
+        return cls(tables.landed_files, tables.bundled_files, tables.holidays, tables.run_contexts)
+
 
 def refresh_lake(
     inputs: RawInputs, lake: Lake, as_of: datetime | None = None, seed: int = DEFAULT_SEED, run_name: str | None = None
@@ -69,18 +64,19 @@ def refresh_silver(inputs: RawInputs, lake: Lake) -> None:
 
 def refresh_gold(runs: DataFrame | None, lake: Lake, as_of: datetime | None = None, seed: int = DEFAULT_SEED) -> int | None:
     """The second half of a refresh: derive gold from the lake's silver tables and publish the recommendations."""
-    if runs is None or runs.isEmpty():
-        runs = _run_without_weather(lake, as_of or datetime.now(timezone.utc))
+    stand_in = _run_without_weather(lake, as_of or datetime.now(timezone.utc))
     rules, holidays = lake.read(catalog.RULES_DATA), lake.read(catalog.HOLIDAYS)
     context, places, features, *_ = run_together(
         lake.spark,
-        lambda: gold.publish_weather(lake, runs),
+        lambda: gold.publish_weather(lake, stand_in if runs is None else runs),
         lambda: gold.publish_locations(lake, lake.read(catalog.LOCATIONS)),
         lambda: gold.publish_features(lake, lake.read(catalog.SURVEY_DATA)),
         lambda: lake.write(catalog.GOLD_RULES, rules),
         lambda: lake.write(catalog.GOLD_HOLIDAYS, holidays),
     )
-    if as_of is not None:
+    if context.isEmpty():
+        context = parse_weather(stand_in)
+    elif as_of is not None:
         context = context.withColumn("ts", instant(as_of))
     return gold.publish_recommendations(lake, context, places, features, rules, holidays, seed)
 

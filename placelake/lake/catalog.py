@@ -111,6 +111,8 @@ INVALID_ELEMENTS = Table(
     "lon double, center struct<lat: double, lon: double>, tags map<string, string>, reason string",
 )
 
+SILVER_TABLES = (SURVEY_DATA, RULES_DATA, LOCATIONS, HOLIDAYS)
+REFRESHED_TABLES = (*SILVER_TABLES, CONTEXT_WEATHER, GOLD_LOCATIONS, GOLD_FEATURES, RECOMMENDATIONS)
 RECOMMENDATION_INPUTS = (GOLD_LOCATIONS, GOLD_FEATURES, GOLD_RULES, CONTEXT_WEATHER, GOLD_HOLIDAYS)
 
 

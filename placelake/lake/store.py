@@ -113,7 +113,7 @@ class Lake:
             return
         number = max((int(revision["number"]) for revision in self._revisions(table)), default=0) + 1
         target = self.folder(table) / (f"revision={number:08d}" + (f"-{self.delivery}" if self.delivery else ""))
-        rows = rows.to(StructType.fromDDL(table.schema))
+        rows = rows.selectExpr(*table.columns).to(StructType.fromDDL(table.schema))
         if table.partition_by:
             rows = rows.withColumn(table.partition, F.expr(table.partition_by))
         for value in replacing:

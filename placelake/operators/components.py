@@ -57,11 +57,12 @@ def _chunk_contraction(pass_no: int, edges_per_chunk: int) -> Callable[[Iterator
     def contract_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n_held = [], 0
         for batch in batches:
-            held.append(batch)
-            n_held += len(batch)
-            if n_held >= edges_per_chunk:
-                yield contract(pd.concat(held))
-                held, n_held = [], 0
+            for start in range(0, len(batch), edges_per_chunk):
+                held.append(batch[start : start + edges_per_chunk])
+                n_held += len(held[-1])
+                if n_held >= edges_per_chunk:
+                    yield contract(pd.concat(held))
+                    held, n_held = [], 0
         if n_held:
             yield contract(pd.concat(held))
 

@@ -3,7 +3,7 @@
 import copy
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelake.lake.scratch import materialize, scratch_folder
@@ -62,6 +62,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     share = total // (4 * shuffle_partitions(rows.sparkSession)) + 1
     hot = F.broadcast(counts.where(f"_n > {share}").selectExpr(*on, f"ceil(_n / {share}) AS _salts"))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    spread = rows.join(hot, on, "left").withColumn("_salt", F.pmod(scatter(rows), salts))
     copies = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def scatter(rows: DataFrame) -> Column:
+    """A hash to salt by. A retried task repeats it, unlike ``rand``; copies of a row in different tasks differ in it."""
+    hashable = (name for name, data_type in rows.dtypes if "map<" not in data_type)
+    return F.xxhash64(F.spark_partition_id(), *hashable)

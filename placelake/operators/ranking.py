@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placelake.operators.joins import scatter
 from placelake.session import shuffle_partitions
 
 Order = Sequence[Column | str]
@@ -20,7 +21,7 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = (), rank: s
         return _numbered(rows.orderBy(*order).limit(k), by, order, rank)
     spark = rows.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark))))
+        salted = rows.withColumn("_salt", F.pmod(scatter(rows), F.lit(shuffle_partitions(spark))))
         rows = _numbered(salted, [*by, "_salt"], order, rank).where(f"{rank} <= {k:d}").drop("_salt", rank)
     return _numbered(rows, by, order, rank).where(f"{rank} <= {k:d}")
 

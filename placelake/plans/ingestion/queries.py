@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelake.jobs import gold, silver
-from placelake.jobs.refresh import REFRESHED_TABLES, RawInputs, refresh_lake, refresh_silver
+from placelake.jobs.refresh import RawInputs, refresh_lake, refresh_silver
 from placelake.lake import Lake, catalog
 from placelake.operators.recommend import RECOMMENDATION
 from placelake.plans.shared import publish_gold_inputs
@@ -27,7 +27,7 @@ def lake_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = _raw_inputs(spark, data_dir), Lake.temporary(spark)
     refresh_silver(inputs, lake.once("first"))
     refresh_lake(inputs, lake, run_name="first")
-    return file_audit.table_sizes(lake, REFRESHED_TABLES)
+    return file_audit.table_sizes(lake, catalog.REFRESHED_TABLES)
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a refresh sets aside, per silver table and reason, to show which exporter or file needs fixing."""
     lake = Lake.temporary(spark)
     refresh_silver(_raw_inputs(spark, data_dir), lake)
-    return file_audit.quarantine_summary(lake, tuple(table for table in REFRESHED_TABLES if table.layer == "silver"))
+    return file_audit.quarantine_summary(lake, catalog.SILVER_TABLES)
 
 
 def lake_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +96,7 @@ def lake_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
-    inputs = Inputs(spark, data_dir)
-    return RawInputs(inputs.landed_files, inputs.bundled_files, inputs.holidays, inputs.run_contexts)
+    return RawInputs.from_tables(Inputs(spark, data_dir))
 
 
 def _survey_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ _UNCLOSED_FIELD = rf'\A"{_QUOTED_TEXT}\z'
 
 def decode_lines(content: Column) -> Column:
     """The lines of a file: UTF-8 without its byte order mark, or all Latin-1 if a single byte is not UTF-8."""
-    text = F.coalesce(F.regexp_replace(utf8_text(content), r"\A﻿", ""), F.decode(content, "ISO-8859-1"))
+    text = F.coalesce(F.regexp_replace(utf8_text(content), r"\A\x{FEFF}", ""), F.decode(content, "ISO-8859-1"))
     return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"), 1)
 
 

@@ -39,9 +39,18 @@ def start_refresh(
 
 
 def start_allowed_categories(
-    runs: DataFrame, lake: Lake, rules: DataFrame, holidays: DataFrame, interval: str | None = None
+    runs: DataFrame,
+    lake: Lake,
+    interval: str | None = None,
+    rules: DataFrame | None = None,
+    holidays: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Append the categories allowed at each run's own instant. The job keeps no state."""
+    """Append the categories allowed at each run's own instant. The job keeps no state.
+
+    ``rules`` and ``holidays`` default to those that the lake holds when the job starts.
+    """
+    rules = lake.read(catalog.GOLD_RULES) if rules is None else rules
+    holidays = lake.read(catalog.GOLD_HOLIDAYS) if holidays is None else holidays
     return append_stream(allowed_categories(runs, rules, holidays), lake, catalog.ALLOWED_CATEGORIES, interval)
 
 

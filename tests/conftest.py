@@ -32,6 +32,15 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def any_dir(request, data_root) -> str:
+    """The ordinary tables, and then their copy with nulls, repeated rows and repeated keys."""
+    folder = data_root / request.param
+    if request.param == "odd" and not folder.exists():
+        pytest.skip("there is no copy of the tables with odd rows")
+    return str(folder)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -7,10 +8,12 @@ from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from placelake.lake import Lake, Table, catalog
 from placelake.plans.definitions import sql_definition
 from placelake.sources.tables import SCHEMAS
 
@@ -39,6 +42,12 @@ def element(name: str | None, amenity: str | None = "cafe", lat: float | None =
     return {**identity, "lat": lat, "lon": lon, "tags": {"name": name, "amenity": amenity}, **more}
 
 
+def map_file(*names: str) -> bytes:
+    """A map document with one cafe per name."""
+    cafes = [{"lat": -3.3, "lon": 114.6, "tags": {"name": name, "amenity": "cafe"}} for name in names]
+    return json.dumps({"elements": cafes}).encode()
+
+
 def run(context_id: int, ts: datetime, main: str | None = "Clear", temp: float = 30.0, area_id: int = 1) -> tuple:
     """A run whose weather call gave ``main``, or failed if that is None."""
     body = f'{{"weather": [{{"main": "{main}", "description": "langit"}}], "main": {{"temp": {temp}}}}}'
@@ -49,6 +58,16 @@ def request(request_id: int, ts: datetime, archetype: str | None = None, session
     return request_id, session_id, area_id, ts, ts, archetype
 
 
+def published(spark: SparkSession, **lengths: int) -> DataFrame:
+    """Recommendations with a list of the given length for each named archetype."""
+    rows = [
+        {"archetype": archetype, "nama_tempat": f"Tempat {rank}", "lat": -6.31e-05, "lon": 117.0, "rank_urutan": rank}
+        for archetype, length in lengths.items()
+        for rank in range(1, length + 1)
+    ]
+    return frame(spark, catalog.RECOMMENDATIONS.schema, rows)
+
+
 def rows_of(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     if columns:
@@ -93,6 +112,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_writes(monkeypatch: pytest.MonkeyPatch, failing: Table, after_writing: bool = False) -> Iterator[None]:
+    """Expect the block to fail, in the middle of a write to a table or right after one."""
+    write = Lake.write
+
+    def write_and_fail(lake: Lake, target: Table, rows: DataFrame, *more) -> None:
+        if target != failing:
+            return write(lake, target, rows, *more)
+        write(lake, target, rows if after_writing else rows.where("raise_error('made-up failure') IS NULL"), *more)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(Lake, "write", write_and_fail)
+        yield
+
+
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 

@@ -1,21 +1,54 @@
-"""Each query returns what its SQL definition says."""
+"""Each query returns what its SQL definition says, on the sample tables, on awkward ones and on empty ones."""
 
 import pytest
 
 from placelake.plans.definitions import all_queries, sql_names
-from tests.helpers import assert_same_rows, defined_by_sql, rows_of
+from placelake.sources.tables import SCHEMAS
+from tests.awkward_tables import awkward_tables
+from tests.helpers import NO_BROADCAST, assert_same_rows, defined_by_sql, rows_of, settings, table
 
 QUERIES = all_queries()
 DEFINED = [name for name in sql_names() if name in QUERIES]
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_root, name, tables):
-    folder = data_root / tables
-    if not folder.exists():
-        pytest.skip(f"there are no {tables} tables")
-    actual, expected = QUERIES[name](spark, str(folder)).toArrow(), defined_by_sql(str(folder), name)
+def write_tables(spark, folder, tables):
+    for name in SCHEMAS:
+        table(spark, name, tables.get(name, [])).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("awkward"), awkward_tables(seed=8))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), {})
+
+
+def compare(spark, folder, name):
+    actual, expected = QUERIES[name](spark, folder).toArrow(), defined_by_sql(folder, name)
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    assert expected.num_rows > 0
     assert_same_rows(rows_of(actual), rows_of(expected))
+    return expected.num_rows
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_the_sample_tables(spark, any_dir, name):
+    assert compare(spark, any_dir, name) > 0
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_awkward_tables_with_the_joins_of_large_data(spark, awkward_dir, name):
+    with settings(spark, NO_BROADCAST):
+        assert compare(spark, awkward_dir, name) > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in DEFINED:
+        compare(spark, empty_dir, name)
+    else:
+        result = QUERIES[name](spark, empty_dir)
+        assert (result.where("n_rows > 0") if "n_rows" in result.columns else result).collect() == []
