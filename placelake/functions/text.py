@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placelake.functions.lookups import literal
 from placelake.vocabulary import NULL_TOKENS
 
 _SPACE = r"\p{IsWhite_Space}"
@@ -26,9 +25,9 @@ def squeeze(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, rf"{_SPACE}+", " "))
 
 
-def null_if_token(cell: Column) -> Column:
-    """Null for a cell that is empty or exactly a spreadsheet token such as ``N/A``."""
-    return F.when(~F.array_contains(literal(NULL_TOKENS, "array<string>"), cell), cell)
+def null_if_token(name: str) -> Column:
+    """The named cell, or null if it is empty or exactly a spreadsheet token such as ``N/A``."""
+    return F.expr(f"if({name} IN {NULL_TOKENS}, NULL, {name})")
 
 
 def title_case(text: Column | str) -> Column:

@@ -39,15 +39,15 @@ def scratch_scope() -> Iterator[None]:
             folder.file_system.delete(folder.path, True)
 
 
-def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and read them back: the lineage is cut and the planner sees their true size.
-
-    ``into`` is the session that reads them, if that is not their own.
-    """
-    spark = into or rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and read them back: the lineage is cut and the planner sees their true size."""
+    return store_in(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+def store_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to an empty scratch folder and read them back, in the folder's session."""
+    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.uri)
+    return folder.spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 @contextmanager

@@ -35,7 +35,7 @@ def frequent_itemsets(baskets: DataFrame, by: str, max_size: int) -> DataFrame:
     )
     merged = materialize(pruned.groupBy(by, "needed", "basket").agg(F.sum("weight").alias("weight")))
     survivors = _extended(merged.selectExpr("*", "slice(basket, 1, 0) AS items", "0 AS n_passed"))
-    while len(levels) < max_size and levels[-1].count:
+    while len(levels) < max_size and not levels[-1].rows.isEmpty():
         candidates = _extended(survivors)
         levels.append(frequent(candidates))
         survivors = levels[-1].join(candidates, [by, "items"], "left_semi")

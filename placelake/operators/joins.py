@@ -1,16 +1,16 @@
 """Joining a table with hot keys to a lookup whose size is not known in advance."""
 
-import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelake.lake.scratch import materialize, scratch_folder
+from placelake.lake.scratch import materialize, scratch_folder, store_in
 from placelake.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 8 << 20
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_HOT_KEYS = 1_000_000
+ROWS_PER_SALT = 250_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,43 +28,37 @@ class StoredLookup:
     def __init__(self, lookup: DataFrame) -> None:
         spark = lookup.sparkSession
         folder = scratch_folder(spark, "lookup")
-        lookup.write.mode("append").parquet(folder.uri)
-        self.rows = spark.read.schema(lookup.schema).parquet(folder.uri)
-        self.count = self.rows.count()
-        self.fits_broadcast = (
-            not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-            and self.count <= MAX_BROADCAST_ROWS
-            and folder.size_in_bytes() <= MAX_BROADCAST_BYTES
-        )
-
-    def select(self, *expressions: str) -> "StoredLookup":
-        """The same stored rows with their columns rearranged."""
-        rearranged = copy.copy(self)
-        rearranged.rows = self.rows.selectExpr(*expressions)
-        return rearranged
+        self.rows = store_in(folder, lookup)
+        may_broadcast = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        self.fits_broadcast = may_broadcast and folder.size_in_bytes() <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows`` joined to this lookup, as in ``join_lookup``."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), list(on), how)
-        return salted_join(rows, self.rows, on, how)
+        spread, copies = salt_hot_keys(rows, self.rows, on)
+        return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over as many tasks as its share calls for.
+def salt_hot_keys(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both sides: it splits each hot key of ``rows``, whose lookup rows are copied to match.
 
-    A key is hot if it alone exceeds a quarter of an even partition. There are thus at most four hot keys per
-    shuffle partition, which bounds both their broadcast and the copies made of their lookup rows.
+    A key gets as many salts as its size calls for, and other keys get one. The size that makes a key hot is at
+    least a fixed share of all rows, which bounds both the broadcast list of hot keys and the copies.
     """
-    on = list(on)
-    counts = materialize(rows.groupBy(*on).agg(F.count("*").alias("_n")))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    share = total // (4 * shuffle_partitions(rows.sparkSession)) + 1
-    hot = F.broadcast(counts.where(f"_n > {share}").selectExpr(*on, f"ceil(_n / {share}) AS _salts"))
+    types = dict(rows.dtypes)
+    if mismatched := [name for name, data_type in lookup.dtypes if name in on and data_type != types[name]]:
+        raise TypeError(f"the two sides have different types for {mismatched}, so equal keys would hash differently")
+    rows, lookup = (side.withColumn("_key", F.xxhash64(*on)) for side in (rows, lookup))
+    counts = materialize(rows.groupBy("_key").count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    quarter_partition = total // (4 * shuffle_partitions(rows.sparkSession))
+    per_salt = max(min(quarter_partition, ROWS_PER_SALT), total // MAX_HOT_KEYS) + 1
+    hot = F.broadcast(counts.where(f"count > {per_salt}").selectExpr("_key", f"ceil(count / {per_salt}) AS _salts"))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, on, "left").withColumn("_salt", F.pmod(scatter(rows), salts))
-    copies = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+    spread = rows.join(hot, "_key", "left").withColumn("_salt", F.pmod(scatter(rows), salts))
+    copies = lookup.join(hot, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_key", "_salts"), copies.drop("_key", "_salts")
 
 
 def scatter(rows: DataFrame) -> Column:

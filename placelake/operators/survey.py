@@ -16,10 +16,10 @@ ANSWER_CELLS = tuple(prefix + suffix for prefix in ASKED.values() for suffix in
 FORM_CELLS = RESPONDENT_CELLS + ANSWER_CELLS
 
 
-def blank_null_tokens(responses: DataFrame) -> DataFrame:
-    """Turn the form's empty cells and null tokens into nulls."""
-    columns = responses.columns
-    return responses.withColumns({cell: null_if_token(F.col(cell)) for cell in FORM_CELLS if cell in columns})
+def blank_null_tokens(rows: DataFrame, cells: Sequence[str] = FORM_CELLS) -> DataFrame:
+    """Turn empty text and null tokens into nulls, in those of ``cells`` that the rows have."""
+    columns = rows.columns
+    return rows.withColumns({cell: null_if_token(cell) for cell in cells if cell in columns})
 
 
 def unpivot_survey(forms: DataFrame, prefixes: Mapping[str, str] = SURVEY_PREFIXES) -> DataFrame:
@@ -47,12 +47,13 @@ def drop_unanswered(unpivoted: DataFrame) -> DataFrame:
 
 def survey_answers(responses: DataFrame, prefixes: Mapping[str, str] = SURVEY_PREFIXES) -> DataFrame:
     """One row per response and archetype that it answers. Double submissions all stay."""
-    return drop_unanswered(unpivot_survey(blank_null_tokens(responses), prefixes))
+    unpivoted = unpivot_survey(responses, prefixes)
+    return drop_unanswered(blank_null_tokens(unpivoted, [*RESPONDENT_CELLS, "ciri_fisik", "habitat"]))
 
 
 def answers(archetype: str) -> Column:
     """Whether a wide response answers the archetype."""
-    return F.isnotnull(null_if_token(F.col(SURVEY_PREFIXES[archetype] + TRAIT_SUFFIX)))
+    return F.isnotnull(null_if_token(SURVEY_PREFIXES[archetype] + TRAIT_SUFFIX))
 
 
 def traits(ciri_fisik: Column | str) -> Column:

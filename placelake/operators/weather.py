@@ -24,6 +24,9 @@ READING = ("main", "temp", "description")
 SUMMARY = ("temp_label", "title", "area_mode", "status")
 RUN_ORDER = ("ts", "context_id")
 
+_CONDITION = "struct<main: string, description: string>"
+_RESPONSE = "struct<weather: array<{item}>, main: struct<temp: double>>"
+
 
 def constant_reading(reading: tuple[str, float, str]) -> Column:
     """A fixed reading as a struct."""
@@ -35,17 +38,18 @@ def parse_weather(runs: DataFrame) -> DataFrame:
 
     A failed call, a broken body or a missing value gives the whole default reading; the two never mix.
     """
+    text = F.expr("if(status = 200, body, NULL)")
+    as_declared = parse_document(text, _RESPONSE.format(item=_CONDITION))
 
-    def values(body: Column) -> Column:
-        condition = F.from_json(F.get(body["weather"], 0), "main string, description string")
-        return F.struct(condition.alias("condition"), body["main"]["temp"].alias("temp"))
+    def with_first_item(body: Column) -> Column:
+        return body.withField("weather", F.array(F.from_json(F.get(body["weather"], 0), _CONDITION)))
 
-    # Only the first item of "weather" is parsed further, so the others cannot spoil a response.
-    body = parse_document(F.expr("if(status = 200, body, NULL)"), "struct<weather: array<string>, main: struct<temp: double>>")
-    parsed = runs.withColumn("_read", computed_once(F.get(F.transform(F.array(body), values), 0)))
-    found = dict(zip(READING, ("_read.condition.main", "_read.temp", "_read.condition.description")))
+    # Only the first item of "weather" matters, so a response that fails gets a second try that skips the others.
+    first_item_only = F.get(F.transform(F.array(parse_document(text, _RESPONSE.format(item="string"))), with_first_item), 0)
+    parsed = runs.withColumn("_read", computed_once(F.coalesce(as_declared, first_item_only)))
+    found = dict(zip(READING, ("get(_read.weather, 0).main", "_read.main.temp", "get(_read.weather, 0).description")))
     is_default = F.expr(" OR ".join(f"{path} IS NULL" for path in found.values()))
-    reading = {name: F.when(is_default, default).otherwise(F.col(found[name])) for name, default in zip(READING, DEFAULT_READING)}
+    reading = {name: F.when(is_default, default).otherwise(F.expr(found[name])) for name, default in zip(READING, DEFAULT_READING)}
     return parsed.withColumns({**reading, "is_default": is_default}).drop("status", "body", "_read")
 
 

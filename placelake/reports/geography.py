@@ -10,7 +10,7 @@ from placelake.lake.scratch import materialize
 from placelake.operators.components import connected_components
 from placelake.operators.joins import join_lookup
 from placelake.operators.places import PLACE, first_in_place_order, place_order
-from placelake.operators.proximity import chain_nearby, nearest_within
+from placelake.operators.spatial import chain_nearby, nearest_within
 
 CELL = ["cell_lat", "cell_lon"]
 

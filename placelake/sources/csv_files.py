@@ -67,30 +67,31 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def split_records(tables: DataFrame) -> DataFrame:
-    """One row per record of ``split_files``, with its ``record_no``, text (``record``) and cells (``values``).
+    """One row per record of ``split_files``, with its ``record_no``, its text (``record``) and its ``fields``.
 
     ``reason`` says why a record is rejected and is null for the others.
     """
-    records = tables.selectExpr("* EXCEPT (header, records)", "size(header) AS width", "posexplode(records) AS (pos, record)")
-    reason = (
-        F.when(F.element_at("fields", -1).rlike(_UNCLOSED_FIELD), "unclosed_quote")
-        .when(F.expr("size(fields) > width"), "too_many_fields")
-    )
-    values = F.transform(F.transform("fields", _unquote), null_if_token)
-    return (
-        records.withColumn("fields", computed_once(_fields("record")))
-        .withColumns({"record_no": F.expr("pos + 1L"), "reason": reason})
-        .withColumn("values", computed_once(values))
-        .drop("pos", "width", "fields")
-    )
+    records = tables.selectExpr(
+        "* EXCEPT (header, records)", "size(header) AS width", "posexplode(records) AS (pos, record)"
+    ).withColumn("fields", computed_once(_fields("record")))
+    unclosed, too_long = F.element_at("fields", -1).rlike(_UNCLOSED_FIELD), F.expr("size(fields) > width")
+    reason = F.when(unclosed, "unclosed_quote").when(too_long, "too_many_fields")
+    return records.withColumns(
+        {"record_no": F.expr("pos + 1L"), "reason": reason, "fields": F.transform("fields", _unquote)}
+    ).drop("pos", "width")
 
 
 def read_columns(tables: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``split_records`` with the named columns, found under each file's own header; null where it lacks one."""
+    """``split_records`` with the named columns, found under each file's own header.
+
+    A cell is null if it is empty, a null token, or missing from the record or the header.
+    """
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in names)
     records = split_records(tables.selectExpr("*", f"array({places}) AS places"))
-    cells = (f"get(values, places[{i}]) AS {name}" for i, name in enumerate(names))
-    return records.selectExpr("* EXCEPT (places, values)", *cells)
+    cells = records.selectExpr(
+        "* EXCEPT (places, fields)", *(f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(names))
+    )
+    return cells.withColumns({name: null_if_token(name) for name in names})
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -100,9 +101,13 @@ def read_records(files: DataFrame) -> DataFrame:
 
 
 def named_cells(records: DataFrame) -> DataFrame:
-    """One row per accepted record of ``read_records`` and ``column_name``, with its ``value``."""
-    cells = records.where("reason IS NULL").selectExpr("file_id", "record_no", "values", "inline(columns)")
-    return cells.selectExpr("file_id", "record_no", "column_name", "get(values, int(place) - 1) AS value")
+    """One row per accepted record of ``read_records`` and ``column_name``, with its ``value`` as in ``read_columns``."""
+    return (
+        records.where("reason IS NULL")
+        .selectExpr("file_id", "record_no", "fields", "inline(columns)")
+        .selectExpr("file_id", "record_no", "column_name", "get(fields, int(place) - 1) AS value")
+        .withColumn("value", null_if_token("value"))
+    )
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 DELIVERIES = 3
+# The boundaries between deliveries are estimated from about this many rows. All rows are delivered.
+_BOUNDARY_SAMPLE = 10_000
 
 
 def delivery_number(rows: DataFrame, arrival: str, n: int = DELIVERIES) -> Column:
@@ -12,7 +14,8 @@ def delivery_number(rows: DataFrame, arrival: str, n: int = DELIVERIES) -> Colum
     is_time = isinstance(rows.schema[arrival].dataType, TimestampNTZType)
     position = f"bigint({arrival} - TIMESTAMP_NTZ '1970-01-01')" if is_time else arrival
     shares = ", ".join(str(i / n) for i in range(1, n + 1))
-    ends = rows.selectExpr(f"percentile_approx({position}, array({shares}), 100)").first()[0] or []
+    some_rows = rows.sample(_BOUNDARY_SAMPLE / max(rows.count(), _BOUNDARY_SAMPLE), seed=0)
+    ends = some_rows.selectExpr(f"percentile_approx({position}, array({shares}), 100)").first()[0] or []
     return F.expr(" + ".join(["0", *(f"int({position} > {end}L)" for end in ends[:-1])]))
 
 

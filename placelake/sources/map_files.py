@@ -10,26 +10,28 @@ from placelake.sources.snapshots import PLACES
 from placelake.vocabulary import CATEGORY_TAGS
 
 _TAGS = ", ".join(f"{key}: string" for key in ("name", *CATEGORY_TAGS))
-ELEMENT_SCHEMA = f"lat double, lon double, center struct<lat: double, lon: double>, tags struct<{_TAGS}>"
+_ELEMENT = f"struct<lat: double, lon: double, center: struct<lat: double, lon: double>, tags: struct<{_TAGS}>>"
 
 
 def read_documents(files: DataFrame) -> DataFrame:
-    """One row per file with the JSON text of its ``elements``, and a ``rejection`` unless it is a complete object.
+    """One row per file with its typed ``elements``, and a ``rejection`` unless it is a complete JSON object.
 
-    Elements are typed later, one by one, so a value of the wrong type spoils neither its file nor its neighbours.
+    A document that does not fit the schema is read again element by element. A value of the wrong type, such
+    as a coordinate given as text, then becomes null and spoils neither its file nor its neighbours.
     """
     text = utf8_text(F.col("content"))
-    parsed = files.withColumn("document", computed_once(parse_document(text, "struct<elements: array<string>>")))
-    # An object whose "elements" is no array fails the first parse, but is not malformed.
-    malformed = F.col("document").isNull() & parse_document(text, "struct<elements: string>").isNull()
-    return parsed.select("file_id", "path", "document.elements", F.when(malformed, "not_a_json_object").alias("rejection"))
+    as_declared = parse_document(text, f"struct<elements: array<{_ELEMENT}>>")["elements"]
+    as_text = parse_document(text, "struct<elements: array<string>>")["elements"]
+    one_by_one = F.transform(as_text, lambda element: F.from_json(element, _ELEMENT, STRICT_JSON))
+    parsed = files.withColumn("elements", computed_once(F.coalesce(as_declared, one_by_one)))
+    malformed = F.isnull("elements") & parse_document(text, "struct<elements: string>").isNull()
+    return parsed.select("file_id", "path", "elements", F.when(malformed, "not_a_json_object").alias("rejection"))
 
 
 def read_elements(documents: DataFrame) -> DataFrame:
-    """One typed row per element, with its ``element_no`` from 1. A coordinate that is no JSON number is null."""
-    items = documents.select("file_id", "path", F.posexplode("elements"))
-    typed = items.withColumn("element", computed_once(F.from_json("col", ELEMENT_SCHEMA, STRICT_JSON)))
-    return typed.selectExpr("file_id", "path", "pos + 1L AS element_no", "element.*")
+    """One row per element of ``read_documents``, with its ``element_no`` from 1."""
+    items = documents.selectExpr("file_id", "path", "posexplode(elements) AS (pos, element)")
+    return items.selectExpr("file_id", "path", "pos + 1L AS element_no", "element.*")
 
 
 def load_locations(files: DataFrame) -> Loaded:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placelake.lake import Lake, Table
-from placelake.lake.scratch import materialize, scratch_scope
+from placelake.lake.scratch import scratch_folder, scratch_scope, store_in
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -34,7 +34,7 @@ def merge_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            rows = materialize(batch, lake.spark)
+            rows = store_in(scratch_folder(lake.spark, "batch"), batch)
             if not rows.isEmpty():
                 merge(lake.once(f"{job}-{batch_id}"), rows)
 

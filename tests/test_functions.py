@@ -45,7 +45,7 @@ def test_strip_copes_with_a_huge_inner_gap(spark):
 
 def test_null_tokens_match_exactly(spark):
     cases = {"": None, "N/A": None, "null": None, "-": "-", " NA": " NA", "Null": "Null", None: None}
-    check(spark, text.null_if_token, "string", cases)
+    check(spark, lambda _: text.null_if_token("value"), "string", cases)
 
 
 def test_title_case_restarts_after_any_non_letter(spark):

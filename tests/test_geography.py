@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import combinations
 from statistics import fmean
 
@@ -92,6 +93,14 @@ def test_report_equals_all_pairs(spark, awkward_places, report, by_hand, conf):
         assert_same_rows(rows_of(report(frame(spark, SCORED, awkward_places))), by_hand(awkward_places))
 
 
+@pytest.mark.parametrize("conf", [{}, NO_BROADCAST], ids=["broadcast", "salted"])
+def test_nearest_is_the_same_when_crowds_are_split_into_small_blocks(spark, awkward_places, monkeypatch, conf):
+    monkeypatch.setattr(geography, "nearest_within", partial(geography.nearest_within, sites_per_block=40))
+    with settings(spark, conf):
+        found = geography.indoor_alternatives(frame(spark, SCORED, awkward_places))
+        assert_same_rows(rows_of(found), nearest_by_hand(awkward_places))
+
+
 @pytest.mark.parametrize("report", [report for report, _ in REPORTS])
 def test_report_of_no_places(spark, report):
     assert report(frame(spark, SCORED, [])).count() == 0

@@ -88,7 +88,7 @@ def test_lookup_join_is_the_same_broadcast_or_salted(spark, skewed, how):
 
 
 def test_a_lookup_beyond_the_limit_spreads_the_hot_key(spark, skewed, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
     with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
         joined = joins.join_lookup(skewed, spark.range(999).toDF("key"), ["key"])
         assert "SortMergeJoin" in plan_of(joined)
