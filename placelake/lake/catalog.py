@@ -1,10 +1,8 @@
 """Every table of the lake, with its declared schema."""
 
-from placelake.lake.store import Lake, Table
+import dataclasses
 
-# Buckets set how much of a table a merge rewrites, not how many tasks share the work.
-# A stored table has to be rebuilt if this changes.
-BUCKETS = 16
+from placelake.lake.store import Lake, Table
 
 _PLACE = "kategori string, nama_tempat string, lat double, lon double"
 _READING = "area_id bigint, context_id bigint, ts timestamp_ntz, main string, temp double, description string"
@@ -19,19 +17,9 @@ _RECOMMENDATION = (
 )
 _SNAPSHOT = "file_id bigint, source string, path string, origin string, landed_at timestamp_ntz"
 
-
-def _bucketed(layer: str, name: str, schema: str, keys: str) -> Table:
-    return Table(layer, name, schema, "bucket", f"pmod(xxhash64({keys}), {BUCKETS})")
-
-
-def _daily(layer: str, name: str, schema: str, ts: str) -> Table:
-    return Table(layer, name, schema, "utc_date", f"to_date({ts})")
-
-
+# Replaced whole by each refresh.
 RAW_FILES = Table("bronze", "raw_files", f"{_SNAPSHOT}, content binary")
 CONFIG_FILES = Table("bronze", "config_files", "file_id bigint, source string, path string, content binary")
-LOADED_SNAPSHOTS = _bucketed("bronze", "loaded_snapshots", _SNAPSHOT, "path")
-
 SURVEY_DATA = Table(
     "silver",
     "survey_data",
@@ -41,88 +29,104 @@ SURVEY_DATA = Table(
 RULES_DATA = Table("silver", "rules_data", _RULE)
 LOCATIONS = Table("silver", "locations", _LOCATION)
 HOLIDAYS = Table("silver", "holidays", "date date, name string")
-LOCATIONS_BY_PATH = _bucketed("silver", "locations_by_path", f"path string, {_LOCATION}", "path")
-ELEMENTS = _bucketed(
-    "silver",
-    "elements",
-    "element_type string, element_id bigint, version int, area_id bigint, fetched_at timestamp_ntz, "
-    "nama_tempat string, kategori string, lat double, lon double",
-    "element_type, element_id",
-)
-RUN_LOG = _daily("silver", "run_log", "context_id bigint, area_id bigint, ts timestamp_ntz", "ts")
-
 CONTEXT_WEATHER = Table("gold", "context_weather", _READING)
 GOLD_LOCATIONS = Table("gold", "gold_locations", f"position int, {_PLACE}, score bigint")
 GOLD_FEATURES = Table("gold", "gold_features", "archetype string, jumlah bigint, position int")
 GOLD_RULES = Table("gold", "gold_rules", _RULE)
 GOLD_HOLIDAYS = Table("gold", "gold_holidays", HOLIDAYS.schema)
 RECOMMENDATIONS = Table("gold", "recommendations", f"context_id bigint, ts timestamp_ntz, {_RECOMMENDATION}")
+
+SILVER_TABLES = (SURVEY_DATA, RULES_DATA, LOCATIONS, HOLIDAYS)
+REFRESHED_TABLES = (*SILVER_TABLES, CONTEXT_WEATHER, GOLD_LOCATIONS, GOLD_FEATURES, RECOMMENDATIONS)
+RECOMMENDATION_INPUTS = (GOLD_LOCATIONS, GOLD_FEATURES, GOLD_RULES, CONTEXT_WEATHER, GOLD_HOLIDAYS)
+
+# Written by the other batch jobs.
+ELEMENTS = Table(
+    "silver",
+    "elements",
+    "element_type string, element_id bigint, version int, area_id bigint, fetched_at timestamp_ntz, "
+    "nama_tempat string, kategori string, lat double, lon double",
+    bucket_by="element_type, element_id",
+)
+PLACE_SCORES = Table(
+    "gold",
+    "place_scores",
+    f"{_PLACE}, score bigint, first_seen timestamp_ntz, last_seen timestamp_ntz",
+    # By whole degrees, so that the delivery of one town rewrites few buckets.
+    bucket_by="floor(lat), floor(lon)",
+)
 RECOMMENDATION_HISTORY = Table(
-    "gold", "recommendation_history", f"context_id bigint, local_date date, {_RECOMMENDATION}", "local_date"
+    "gold",
+    "recommendation_history",
+    f"context_id bigint, local_date date, {_RECOMMENDATION}",
+    partition_by="local_date",
 )
-AREA_PLACES = _bucketed(
-    "gold", "area_places", f"area_id bigint, position int, {_PLACE}, score bigint, fetched_at timestamp_ntz", "area_id"
+AREA_PLACES = Table(
+    "gold",
+    "area_places",
+    f"area_id bigint, position int, {_PLACE}, score bigint, fetched_at timestamp_ntz",
+    bucket_by="area_id",
 )
 AREA_DOWNLOADS = Table("gold", "area_downloads", "area_id bigint, latest_download timestamp_ntz")
-AREA_RECOMMENDATIONS = _bucketed(
-    "gold", "area_recommendations", f"area_id bigint, context_id bigint, {_RECOMMENDATION}", "area_id"
+AREA_RECOMMENDATIONS = Table(
+    "gold", "area_recommendations", f"area_id bigint, context_id bigint, {_RECOMMENDATION}", bucket_by="area_id"
+)
+INVALID_ELEMENTS = Table(
+    "quarantine",
+    "elements",
+    "element_id bigint, element_type string, version int, area_id bigint, fetched_at timestamp_ntz, lat double, "
+    "lon double, center struct<lat: double, lon: double>, tags map<string, string>, reason string",
 )
-AREA_FEATURES = Table("gold", "area_features", "area_id bigint, archetype string, jumlah bigint, needs_fallback boolean")
+
+# Kept by the streaming jobs.
+LOADED_SNAPSHOTS = Table("bronze", "loaded_snapshots", _SNAPSHOT, bucket_by="path")
+LOCATIONS_BY_PATH = Table("silver", "locations_by_path", f"path string, {_LOCATION}", bucket_by="path")
+RUN_LOG = Table("silver", "run_log", "context_id bigint, area_id bigint, ts timestamp_ntz", daily_by="ts")
 AREA_WEATHER = Table("gold", "area_weather", f"{_READING}, is_default boolean")
-# Bucketed by whole degrees, so the delivery of one town rewrites few buckets.
-PLACE_SCORES = _bucketed(
+AREA_FEATURES = Table(
+    "gold", "area_features", "area_id bigint, archetype string, jumlah bigint, needs_fallback boolean"
+)
+SERVED_PICKS = Table(
     "gold",
-    "place_scores",
-    f"{_PLACE}, score bigint, first_seen timestamp_ntz, last_seen timestamp_ntz",
-    "floor(lat), floor(lon)",
+    "served_picks",
+    "request_id bigint, position int, role string, archetype string, nama_tempat string, kategori string, "
+    "lat double, lon double, pesan_strategi string, warna_border string, maps_url string, batch string",
+    partition_by="batch",
 )
-HOURLY_DEMAND = _daily(
+HOURLY_DEMAND = Table(
     "gold",
     "hourly_demand",
     "area_id bigint, hour_start timestamp_ntz, wanted string, n_requests bigint, n_late bigint",
-    "hour_start",
+    daily_by="hour_start",
 )
-VISITS = _daily(
+VISITS = Table(
     "gold",
     "visits",
     "session_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, n_requests bigint, n_choices bigint",
-    "end_ts",
+    daily_by="end_ts",
 )
-REQUEST_FRESHNESS = _daily(
+REQUEST_FRESHNESS = Table(
     "gold",
     "request_freshness",
     "request_id bigint, area_id bigint, ts timestamp_ntz, context_id bigint, age_seconds bigint, is_stale boolean",
-    "ts",
+    daily_by="ts",
 )
-
-# These two are appended to by Spark's streaming file sink and read with ``streaming.sinks.read_appended``.
+# Spark's streaming file sink appends to this one, so it is read with ``streaming.sinks.read_appended``.
 ALLOWED_CATEGORIES = Table("gold", "allowed_categories", "context_id bigint, kategori string, rule_id bigint")
-SERVED_PICKS = Table(
-    "gold",
-    "served_picks",
-    "request_id bigint, position int, role string, archetype string, nama_tempat string, kategori string, "
-    "lat double, lon double, pesan_strategi string, warna_border string, maps_url string",
-)
 
-INVALID_ELEMENTS = Table(
-    "quarantine",
-    "elements",
-    "element_id bigint, element_type string, version int, area_id bigint, fetched_at timestamp_ntz, lat double, "
-    "lon double, center struct<lat: double, lon: double>, tags map<string, string>, reason string",
-)
 
-SILVER_TABLES = (SURVEY_DATA, RULES_DATA, LOCATIONS, HOLIDAYS)
-REFRESHED_TABLES = (*SILVER_TABLES, CONTEXT_WEATHER, GOLD_LOCATIONS, GOLD_FEATURES, RECOMMENDATIONS)
-RECOMMENDATION_INPUTS = (GOLD_LOCATIONS, GOLD_FEATURES, GOLD_RULES, CONTEXT_WEATHER, GOLD_HOLIDAYS)
+def seen_requests(job: str) -> Table:
+    """The requests that a streaming job has dealt with."""
+    return Table("checkpoints", f"{job}_requests", "request_id bigint, ts timestamp_ntz", daily_by="ts")
 
 
 def quarantine_of(table: Table) -> Table:
     """Where the files and records that could not enter ``table`` are set aside.
 
-    ``record_no`` is null where a whole file was rejected; the file itself stays in bronze.
+    ``record_no`` and ``record`` are null where a whole file was rejected.
     """
     schema = "file_id bigint, path string, record_no bigint, reason string, record string"
-    return Table("quarantine", table.name, schema, table.partition, table.partition_by)
+    return dataclasses.replace(table, layer="quarantine", schema=schema)
 
 
 def register_views(lake: Lake, tables: tuple[Table, ...] = RECOMMENDATION_INPUTS) -> None:

@@ -21,39 +21,45 @@ from placelake.lake.folders import Folder
 from placelake.lake.scratch import scratch_folder
 
 _REVISION = re.compile(r"revision=(?P<number>\d{8})(?:-(?P<delivery>.+))?")
+_BUCKET = re.compile(r"bucket_of_(?P<buckets>\d+)=")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place and declared schema.
+    """A table's place, its declared schema and the unit that a write replaces, which by default is all of it.
 
-    ``partition`` names the unit that a write replaces; without one, a write replaces the whole table. It is a
-    date or integer column of the schema, or is computed from the row by the SQL in ``partition_by``.
+    At most one of the last three is given: a column with one partition per value, a timestamp
+    column with one per date, or the SQL keys whose hash picks a bucket.
     """
 
     layer: str
     name: str
     schema: str
-    partition: str | None = None
     partition_by: str | None = None
+    daily_by: str | None = None
+    bucket_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong in: a fixed number of buckets, or dates."""
-        values = rows.selectExpr(f"string({self.partition_by or self.partition})").distinct()
-        return {value for (value,) in values.collect()}
+    @property
+    def is_partitioned(self) -> bool:
+        return bool(self.partition_by or self.daily_by or self.bucket_by)
 
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables under one root, which may be any Hadoop URI."""
+    """The tables under one root, which may be any Hadoop URI.
+
+    A new bucketed table gets ``buckets`` buckets, by default one per core of the cluster, and keeps that number.
+    More buckets let a small merge rewrite a smaller share of the table.
+    """
 
     spark: SparkSession
     root: str
+    buckets: int | None = None
     delivery: str | None = None
 
     @classmethod
@@ -70,28 +76,36 @@ class Lake:
             raise ValueError(f"a delivery is named with letters, digits, '_', '.' and '-', not {delivery!r}")
         return dataclasses.replace(self, delivery=delivery)
 
-    def already_has(self, table: Table) -> bool:
-        """Whether the delivery named in ``once`` has been written to ``table`` in full."""
-        if self.delivery is None:
-            return False
-        named = (revision for revision in self._revisions(table) if revision["delivery"] == self.delivery)
-        return any(self._is_complete(table, revision[0]) for revision in named)
-
     def folder(self, table: Table) -> Folder:
         return Folder(self.spark, self.root) / table.layer / table.name
 
+    def checkpoint_location(self, job: str) -> str:
+        """Where a stream keeps its progress: beside the tables, since the two only make sense together."""
+        return (Folder(self.spark, self.root) / "checkpoints" / job).uri
+
     def exists(self, table: Table) -> bool:
+        """Whether the table has ever been written in full."""
         return next(self._complete_revisions(table), None) is not None
 
+    def already_has(self, table: Table) -> bool:
+        """Whether the delivery named in ``once`` has been written to ``table`` in full."""
+        return self.delivery is not None and next(self._complete_revisions(table, self.delivery), None) is not None
+
     def partitions(self, table: Table) -> set[str]:
+        """The partitions that the table has."""
         return set(self._current_partitions(table))
 
+    def partitions_for(self, table: Table, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in: some of a fixed number of buckets, or dates."""
+        _, value = self._partitioning(table)
+        return {partition for (partition,) in rows.selectExpr(f"string({value})").distinct().collect()}
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions.
 
         A table that was never written in full is empty. One that cannot be read raises when it is used.
         """
-        if table.partition:
+        if table.is_partitioned:
             folders = list(self._current_partitions(table, partitions).values())
         else:
             newest = next(self._complete_revisions(table), None)
@@ -113,12 +127,13 @@ class Lake:
             return
         number = max((int(revision["number"]) for revision in self._revisions(table)), default=0) + 1
         target = self.folder(table) / (f"revision={number:08d}" + (f"-{self.delivery}" if self.delivery else ""))
-        rows = rows.selectExpr(*table.columns).to(StructType.fromDDL(table.schema))
-        if table.partition_by:
-            rows = rows.withColumn(table.partition, F.expr(table.partition_by))
-        for value in replacing:
-            (target / f"{table.partition}={value}").create()
-        rows.write.mode("append").options(**_MARK_SUCCESS).parquet(target.uri, partitionBy=table.partition)
+        rows, partition = rows.selectExpr(*table.columns).to(StructType.fromDDL(table.schema)), None
+        if table.is_partitioned:
+            partition, value = self._partitioning(table)
+            rows = rows.withColumn(partition, F.expr(value))
+            for replaced in replacing:
+                (target / f"{partition}={replaced}").create()
+        rows.write.mode("append").options(**_MARK_SUCCESS).parquet(target.uri, partitionBy=partition)
 
     def publish_guarded(self, table: Table, rows: DataFrame, guard: DataFrame) -> bool:
         """Write only if ``guard`` has rows, so that an empty input never wipes out a good table."""
@@ -127,23 +142,20 @@ class Lake:
         self.write(table, rows)
         return True
 
-    def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite only the partitions that ``changes`` fall in, as ``combine(their stored rows)``.
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Replace ``partitions`` by ``rows``, packed into few files. A large partition is split over tasks."""
+        partition, value = self._partitioning(table)
+        self.write(table, rows.withColumn(partition, F.expr(value)).hint("rebalance", partition), partitions)
 
-        ``changes`` is read more than once, so it should be stored or cached.
-        """
-        if not table.partition:
+    def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite only the partitions that ``changes`` fall in, as ``combine(their stored rows)``."""
+        if not table.is_partitioned:
             self.write(table, combine(self.read(table)).hint("rebalance"))
-        elif touched := table.partitions_of(changes):
+        elif touched := self.partitions_for(table, changes):
             self.rewrite(table, combine(self.read(table, touched)), touched)
 
-    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Replace ``partitions`` by ``rows``, packed into few files. A large partition is split over tasks."""
-        packed = rows.withColumn("_partition", F.expr(table.partition_by or table.partition))
-        self.write(table, packed.hint("rebalance", "_partition"), partitions)
-
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of all stored rows with their keys.
+        """Put ``rows`` in place of all stored rows with their keys. The keys are read twice and should be cheap.
 
         Where a key may end up with no rows, ``replacing`` lists all keys that are being replaced.
         """
@@ -151,44 +163,45 @@ class Lake:
         fresh = rows.selectExpr(*table.columns)
         self.merge(table, replaced, lambda stored: stored.join(replaced, list(keys), "left_anti").unionByName(fresh))
 
-    def checkpoint_location(self, job: str) -> str:
-        """Where a stream keeps its progress: beside the tables, since the two only make sense together."""
-        return (Folder(self.spark, self.root) / "checkpoints" / job).uri
-
     def superseded(self, table: Table) -> list[str]:
-        """The folders whose Parquet files no new reader will open, for a retention policy to expire.
+        """The revisions that no new reader will open, for a retention policy to expire.
 
-        Their ``_SUCCESS`` markers should stay for as long as their deliveries might be offered again.
+        A revision should outlive its last readers and the time in which its delivery might be offered again.
         """
-        revisions = list(self._complete_revisions(table))
-        if not table.partition:
-            return [revision.uri for revision in revisions[1:]]
-        current = {folder.uri for folder in self._current_partitions(table).values()}
-        held = (folder.uri for revision in revisions for folder in _partition_folders(table, revision).values())
-        return [uri for uri in held if uri not in current]
+        revisions = [revision.uri for revision in self._complete_revisions(table)]
+        if not table.is_partitioned:
+            return revisions[1:]
+        in_use = {folder.uri.rpartition("/")[0] for folder in self._current_partitions(table).values()}
+        return [uri for uri in revisions if uri not in in_use]
+
+    def _partitioning(self, table: Table) -> tuple[str, str]:
+        """The name of the partition column, which records the number of buckets, and the SQL for its value."""
+        if table.partition_by:
+            return table.partition_by, table.partition_by
+        if table.daily_by:
+            return "utc_date", f"to_date({table.daily_by})"
+        names = (name for revision in self._complete_revisions(table) for name in revision.names())
+        recorded = (int(bucket["buckets"]) for bucket in map(_BUCKET.match, names) if bucket)
+        buckets = next(recorded, self.buckets or self.spark.sparkContext.defaultParallelism)
+        return f"bucket_of_{buckets}", f"pmod(xxhash64({table.bucket_by}), {buckets})"
 
     def _revisions(self, table: Table) -> list[re.Match]:
-        return [revision for name in reversed(self.folder(table).names()) if (revision := _REVISION.fullmatch(name))]
-
-    def _is_complete(self, table: Table, name: str) -> bool:
-        return (self.folder(table) / name / "_SUCCESS").exists()
+        """Newest first, complete or not."""
+        return list(filter(None, map(_REVISION.fullmatch, reversed(self.folder(table).names()))))
 
-    def _complete_revisions(self, table: Table) -> Iterator[Folder]:
-        """Newest first."""
-        names = (revision[0] for revision in self._revisions(table))
-        return (self.folder(table) / name for name in names if self._is_complete(table, name))
+    def _complete_revisions(self, table: Table, delivery: str | None = None) -> Iterator[Folder]:
+        for revision in self._revisions(table):
+            folder = self.folder(table) / revision[0]
+            if delivery in (None, revision["delivery"]) and (folder / "_SUCCESS").exists():
+                yield folder
 
     def _current_partitions(self, table: Table, wanted: Collection[str] | None = None) -> dict[str, Folder]:
         current: dict[str, Folder] = {}
         for revision in self._complete_revisions(table):
-            for value, folder in _partition_folders(table, revision).items():
-                if wanted is None or value in wanted:
-                    current.setdefault(value, folder)
+            for name in revision.names():
+                value = name.partition("=")[2]
+                if value and (wanted is None or value in wanted):
+                    current.setdefault(value, revision / name)
             if wanted is not None and len(current) == len(wanted):
                 break
         return current
-
-
-def _partition_folders(table: Table, revision: Folder) -> dict[str, Folder]:
-    prefix = f"{table.partition}="
-    return {name.removeprefix(prefix): revision / name for name in revision.names() if name.startswith(prefix)}

@@ -1,7 +1,7 @@
 """Forecasting rain at an area's next refresh, so that the advice holds until then."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +43,11 @@ def learn_rain_next_run(runs: DataFrame, max_wait_minutes: int = 60, held_out_da
     if rain_rate in (0.0, 1.0) or counts.isEmpty():
         forecast = examples.withColumn("rain_probability", F.lit(rain_rate))
     else:
-        model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(counts.withColumn("features", _features()))
-        scored = model.transform(examples.withColumn("features", _features()))
-        forecast = scored.withColumn("rain_probability", vector_to_array("probability")[1])
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", predictionCol="rain_probability", regParam=0.01, tol=1e-3
+        )
+        model = regression.fit(counts.withColumn("features", _features()))
+        forecast = model.transform(examples.withColumn("features", _features()))
     predictions = forecast.select("context_id", "rain_next", "is_held_out", "rain_probability")
     return report(
         "rain at the next run",

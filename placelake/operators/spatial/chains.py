@@ -31,7 +31,7 @@ def chain_nearby(points: DataFrame, by: str, radius_m: float) -> DataFrame:
     placed = materialize(points.withColumns(in_space()).selectExpr("*", node))
     pairs = materialize(_neighbouring_cubes(placed, by, side, reach, radius_m))
     links = [pairs.where("is_linked").select("a", "b")]
-    undecided = pairs.where("NOT is_linked").select("a", "b")
+    undecided = pairs.where("NOT is_linked")
     if not undecided.isEmpty():
         links += _linked_pairs(undecided, placed, reach, radius_m)
     chained = join_lookup(placed, connected_components(reduce(DataFrame.union, links)), ["node"], "left")
@@ -39,7 +39,7 @@ def chain_nearby(points: DataFrame, by: str, radius_m: float) -> DataFrame:
 
 
 def _neighbouring_cubes(placed: DataFrame, by: str, side: float, reach: float, radius_m: float) -> DataFrame:
-    """The cubes ``a`` and ``b`` whose boxes are within reach; ``is_linked`` if their samples already are."""
+    """The cubes ``a`` and ``b`` within reach, with the box of ``b``; ``is_linked`` if their samples are in reach."""
     block, cube = _BLOCK_CUBES * side, f"struct(node, sample, {', '.join(BOX)})"
     cubes = placed.groupBy(by, "node").agg(*cells.bounding_box(), cells.sample(_POSITION))
     at_home = cubes.selectExpr(by, cells.grid_cell_id(block, "min_{axis}"), f"{cube} AS a")
@@ -49,7 +49,7 @@ def _neighbouring_cubes(placed: DataFrame, by: str, side: float, reach: float, r
     return (
         at_home.join(visiting.selectExpr(by, "cell", f"{cube} AS b"), ["cell", by])
         .where(f"a.node < b.node AND sqrt({' + '.join(gaps)}) <= {reach}D")
-        .select(F.expr("a.node AS a"), F.expr("b.node AS b"), is_linked.alias("is_linked"))
+        .select(F.expr("a.node AS a"), F.expr("b.node AS b"), is_linked.alias("is_linked"), *(f"b.{end}" for end in BOX))
     )
 
 
@@ -59,10 +59,11 @@ def _linked_pairs(pairs: DataFrame, placed: DataFrame, reach: float, radius_m: f
     The points of ``a`` meet the sites of ``b`` or, if those are many, ever smaller boxes of them. A pair leaves
     the search at its first link.
     """
-    roles = pairs.selectExpr("stack(2, a, b, b, string(NULL)) AS (node, partner)").distinct()
-    involved = materialize(join_lookup(placed.select("node", *AXES, *_POSITION), roles, ["node"]).distinct())
-    sites = involved.where("partner IS NULL").selectExpr("node AS cell", "struct(x, y, z, lat, lon) AS site")
-    visits = involved.where("partner IS NOT NULL").selectExpr("partner AS cell", "node AS a", "partner AS b", *AXES, *_POSITION)
+    cubes = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
+    involved = materialize(join_lookup(placed.select("node", *AXES, *_POSITION), cubes, ["node"]).distinct())
+    sites = involved.selectExpr("node AS cell", "struct(x, y, z, lat, lon) AS site")
+    facing = join_lookup(involved.withColumnRenamed("node", "a"), pairs, ["a"]).where(cells.distance_to_box() <= reach)
+    visits = facing.selectExpr("b AS cell", "a", "b", *AXES, *_POSITION)
 
     def links(met: DataFrame, other: str) -> DataFrame:
         return met.where(great_circle_m("lat", "lon", f"{other}.lat", f"{other}.lon") <= radius_m).select("a", "b").distinct()

@@ -67,17 +67,21 @@ def _route_to_blocks(
     visits, sites = visits.withColumn("reach", F.lit(reach)), materialize(sites)
     to_sample = F.expr("sqrt(pow(x - sample.x, 2) + pow(y - sample.y, 2) + pow(z - sample.z, 2))")
     in_reach = cells.distance_to_box() <= F.col("reach")
+    # Windows normalise doubles and so would ignore the arrangement below. The hash of one double is one-to-one.
+    types = dict(visits.dtypes)
+    point = {f"_{name}": F.xxhash64(name) if types[name] == "double" else F.col(name) for name in key}
     final_visits, blocks = [], []
     while crowded := cells.crowded_cells(sites, limit):
         final_visits.append(crowded.join(visits, ["cell"], "left_anti"))
         blocks.append(crowded.join(sites, ["cell"], "left_anti"))
         split = materialize(cells.split_cells(sites, crowded))
         # Arranged by point before each meets its boxes, so that the window shuffles and sorts nothing further.
-        inside = crowded.join(visits, ["cell"], "left_semi").repartition(*key).sortWithinPartitions(*key)
+        inside = crowded.join(visits, ["cell"], "left_semi").withColumns(point)
+        arranged = inside.repartition(*point).sortWithinPartitions(*point)
         visits = materialize(
-            join_lookup(inside, cells.child_boxes(split, AXES), ["cell"])
+            join_lookup(arranged, cells.child_boxes(split, AXES), ["cell"])
             .where(in_reach)
-            .withColumn("reach", F.least("reach", F.min(to_sample).over(Window.partitionBy(*key)) + SLACK_M))
+            .withColumn("reach", F.least("reach", F.min(to_sample).over(Window.partitionBy(*point)) + SLACK_M))
             .where(in_reach)
             .selectExpr("child AS cell", *key, *AXES, "reach")
         )

@@ -32,6 +32,11 @@ def gold_recommendations(
     return published.select(*recommend.RECOMMENDATION)
 
 
+def recommendation_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked lists for all 168 hours of the week, from which any instant can be served without a refresh."""
+    return reproducible_week(Inputs(spark, data_dir)).drop("position")
+
+
 def affinity_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place with each surveyed archetype that likes its category."""
     inputs = Inputs(spark, data_dir)

@@ -63,7 +63,7 @@ def stream_serve_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
     publish_moment(inputs, lake)
     replay(requests.start_serve_picks, inputs, lake, "pick_requests")
-    return read_appended(lake, catalog.SERVED_PICKS)
+    return lake.read(catalog.SERVED_PICKS).drop("batch")
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:

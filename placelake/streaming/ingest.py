@@ -24,7 +24,7 @@ def start_location_ingest(landed_files: DataFrame, lake: Lake, interval: str | N
 
     def ingest(lake: Lake, arrived: DataFrame) -> None:
         ledger, locations = catalog.LOADED_SNAPSHOTS, catalog.LOCATIONS_BY_PATH
-        current = lake.read(ledger)
+        current = lake.read(ledger, lake.partitions_for(ledger, arrived))
         offered = select_snapshot(arrived).join(current, ["path", "file_id"], "left_anti")
         best = best_snapshots(offered.unionByName(current, allowMissingColumns=True))
         winners = materialize(best.where("content IS NOT NULL"))

@@ -1,6 +1,6 @@
 """Jobs on the stream of dashboard requests, in which a request may come twice and days late."""
 
-from datetime import date, timedelta
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from placelake.functions.clock import hour_start, minutes, seconds_between
 from placelake.lake import Lake, catalog
+from placelake.lake.scratch import materialize
 from placelake.operators.sequences import join_as_of, merge_spans
 from placelake.operators.serving import pick_places, wanted
-from placelake.streaming.sinks import append_stream, merge_stream
+from placelake.session import run_together
+from placelake.streaming.sinks import merge_stream
 from placelake.vocabulary import DEFAULT_SEED
 
 LATE_AFTER_MINUTES = 30
@@ -18,30 +20,54 @@ VISIT_GAP_MINUTES = 30
 FRESH_FOR_MINUTES = 60
 
 
-def first_deliveries(requests: DataFrame, *columns: str) -> DataFrame:
-    """Each request when it first arrives. Only its id is kept in state."""
-    return requests.select("request_id", *columns).dropDuplicates(["request_id"])
+def for_new_requests(
+    requests: DataFrame, lake: Lake, job: str, handle: Callable[[Lake, DataFrame], None], interval: str | None
+) -> StreamingQuery:
+    """Call ``handle`` with each batch's requests that the job has not seen before, each of them once.
 
+    Without a watermark ``dropDuplicates`` would hold every id in state for ever. Copies of a request share its
+    ``ts``, so the ids are stored by date instead, and a batch opens only its own dates. They are written last,
+    so a batch that stopped halfway is still new when it is replayed.
+    """
+    seen = catalog.seen_requests(job)
+
+    def deduplicate(lake: Lake, arrived: DataFrame) -> None:
+        days = lake.partitions_for(seen, arrived)
+        earlier = lake.read(seen, days)
+        new = materialize(arrived.distinct().join(earlier, "request_id", "left_anti"))
+        if not new.isEmpty():
+            handle(lake, new)
+            lake.rewrite(seen, earlier.union(new.select(seen.columns)), days)
+
+    return merge_stream(requests, lake, job, deduplicate, interval)
+
+
+def start_serve_picks(
+    requests: DataFrame, lake: Lake, interval: str | None = None, seed: int = DEFAULT_SEED
+) -> StreamingQuery:
+    """Append the picks of each request, once, from the recommendations that are published when it arrives."""
 
-def start_serve_picks(requests: DataFrame, lake: Lake, interval: str | None = None, seed: int = DEFAULT_SEED) -> StreamingQuery:
-    """Append the picks of each request, once, from the recommendations that are published when the job starts."""
-    picks = pick_places(first_deliveries(requests, "archetype"), lake.read(catalog.RECOMMENDATIONS), seed)
-    return append_stream(picks, lake, catalog.SERVED_PICKS, interval)
+    def answer(lake: Lake, new: DataFrame) -> None:
+        picks = pick_places(new, lake.read(catalog.RECOMMENDATIONS), seed)
+        lake.write(catalog.SERVED_PICKS, picks.withColumn("batch", F.lit(lake.delivery)))
+
+    return for_new_requests(requests.select("request_id", "ts", "archetype"), lake, "serve_picks", answer, interval)
 
 
 def start_hourly_demand(requests: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Count requests per area, UTC hour and wanted archetype. A batch rewrites only the dates that it touches."""
     is_late = F.col("received_at") - F.col("ts") > minutes(LATE_AFTER_MINUTES)
-    counts = (
-        first_deliveries(requests, "area_id", "ts", "received_at", "archetype")
-        .groupBy("area_id", hour_start("ts").alias("hour_start"), wanted().alias("wanted"))
-        .agg(F.count("*").alias("n_requests"), F.count_if(is_late).alias("n_late"))
-    )
+    as_count = {"hour_start": hour_start("ts"), "wanted": wanted(), "n_requests": F.lit(1), "n_late": is_late.cast("int")}
 
-    def store(lake: Lake, recounted: DataFrame) -> None:
-        lake.upsert(catalog.HOURLY_DEMAND, recounted, ["area_id", "hour_start", "wanted"])
+    def totals(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_requests", "n_late"))
+        return counts.groupBy("area_id", "hour_start", "wanted").agg(*sums)
 
-    return merge_stream(counts, lake, "hourly_demand", store, interval)
+    def add(lake: Lake, new: DataFrame) -> None:
+        added = new.withColumns(as_count).select(catalog.HOURLY_DEMAND.columns)
+        lake.merge(catalog.HOURLY_DEMAND, added, lambda stored: totals(stored.union(added)))
+
+    return for_new_requests(requests.drop("session_id"), lake, "hourly_demand", add, interval)
 
 
 def start_visits(requests: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -51,17 +77,19 @@ def start_visits(requests: DataFrame, lake: Lake, interval: str | None = None) -
     can reach.
     """
 
-    def extend(lake: Lake, arrived: DataFrame) -> None:
-        earliest = arrived.agg(F.to_date(F.min("ts") - minutes(VISIT_GAP_MINUTES)).cast("string")).first()[0]
+    def extend(lake: Lake, new: DataFrame) -> None:
+        earliest = new.agg(F.to_date(F.min("ts") - minutes(VISIT_GAP_MINUTES)).cast("string")).first()[0]
         reopened = {day for day in lake.partitions(catalog.VISITS) if day >= earliest}
-        spans = arrived.selectExpr(
-            "session_id", "ts AS start_ts", "ts AS end_ts", "1L AS n_requests", "bigint(archetype IS NOT NULL) AS n_choices"
+        spans = new.selectExpr(
+            "session_id", "ts AS start_ts", "ts AS end_ts", "1L AS n_requests", "bigint(has_choice) AS n_choices"
         ).unionByName(lake.read(catalog.VISITS, reopened))
         visits = merge_spans(spans, ["session_id"], VISIT_GAP_MINUTES, {"n_requests": "sum", "n_choices": "sum"})
         lake.rewrite(catalog.VISITS, visits, reopened)
 
-    known = first_deliveries(requests.where("session_id IS NOT NULL"), "session_id", "ts", "archetype")
-    return merge_stream(known, lake, "visits", extend, interval)
+    in_sessions = requests.where("session_id IS NOT NULL").selectExpr(
+        "request_id", "session_id", "ts", "archetype IS NOT NULL AS has_choice"
+    )
+    return for_new_requests(in_sessions, lake, "visits", extend, interval)
 
 
 def match_recent_runs(requests: DataFrame, runs: DataFrame) -> DataFrame:
@@ -77,23 +105,28 @@ def match_recent_runs(requests: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def start_request_freshness(requests: DataFrame, runs: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def start_request_freshness(
+    requests: DataFrame, runs: DataFrame, lake: Lake, interval: str | None = None
+) -> StreamingQuery:
     """Match the two streams, so that requests served without a recent refresh are flagged.
 
     A stream-stream join would need a watermark and could not take a verdict back. Instead both sides are
     stored by date, and a batch matches again only the dates that its requests and runs bear on.
     """
-    request_columns, run_columns = ["request_id", "area_id", "ts"], catalog.RUN_LOG.columns
-    both = requests.select(request_columns).unionByName(runs.select(run_columns), allowMissingColumns=True)
+    matches, run_log, request_columns = catalog.REQUEST_FRESHNESS, catalog.RUN_LOG, ["request_id", "area_id", "ts"]
+    both = requests.select(request_columns).unionByName(runs.select(run_log.columns), allowMissingColumns=True)
+    bears_until = f"if(request_id IS NULL, ts + INTERVAL {FRESH_FOR_MINUTES} MINUTES, ts)"
 
     def rematch(lake: Lake, arrived: DataFrame) -> None:
-        matches = catalog.REQUEST_FRESHNESS
-        lake.upsert(catalog.RUN_LOG, arrived.where("request_id IS NULL"), ["context_id"])
-        bears_until = f"if(request_id IS NULL, ts + INTERVAL {FRESH_FOR_MINUTES} MINUTES, ts)"
-        days = matches.partitions_of(arrived.selectExpr(f"explode(array(ts, {bears_until})) AS ts"))
-        eves = {str(date.fromisoformat(day) - timedelta(days=1)) for day in days}
+        touched = arrived.selectExpr(f"explode(array(ts, {bears_until})) AS ts")
+        days, eves, _ = run_together(
+            lake.spark,
+            lambda: lake.partitions_for(matches, touched),
+            lambda: lake.partitions_for(run_log, touched.selectExpr("ts - INTERVAL 1 DAY AS ts")),
+            lambda: lake.upsert(run_log, arrived.where("request_id IS NULL").distinct(), ["context_id"]),
+        )
         new = arrived.where("request_id IS NOT NULL").select(request_columns)
         affected = lake.read(matches, days).select(request_columns).union(new).distinct()
-        lake.rewrite(matches, match_recent_runs(affected, lake.read(catalog.RUN_LOG, days | eves)), days)
+        lake.rewrite(matches, match_recent_runs(affected, lake.read(run_log, days | eves)), days)
 
     return merge_stream(both, lake, "request_freshness", rematch, interval)

@@ -7,7 +7,8 @@ from placelake.lake.scratch import materialize, scratch_scope
 from tests.helpers import frame, rows_of, settings
 
 PLAIN = Table("gold", "plain", "key int, value string")
-SPLIT = Table("gold", "split", PLAIN.schema, "bucket", "key div 10")
+SPLIT = Table("gold", "split", PLAIN.schema, partition_by="key")
+BUCKETED = Table("gold", "bucketed", PLAIN.schema, bucket_by="key")
 
 
 def pairs(spark, *rows):
@@ -42,10 +43,10 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, lake):
 def test_a_failed_write_raises_and_changes_nothing(spark, lake, table):
     lake.write(table, pairs(spark, (1, "old")))
     with pytest.raises(Exception, match="disk full"):
-        lake.once("second").write(table, failing(spark), replacing=["0"] if table.partition else [])
+        lake.once("second").write(table, failing(spark), replacing=["1"])
     assert rows_of(lake.read(table)) == [(1, "old")]
-    lake.once("second").write(table, pairs(spark, (2, "new")))
-    assert rows_of(lake.read(table)) == [(2, "new")]
+    lake.once("second").write(table, pairs(spark, (1, "new")))
+    assert rows_of(lake.read(table)) == [(1, "new")]
 
 
 def test_files_without_a_success_marker_are_not_read(spark, lake):
@@ -73,13 +74,23 @@ def test_the_guard_decides_whether_an_empty_table_is_published(spark, lake):
 
 
 def test_an_upsert_rewrites_only_its_partitions_and_can_empty_one(spark, lake):
-    lake.write(SPLIT, pairs(spark, (1, "a"), (2, "b"), (11, "c"), (21, "d")))
-    untouched = lake.read(SPLIT, ["2"]).inputFiles()
-    lake.upsert(SPLIT, pairs(spark, (1, "A"), (31, "E")), ["key"], replacing=pairs(spark, (1, None), (11, None), (31, None)))
-    assert rows_of(lake.read(SPLIT)) == [(1, "A"), (2, "b"), (21, "d"), (31, "E")]
-    assert lake.read(SPLIT, ["2"]).inputFiles() == untouched
-    assert rows_of(lake.read(SPLIT, ["1"])) == rows_of(lake.read(SPLIT, [])) == []
-    assert [uri.split("/")[-2:] for uri in lake.superseded(SPLIT)] == [["revision=00000001", f"bucket={i}"] for i in (0, 1)]
+    lake.write(SPLIT, pairs(spark, (1, "a"), (1, "b"), (2, "c")))
+    lake.write(SPLIT, pairs(spark, (3, "d")))
+    untouched = lake.read(SPLIT, ["3"]).inputFiles()
+    replaced = pairs(spark, (1, "a"), (2, "c"), (4, "E"))
+    lake.upsert(SPLIT, pairs(spark, (1, "A"), (4, "E")), ["key", "value"], replacing=replaced)
+    assert rows_of(lake.read(SPLIT)) == [(1, "A"), (1, "b"), (3, "d"), (4, "E")]
+    assert lake.read(SPLIT, ["3"]).inputFiles() == untouched
+    assert rows_of(lake.read(SPLIT, ["2"])) == rows_of(lake.read(SPLIT, [])) == []
+    assert lake.superseded(SPLIT) == [(lake.folder(SPLIT) / "revision=00000001").uri]
+
+
+def test_a_bucketed_table_keeps_its_buckets_on_another_cluster(spark, lake):
+    Lake(spark, lake.root, buckets=5).upsert(BUCKETED, pairs(spark, *((key, "old") for key in range(50))), ["key"])
+    before = set(lake.read(BUCKETED).inputFiles())
+    Lake(spark, lake.root, buckets=3).upsert(BUCKETED, pairs(spark, (7, "new")), ["key"])
+    assert rows_of(lake.read(BUCKETED)) == [(key, "new" if key == 7 else "old") for key in range(50)]
+    assert len(before) == 5 and len(before & set(lake.read(BUCKETED).inputFiles())) == 4
 
 
 def test_rows_that_lack_a_declared_column_are_refused(spark, lake):

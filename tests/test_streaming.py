@@ -9,7 +9,6 @@ from placelake.plans.recommendations.queries import gold_recommendations
 from placelake.plans.streams.queries import stream_refresh
 from placelake.sources.tables import read_stream
 from placelake.streaming import ingest, requests, runs
-from placelake.streaming.sinks import read_appended
 from placelake.vocabulary import FAIR_BORDER, RAIN_BORDER
 from tests.helpers import at, defined_by_sql, element, failing_writes, map_file, published, request, rows_of, run, table
 
@@ -117,7 +116,7 @@ def test_a_request_is_answered_and_counted_once_however_late(spark, lake, feed):
     for batch in ([request(1, at()), request(2, at(days=300))], [request(1, at()), a_year_late, a_year_late]):
         feed(requests.start_serve_picks, pick_requests=batch)
         feed(requests.start_hourly_demand, pick_requests=[])
-    assert rows_of(read_appended(lake, catalog.SERVED_PICKS), "request_id", "position") == [(i, n) for i in (1, 2, 3) for n in (1, 2)]
+    assert rows_of(lake.read(catalog.SERVED_PICKS), "request_id", "position") == [(i, n) for i in (1, 2, 3) for n in (1, 2)]
     assert rows_of(lake.read(catalog.HOURLY_DEMAND)) == [
         (1, at(), "Sporty", 1, 0), (1, at(), "unknown", 1, 1), (1, at(days=300), "Sporty", 1, 0)
     ]
