@@ -56,7 +56,9 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command(_refresh)
     refresh.add_argument("--tables", help="a folder of input tables, instead of the file options")
-    for source, kind in (("survey", "CSV"), ("places", "JSON"), ("rules", "CSV"), ("holidays", "JSON"), ("weather", "JSON")):
+    for source, kind in (
+        ("survey", "CSV"), ("places", "JSON"), ("rules", "CSV"), ("holidays", "JSON"), ("weather", "JSON")
+    ):
         refresh.add_argument(f"--{source}", help=f"{kind} files: a path, folder or glob")
     refresh.add_argument("--as-of", type=datetime.fromisoformat, help="the instant, in UTC unless it has an offset")
     refresh.add_argument("--seed", type=int, default=DEFAULT_SEED, help="shuffles places with equal scores")
@@ -102,7 +104,13 @@ def _raw_files(spark: SparkSession, args: argparse.Namespace) -> RawInputs:
         given = (snapshots.read_files(spark, path, source) for source in sources if (path := getattr(args, source)))
         return reduce(DataFrame.union, given)
 
-    as_run = ("file_id AS context_id", "bigint(NULL) AS area_id", "landed_at AS ts", "200 AS status", "string(content) AS body")
+    as_run = (
+        "file_id AS context_id",
+        "bigint(NULL) AS area_id",
+        "landed_at AS ts",
+        "200 AS status",
+        "string(content) AS body",
+    )
     return RawInputs(
         landed_files=files(snapshots.SURVEY, snapshots.PLACES),
         bundled_files=files(snapshots.RULES, snapshots.HOLIDAYS),

@@ -30,7 +30,9 @@ def publish_area_places(lake: Lake, elements: DataFrame) -> None:
         published = lake.read(catalog.AREA_PLACES).where("position = 1").selectExpr(*AREA, "fetched_at AS published_at")
         is_newer = "fetched_at IS NOT NULL AND (published_at IS NULL OR fetched_at > published_at)"
         winners = StoredLookup(arrived.join(published, AREA, "left").where(is_newer).select(*DOWNLOAD))
-        lists = top_places(score_places(winners.join(valid_places(elements), DOWNLOAD, "left_semi"), DOWNLOAD), DOWNLOAD)
+        lists = top_places(
+            score_places(winners.join(valid_places(elements), DOWNLOAD, "left_semi"), DOWNLOAD), DOWNLOAD
+        )
         lake.upsert(catalog.AREA_PLACES, lists, AREA, replacing=winners.rows)
 
         seen = arrived.drop("fetched_at")

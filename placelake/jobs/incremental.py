@@ -18,7 +18,9 @@ def upsert_elements(lake: Lake, delivery: DataFrame) -> None:
     late therefore loses, and a repeated delivery changes nothing.
     """
     order = [F.desc("version"), F.desc("fetched_at"), "area_id"]
-    described = describe_elements(delivery).withColumns({name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in PLACE})
+    described = describe_elements(delivery).withColumns(
+        {name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in PLACE}
+    )
     offered = described.selectExpr(*catalog.ELEMENTS.columns)
     lake.merge(catalog.ELEMENTS, offered, lambda stored: first_row(stored.unionByName(offered), order, ELEMENT))
 
@@ -36,7 +38,9 @@ def merge_place_scores(lake: Lake, delivery: DataFrame, name: str) -> None:
         measures = ("sum(score) AS score", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
         return scores.groupBy(*PLACE).agg(*map(F.expr, measures))
 
-    records = valid_places(delivery).selectExpr(*PLACE, "1L AS score", "fetched_at AS first_seen", "fetched_at AS last_seen")
+    records = valid_places(delivery).selectExpr(
+        *PLACE, "1L AS score", "fetched_at AS first_seen", "fetched_at AS last_seen"
+    )
     with scratch_scope():
         added = materialize(totals(records))
         lake.merge(catalog.PLACE_SCORES, added, lambda stored: totals(stored.unionByName(added)))

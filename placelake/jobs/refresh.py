@@ -62,7 +62,9 @@ def refresh_silver(inputs: RawInputs, lake: Lake) -> None:
         run_together(spark, data_files, config_files)
 
 
-def refresh_gold(runs: DataFrame | None, lake: Lake, as_of: datetime | None = None, seed: int = DEFAULT_SEED) -> int | None:
+def refresh_gold(
+    runs: DataFrame | None, lake: Lake, as_of: datetime | None = None, seed: int = DEFAULT_SEED
+) -> int | None:
     """The second half of a refresh: derive gold from the lake's silver tables and publish the recommendations."""
     stand_in = _run_without_weather(lake, as_of or datetime.now(timezone.utc))
     rules, holidays = lake.read(catalog.RULES_DATA), lake.read(catalog.HOLIDAYS)

@@ -30,7 +30,9 @@ def learn_category_suggestions(responses: DataFrame, k: int = 3, seed: int = DEF
     habitats = F.concat_ws(",", *(prefix + HABITAT_SUFFIX for prefix in ASKED.values()))
     bit_of = literal({label: 1 << bit for bit, label in enumerate(_LABELS)}, "map<string,int>")
     profile = F.aggregate(
-        split_labels(habitats), F.lit(0), lambda bits, label: bits.bitwiseOR(F.zeroifnull(F.try_element_at(bit_of, label)))
+        split_labels(habitats), F.lit(0), lambda bits, label: bits.bitwiseOR(
+            F.zeroifnull(F.try_element_at(bit_of, label))
+        )
     )
     profiled = materialize(responses.select("response_id", profile.alias("profile")))
     is_held_out = hold_out(profiled, "response_id", seed, eligible="profile > 0").alias("is_held_out")
@@ -38,7 +40,9 @@ def learn_category_suggestions(responses: DataFrame, k: int = 3, seed: int = DEF
     weights, popularity = _fit(profiles.where("profile > 0 AND NOT is_held_out"))
 
     suggested = _suggest(_scored(profiles.select("profile").distinct(), weights, popularity), k)
-    predictions = profiled.join(F.broadcast(suggested), "profile").select("response_id", "rank", "kategori", "label", "score")
+    predictions = profiled.join(F.broadcast(suggested), "profile").select(
+        "response_id", "rank", "kategori", "label", "score"
+    )
 
     trials = (
         profiles.where("is_held_out AND bit_count(profile) > 1")
@@ -52,7 +56,13 @@ def learn_category_suggestions(responses: DataFrame, k: int = 3, seed: int = DEF
         return f"sum(if({rivals} <= {k:d}, count, 0)) / sum(count)"
 
     held_out = _scored(trials, weights, popularity)
-    return report("category suggestions", predictions, held_out, hit_rate=hit_rate("scores"), baseline_hit_rate=hit_rate("popularity"))
+    return report(
+        "category suggestions",
+        predictions,
+        held_out,
+        hit_rate=hit_rate("scores"),
+        baseline_hit_rate=hit_rate("popularity"),
+    )
 
 
 def _fit(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +85,10 @@ def _scored(profiles: DataFrame, weights: np.ndarray, popularity: np.ndarray) ->
     """Add ``scores`` and ``popularity``, each with one value per label."""
     n = len(_LABELS)
     predicted = " + ".join([f"row[{n}]", *(f"row[{bit}] * bit_get(profile, {bit})" for bit in range(n))])
-    model = {"weights": literal(weights.tolist(), "array<array<double>>"), "popularity": literal(popularity.tolist(), "array<double>")}
+    model = {
+        "weights": literal(weights.tolist(), "array<array<double>>"),
+        "popularity": literal(popularity.tolist(), "array<double>"),
+    }
     return profiles.withColumns(model).selectExpr(
         "* EXCEPT (weights)", f"if(profile = 0, popularity, transform(weights, row -> {predicted})) AS scores"
     )
@@ -95,4 +108,6 @@ def _suggest(scored: DataFrame, k: int) -> DataFrame:
     categories = top_k(options, [F.desc("score"), "label"], k, ["profile"]).selectExpr("*", "explode(new) AS kategori")
     best = categories.groupBy("profile", "kategori").agg(F.expr("min(struct(position, label, score)) AS via"))
     n_categories = sum(map(len, LABELS.values()))
-    return top_k(best.select("profile", "kategori", "via.*"), ["position", "kategori"], n_categories, ["profile"], "rank")
+    return top_k(
+        best.select("profile", "kategori", "via.*"), ["position", "kategori"], n_categories, ["profile"], "rank"
+    )

@@ -39,7 +39,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
-def _chunk_contraction(pass_no: int, edges_per_chunk: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _chunk_contraction(
+    pass_no: int, edges_per_chunk: int
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The task of one pass. It is a closure so that executors need numpy and pandas, but not this package."""
 
     def contract(chunk: pd.DataFrame) -> pd.DataFrame:

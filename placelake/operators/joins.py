@@ -62,6 +62,6 @@ def salt_hot_keys(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tupl
 
 
 def scatter(rows: DataFrame) -> Column:
-    """A hash to salt by. A retried task repeats it, unlike ``rand``; copies of a row in different tasks differ in it."""
+    """A hash to salt by. A retried task repeats it, and copies of a row in different tasks differ in it."""
     hashable = (name for name, data_type in rows.dtypes if "map<" not in data_type)
     return F.xxhash64(F.spark_partition_id(), *hashable)

@@ -22,10 +22,14 @@ RECOMMENDATION = (
 )
 
 
-def affinity_join(places: DataFrame, features: DataFrame, by: Sequence[str] = (), affinities: Lookup = AFFINITIES) -> DataFrame:
+def affinity_join(
+    places: DataFrame, features: DataFrame, by: Sequence[str] = (), affinities: Lookup = AFFINITIES
+) -> DataFrame:
     """One row per place and surveyed archetype that likes its category."""
     liked = places.withColumn("archetype", F.explode(admirers("kategori", affinities)))
-    return liked.join(_surveyed(features, by), [*by, "archetype"], "left_semi").withColumn("metode", F.lit(PERSONALIZED))
+    return liked.join(_surveyed(features, by), [*by, "archetype"], "left_semi").withColumn(
+        "metode", F.lit(PERSONALIZED)
+    )
 
 
 def missing_archetypes(rows: DataFrame, features: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -72,7 +72,9 @@ def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | st
     # A binary search for the number of cuts up to the row, unrolled so that it stays in generated code.
     for power in reversed(range((2 * n_slices).bit_length())):
         step = 1 << power
-        located = located.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _order, {step}, 0)"))
+        located = located.withColumn(
+            "_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _order, {step}, 0)")
+        )
     return located.drop("_cuts")
 
 
@@ -82,7 +84,10 @@ def _carried_into_slices(sliced: DataFrame, by: list[str], names: list[str]) ->
         sliced.groupBy(*by, "_slice")
         .agg(
             F.count("_slice").alias("_rows"),
-            *(F.expr(f"max_by(_own_{name}, _order) FILTER (WHERE _own_{name} IS NOT NULL) AS {name}") for name in names),
+            *(
+                F.expr(f"max_by(_own_{name}, _order) FILTER (WHERE _own_{name} IS NOT NULL) AS {name}")
+                for name in names
+            ),
         )
         .where("_rows > 0")
     )
@@ -114,7 +119,9 @@ def merge_spans(spans: DataFrame, by: Sequence[str], gap_minutes: int, measures:
     start in the same gap-long period always belong together and are merged before the shuffle. The window
     therefore sees one row per period, however many rows the group has.
     """
-    merged = [F.expr(f"{how}({name}) AS {name}") for name, how in {"start_ts": "min", "end_ts": "max", **measures}.items()]
+    merged = [
+        F.expr(f"{how}({name}) AS {name}") for name, how in {"start_ts": "min", "end_ts": "max", **measures}.items()
+    ]
     periods = spans.groupBy(*by, period_number("start_ts", gap_minutes).alias("_period")).agg(*merged)
     in_order = Window.partitionBy(*by).orderBy("_period")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -50,7 +50,9 @@ def resolve_selection(requests: DataFrame, recommendations: DataFrame) -> DataFr
         archetype_options(recommendations)
         .withColumn("wanted", F.explode(F.array_append(all_archetypes(), UNKNOWN)))
         .selectExpr("*", "int(array_position(options, wanted)) AS found")
-        .selectExpr("wanted", "found", "greatest(found, 1) AS option_position", "options[greatest(found, 1) - 1] AS archetype")
+        .selectExpr(
+            "wanted", "found", "greatest(found, 1) AS option_position", "options[greatest(found, 1) - 1] AS archetype"
+        )
     )
     outcome = "CASE WHEN found = 0 THEN 'replaced' WHEN requested IS NULL THEN 'default' ELSE 'chosen' END AS outcome"
     return (
@@ -88,9 +90,13 @@ def sample_picks(resolved: DataFrame, recommendations: DataFrame, seed: int, n:
     lots = f"transform(ranks, r -> struct(xxhash64({seed:d}L, request_id, r) AS lot, r AS rank))"
     return (
         resolved.join(F.broadcast(ranks), "archetype")
-        .selectExpr("request_id", "archetype", f"posexplode(slice(sort_array({lots}), 1, {n:d}).rank) AS (draw, rank_urutan)")
+        .selectExpr(
+            "request_id", "archetype", f"posexplode(slice(sort_array({lots}), 1, {n:d}).rank) AS (draw, rank_urutan)"
+        )
         .join(F.broadcast(map_links(recommendations)), ["archetype", "rank_urutan"])
-        .selectExpr("request_id", "draw + 1 AS position", "if(draw = 0, 'hero', 'alternative') AS role", "archetype", *CARD)
+        .selectExpr(
+            "request_id", "draw + 1 AS position", "if(draw = 0, 'hero', 'alternative') AS role", "archetype", *CARD
+        )
     )
 
 

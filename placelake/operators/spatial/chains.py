@@ -49,7 +49,9 @@ def _neighbouring_cubes(placed: DataFrame, by: str, side: float, reach: float, r
     return (
         at_home.join(visiting.selectExpr(by, "cell", f"{cube} AS b"), ["cell", by])
         .where(f"a.node < b.node AND sqrt({' + '.join(gaps)}) <= {reach}D")
-        .select(F.expr("a.node AS a"), F.expr("b.node AS b"), is_linked.alias("is_linked"), *(f"b.{end}" for end in BOX))
+        .select(
+            F.expr("a.node AS a"), F.expr("b.node AS b"), is_linked.alias("is_linked"), *(f"b.{end}" for end in BOX)
+        )
     )
 
 
@@ -66,17 +68,21 @@ def _linked_pairs(pairs: DataFrame, placed: DataFrame, reach: float, radius_m: f
     visits = facing.selectExpr("b AS cell", "a", "b", *AXES, *_POSITION)
 
     def links(met: DataFrame, other: str) -> DataFrame:
-        return met.where(great_circle_m("lat", "lon", f"{other}.lat", f"{other}.lon") <= radius_m).select("a", "b").distinct()
+        distance = great_circle_m("lat", "lon", f"{other}.lat", f"{other}.lon")
+        return met.where(distance <= radius_m).select("a", "b").distinct()
 
     found = []
     while crowded := cells.crowded_cells(sites, SITES_PER_LEAF):
         split = materialize(cells.split_cells(sites, crowded))
         at_leaves = join_lookup(visits, crowded.join(sites, ["cell"], "left_anti"), ["cell"])
-        at_boxes = join_lookup(visits, cells.child_boxes(split, _POSITION), ["cell"]).where(cells.distance_to_box() <= reach)
+        at_boxes = join_lookup(visits, cells.child_boxes(split, _POSITION), ["cell"]).where(
+            cells.distance_to_box() <= reach
+        )
         linked = StoredLookup(links(at_leaves, "site").union(links(at_boxes, "sample")))
         found.append(linked.rows)
         opened = at_boxes.selectExpr("child AS cell", "a", "b", *AXES, *_POSITION)
-        visits, sites = materialize(linked.join(opened, ["a", "b"], "left_anti")), split.selectExpr("child AS cell", "site")
+        visits = materialize(linked.join(opened, ["a", "b"], "left_anti"))
+        sites = split.selectExpr("child AS cell", "site")
         if visits.isEmpty():
             return found
     return [*found, links(join_lookup(visits, sites, ["cell"]), "site")]

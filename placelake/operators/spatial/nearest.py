@@ -42,13 +42,17 @@ def nearest_within(
     side = _CELL_RADII * reach
     best_per_position = sites.groupBy("lat", "lon").agg(F.min(F.struct(*tie_order)).alias("identity"))
     located = best_per_position.withColumns(in_space()).selectExpr(cells.grid_cell_id(side), "struct(*) AS site")
-    visits = cells.in_cells_between(points.withColumns(in_space()), f"{{axis}} - {reach}D", f"{{axis}} + {reach}D", side)
+    visits = cells.in_cells_between(
+        points.withColumns(in_space()), f"{{axis}} - {reach}D", f"{{axis}} + {reach}D", side
+    )
 
     visits, blocks = salt_hot_keys(*_route_to_blocks(visits, located, key, reach, sites_per_block), ["cell"])
     closest = (
         visits.groupBy("cell", "_salt")
         .cogroup(blocks.groupBy("cell", "_salt"))
-        .applyInArrow(_block_search(key, reach), StructType([*(points.schema[name] for name in key), blocks.schema["site"]]))
+        .applyInArrow(
+            _block_search(key, reach), StructType([*(points.schema[name] for name in key), blocks.schema["site"]])
+        )
     )
     distance = great_circle_m("lat", "lon", "site.lat", "site.lon").alias("distance_m")
     return (

@@ -67,7 +67,9 @@ def slot_rules(rules: DataFrame, dictionary: Lookup = LABELS) -> DataFrame:
 def local_time(contexts: DataFrame, zone: str | None = None) -> DataFrame:
     """Add the ``local_date``, ``local_hour`` and ``day_name`` of ``ts``."""
     clock = wall_clock("ts", zone)
-    return contexts.withColumns({"local_date": F.to_date(clock), "local_hour": F.hour(clock), "day_name": day_name(clock)})
+    return contexts.withColumns(
+        {"local_date": F.to_date(clock), "local_hour": F.hour(clock), "day_name": day_name(clock)}
+    )
 
 
 def parse_dates(holidays: DataFrame) -> DataFrame:
@@ -76,10 +78,14 @@ def parse_dates(holidays: DataFrame) -> DataFrame:
 
 
 def holiday_override(moments: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add ``holiday_name`` and ``day_category``, the day whose rules apply. A date listed twice keeps its smallest name."""
+    """Add ``holiday_name`` and ``day_category``, the day whose rules apply.
+
+    A date listed twice keeps its smallest name. What is broadcast is thus at most one row per day of the calendar.
+    """
     dated = parse_dates(holidays).groupBy(F.expr("date AS local_date"))
     calendar = dated.agg(F.min("name").alias("holiday_name"), F.lit(HOLIDAY_DAY).alias("day_category"))
-    return moments.join(calendar, "local_date", "left").withColumn("day_category", F.coalesce("day_category", "day_name"))
+    marked = moments.join(F.broadcast(calendar), "local_date", "left")
+    return marked.withColumn("day_category", F.coalesce("day_category", "day_name"))
 
 
 def assign_slots(contexts: DataFrame, holidays: DataFrame, zone: str | None = None) -> DataFrame:
@@ -92,7 +98,9 @@ def match_time_rule(slotted: DataFrame, rules: DataFrame, dictionary: Lookup = L
     return slotted.join(F.broadcast(slot_rules(rules, dictionary).drop("n_matching")), SLOT)
 
 
-def allowed_categories(contexts: DataFrame, rules: DataFrame, holidays: DataFrame, zone: str | None = None) -> DataFrame:
+def allowed_categories(
+    contexts: DataFrame, rules: DataFrame, holidays: DataFrame, zone: str | None = None
+) -> DataFrame:
     """One row per ``context_id`` and ``kategori`` allowed at its instant, with the ``rule_id`` that allows it."""
     matched = match_time_rule(assign_slots(contexts, holidays, zone), rules)
     return matched.selectExpr("context_id", "explode(categories) AS kategori", "rule_id")

@@ -45,11 +45,16 @@ def parse_weather(runs: DataFrame) -> DataFrame:
         return body.withField("weather", F.array(F.from_json(F.get(body["weather"], 0), _CONDITION)))
 
     # Only the first item of "weather" matters, so a response that fails gets a second try that skips the others.
-    first_item_only = F.get(F.transform(F.array(parse_document(text, _RESPONSE.format(item="string"))), with_first_item), 0)
+    first_item_only = F.get(
+        F.transform(F.array(parse_document(text, _RESPONSE.format(item="string"))), with_first_item), 0
+    )
     parsed = runs.withColumn("_read", computed_once(F.coalesce(as_declared, first_item_only)))
     found = dict(zip(READING, ("get(_read.weather, 0).main", "_read.main.temp", "get(_read.weather, 0).description")))
     is_default = F.expr(" OR ".join(f"{path} IS NULL" for path in found.values()))
-    reading = {name: F.when(is_default, default).otherwise(F.expr(found[name])) for name, default in zip(READING, DEFAULT_READING)}
+    reading = {
+        name: F.when(is_default, default).otherwise(F.expr(found[name]))
+        for name, default in zip(READING, DEFAULT_READING)
+    }
     return parsed.withColumns({**reading, "is_default": is_default}).drop("status", "body", "_read")
 
 

@@ -89,10 +89,14 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that SQL sees in each input of the recommendation, in a lake whose calendar was never loaded."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
-    run_together(spark, lambda: publish_gold_inputs(inputs, lake), lambda: gold.publish_weather(lake, inputs.run_contexts))
+    run_together(
+        spark, lambda: publish_gold_inputs(inputs, lake), lambda: gold.publish_weather(lake, inputs.run_contexts)
+    )
     catalog.register_views(lake)
     names = (table.name for table in catalog.RECOMMENDATION_INPUTS)
-    return spark.sql(" UNION ALL ".join(f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM {name}" for name in names))
+    return spark.sql(
+        " UNION ALL ".join(f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM {name}" for name in names)
+    )
 
 
 def _raw_inputs(spark: SparkSession, data_dir: str) -> RawInputs:

@@ -25,7 +25,12 @@ from placelake.vocabulary import DEFAULT_SEED
 
 
 def gold_recommendations(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = MONDAY_EVENING, weather: str = RAIN, seed: int | None = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = MONDAY_EVENING,
+    weather: str = RAIN,
+    seed: int | None = DEFAULT_SEED,
 ) -> DataFrame:
     """The ten best places per archetype at one instant, with weather advice, as published."""
     published = publish_moment(Inputs(spark, data_dir), Lake.temporary(spark), as_of, weather, seed)
@@ -40,7 +45,9 @@ def recommendation_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
 def affinity_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place with each surveyed archetype that likes its category."""
     inputs = Inputs(spark, data_dir)
-    return recommend.affinity_join(scored_places(inputs), answer_counts(inputs)).select("archetype", *PLACE, "score", "metode")
+    return recommend.affinity_join(scored_places(inputs), answer_counts(inputs)).select(
+        "archetype", *PLACE, "score", "metode"
+    )
 
 
 def missing_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ def answer_counts(inputs: Inputs, by: Sequence[str] = ()) -> DataFrame:
 
 def places_and_features(inputs: Inputs) -> list[DataFrame]:
     """The top places and answer counts of the whole input: two large scans, side by side, with tiny results."""
-    return run_together(inputs.spark, lambda: materialize(ranked_places(inputs)), lambda: materialize(answer_counts(inputs)))
+    return run_together(
+        inputs.spark, lambda: materialize(ranked_places(inputs)), lambda: materialize(answer_counts(inputs))
+    )
 
 
 def reproducible_week(inputs: Inputs) -> DataFrame:

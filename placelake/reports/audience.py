@@ -14,7 +14,9 @@ def session_choices(requests: DataFrame) -> DataFrame:
     """Each request's ``step`` in its session, the ``archetype`` that the session remembers, and if that switched."""
     default = f"'{DEFAULT_ARCHETYPE}'"
     known = distinct_requests(requests.where("session_id IS NOT NULL"), "session_id", "ts", "archetype")
-    in_session = look_back(known, ["session_id"], ["ts", "request_id"], {"remembered": F.col("archetype")}, number="step")
+    in_session = look_back(
+        known, ["session_id"], ["ts", "request_id"], {"remembered": F.col("archetype")}, number="step"
+    )
     on_their_own = distinct_requests(requests.where("session_id IS NULL"), "archetype").selectExpr("*", "1L AS step")
     return in_session.unionByName(on_their_own, allowMissingColumns=True).selectExpr(
         "request_id",

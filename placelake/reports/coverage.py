@@ -47,7 +47,9 @@ def weekly_schedule(places: DataFrame, features: DataFrame, rules: DataFrame) ->
         .join(F.broadcast(opening_hours(rules)), "archetype")
         .withColumn("offers", F.expr(open_offers))
         .where("size(offers) > 0")
-        .selectExpr(*AREA, "slots", "archetype", "offers[0].best AS best", "metode", f"{n_recommended} AS n_recommended")
+        .selectExpr(
+            *AREA, "slots", "archetype", "offers[0].best AS best", "metode", f"{n_recommended} AS n_recommended"
+        )
         .selectExpr(*AREA, "inline(slots)", "archetype", "best.*", "metode", "n_recommended")
         .drop("position")
     )
@@ -59,7 +61,9 @@ def unmet_demand(
     """Per area and wanted archetype, the requests that found a personalised list, the fallback or nothing."""
     slotted = assign_slots(distinct_requests(requests, *AREA, "ts", "archetype"), holidays)
     demand = slotted.groupBy(*AREA, wanted().alias("wanted"), *SLOT).agg(F.count("*").alias("n"))
-    offers = area_offers(places, features).selectExpr(*AREA, "archetype AS wanted", "metode", "offers.best.kategori AS offered")
+    offers = area_offers(places, features).selectExpr(
+        *AREA, "archetype AS wanted", "metode", "offers.best.kategori AS offered"
+    )
     personalized = f"metode = '{PERSONALIZED}' AND arrays_overlap(offered, categories)"
     return (
         match_time_rule(demand.join(offers, [*AREA, "wanted"], "left"), rules)
@@ -77,7 +81,9 @@ def coverage_gaps(scored: DataFrame, features: DataFrame, rules: DataFrame) -> D
     """Per area and archetype, the week's 168 hours split into those served and the four causes of an empty list."""
     stock = _liked_categories(scored).withColumn("archetype", F.explode(all_archetypes()))
     key = [*AREA, "archetype"]
-    surveyed = stock.join(features.select(*key, "jumlah"), key, "left").selectExpr("*", "jumlah IS NOT NULL AS is_surveyed")
+    surveyed = stock.join(features.select(*key, "jumlah"), key, "left").selectExpr(
+        "*", "jumlah IS NOT NULL AS is_surveyed"
+    )
     causes = {
         "served": "NOT is_surveyed OR arrays_overlap(open, in_top)",
         "no_rule": "NOT has_rule",
@@ -121,7 +127,7 @@ def uncut_recommendations(scored: DataFrame) -> DataFrame:
 
 
 def category_reach(scored: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per category of the places scored over all areas: whether the cut, the affinities and the rules let it through."""
+    """Per category, over all areas: whether the cut, the affinities and the rules let it through."""
     totals = scored.groupBy("kategori").agg(F.count("*").alias("n_places"), F.sum("score").alias("total_score"))
     in_top = top_places(scored).groupBy("kategori").agg(F.expr("int(count(*)) AS n_in_top"))
     allowed = slot_rules(rules).selectExpr("explode(categories) AS kategori")
@@ -129,7 +135,9 @@ def category_reach(scored: DataFrame, rules: DataFrame) -> DataFrame:
     labelled = literal(sorted({category for categories in LABELS.values() for category in categories}), "array<string>")
     return (
         totals.join(F.broadcast(in_top), "kategori", "left")
-        .withColumns({"n_archetypes": F.size(admirers("kategori")), "has_label": F.array_contains(labelled, F.col("kategori"))})
+        .withColumns(
+            {"n_archetypes": F.size(admirers("kategori")), "has_label": F.array_contains(labelled, F.col("kategori"))}
+        )
         .join(F.broadcast(hours), "kategori", "left")
         .fillna(0, ["n_in_top", "hours_allowed"])
         .selectExpr("*", "least(n_in_top, n_archetypes, hours_allowed) > 0 AS is_reachable")
@@ -139,8 +147,11 @@ def category_reach(scored: DataFrame, rules: DataFrame) -> DataFrame:
 def rule_coverage(rules: DataFrame, runs: DataFrame, holidays: DataFrame) -> DataFrame:
     """The 168 slots, each with a ``verdict`` on its rules (gap, empty, overlap, ok) and the runs that fell into it."""
     traffic = assign_slots(runs, holidays).groupBy(*SLOT).agg(F.count("*").alias("n_runs"))
-    verdict = "CASE WHEN n_matching = 0 THEN 'gap' WHEN n_categories = 0 THEN 'empty' WHEN n_matching > 1 THEN 'overlap'"
+    verdict = (
+        "CASE WHEN n_matching = 0 THEN 'gap' WHEN n_categories = 0 THEN 'empty' "
+        "WHEN n_matching > 1 THEN 'overlap' ELSE 'ok' END AS verdict"
+    )
     return slot_rules(rules).join(F.broadcast(traffic), SLOT, "left").selectExpr(
         *SLOT, "n_matching", "rule_id", "size(categories) AS n_categories",
-        f"{verdict} ELSE 'ok' END AS verdict", "coalesce(n_runs, 0) AS n_runs",
+        verdict, "coalesce(n_runs, 0) AS n_runs",
     )

@@ -18,7 +18,9 @@ def landed_file_audit(landed: DataFrame) -> DataFrame:
     checked = materialize(landed.withColumn("is_usable", is_usable()).drop("content"))
     chosen_ids = materialize(best_snapshots(checked.where("is_usable")).selectExpr("file_id", "true AS is_chosen"))
     chosen = landed.join(chosen_ids, "file_id", "left_semi")
-    tallies = _tally(load_survey(chosen), "records", "record_no").union(_tally(load_locations(chosen), "elements", "element_no"))
+    tallies = _tally(load_survey(chosen), "records", "record_no").union(
+        _tally(load_locations(chosen), "elements", "element_no")
+    )
     verdict = (
         "CASE WHEN NOT is_usable THEN 'unusable' WHEN is_chosen IS NULL THEN 'superseded' "
         "WHEN n_records IS NULL THEN 'rejected' ELSE 'loaded' END AS verdict"
@@ -28,7 +30,9 @@ def landed_file_audit(landed: DataFrame) -> DataFrame:
 
 
 def _tally(loaded: Loaded, items: str, item_no: str) -> DataFrame:
-    files = loaded.parsed.where("rejection IS NULL").selectExpr("file_id", f"coalesce(array_size({items}), 0L) AS n_records")
+    files = loaded.parsed.where("rejection IS NULL").selectExpr(
+        "file_id", f"coalesce(array_size({items}), 0L) AS n_records"
+    )
     kept = loaded.rows.groupBy("file_id").agg(F.count_distinct(item_no).alias("n_kept"), F.count("*").alias("n_rows"))
     return files.join(kept, "file_id", "left").selectExpr(
         "file_id", "n_records", "n_records - coalesce(n_kept, 0) AS n_dropped", "coalesce(n_rows, 0) AS n_silver_rows"

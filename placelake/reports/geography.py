@@ -66,8 +66,12 @@ def hotspots(scored: DataFrame, cells_per_degree: int = 500, min_places: int = 3
         .groupBy(F.expr(f"cell_lat * {row}L + cell_lon AS node"), *CELL, "kategori")
         .agg(*map(F.expr, sums))
     )
-    dense = materialize(contents.groupBy("node").agg(F.sum("n").alias("n")).where(f"n >= {min_places:d}").select("node"))
-    ahead = dense.selectExpr("node AS a", f"explode(array(node + 1, node + {row - 1}, node + {row}, node + {row + 1})) AS b")
+    dense = materialize(
+        contents.groupBy("node").agg(F.sum("n").alias("n")).where(f"n >= {min_places:d}").select("node")
+    )
+    ahead = dense.selectExpr(
+        "node AS a", f"explode(array(node + 1, node + {row - 1}, node + {row}, node + {row + 1})) AS b"
+    )
     districts = connected_components(ahead.join(dense.toDF("b"), "b", "left_semi"))
     cells = dense.join(districts, "node", "left").selectExpr("node", "coalesce(component, node) AS district")
     return (

@@ -19,7 +19,9 @@ def download_diff(elements: DataFrame) -> DataFrame:
     A record counts as new in its own download's comparison and as old in the next one's, so one aggregation
     does the work of a full outer join.
     """
-    downloads = look_back(elements.select(*DOWNLOAD).distinct(), ["area_id"], ["fetched_at"], {"previous": F.col("fetched_at")})
+    downloads = look_back(
+        elements.select(*DOWNLOAD).distinct(), ["area_id"], ["fetched_at"], {"previous": F.col("fetched_at")}
+    )
     roles = downloads.where("previous IS NOT NULL").selectExpr(
         "area_id", "fetched_at AS compared_at", "stack(2, fetched_at, true, previous, false) AS (fetched_at, is_new)"
     )
@@ -100,7 +102,9 @@ def heavy_places(locations: DataFrame, one_in: int = 500) -> DataFrame:
     only those, so the other places are never shuffled. ``n_valid_rows`` is the number of all records.
     """
     keyed = locations.select(*PLACE, F.xxhash64(*PLACE).alias("key"))
-    suspects = keyed.stat.freqItems(["key"], 1 / (2 * one_in)).selectExpr("explode(key_freqItems) AS key", "true AS suspect")
+    suspects = keyed.stat.freqItems(["key"], 1 / (2 * one_in)).selectExpr(
+        "explode(key_freqItems) AS key", "true AS suspect"
+    )
     counts = (
         keyed.join(F.broadcast(suspects), "key", "left")
         .groupBy(*(F.expr(f"if(suspect, {name}, NULL) AS {name}") for name in PLACE))

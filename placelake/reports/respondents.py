@@ -51,7 +51,9 @@ def gender_profile(responses: DataFrame) -> DataFrame:
     profile = typed.groupBy("archetype", gender.alias("gender")).agg(
         F.sum("n").alias("jumlah"), F.sum("n_with_habitat").alias("n_with_habitat")
     )
-    return profile.join(F.broadcast(_totals(responses)), "archetype").selectExpr(*profile.columns, "jumlah / total AS share")
+    return profile.join(F.broadcast(_totals(responses)), "archetype").selectExpr(
+        *profile.columns, "jumlah / total AS share"
+    )
 
 
 def top_traits(responses: DataFrame, k: int = 10) -> DataFrame:
@@ -65,23 +67,35 @@ def top_traits(responses: DataFrame, k: int = 10) -> DataFrame:
 
 
 def trait_itemsets(responses: DataFrame, min_percent: int = 1, max_traits: int = 4) -> DataFrame:
-    """The sets of two or more traits that occur together in at least two and ``min_percent`` of an archetype's answers."""
+    """The sets of traits named together in at least two, and ``min_percent``, of an archetype's answers."""
     totals = F.broadcast(materialize(_totals(responses)))
     needed = F.expr(f"greatest(2, (total * {min_percent:d} + 99) div 100) AS needed")
-    baskets = survey_answers(responses).join(totals, "archetype").select("archetype", traits("ciri_fisik").alias("items"), needed)
-    return frequent_itemsets(baskets, "archetype", max_traits).where("size(items) > 1").join(totals, "archetype").selectExpr(
-        "archetype", "array_join(items, ',') AS traits", "size(items) AS n_traits", "n AS n_answers", "n / total AS support"
+    baskets = survey_answers(responses).join(totals, "archetype").select(
+        "archetype", traits("ciri_fisik").alias("items"), needed
+    )
+    frequent = frequent_itemsets(baskets, "archetype", max_traits).where("size(items) > 1")
+    return frequent.join(totals, "archetype").selectExpr(
+        "archetype",
+        "array_join(items, ',') AS traits",
+        "size(items) AS n_traits",
+        "n AS n_answers",
+        "n / total AS support",
     )
 
 
 def habitat_affinity(responses: DataFrame) -> DataFrame:
     """The categories of the places where respondents meet each archetype, beside the built-in affinities."""
     named = survey_answers(responses).select("archetype", F.posexplode(expand_labels(split_labels("habitat"))))
-    every_archetype = responses.sparkSession.range(1, numPartitions=1).select(F.explode(all_archetypes()).alias("archetype"))
+    every_archetype = responses.sparkSession.range(1, numPartitions=1).select(
+        F.explode(all_archetypes()).alias("archetype")
+    )
     built_in = every_archetype.select("archetype", F.explode(look_up(AFFINITIES, "archetype")))
     # The dictionary bounds the pairs, and an answer that names any category has exactly one at position 0.
-    pairs = named.unionByName(built_in, allowMissingColumns=True).groupBy("archetype", F.col("col").alias("kategori")).agg(
-        F.expr("count(pos) AS n_answers"), F.expr("count_if(pos = 0) AS n_first"), F.expr("any(pos IS NULL) AS is_builtin")
+    both = named.unionByName(built_in, allowMissingColumns=True)
+    pairs = both.groupBy("archetype", F.col("col").alias("kategori")).agg(
+        F.expr("count(pos) AS n_answers"), F.expr("count_if(pos = 0) AS n_first"), F.expr(
+            "any(pos IS NULL) AS is_builtin"
+        )
     )
     share = F.try_divide("n_answers", F.sum("n_first").over(Window.partitionBy("archetype")))
     return pairs.select("archetype", "kategori", "n_answers", share.alias("share"), "is_builtin")
@@ -100,7 +114,9 @@ def archetype_cooccurrence(responses: DataFrame) -> DataFrame:
         counters.selectExpr("n", f"stack({len(pairs)}, {rows}) AS (archetype_a, archetype_b, n_a, n_b, n_both)")
         .where("n_both > 0")
         .selectExpr(
-            "* EXCEPT (n)", "n_both / (n_a + n_b - n_both) AS jaccard", "double(n_both) * n / (double(n_a) * n_b) AS lift"
+            "* EXCEPT (n)",
+            "n_both / (n_a + n_b - n_both) AS jaccard",
+            "double(n_both) * n / (double(n_a) * n_b) AS lift",
         )
     )
 

@@ -114,5 +114,7 @@ def refresh_gaps(runs: DataFrame, requests: DataFrame, min_gap_minutes: int = 60
 def temperature_quantiles(runs: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The 5th, 50th and 95th percentile of the usable temperatures per local hour, from a mergeable sketch."""
     sketch = F.percentile_approx("temp", [0.05, 0.5, 0.95], round(1 / rank_error))
-    hours = local_time(usable_readings(runs)).groupBy("local_hour").agg(F.count("*").alias("n_readings"), sketch.alias("q"))
+    hours = local_time(usable_readings(runs)).groupBy("local_hour").agg(
+        F.count("*").alias("n_readings"), sketch.alias("q")
+    )
     return hours.selectExpr("local_hour", "n_readings", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")

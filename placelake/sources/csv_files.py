@@ -46,7 +46,9 @@ def repair_lines(files: DataFrame) -> DataFrame:
         files.select("file_id", "content", encoding.alias("encoding"))
         .select("file_id", "encoding", F.posexplode(decode_lines(content)))
         .select("file_id", F.expr("pos + 1L AS line_no"), "encoding", strip("col").alias("line"))
-        .select("file_id", "line_no", "encoding", is_wrapped(line).alias("was_wrapped"), unwrap_line(line).alias("line"))
+        .select(
+            "file_id", "line_no", "encoding", is_wrapped(line).alias("was_wrapped"), unwrap_line(line).alias("line")
+        )
     )
 
 
@@ -96,12 +98,13 @@ def read_columns(tables: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def read_records(files: DataFrame) -> DataFrame:
     """``split_records`` with ``columns``: the name and place of each column. Of equal names the first counts."""
-    columns = "transform(array_distinct(header), name -> struct(name AS column_name, array_position(header, name) AS place))"
-    return split_records(split_files(files).selectExpr("*", f"{columns} AS columns"))
+    column = "struct(name AS column_name, array_position(header, name) AS place)"
+    columns = f"transform(array_distinct(header), name -> {column}) AS columns"
+    return split_records(split_files(files).selectExpr("*", columns))
 
 
 def named_cells(records: DataFrame) -> DataFrame:
-    """One row per accepted record of ``read_records`` and ``column_name``, with its ``value`` as in ``read_columns``."""
+    """One row per accepted record of ``read_records`` and ``column_name``, with its ``value`` or null."""
     return (
         records.where("reason IS NULL")
         .selectExpr("file_id", "record_no", "fields", "inline(columns)")

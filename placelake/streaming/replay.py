@@ -21,7 +21,9 @@ ARRIVAL = {
 }
 
 
-def replay(start: Callable[..., StreamingQuery], inputs: Inputs, lake: Lake, *tables: str, batches: int = DELIVERIES) -> None:
+def replay(
+    start: Callable[..., StreamingQuery], inputs: Inputs, lake: Lake, *tables: str, batches: int = DELIVERIES
+) -> None:
     """Feed all rows of ``tables`` to the job ``start(*streams, lake, interval=None)``, in order of arrival.
 
     The job stops after each batch and resumes from its checkpoint for the next, as it does under a scheduler.

@@ -57,7 +57,12 @@ def start_serve_picks(
 def start_hourly_demand(requests: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Count requests per area, UTC hour and wanted archetype. A batch rewrites only the dates that it touches."""
     is_late = F.col("received_at") - F.col("ts") > minutes(LATE_AFTER_MINUTES)
-    as_count = {"hour_start": hour_start("ts"), "wanted": wanted(), "n_requests": F.lit(1), "n_late": is_late.cast("int")}
+    as_count = {
+        "hour_start": hour_start("ts"),
+        "wanted": wanted(),
+        "n_requests": F.lit(1),
+        "n_late": is_late.cast("int"),
+    }
 
     def totals(counts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_requests", "n_late"))

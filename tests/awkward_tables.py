@@ -49,7 +49,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         form = {"area_id": rng.choice([*AREAS, 7]), "timestamp": rng.choice(stamps)}
         form["gender"] = rng.choice(["P", " p　", "Unknown", " ", "", None])
         for prefix in rng.sample(list(ASKED.values())[: 6 if form["area_id"] == 0 else 3], rng.randrange(3)):
-            form[f"{prefix}_fisik_cowo"], form[f"{prefix}_lokasi"] = ",".join(rng.choices(traits, k=rng.randrange(7))), labels()
+            form[f"{prefix}_fisik_cowo"] = ",".join(rng.choices(traits, k=rng.randrange(7)))
+            form[f"{prefix}_lokasi"] = labels()
         responses.append({**rng.choice([form, form, *responses[-1:]]), "response_id": response_id})
 
     skies = ["Rain", "Rain", "Light Rain", "rain", "Clear", None]
@@ -69,10 +70,22 @@ def awkward_tables(seed: int) -> dict[str, list]:
         for request_id in rng.sample(range(-500, 500), 400)
     ]
     rules = [
-        (rule_id, rng.choice([*DAY_NAMES, "senin", None]), rng.choice([None, *range(-2, 24)]), rng.randrange(30), "fase", None, None, labels())
+        (
+            rule_id,
+            rng.choice([*DAY_NAMES, "senin", None]),
+            rng.choice([None, *range(-2, 24)]),
+            rng.randrange(30),
+            "fase",
+            None,
+            None,
+            labels(),
+        )
         for rule_id in rng.sample(range(-50, 50), 70)
     ]
-    contents = {"places": [town.MAP, town.MAP[:-2], map_file("a", ""), b"{}", b"", None], "survey": [town.SURVEY, b"\xff", None]}
+    contents = {
+        "places": [town.MAP, town.MAP[:-2], map_file("a", ""), b"{}", b"", None],
+        "survey": [town.SURVEY, b"\xff", None],
+    }
     landed = [
         (file_id, source, str(rng.randrange(12)), rng.choice(["download", "bundled", "leftover"]), at(rng.randrange(4)))
         + (rng.choice([200, 200, 500, None]), rng.choice(contents[source]))

@@ -19,7 +19,9 @@ def repaired_lines(content: bytes | None) -> list[tuple[str, bool, str]]:
     pieces = re.split("\r\n|\r|\n", text)
     stripped = [piece.strip(WHITE_SPACE) for piece in (pieces if pieces[-1] else pieces[:-1])]
     wrapped = [line[:1] == line[-1:] == '"' for line in stripped]
-    return [(encoding, flag, '"'.join(line[1:-1].split('""')) if flag else line) for flag, line in zip(wrapped, stripped)]
+    return [
+        (encoding, flag, '"'.join(line[1:-1].split('""')) if flag else line) for flag, line in zip(wrapped, stripped)
+    ]
 
 
 def csv_records(content: bytes | None) -> list[tuple[list[str], bool]]:
@@ -67,13 +69,15 @@ def survey_rows(content: bytes | None) -> list[tuple] | None:
     }
     if any(not set(names) <= set(header) for names in needs.values()):
         return None
-    rows = ((no, archetype, *map(cells.get, names)) for no, cells in records.items() for archetype, names in needs.items())
+    rows = (
+        (no, archetype, *map(cells.get, names)) for no, cells in records.items() for archetype, names in needs.items()
+    )
     return [row for row in rows if row[4] is not None]
 
 
 def metres(lat: float, lon: float, other_lat: float, other_lon: float) -> float:
-    along = math.sin(math.radians(other_lat - lat) / 2) ** 2
-    across = math.cos(math.radians(lat)) * math.cos(math.radians(other_lat)) * math.sin(math.radians(other_lon - lon) / 2) ** 2
+    along, across = (math.sin(math.radians(angle) / 2) ** 2 for angle in (other_lat - lat, other_lon - lon))
+    across *= math.cos(math.radians(lat)) * math.cos(math.radians(other_lat))
     return 2 * 6_371_000 * math.asin(math.sqrt(min(along + across, 1)))
 
 

@@ -37,7 +37,9 @@ def table(spark: SparkSession, name: str, rows: Iterable[tuple | dict]) -> DataF
     return frame(spark, SCHEMAS[name], rows)
 
 
-def element(name: str | None, amenity: str | None = "cafe", lat: float | None = -3.3, lon: float | None = 114.6, **more) -> dict:
+def element(
+    name: str | None, amenity: str | None = "cafe", lat: float | None = -3.3, lon: float | None = 114.6, **more
+) -> dict:
     identity = {"element_id": 1, "element_type": "node", "version": 1, "area_id": 1, "fetched_at": at()}
     return {**identity, "lat": lat, "lon": lon, "tags": {"name": name, "amenity": amenity}, **more}
 
@@ -54,7 +56,9 @@ def run(context_id: int, ts: datetime, main: str | None = "Clear", temp: float =
     return context_id, area_id, ts, 500 if main is None else 200, body
 
 
-def request(request_id: int, ts: datetime, archetype: str | None = None, session_id: int | None = 1, area_id: int = 1) -> tuple:
+def request(
+    request_id: int, ts: datetime, archetype: str | None = None, session_id: int | None = 1, area_id: int = 1
+) -> tuple:
     return request_id, session_id, area_id, ts, ts, archetype
 
 

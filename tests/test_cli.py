@@ -13,9 +13,13 @@ def test_from_plain_files_to_served_picks(spark, lake, tmp_path, capsys):
     files["weather"] = town.RAINY_MONDAY_EVENING[-1].encode()
     for source, content in files.items():
         (tmp_path / source).write_bytes(content)
-    main(["refresh", "--lake", lake.root, "--as-of", "2024-01-08T18:00+08:00", *(f"--{s}={tmp_path / s}" for s in files)])
+    main(
+        ["refresh", "--lake", lake.root, "--as-of", "2024-01-08T18:00+08:00", *(f"--{s}={tmp_path / s}" for s in files)]
+    )
 
-    main(["sql", "--lake", lake.root, "SELECT concat(count(*), ' in ', max(main)) FROM recommendations, context_weather"])
+    main(
+        ["sql", "--lake", lake.root, "SELECT concat(count(*), ' in ', max(main)) FROM recommendations, context_weather"]
+    )
     assert "11 in Rain" in capsys.readouterr().out
 
     table(spark, "pick_requests", [request(1, at(), "Creative")]).write.parquet(f"{tmp_path}/requests")

@@ -20,7 +20,9 @@ def files(spark, *contents, source="survey"):
 
 
 def expected_lines(contents):
-    return ordered((i, no, *line) for i, content in contents for no, line in enumerate(by_hand.repaired_lines(content), 1))
+    return ordered(
+        (i, no, *line) for i, content in contents for no, line in enumerate(by_hand.repaired_lines(content), 1)
+    )
 
 
 def expected_cells(contents):
@@ -59,7 +61,9 @@ def test_bad_records_are_rejected_and_keep_their_numbers(spark):
     assert rows_of(csv_files.named_cells(records), "record_no", "column_name", "value") == [
         (1, "a__b", "x\nyz"), (1, "c", None), (3, "a__b", "short"), (3, "c", None)
     ]
-    assert rows_of(csv_files.rejected_records(records), "record_no", "reason") == [(2, "too_many_fields"), (4, "unclosed_quote")]
+    assert rows_of(csv_files.rejected_records(records), "record_no", "reason") == [
+        (2, "too_many_fields"), (4, "unclosed_quote")
+    ]
 
 
 def test_random_bytes_parse_as_they_do_by_hand(spark, noise):
@@ -106,7 +110,9 @@ def test_landed_survey_files_parse_as_they_do_by_hand(spark, any_dir):
     assert rows_of(queries.csv_line_repair(spark, any_dir)) == expected_lines(contents)
     assert rows_of(queries.csv_cells(spark, any_dir)) == expected_cells(contents)
     chosen = rows_of(defined_by_sql(any_dir, "chosen_snapshots"), "source", "file_id", "content")
-    answers = ((i, *row) for source, i, content in chosen if source == "survey" for row in by_hand.survey_rows(content) or [])
+    answers = (
+        (i, *row) for source, i, content in chosen if source == "survey" for row in by_hand.survey_rows(content) or []
+    )
     assert rows_of(queries.silver_survey(spark, any_dir)) == ordered(answers)
 
 
@@ -114,10 +120,13 @@ def test_bundled_rule_files_parse_as_they_do_by_hand(spark, data_dir):
     def typed(name, cell):
         if not name.endswith("_hour"):
             return cell
-        return int(Decimal(cell).quantize(1, ROUND_HALF_UP)) if re.fullmatch(r"\s*-?[\d.]{1,9}\s*", cell or "") else None
+        is_number = re.fullmatch(r"\s*-?[\d.]{1,9}\s*", cell or "")
+        return int(Decimal(cell).quantize(1, ROUND_HALF_UP)) if is_number else None
 
     contents = rows_of(Inputs(spark, data_dir).bundled_files.where("source = 'rules'"), "file_id", "content")
     records = [cells for _, content in contents for cells in by_hand.csv_table(content)[1].values()]
     rules = queries.silver_rules(spark, data_dir)
     names = rules.columns[1:]
-    assert rows_of(rules) == [(i, *(typed(name, cells.get(name)) for name in names)) for i, cells in enumerate(records, 1)]
+    assert rows_of(rules) == [
+        (i, *(typed(name, cells.get(name)) for name in names)) for i, cells in enumerate(records, 1)
+    ]

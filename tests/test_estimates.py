@@ -22,20 +22,25 @@ def test_distinct_places(spark, any_dir):
         by_category[kategori].append(tuple(place))
     for kategori, n_rows, n_places, n_names in rows_of(approx_distinct_places(spark, any_dir)):
         places = by_category.pop(kategori)
-        assert n_rows == len(places) and is_near(n_places, len(set(places))) and is_near(n_names, len({p[0] for p in places}))
+        assert n_rows == len(places) and is_near(n_places, len(set(places))) and is_near(
+            n_names, len({p[0] for p in places})
+        )
     assert not by_category
 
 
 def test_heavy_places(spark, any_dir):
     scored = rows_of(defined_by_sql(any_dir, "place_scores"))
     total = sum(place[4] for place in scored)
-    assert rows_of(approx_heavy_places(spark, any_dir)) == [(*place, total) for place in scored if place[4] * 500 >= total] != []
+    heavy = [(*place, total) for place in scored if place[4] * 500 >= total]
+    assert heavy and rows_of(approx_heavy_places(spark, any_dir)) == heavy
 
 
 def test_sketches_of_many_rare_places(spark):
-    name = "CASE WHEN id % 500 = 0 THEN 'spread out' WHEN id < 1003 THEN 'all at once' ELSE string(id) END AS nama_tempat"
+    name = "if(id % 500 = 0, 'spread out', if(id < 1003, 'all at once', string(id))) AS nama_tempat"
     locations = spark.range(500_000, numPartitions=7).selectExpr("'cafe' AS kategori", name, "1D AS lat", "1D AS lon")
-    assert rows_of(map_quality.heavy_places(locations), "nama_tempat", "approx_score") == [("all at once", 1000), ("spread out", 1000)]
+    assert rows_of(map_quality.heavy_places(locations), "nama_tempat", "approx_score") == [
+        ("all at once", 1000), ("spread out", 1000)
+    ]
     assert is_near(map_quality.distinct_place_estimates(locations).first().approx_places, 498_002)
 
 
@@ -60,5 +65,6 @@ def test_rolling_sessions(spark, any_dir):
         sessions[area, (ts + LOCAL).date()] |= {session} - {None}
     for area, day, n_requests, that_day, that_week in rows_of(approx_rolling_sessions(spark, any_dir)):
         week = set().union(*(sessions[area, day - timedelta(days=age)] for age in range(7)))
-        assert n_requests == counts.pop((area, day)) and is_near(that_day, len(sessions[area, day])) and is_near(that_week, len(week))
+        assert n_requests == counts.pop((area, day))
+        assert is_near(that_day, len(sessions[area, day])) and is_near(that_week, len(week))
     assert not counts

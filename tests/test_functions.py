@@ -49,13 +49,17 @@ def test_null_tokens_match_exactly(spark):
 
 
 def test_title_case_restarts_after_any_non_letter(spark):
-    words = ["berawan (default)", "hujan s'panjang 2jam", "BERAWAN tebal", "kabur/berdébu", "éclair-ÉTÉ", "ΟΣ", "", "1 2"]
+    words = [
+        "berawan (default)", "hujan s'panjang 2jam", "BERAWAN tebal", "kabur/berdébu", "éclair-ÉTÉ", "ΟΣ", "", "1 2"
+    ]
     assert evaluate(spark, text.title_case, "string", words) == [word.title() for word in words]
 
 
 def test_plain_decimal_is_the_shortest_exact_form(spark):
     rng = random.Random(1)
-    values = [117.0, -3.31, -6.31e-05, 0.001, 0.0005, 1e7, 1e-300, 2e23, 1e23, 5e-324, 0.1 + 0.2, 123456789012345680.0, 0.0]
+    values = [
+        117.0, -3.31, -6.31e-05, 0.001, 0.0005, 1e7, 1e-300, 2e23, 1e23, 5e-324, 0.1 + 0.2, 123456789012345680.0, 0.0
+    ]
     values += [rng.uniform(-180, 180) for _ in range(5000)]
     values += [round(rng.uniform(-1, 1) * 10 ** rng.randint(-8, 9), rng.randint(0, 14)) for _ in range(5000)]
     expected = [np.format_float_positional(value, trim="0") for value in values]
@@ -81,7 +85,9 @@ def test_nearest_integer(spark):
 
 
 def test_parse_date_takes_only_exact_real_dates(spark):
-    refused = dict.fromkeys(["2023-02-29", "2024-13-01", "2024-1-5", " 2024-01-05", "2024-01-05\n", "0000-01-01", "", None])
+    refused = dict.fromkeys(
+        ["2023-02-29", "2024-13-01", "2024-1-5", " 2024-01-05", "2024-01-05\n", "0000-01-01", "", None]
+    )
     check(spark, clock.parse_date, "string", {"2024-02-29": date(2024, 2, 29), **refused})
 
 

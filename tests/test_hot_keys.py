@@ -52,7 +52,9 @@ def test_look_back_of_nothing(skewed):
 
 
 def test_as_of_join_includes_its_own_instant_and_prefers_the_greater_id(spark):
-    events = frame(spark, "area int, ts timestamp_ntz, id int", [(1, at(-1), 1), (1, at(0), 2), (1, at(9), 3), (2, at(9), 4)])
+    events = frame(
+        spark, "area int, ts timestamp_ntz, id int", [(1, at(-1), 1), (1, at(0), 2), (1, at(9), 3), (2, at(9), 4)]
+    )
     states = frame(spark, "area int, ts timestamp_ntz, run int", [(1, at(0), 8), (1, at(0), 7), (1, at(10), 9)])
     matched = join_as_of(events, states, ["area"], "id", "run").select("id", "state.run")
     assert rows_of(matched) == [(1, None), (2, 8), (3, 8), (4, None)]
@@ -60,14 +62,21 @@ def test_as_of_join_includes_its_own_instant_and_prefers_the_greater_id(spark):
 
 def test_merge_spans_equals_a_sweep(spark):
     rng = random.Random(4)
-    spans = [(rng.randrange(3), start := rng.randrange(0, 9000, 10), start + rng.choice([0, 0, 0, 20, 200])) for _ in range(400)]
+    spans = [
+        (rng.randrange(3), start := rng.randrange(0, 9000, 10), start + rng.choice([0, 0, 0, 20, 200]))
+        for _ in range(400)
+    ]
     merged = []
     for key, start, end in sorted(spans):
         if merged and merged[-1][0] == key and start - merged[-1][2] <= 30:
             merged[-1][2:] = max(end, merged[-1][2]), merged[-1][3] + 1
         else:
             merged.append([key, start, end, 1])
-    rows = frame(spark, "key int, start_ts timestamp_ntz, end_ts timestamp_ntz, n int", [(k, at(a), at(b), 1) for k, a, b in spans])
+    rows = frame(
+        spark,
+        "key int, start_ts timestamp_ntz, end_ts timestamp_ntz, n int",
+        [(k, at(a), at(b), 1) for k, a, b in spans],
+    )
     assert rows_of(merge_spans(rows, ["key"], 30, {"n": "sum"})) == [(k, at(a), at(b), n) for k, a, b, n in merged]
 
 

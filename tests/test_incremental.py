@@ -17,7 +17,11 @@ def delivery(spark, *elements):
 def test_an_old_version_never_overwrites_a_newer_one(spark, lake, order):
     deliveries = [
         [element("new", version=2), element("area 2", element_id=2, area_id=2), element("named", element_type="way")],
-        [element("late", fetched_at=at(9)), element("area 1", element_id=2), element(None, element_type="way", version=2)],
+        [
+            element("late", fetched_at=at(9)),
+            element("area 1", element_id=2),
+            element(None, element_type="way", version=2),
+        ],
     ]
     for number in order:
         incremental.upsert_elements(lake, delivery(spark, *deliveries[number]))
@@ -56,7 +60,9 @@ def test_a_broken_or_late_download_leaves_its_area_alone(spark, lake):
 
 def test_an_area_keeps_its_recommendations_only_if_it_has_no_place(spark, lake):
     runs = table(spark, "run_contexts", [run(area, at(), area_id=area) for area in (1, 2, 3)])
-    features = frame(spark, "area_id bigint, archetype string", [(area, name) for area in (1, 2, 3) for name in ARCHETYPES])
+    features = frame(
+        spark, "area_id bigint, archetype string", [(area, name) for area in (1, 2, 3) for name in ARCHETYPES]
+    )
     rules = table(spark, "time_rules", [(1, "Senin", 0, 24, None, None, None, "Gym")])
 
     def publish(*elements):
@@ -64,7 +70,9 @@ def test_an_area_keeps_its_recommendations_only_if_it_has_no_place(spark, lake):
         areas.publish_area_recommendations(lake, runs, places, features, rules, table(spark, "holidays", []))
         return rows_of(lake.read(catalog.AREA_RECOMMENDATIONS), "area_id", "nama_tempat")
 
-    assert publish(*(element("old", "gym", area_id=area) for area in (1, 2, 3, 4))) == [(1, "old"), (2, "old"), (3, "old")]
+    assert publish(*(element("old", "gym", area_id=area) for area in (1, 2, 3, 4))) == [
+        (1, "old"), (2, "old"), (3, "old")
+    ]
     assert publish(element("new", "gym"), element(None, area_id=2), element("no match", "bank", area_id=3)) == [
         (1, "new"), (2, "old")
     ]

@@ -21,14 +21,18 @@ def failing(spark):
 
 def test_a_missing_table_reads_as_typed_and_empty(lake):
     rows = lake.read(catalog.GOLD_HOLIDAYS)
-    assert (rows.dtypes, rows.count(), lake.exists(catalog.GOLD_HOLIDAYS)) == ([("date", "date"), ("name", "string")], 0, False)
+    assert (rows.dtypes, rows.count(), lake.exists(catalog.GOLD_HOLIDAYS)) == (
+        [("date", "date"), ("name", "string")], 0, False
+    )
 
 
 def test_an_unreadable_table_is_an_error(spark, lake):
     lake.write(PLAIN, pairs(spark, (1, "a")))
     for part in Path(lake.root).rglob("*.parquet"):
         part.write_bytes(b"corrupted on purpose for this test")
-    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}), pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}), pytest.raises(
+        Exception, match="FAILED_READ_FILE"
+    ):
         lake.read(PLAIN).count()
 
 

@@ -19,7 +19,13 @@ SCORED = "kategori string, nama_tempat string, lat double, lon double, score big
 
 
 def rule(rule_id, day, start, end, labels):
-    return {"rule_id": rule_id, "day_category": day, "start_hour": start, "end_hour": end, "rekomendasi_prioritas": labels}
+    return {
+        "rule_id": rule_id,
+        "day_category": day,
+        "start_hour": start,
+        "end_hour": end,
+        "rekomendasi_prioritas": labels,
+    }
 
 
 def week_of(spark, scored, labels, surveyed=ARCHETYPES, **options):
@@ -60,7 +66,9 @@ def test_a_response_is_used_whole_or_not_at_all(spark):
     # Broken responses, made up for this test.
     good = '{"weather": [{"main": "", "description": "d"}, 5], "main": {"temp": 0}}'
     broken = [good[:-1], good + "x", f"[{good}]", None]
-    broken += [good.replace(*edit) for edit in [("0", '"0"'), ("0", "NaN"), ("0", "null"), ('"d"', "null"), ("[{", "[5, {")]]
+    broken += [
+        good.replace(*edit) for edit in [("0", '"0"'), ("0", "NaN"), ("0", "null"), ('"d"', "null"), ("[{", "[5, {")]
+    ]
     responses = [(200, good), (500, good), (None, good), *((200, body) for body in broken)]
     runs = table(spark, "run_contexts", [(i, 1, at(), *response) for i, response in enumerate(responses)])
     readings = rows_of(parse_weather(runs), "main", "temp", "description", "is_default")
@@ -102,7 +110,9 @@ def test_a_seed_shuffles_ties_repeatably(spark):
     tied = [("library", f"Pustaka {i:02}", 1.0, 1.0, 1) for i in range(15)]
 
     def names(scored, seed):
-        return [name for _, name in rows_of(week_of(spark, scored, "Perpustakaan", seed=seed), "rank_urutan", "nama_tempat")]
+        return [
+            name for _, name in rows_of(week_of(spark, scored, "Perpustakaan", seed=seed), "rank_urutan", "nama_tempat")
+        ]
 
     assert names(tied, None) == [place[1] for place in tied[:10]]
     assert names(tied, 1) == names(tied[::-1], 1) != names(tied, 2)

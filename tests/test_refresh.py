@@ -50,7 +50,9 @@ def test_the_town_worked_out_by_hand(spark, silver_lake, instant, weather, perso
     rows = silver_lake.read(catalog.RECOMMENDATIONS).orderBy("rank_urutan").collect()
     assert published == len(rows) == len(personalized) + 5
     assert {row.archetype: row.nama_tempat for row in rows if row.metode == PERSONALIZED} == personalized
-    assert [(row.archetype, row.score) for row in rows if row.metode == FALLBACK] == [("Techie", n) for n in (3, 2, 1, 1, 1)]
+    assert [(row.archetype, row.score) for row in rows if row.metode == FALLBACK] == [
+        ("Techie", n) for n in (3, 2, 1, 1, 1)
+    ]
     assert sum(row.pesan_strategi == RAIN_ADVICE for row in rows) == n_warnings
 
 

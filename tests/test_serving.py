@@ -18,14 +18,17 @@ def test_a_choice_off_the_menu_becomes_its_first_option(spark):
     resolved = serving.resolve_selection(requests, published(spark, Techie=1, Healing=1, Global=1))
     assert [row[2:] for row in rows_of(resolved)] == [("Techie", 2, "chosen")] + [("Healing", 1, "replaced")] * 4
     resolved = serving.resolve_selection(requests, published(spark))
-    assert [row[2:] for row in rows_of(resolved)][:3] == [("Techie", 8, "chosen"), ("Sporty", 7, "default"), ("Active", 1, "replaced")]
+    assert [row[2:] for row in rows_of(resolved)][:3] == [
+        ("Techie", 8, "chosen"), ("Sporty", 7, "default"), ("Active", 1, "replaced")
+    ]
 
 
 def test_an_empty_list_falls_back_on_the_popular_one_if_there_is_one(spark):
     requests, columns = asking(spark, None, "Techie", "Global"), ("request_id", "archetype", "is_fallback")
     found = serving.lookup_recommendations(requests, published(spark, Sporty=1, Global=1))
     assert rows_of(found, *columns) == [(1, "Sporty", False), (2, "Global", True), (3, "Global", False)]
-    assert rows_of(serving.lookup_recommendations(requests, published(spark, Sporty=1)), *columns) == [(1, "Sporty", False)]
+    found = serving.lookup_recommendations(requests, published(spark, Sporty=1))
+    assert rows_of(found, *columns) == [(1, "Sporty", False)]
 
 
 def test_a_lake_without_tables_serves_nothing_and_then_offline(spark, lake):
@@ -39,8 +42,13 @@ def test_a_lake_without_tables_serves_nothing_and_then_offline(spark, lake):
     link = "https://www.google.com/maps?q=-0.0000631,117.0"
     assert set(rows_of(picks, *panel)) == {(link, "0°C", "Offline", "OUTDOOR MODE", "Aman")}
 
-    lake.write(catalog.CONTEXT_WEATHER, frame(spark, catalog.CONTEXT_WEATHER.schema, [(1, 1, at(), "Rain", 25.5, "hujan deras")]))
-    assert set(rows_of(serve_requests(twice, lake), *panel)) == {(link, "25.5°C", "Hujan Deras", "INDOOR MODE", "Waspada")}
+    lake.write(
+        catalog.CONTEXT_WEATHER,
+        frame(spark, catalog.CONTEXT_WEATHER.schema, [(1, 1, at(), "Rain", 25.5, "hujan deras")]),
+    )
+    assert set(rows_of(serve_requests(twice, lake), *panel)) == {
+        (link, "25.5°C", "Hujan Deras", "INDOOR MODE", "Waspada")
+    }
 
 
 def test_every_ordered_draw_is_equally_likely(spark):

@@ -1,11 +1,13 @@
 """Each query returns what its SQL definition says, on the sample tables, on awkward ones and on empty ones."""
 
+import re
+
 import pytest
 
 from placelake.plans.definitions import all_queries, sql_names
 from placelake.sources.tables import SCHEMAS
 from tests.awkward_tables import awkward_tables
-from tests.helpers import NO_BROADCAST, assert_same_rows, defined_by_sql, rows_of, settings, table
+from tests.helpers import NO_BROADCAST, assert_same_rows, defined_by_sql, plan_of, rows_of, settings, table
 
 QUERIES = all_queries()
 DEFINED = [name for name in sql_names() if name in QUERIES]
@@ -27,28 +29,30 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("empty"), {})
 
 
-def compare(spark, folder, name):
-    actual, expected = QUERIES[name](spark, folder).toArrow(), defined_by_sql(folder, name)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+def compare(result, folder, name):
+    actual, expected = result.toArrow(), defined_by_sql(folder, name)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(rows_of(actual), rows_of(expected))
     return expected.num_rows
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_the_sample_tables(spark, any_dir, name):
-    assert compare(spark, any_dir, name) > 0
+    assert compare(QUERIES[name](spark, any_dir), any_dir, name) > 0
 
 
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("name", QUERIES)
 def test_on_awkward_tables_with_the_joins_of_large_data(spark, awkward_dir, name):
     with settings(spark, NO_BROADCAST):
-        assert compare(spark, awkward_dir, name) > 0
+        result = QUERIES[name](spark, awkward_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        assert (compare(result, awkward_dir, name) if name in DEFINED else len(rows_of(result))) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
     if name in DEFINED:
-        compare(spark, empty_dir, name)
+        compare(result, empty_dir, name)
     else:
-        result = QUERIES[name](spark, empty_dir)
         assert (result.where("n_rows > 0") if "n_rows" in result.columns else result).collect() == []

@@ -50,7 +50,9 @@ def test_refresh_publishes_only_newer_runs_and_rereads_the_lake(spark, lake, fee
 
 
 def test_streamed_refresh_ends_at_the_newest_run(spark, any_dir):
-    *_, (_, context_id, ts, main) = rows_of(defined_by_sql(any_dir, "context_weather"), "is_current", "context_id", "ts", "main")
+    *_, (_, context_id, ts, main) = rows_of(
+        defined_by_sql(any_dir, "context_weather"), "is_current", "context_id", "ts", "main"
+    )
     expected = rows_of(gold_recommendations(spark, any_dir, as_of=ts, weather=main))
     assert rows_of(stream_refresh(spark, any_dir)) == [(context_id, ts, *row) for row in expected]
 
@@ -82,10 +84,15 @@ def test_a_better_snapshot_replaces_its_path_even_with_nothing(lake, feed, monke
         return rows_of(lake.read(catalog.LOCATIONS_BY_PATH), "path", "nama_tempat"), rejected
 
     job, cut_off = ingest.start_location_ingest, map_file("x")[:-1]
-    feed(job, landed_files=[snapshot(1, "a", "leftover", map_file("a1", "a2")), snapshot(2, "b", "bundled", map_file("b"))])
+    feed(
+        job,
+        landed_files=[snapshot(1, "a", "leftover", map_file("a1", "a2")), snapshot(2, "b", "bundled", map_file("b"))],
+    )
     with failing_writes(monkeypatch, catalog.LOADED_SNAPSHOTS):
         feed(job, landed_files=[snapshot(3, "a", "bundled", cut_off), snapshot(4, "b", "download", cut_off)])
-    feed(job, landed_files=[snapshot(5, "a", "leftover", map_file("worse")), snapshot(2, "b", "bundled", map_file("b"))])
+    feed(
+        job, landed_files=[snapshot(5, "a", "leftover", map_file("worse")), snapshot(2, "b", "bundled", map_file("b"))]
+    )
     assert stored() == ([("b", "b")], [(3,)])
     feed(job, landed_files=[snapshot(6, "a", "download", map_file("best"))] * 2)
     assert stored() == ([("a", "best"), ("b", "b")], [])
@@ -116,7 +123,9 @@ def test_a_request_is_answered_and_counted_once_however_late(spark, lake, feed):
     for batch in ([request(1, at()), request(2, at(days=300))], [request(1, at()), a_year_late, a_year_late]):
         feed(requests.start_serve_picks, pick_requests=batch)
         feed(requests.start_hourly_demand, pick_requests=[])
-    assert rows_of(lake.read(catalog.SERVED_PICKS), "request_id", "position") == [(i, n) for i in (1, 2, 3) for n in (1, 2)]
+    assert rows_of(lake.read(catalog.SERVED_PICKS), "request_id", "position") == [
+        (i, n) for i in (1, 2, 3) for n in (1, 2)
+    ]
     assert rows_of(lake.read(catalog.HOURLY_DEMAND)) == [
         (1, at(), "Sporty", 1, 0), (1, at(), "unknown", 1, 1), (1, at(days=300), "Sporty", 1, 0)
     ]
@@ -124,7 +133,12 @@ def test_a_request_is_answered_and_counted_once_however_late(spark, lake, feed):
 
 def test_a_late_request_merges_two_visits_across_midnight(lake, feed, monkeypatch):
     job = requests.start_visits
-    feed(job, pick_requests=[request(1, at(-20)), request(2, at(40), "Techie"), request(3, at(70.01)), request(4, at(), session_id=None)])
+    feed(
+        job,
+        pick_requests=[
+            request(1, at(-20)), request(2, at(40), "Techie"), request(3, at(70.01)), request(4, at(), session_id=None)
+        ],
+    )
     assert lake.read(catalog.VISITS).count() == 3
     with failing_writes(monkeypatch, catalog.VISITS, after_writing=True):
         feed(job, pick_requests=[request(5, at(10), ""), request(1, at(-20))])

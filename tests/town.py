@@ -43,5 +43,7 @@ def raw_inputs(spark: SparkSession, places=MAP, survey=SURVEY, rules=RULES, runs
     landed = [(1, "places", "map", "bundled", at(), None, places), (2, "survey", "form", "download", at(), 200, survey)]
     bundled = [(1, "rules", "rules", rules), (2, "holidays", "calendar", CALENDAR)]
     return RawInputs(
-        table(spark, "landed_files", landed), table(spark, "bundled_files", bundled), None, table(spark, "run_contexts", runs)
+        table(spark, "landed_files", landed), table(spark, "bundled_files", bundled), None, table(
+            spark, "run_contexts", runs
+        )
     )
