@@ -4,17 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timezone
-from functools import reduce
+from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from placelake.jobs.backfill import backfill_recommendations
 from placelake.jobs.dashboard import serve_requests
 from placelake.jobs.refresh import RawInputs, refresh_lake
 from placelake.lake import Lake, catalog
+from placelake.operators.recommend import timetable
 from placelake.plans.definitions import all_queries
 from placelake.session import create_session
-from placelake.sources import snapshots
 from placelake.sources.tables import SCHEMAS, Inputs, read_stream
 from placelake.streaming import ingest, requests, runs
 from placelake.vocabulary import DEFAULT_SEED
@@ -38,7 +39,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("placelake").setLevel(logging.INFO)
-    args.command(args)
+    try:
+        args.command(args)
+    except AnalysisException as error:
+        raise SystemExit(f"placelake: {error.getMessage()}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -68,6 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--requests", required=True, help="Parquet files of dashboard requests")
     serve.add_argument("--seed", type=int, default=DEFAULT_SEED, help="decides the draws")
 
+    backfill = command(_backfill)
+    backfill.add_argument("--runs", required=True, help="Parquet files of past runs")
+    backfill.add_argument("--date", type=date.fromisoformat, action="append", help="a local date (default: all)")
+
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="has a folder per input table, in which Parquet files appear")
@@ -92,30 +100,13 @@ def _refresh(args: argparse.Namespace) -> None:
         args.error("give --tables, or at least --places and --rules")
     lake = _lake(args)
     if args.tables:
-        inputs, as_of = RawInputs.from_tables(Inputs(lake.spark, args.tables)), args.as_of
+        as_of, inputs = args.as_of, RawInputs.from_tables(Inputs(lake.spark, args.tables))
     else:
-        inputs, as_of = _raw_files(lake.spark, args), args.as_of or datetime.now(timezone.utc)
+        as_of = args.as_of or datetime.now(timezone.utc)
+        files = (args.places, args.rules, args.survey, args.holidays, args.weather)
+        inputs = RawInputs.from_files(lake.spark, as_of, *files)
     if refresh_lake(inputs, lake, as_of, args.seed, args.run_name) is None:
-        raise SystemExit("nothing was published, because no place is valid")
-
-
-def _raw_files(spark: SparkSession, args: argparse.Namespace) -> RawInputs:
-    def files(*sources: str) -> DataFrame:
-        given = (snapshots.read_files(spark, path, source) for source in sources if (path := getattr(args, source)))
-        return reduce(DataFrame.union, given)
-
-    as_run = (
-        "file_id AS context_id",
-        "bigint(NULL) AS area_id",
-        "landed_at AS ts",
-        "200 AS status",
-        "string(content) AS body",
-    )
-    return RawInputs(
-        landed_files=files(snapshots.SURVEY, snapshots.PLACES),
-        bundled_files=files(snapshots.RULES, snapshots.HOLIDAYS),
-        run_contexts=files("weather").selectExpr(*as_run) if args.weather else None,
-    )
+        raise SystemExit("placelake: nothing was published, because no place is valid")
 
 
 def _serve(args: argparse.Namespace) -> None:
@@ -125,6 +116,16 @@ def _serve(args: argparse.Namespace) -> None:
     _deliver(serve_requests(asked, lake, args.seed), args.output)
 
 
+def _backfill(args: argparse.Namespace) -> None:
+    """Store, by local date, what past runs would be recommended from the lake's gold tables."""
+    lake = _lake(args)
+    if not lake.exists(catalog.GOLD_LOCATIONS):
+        raise SystemExit("placelake: the lake has no places yet; refresh it first")
+    past = lake.spark.read.schema(SCHEMAS["run_contexts"]).parquet(args.runs)
+    week = timetable(*map(lake.read, (catalog.GOLD_LOCATIONS, catalog.GOLD_FEATURES, catalog.GOLD_RULES)))
+    backfill_recommendations(lake, past, week, lake.read(catalog.GOLD_HOLIDAYS), args.date)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     lake = _lake(args)
@@ -134,9 +135,12 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Run SQL on the tables of a refresh, which are open under their names."""
+    """Run SQL on the lake's tables, which are open under their names."""
     lake = _lake(args)
-    catalog.register_views(lake, catalog.RECOMMENDATION_INPUTS + catalog.REFRESHED_TABLES)
+    written = catalog.written(lake)
+    if not written:
+        raise SystemExit(f"placelake: there are no tables under {args.lake}")
+    catalog.register_views(lake, {*catalog.RECOMMENDATION_INPUTS, *catalog.REFRESHED_TABLES, *written})
     _deliver(lake.spark.sql(args.statement), args.output)
 
 

@@ -1,5 +1,7 @@
 """Strict JSON. On its own ``from_json`` accepts single quotes, ``NaN``, trailing text and half a document."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,7 +29,12 @@ def parse_document(text: Column | str, data_type: str) -> Column:
         values = parsed["values"]
         return F.when(parsed["ended"] & parsed["malformed"].isNull() & (F.size(values) == 1), F.get(values, 0))
 
-    return F.get(F.transform(F.array(envelope), value), 0)
+    return given(envelope, value)
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly value evaluated once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def computed_once(value: Column) -> Column:

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from placelake.functions.clock import instant
 from placelake.jobs import gold, silver
@@ -11,6 +12,7 @@ from placelake.lake import Lake, catalog
 from placelake.lake.scratch import scratch_scope
 from placelake.operators.weather import parse_weather
 from placelake.session import run_together
+from placelake.sources.snapshots import number_by_path, read_files
 from placelake.sources.tables import Inputs
 from placelake.vocabulary import DEFAULT_SEED
 
@@ -28,6 +30,29 @@ class RawInputs:
     def from_tables(cls, tables: Inputs) -> "RawInputs":
         return cls(tables.landed_files, tables.bundled_files, tables.holidays, tables.run_contexts)
 
+    @classmethod
+    def from_files(
+        cls,
+        spark: SparkSession,
+        as_of: datetime,
+        places: str,
+        rules: str,
+        survey: str | None = None,
+        holidays: str | None = None,
+        weather: str | None = None,
+    ) -> "RawInputs":
+        """Plain files, each given as a path, folder or glob. ``weather`` is the response fetched at ``as_of``."""
+
+        def files(**paths: str | None) -> DataFrame:
+            return reduce(DataFrame.union, (read_files(spark, path, source) for source, path in paths.items() if path))
+
+        runs = None
+        if weather:
+            response = ("file_id AS context_id", "bigint(NULL) AS area_id", "200 AS status", "string(content) AS body")
+            runs = files(weather=weather).selectExpr(*response).withColumn("ts", instant(as_of))
+        config = number_by_path(files(rules=rules, holidays=holidays))
+        return cls(files(places=places, survey=survey), config, run_contexts=runs)
+
 
 def refresh_lake(
     inputs: RawInputs, lake: Lake, as_of: datetime | None = None, seed: int = DEFAULT_SEED, run_name: str | None = None

@@ -1,6 +1,7 @@
 """Every table of the lake, with its declared schema."""
 
 import dataclasses
+from collections.abc import Iterable
 
 from placelake.lake.store import Lake, Table
 
@@ -73,7 +74,7 @@ AREA_RECOMMENDATIONS = Table(
 )
 INVALID_ELEMENTS = Table(
     "quarantine",
-    "elements",
+    "invalid_elements",
     "element_id bigint, element_type string, version int, area_id bigint, fetched_at timestamp_ntz, lat double, "
     "lon double, center struct<lat: double, lon: double>, tags map<string, string>, reason string",
 )
@@ -129,7 +130,12 @@ def quarantine_of(table: Table) -> Table:
     return dataclasses.replace(table, layer="quarantine", schema=schema)
 
 
-def register_views(lake: Lake, tables: tuple[Table, ...] = RECOMMENDATION_INPUTS) -> None:
+def written(lake: Lake) -> list[Table]:
+    """The tables declared here that the lake holds."""
+    return [table for table in globals().values() if isinstance(table, Table) and lake.exists(table)]
+
+
+def register_views(lake: Lake, tables: Iterable[Table] = RECOMMENDATION_INPUTS) -> None:
     """Open the tables' current rows for ``spark.sql`` under their names."""
     for table in tables:
         lake.read(table).createOrReplaceTempView(table.name)

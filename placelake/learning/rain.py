@@ -38,15 +38,14 @@ def learn_rain_next_run(runs: DataFrame, max_wait_minutes: int = 60, held_out_da
             (F.col("ts") > last_training_ts).alias("is_held_out"),
         )
     )
-    counts = materialize(
-        examples.where("NOT is_held_out").groupBy("sky", "hour", F.expr("double(rain_next) AS label")).count()
-    )
+    training = examples.where("NOT is_held_out").groupBy("sky", "hour")
+    counts = materialize(training.agg(F.expr("avg(int(rain_next)) AS label"), F.expr("count(*) AS count")))
     rain_rate = counts.selectExpr("coalesce(sum(label * count) / sum(count), 0.5D)").first()[0]
     if rain_rate in (0.0, 1.0) or counts.isEmpty():
         forecast = examples.withColumn("rain_probability", F.lit(rain_rate))
     else:
         regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", predictionCol="rain_probability", regParam=0.01, tol=1e-3
+            family="binomial", weightCol="count", predictionCol="rain_probability", regParam=0.01, tol=1e-4
         )
         model = regression.fit(counts.withColumn("features", _features()))
         forecast = model.transform(examples.withColumn("features", _features()))

@@ -1,7 +1,7 @@
 """Suggesting further kinds of place to a respondent, from what similar respondents name."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelake.functions.lookups import literal, look_up
@@ -27,14 +27,7 @@ def learn_category_suggestions(responses: DataFrame, k: int = 3, seed: int = DEF
     The metrics hide each label of a held-out respondent in turn and count how often it comes back among the
     first ``k``, beside the same figure for always suggesting the most popular labels.
     """
-    habitats = F.concat_ws(",", *(prefix + HABITAT_SUFFIX for prefix in ASKED.values()))
-    bit_of = literal({label: 1 << bit for bit, label in enumerate(_LABELS)}, "map<string,int>")
-    profile = F.aggregate(
-        split_labels(habitats), F.lit(0), lambda bits, label: bits.bitwiseOR(
-            F.zeroifnull(F.try_element_at(bit_of, label))
-        )
-    )
-    profiled = materialize(responses.select("response_id", profile.alias("profile")))
+    profiled = materialize(responses.select("response_id", _profile().alias("profile")))
     is_held_out = hold_out(profiled, "response_id", seed, eligible="profile > 0").alias("is_held_out")
     profiles = materialize(profiled.groupBy("profile", is_held_out).count())
     weights, popularity = _fit(profiles.where("profile > 0 AND NOT is_held_out"))
@@ -65,6 +58,14 @@ def learn_category_suggestions(responses: DataFrame, k: int = 3, seed: int = DEF
     )
 
 
+def _profile() -> Column:
+    """The labels that a response names in any of its habitats, as the bits of an integer."""
+    named = split_labels(F.concat_ws(",", *(prefix + HABITAT_SUFFIX for prefix in ASKED.values())))
+    bit_of = literal({label: 1 << bit for bit, label in enumerate(_LABELS)}, "map<string,int>")
+    bits = F.array_compact(F.transform(named, lambda label: F.try_element_at(bit_of, label)))
+    return F.aggregate(bits, F.lit(0), lambda profile, bit: profile.bitwiseOR(bit))
+
+
 def _fit(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Per label, its weight for each other label and for a constant; and the share of respondents naming it.
 

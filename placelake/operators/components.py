@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +24,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     node_type = edges.schema["a"].dataType.simpleString()
     edges, passes = materialize(edges.select("a", "b")), []
     while not edges.isEmpty():
-        contract = _chunk_contraction(len(passes), edges_per_chunk)
-        stars = edges.repartitionByRange("a", "b").mapInPandas(contract, f"node {node_type}, root {node_type}")
+        lots = (f"xxhash64({len(passes)}, {end}) AS {end}_lot" for end in "ab")
+        drawn = edges.repartitionByRange("a", "b").selectExpr("a", "b", *lots)
+        stars = drawn.mapInArrow(_chunk_contraction(edges_per_chunk), f"node {node_type}, root {node_type}")
         # A node has at most one root per chunk.
         roots = materialize(stars.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
         passes.append(roots.selectExpr("node", "roots[0] AS component"))
@@ -39,33 +40,34 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
-def _chunk_contraction(
-    pass_no: int, edges_per_chunk: int
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The task of one pass. It is a closure so that executors need numpy and pandas, but not this package."""
+def _chunk_contraction(edges_per_chunk: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task of one pass. It is a closure so that executors need numpy and pyarrow, but not this package."""
 
-    def contract(chunk: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(np.concatenate([chunk["a"].to_numpy(), chunk["b"].to_numpy()]))
-        by_priority = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(pass_no)))
-        a, b = np.argsort(by_priority)[ends].reshape(2, -1)
-        parent = np.arange(len(nodes))
+    def contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        """Each node of the chunk with its root: the node with the lowest lot that the chunk connects it to."""
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
+        numbers, lots = ends.indices.to_numpy(), np.empty(len(ends.dictionary), dtype=np.int64)
+        lots[numbers] = np.concatenate([batch[f"{end}_lot"].to_numpy() for end in "ab" for batch in chunk])
+        by_lot = np.argsort(lots)
+        a, b = np.argsort(by_lot)[numbers].reshape(2, -1)
+        parent = np.arange(len(lots))
         while (parent[a] != parent[b]).any():
             np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
             while (parent != parent[parent]).any():
                 parent = parent[parent]
-        nodes = nodes[by_priority]
-        return pd.DataFrame({"node": nodes, "root": nodes[parent]})
+        nodes = ends.dictionary.take(by_lot)
+        return pa.record_batch({"node": nodes, "root": nodes.take(parent)})
 
-    def contract_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, n_held = [], 0
+    def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, n_edges = [], 0
         for batch in batches:
             for start in range(0, len(batch), edges_per_chunk):
-                held.append(batch[start : start + edges_per_chunk])
-                n_held += len(held[-1])
-                if n_held >= edges_per_chunk:
-                    yield contract(pd.concat(held))
-                    held, n_held = [], 0
-        if n_held:
-            yield contract(pd.concat(held))
+                chunk.append(batch.slice(start, edges_per_chunk))
+                n_edges += len(chunk[-1])
+                if n_edges >= edges_per_chunk:
+                    yield contract(chunk)
+                    chunk, n_edges = [], 0
+        if chunk:
+            yield contract(chunk)
 
     return contract_partition

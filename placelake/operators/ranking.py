@@ -18,7 +18,9 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = (), rank: s
     Spark plans that by itself up to a threshold for ``k``; beyond it the first cut is made on salted groups.
     """
     if not by:
-        return _numbered(rows.orderBy(*order).limit(k), by, order, rank)
+        # The k rows left form one group. Spark would fold a plain constant away and then warn about the window.
+        best = rows.orderBy(*order).limit(k).selectExpr("*", "explode(array(0)) AS _all")
+        return _numbered(best, ["_all"], order, rank).drop("_all")
     spark = rows.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         salted = rows.withColumn("_salt", F.pmod(scatter(rows), F.lit(shuffle_partitions(spark))))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placelake.functions.lookups import literal
 from placelake.functions.text import fold, null_if_token
 from placelake.operators.ranking import top_k
 from placelake.vocabulary import ARCHETYPES, HABITAT_SUFFIX, SURVEY_PREFIXES, TRAIT_SUFFIX
@@ -28,16 +29,19 @@ def unpivot_survey(forms: DataFrame, prefixes: Mapping[str, str] = SURVEY_PREFIX
     An archetype is skipped if ``forms`` has no trait column for it. Columns that are no answer are kept.
     """
     columns = forms.columns
-    cells = {
-        archetype: (prefix + TRAIT_SUFFIX, prefix + HABITAT_SUFFIX)
-        for archetype, prefix in prefixes.items()
-        if prefix + TRAIT_SUFFIX in columns
-    }
-    if not cells:
+    asked = {archetype: prefix for archetype, prefix in prefixes.items() if prefix + TRAIT_SUFFIX in columns}
+    if not asked:
         raise ValueError("the forms have no trait column of any archetype")
+
+    # Unlike ``stack`` or ``unpivot``, picking each cell by number lets the scan skip the cells that nobody uses.
+    def cell(suffix: str) -> Column:
+        cells = ", ".join(f"`{prefix}{suffix}`" for prefix in asked.values())
+        return F.expr(f"elt(_no + 1, {cells})")
+
     kept = [name for name in columns if not name.endswith((TRAIT_SUFFIX, HABITAT_SUFFIX))]
-    triples = [value for archetype, pair in cells.items() for value in (F.lit(archetype), *pair)]
-    return forms.select(*kept, F.stack(F.lit(len(cells)), *triples).alias("archetype", "ciri_fisik", "habitat"))
+    numbered = forms.select("*", F.posexplode(literal(list(asked), "array<string>")).alias("_no", "archetype"))
+    traits_cell, habitat_cell = cell(TRAIT_SUFFIX).alias("ciri_fisik"), cell(HABITAT_SUFFIX).alias("habitat")
+    return numbered.select(*kept, "archetype", traits_cell, habitat_cell)
 
 
 def drop_unanswered(unpivoted: DataFrame) -> DataFrame:

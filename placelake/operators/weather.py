@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelake.functions.documents import computed_once, parse_document
+from placelake.functions.documents import computed_once, given, parse_document
 from placelake.functions.lookups import is_indoor, is_rain, literal
 from placelake.functions.numbers import degrees_label
 from placelake.functions.text import title_case
@@ -38,24 +38,24 @@ def parse_weather(runs: DataFrame) -> DataFrame:
 
     A failed call, a broken body or a missing value gives the whole default reading; the two never mix.
     """
-    text = F.expr("if(status = 200, body, NULL)")
-    as_declared = parse_document(text, _RESPONSE.format(item=_CONDITION))
+    parsed = runs.withColumn("_read", computed_once(_parse_body(F.expr("if(status = 200, body, NULL)"))))
+    values = ("get(_read.weather, 0).main", "_read.main.temp", "get(_read.weather, 0).description")
+    is_default = F.expr(" OR ".join(f"{value} IS NULL" for value in values))
+    reading = {
+        name: F.when(is_default, default).otherwise(F.expr(value))
+        for name, value, default in zip(READING, values, DEFAULT_READING)
+    }
+    return parsed.withColumns({**reading, "is_default": is_default}).drop("status", "body", "_read")
+
+
+def _parse_body(text: Column) -> Column:
+    """Only the first item of ``weather`` matters, so a body that fails gets a second try that skips the others."""
 
     def with_first_item(body: Column) -> Column:
         return body.withField("weather", F.array(F.from_json(F.get(body["weather"], 0), _CONDITION)))
 
-    # Only the first item of "weather" matters, so a response that fails gets a second try that skips the others.
-    first_item_only = F.get(
-        F.transform(F.array(parse_document(text, _RESPONSE.format(item="string"))), with_first_item), 0
-    )
-    parsed = runs.withColumn("_read", computed_once(F.coalesce(as_declared, first_item_only)))
-    found = dict(zip(READING, ("get(_read.weather, 0).main", "_read.main.temp", "get(_read.weather, 0).description")))
-    is_default = F.expr(" OR ".join(f"{path} IS NULL" for path in found.values()))
-    reading = {
-        name: F.when(is_default, default).otherwise(F.expr(found[name]))
-        for name, default in zip(READING, DEFAULT_READING)
-    }
-    return parsed.withColumns({**reading, "is_default": is_default}).drop("status", "body", "_read")
+    as_declared, items_as_text = (parse_document(text, _RESPONSE.format(item=item)) for item in (_CONDITION, "string"))
+    return F.coalesce(as_declared, given(items_as_text, with_first_item))
 
 
 def usable_readings(runs: DataFrame) -> DataFrame:
@@ -68,14 +68,9 @@ def newest_run(runs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return first_row(runs, [F.desc(name) for name in RUN_ORDER], by)
 
 
-def needs_umbrella(indoor: Sequence[str] = INDOOR_CATEGORIES) -> Column:
-    """Whether ``main`` is rain and ``kategori`` is outdoors."""
-    return is_rain("main") & ~is_indoor(F.col("kategori"), indoor)
-
-
 def weather_advice(places: DataFrame, indoor: Sequence[str] = INDOOR_CATEGORIES) -> DataFrame:
     """Add ``pesan_strategi`` and ``warna_border`` from ``main`` and ``kategori``. Weather never removes a place."""
-    warn = needs_umbrella(indoor)
+    warn = is_rain("main") & ~is_indoor(F.col("kategori"), indoor)
     return places.withColumns(
         {
             "pesan_strategi": F.when(warn, RAIN_ADVICE).otherwise(FAIR_ADVICE),

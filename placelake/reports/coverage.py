@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelake.functions.lookups import admirers, all_archetypes, literal, look_up
+from placelake.lake.scratch import materialize
 from placelake.operators.places import PLACE, place_order, top_places
 from placelake.operators.ranking import top_k
 from placelake.operators.recommend import union_candidates
@@ -32,7 +33,7 @@ def opening_hours(rules: DataFrame) -> DataFrame:
 def area_offers(places: DataFrame, features: DataFrame) -> DataFrame:
     """Per area and archetype with candidates: its ``metode`` and, per category, the ``best`` one and their number."""
     key = [*AREA, "archetype", "metode"]
-    categories = union_candidates(places, features, AREA).groupBy(*key, "kategori").agg(
+    categories = union_candidates(materialize(places), features, AREA).groupBy(*key, "kategori").agg(
         F.min(F.struct("position", *PLACE, "score")).alias("best"), F.count("*").alias("n")
     )
     return categories.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("best", "n"))).alias("offers"))

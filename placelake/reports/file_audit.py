@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelake.lake import Lake, Table, catalog
-from placelake.lake.scratch import materialize
+from placelake.lake.scratch import cached, materialize
 from placelake.sources.loaded import Loaded
 from placelake.sources.map_files import load_locations
 from placelake.sources.snapshots import best_snapshots, is_usable
@@ -18,9 +18,9 @@ def landed_file_audit(landed: DataFrame) -> DataFrame:
     checked = materialize(landed.withColumn("is_usable", is_usable()).drop("content"))
     chosen_ids = materialize(best_snapshots(checked.where("is_usable")).selectExpr("file_id", "true AS is_chosen"))
     chosen = landed.join(chosen_ids, "file_id", "left_semi")
-    tallies = _tally(load_survey(chosen), "records", "record_no").union(
-        _tally(load_locations(chosen), "elements", "element_no")
-    )
+    surveys, maps = load_survey(chosen), load_locations(chosen)
+    with cached(surveys.parsed), cached(maps.parsed):
+        tallies = materialize(_tally(surveys, "records", "record_no").union(_tally(maps, "elements", "element_no")))
     verdict = (
         "CASE WHEN NOT is_usable THEN 'unusable' WHEN is_chosen IS NULL THEN 'superseded' "
         "WHEN n_records IS NULL THEN 'rejected' ELSE 'loaded' END AS verdict"

@@ -1,8 +1,9 @@
 """What the map downloads contain, and how they change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placelake.lake.scratch import materialize
 from placelake.operators.joins import join_lookup
 from placelake.operators.places import PLACE, describe_elements, usable_coordinate, valid_places
 from placelake.operators.sequences import look_back
@@ -85,7 +86,7 @@ def tag_key_profile(elements: DataFrame) -> DataFrame:
 def distinct_place_estimates(locations: DataFrame) -> DataFrame:
     """Per category, its exact rows and estimates of its distinct places and names. Only sketches are shuffled."""
 
-    def estimate(columns: str, name: str):
+    def estimate(columns: str, name: str) -> Column:
         return F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64({columns}), {SKETCH_PRECISION})) AS {name}")
 
     return locations.groupBy("kategori").agg(
@@ -105,7 +106,7 @@ def heavy_places(locations: DataFrame, one_in: int = 500) -> DataFrame:
     suspects = keyed.stat.freqItems(["key"], 1 / (2 * one_in)).selectExpr(
         "explode(key_freqItems) AS key", "true AS suspect"
     )
-    counts = (
+    counts = materialize(
         keyed.join(F.broadcast(suspects), "key", "left")
         .groupBy(*(F.expr(f"if(suspect, {name}, NULL) AS {name}") for name in PLACE))
         .agg(F.count("*").alias("approx_score"))

@@ -5,26 +5,31 @@ from pyspark.sql import functions as F
 
 from placelake.functions.documents import parse_document, utf8_text
 from placelake.operators.ranking import first_row
+from placelake.operators.sequences import look_back
 
 SURVEY, PLACES, RULES, HOLIDAYS = "survey", "places", "rules", "holidays"
 
 
-def read_files(spark: SparkSession, path: str, source: str, origin: str = "bundled") -> DataFrame:
-    """The files under ``path`` as snapshots of ``source``, in the shape of ``landed_files``.
-
-    A snapshot's ``path`` is its file name, so equally named files read from several folders are alternatives.
-    """
-    return spark.read.format("binaryFile").load(path).select(
-        F.xxhash64(F.lit(source), F.lit(origin), "path").alias("file_id"),
-        F.lit(source).alias("source"),
-        F.substring_index("path", "/", -1).alias("path"),
-        F.lit(origin).alias("origin"),
-        F.expr("TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(modificationTime)) AS landed_at"),
-        F.lit(200 if origin == "download" else None).cast("int").alias("status"),
+def read_files(spark: SparkSession, path: str, source: str) -> DataFrame:
+    """The files under a path or glob, each as the one snapshot of its ``path``, in the shape of ``landed_files``."""
+    modified = "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(modificationTime))"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.withColumn("source", F.lit(source)).selectExpr(
+        "xxhash64(source, path) AS file_id",
+        "source",
+        "path",
+        "'bundled' AS origin",
+        f"{modified} AS landed_at",
+        "int(NULL) AS status",
         "content",
     )
 
 
+def number_by_path(files: DataFrame) -> DataFrame:
+    """Renumber each source's ``file_id`` from 1 in order of ``path``, which for rule files sets their priority."""
+    return look_back(files.drop("file_id"), ["source"], ["path"], number="file_id")
+
+
 def is_usable() -> Column:
     """Whether a snapshot has content and, if downloaded, came with status 200.
 

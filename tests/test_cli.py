@@ -5,7 +5,7 @@ from placelake.lake import catalog
 from placelake.plans.definitions import all_queries
 from placelake.streaming.sinks import read_appended
 from tests import town
-from tests.helpers import at, request, rows_of, run, table
+from tests.helpers import at, map_file, request, rows_of, run, table
 
 
 def test_from_plain_files_to_served_picks(spark, lake, tmp_path, capsys):
@@ -27,10 +27,31 @@ def test_from_plain_files_to_served_picks(spark, lake, tmp_path, capsys):
     assert rows_of(spark.read.parquet(f"{tmp_path}/picks"), "nama_tempat", "area_mode") == [("Kopi A", "INDOOR MODE")]
 
     table(spark, "run_contexts", [run(7, at(180, days=-7))]).write.parquet(f"{tmp_path}/inbox/run_contexts")
+    main(["backfill", "--lake", lake.root, "--runs", f"{tmp_path}/inbox/run_contexts"])
+    main(["sql", "--lake", lake.root, "SELECT concat(count(*), ' on ', max(local_date)) FROM recommendation_history"])
+    assert "6 on 2024-01-01" in capsys.readouterr().out
+
     main(["stream", "allowed-categories", "--lake", lake.root, "--inbox", f"{tmp_path}/inbox", "--once"])
     assert set(rows_of(read_appended(lake, catalog.ALLOWED_CATEGORIES), "context_id", "rule_id")) == {(7, 4)}
 
 
+def test_equally_named_files_all_count_and_rule_files_rank_by_path(spark, lake, tmp_path):
+    for name in "cab":
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "map.json").write_bytes(map_file(name))
+        (tmp_path / name / "rules.csv").write_text(f"phase_name\n{name}")
+    main(["refresh", "--lake", lake.root, "--places", f"{tmp_path}/?/map.json", "--rules", f"{tmp_path}/?/rules.csv"])
+    assert rows_of(lake.read(catalog.LOCATIONS), "nama_tempat") == [("a",), ("b",), ("c",)]
+    assert rows_of(lake.read(catalog.RULES_DATA), "rule_id", "phase_name") == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_a_mistyped_path_is_a_plain_error(spark, lake):
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        main(["refresh", "--lake", lake.root, "--tables", f"{lake.root}-missing"])
+    with pytest.raises(SystemExit, match="no tables"):
+        main(["sql", "--lake", lake.root, "SELECT * FROM recommendations"])
+
+
 def test_queries_are_listed_and_run_by_name(spark, data_dir, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())

@@ -67,7 +67,7 @@ def awkward_places():
         add(rng.uniform(-200, 200) * METRE, rng.choice([-1, 1]) * (180 - rng.uniform(0, 120) * METRE))
         add(90 - rng.uniform(0, 250) * METRE, rng.uniform(-180, 180))
     for step in range(300):
-        add(10 + (step * 49.9 + (step > 200) * 0.2) * METRE, 20.0, "Trail")
+        add(10 + (step * 49.9 + (step > 200) * 0.2) * METRE, 20.0, "Trail\x00 with a NUL")
     for name, gap in (("Just linked", 49.7), ("Just apart", 50.001)):
         for _ in range(150):
             add(30 - rng.uniform(0, 8) * METRE, 40 + rng.uniform(0, 8) * METRE, name)
