@@ -1,6 +1,7 @@
 """Each query returns what its SQL definition says, on the sample tables, on awkward ones and on empty ones."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -29,30 +30,59 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("empty"), {})
 
 
-def compare(result, folder, name):
-    actual, expected = result.toArrow(), defined_by_sql(folder, name)
+@pytest.fixture(scope="module")
+def finished() -> dict[str, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def outcome(spark, request, finished, name):
+    """The rows and plan of the test's query on a folder.
+
+    Queries on small tables mostly wait, so the first case of a test runs those of all its cases side by side.
+    """
+
+    def execute(query, folder):
+        result = QUERIES[query](spark, folder)
+        return result.toArrow(), plan_of(result)
+
+    def on(folder):
+        if folder not in finished:
+            cases = (item for item in request.session.items if item.function is request.function)
+            with ThreadPoolExecutor(6) as pool:
+                names = {case.callspec.params["name"] for case in cases}
+                finished[folder] = {query: pool.submit(execute, query, folder) for query in names}
+        return finished[folder][name].result()
+
+    return on
+
+
+def compare(actual, folder, name):
+    expected = defined_by_sql(folder, name)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(rows_of(actual), rows_of(expected))
-    return expected.num_rows
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, any_dir, name):
-    assert compare(QUERIES[name](spark, any_dir), any_dir, name) > 0
+def test_on_the_sample_tables(outcome, any_dir, name):
+    rows, _ = outcome(any_dir)
+    compare(rows, any_dir, name)
+    assert rows.num_rows > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables_with_the_joins_of_large_data(spark, awkward_dir, name):
+def test_on_awkward_tables_with_the_joins_of_large_data(spark, outcome, awkward_dir, name):
     with settings(spark, NO_BROADCAST):
-        result = QUERIES[name](spark, awkward_dir)
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-        assert (compare(result, awkward_dir, name) if name in DEFINED else len(rows_of(result))) > 0
+        rows, plan = outcome(awkward_dir)
+    assert rows.num_rows > 0 and not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    if name in DEFINED:
+        compare(rows, awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_on_empty_tables(outcome, empty_dir, name):
+    rows, _ = outcome(empty_dir)
     if name in DEFINED:
-        compare(result, empty_dir, name)
+        compare(rows, empty_dir, name)
     else:
-        assert (result.where("n_rows > 0") if "n_rows" in result.columns else result).collect() == []
+        assert all(row.get("n_rows") == 0 for row in rows.to_pylist())
