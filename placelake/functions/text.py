@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from placelake.vocabulary import NULL_TOKENS
 
-_SPACE = r"\p{IsWhite_Space}"
-# The look-behind tries each inner run of white space once, which keeps the match linear in the text.
-_PADDING = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
+# The characters with the Unicode property White_Space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends; Spark's ``trim`` only removes the space character."""
-    return F.regexp_replace(text, _PADDING, "")
+    """Remove Unicode white space from both ends; by default Spark only trims the space character."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def fold(text: Column | str) -> Column:
@@ -22,7 +24,7 @@ def fold(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """Strip the text and turn each inner run of white space into one space."""
-    return F.trim(F.regexp_replace(text, rf"{_SPACE}+", " "))
+    return F.trim(F.regexp_replace(text, f"[{_WHITE_SPACE}]+", " "))
 
 
 def null_if_token(name: str) -> Column:

@@ -9,7 +9,7 @@ from placelake.operators.joins import StoredLookup, join_lookup
 from placelake.operators.places import PLACE
 from placelake.vocabulary import DEFAULT_SEED, UNCLASSIFIED
 
-# A word's record is judged as if it had also been wrong this often, so that one seen only once counts for little.
+# A word's record is scored as if it had also been wrong this often, so that one seen only once counts for little.
 DOUBT = 5
 
 

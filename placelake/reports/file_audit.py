@@ -30,9 +30,8 @@ def landed_file_audit(landed: DataFrame) -> DataFrame:
 
 
 def _tally(loaded: Loaded, items: str, item_no: str) -> DataFrame:
-    files = loaded.parsed.where("rejection IS NULL").selectExpr(
-        "file_id", f"coalesce(array_size({items}), 0L) AS n_records"
-    )
+    n_records = F.expr(f"coalesce(sum(array_size({items})), 0) AS n_records")
+    files = loaded.parsed.where("rejection IS NULL").groupBy("file_id").agg(n_records)
     kept = loaded.rows.groupBy("file_id").agg(F.count_distinct(item_no).alias("n_kept"), F.count("*").alias("n_rows"))
     return files.join(kept, "file_id", "left").selectExpr(
         "file_id", "n_records", "n_records - coalesce(n_kept, 0) AS n_dropped", "coalesce(n_rows, 0) AS n_silver_rows"

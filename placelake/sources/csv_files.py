@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from placelake.functions.documents import computed_once, utf8_text
 from placelake.functions.text import fold, null_if_token, strip
 
+RECORDS_PER_PAGE = 1000
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # A quote only counts at the start of a field. One that never closes takes the rest of the file with it.
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\n]*+'
@@ -58,13 +60,23 @@ def normalize_column(name: Column) -> Column:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its normalised ``header`` and the text of its further ``records``."""
+    """Replace each file's ``content`` by its normalised ``header`` and the text of its further ``records``.
+
+    A file becomes one row per ``page`` of records, from 0, and at least one. Pages are spread over the tasks,
+    so one huge export does not leave a single task to parse all its fields.
+    """
     stripped = F.transform(decode_lines(F.col("content")), lambda line: strip(line))
     repaired = F.array_join(F.transform(stripped, unwrap_line), "\n")
-    split = files.withColumn("records", computed_once(F.regexp_extract_all(repaired, F.lit(_RECORD), 0)))
-    header = F.transform(_fields(F.get("records", 0)), lambda name: normalize_column(_unquote(name)))
-    return split.drop("content").withColumns(
-        {"header": F.coalesce(header, F.array()), "records": F.expr("slice(records, 2, greatest(size(records), 0))")}
+    texts = F.coalesce(F.regexp_extract_all(repaired, F.lit(_RECORD), 0), F.array())
+    header = F.transform(_fields(F.get("texts", 0)), lambda name: normalize_column(_unquote(name)))
+    page = f"transform(sequence(first, least(first + {RECORDS_PER_PAGE - 1}, size(texts)), 1), no -> get(texts, no))"
+    pages = f"transform(sequence(1, size(texts), {RECORDS_PER_PAGE}), first -> array_compact({page}))"
+    return (
+        files.withColumn("texts", computed_once(texts))
+        .withColumn("header", F.coalesce(header, F.array()))
+        .selectExpr("*", f"posexplode(if(size(texts) > 0, {pages}, array(array()))) AS (page, records)")
+        .drop("content", "texts")
+        .repartition("file_id", "page")
     )
 
 
@@ -78,9 +90,9 @@ def split_records(tables: DataFrame) -> DataFrame:
     ).withColumn("fields", computed_once(_fields("record")))
     unclosed, too_long = F.element_at("fields", -1).rlike(_UNCLOSED_FIELD), F.expr("size(fields) > width")
     reason = F.when(unclosed, "unclosed_quote").when(too_long, "too_many_fields")
-    return records.withColumns(
-        {"record_no": F.expr("pos + 1L"), "reason": reason, "fields": F.transform("fields", _unquote)}
-    ).drop("pos", "width")
+    record_no = F.expr(f"page * {RECORDS_PER_PAGE}L + pos + 1")
+    parsed = records.withColumns({"record_no": record_no, "reason": reason, "fields": F.transform("fields", _unquote)})
+    return parsed.drop("page", "pos", "width")
 
 
 def read_columns(tables: DataFrame, names: Sequence[str]) -> DataFrame:

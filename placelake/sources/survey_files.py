@@ -14,7 +14,7 @@ def load_survey(files: DataFrame) -> Loaded:
     """One row per record of the survey files and archetype that it answers.
 
     A file is rejected whole if it has an archetype's trait column without its location column, the timestamp
-    or the gender. ``parsed`` has one row per file, with its ``records`` and ``rejection``.
+    or the gender. ``parsed`` is the files' ``split_files``, with their ``rejection``.
     """
     lacks_respondent = " OR ".join(f"NOT array_contains(header, '{cell}')" for cell in RESPONDENT_CELLS)
     incomplete = " OR ".join(
@@ -26,5 +26,5 @@ def load_survey(files: DataFrame) -> Loaded:
     parsed = tables.selectExpr("*", f"explode(array(if({incomplete}, 'missing_column', NULL))) AS rejection")
     records = read_columns(parsed.where("rejection IS NULL"), FORM_CELLS)
     forms = records.where("reason IS NULL").select("file_id", "record_no", *FORM_CELLS)
-    rejected = rejected_files(parsed).unionByName(rejected_records(records))
+    rejected = rejected_files(parsed.where("page = 0")).unionByName(rejected_records(records))
     return Loaded(parsed, drop_unanswered(unpivot_survey(forms)), rejected)

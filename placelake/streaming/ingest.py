@@ -25,7 +25,7 @@ def start_location_ingest(landed_files: DataFrame, lake: Lake, interval: str | N
     def ingest(lake: Lake, arrived: DataFrame) -> None:
         ledger, locations = catalog.LOADED_SNAPSHOTS, catalog.LOCATIONS_BY_PATH
         current = lake.read(ledger, lake.partitions_for(ledger, arrived))
-        offered = select_snapshot(arrived).join(current, ["path", "file_id"], "left_anti")
+        offered = arrived.join(current, ["path", "file_id"], "left_anti")
         best = best_snapshots(offered.unionByName(current, allowMissingColumns=True))
         winners = materialize(best.where("content IS NOT NULL"))
         loaded, paths = load_locations(winners), winners.select("path")
@@ -36,7 +36,8 @@ def start_location_ingest(landed_files: DataFrame, lake: Lake, interval: str | N
         )
         lake.upsert(ledger, winners, ["path"])
 
-    return merge_stream(landed_files.where(F.col("source") == PLACES), lake, "location_ingest", ingest, interval)
+    maps = landed_files.where(F.col("source") == PLACES)
+    return merge_stream(maps, lake, "location_ingest", ingest, interval, select_snapshot)
 
 
 def start_top_places(elements: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -46,11 +47,11 @@ def start_top_places(elements: DataFrame, lake: Lake, interval: str | None = Non
     the old one and the batch's best, and the work per batch does not grow with history.
     """
 
-    def republish(lake: Lake, rescored: DataFrame) -> None:
-        contenders = lake.read(catalog.GOLD_LOCATIONS).unionByName(top_places(rescored))
+    def republish(lake: Lake, best_rescored: DataFrame) -> None:
+        contenders = lake.read(catalog.GOLD_LOCATIONS).unionByName(best_rescored)
         lake.write(catalog.GOLD_LOCATIONS, top_places(contenders.groupBy(*PLACE).agg(F.max("score").alias("score"))))
 
-    return merge_stream(score_places(valid_places(elements)), lake, "top_places", republish, interval)
+    return merge_stream(score_places(valid_places(elements)), lake, "top_places", republish, interval, top_places)
 
 
 def start_archetype_counts(responses: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:

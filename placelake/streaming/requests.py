@@ -34,12 +34,12 @@ def for_new_requests(
     def deduplicate(lake: Lake, arrived: DataFrame) -> None:
         days = lake.partitions_for(seen, arrived)
         earlier = lake.read(seen, days)
-        new = materialize(arrived.distinct().join(earlier, "request_id", "left_anti"))
+        new = materialize(arrived.join(earlier, "request_id", "left_anti"))
         if not new.isEmpty():
             handle(lake, new)
             lake.rewrite(seen, earlier.union(new.select(seen.columns)), days)
 
-    return merge_stream(requests, lake, job, deduplicate, interval)
+    return merge_stream(requests, lake, job, deduplicate, interval, _distinct)
 
 
 def start_serve_picks(
@@ -128,10 +128,14 @@ def start_request_freshness(
             lake.spark,
             lambda: lake.partitions_for(matches, touched),
             lambda: lake.partitions_for(run_log, touched.selectExpr("ts - INTERVAL 1 DAY AS ts")),
-            lambda: lake.upsert(run_log, arrived.where("request_id IS NULL").distinct(), ["context_id"]),
+            lambda: lake.upsert(run_log, arrived.where("request_id IS NULL"), ["context_id"]),
         )
         new = arrived.where("request_id IS NOT NULL").select(request_columns)
         affected = lake.read(matches, days).select(request_columns).union(new).distinct()
         lake.rewrite(matches, match_recent_runs(affected, lake.read(run_log, days | eves)), days)
 
-    return merge_stream(both, lake, "request_freshness", rematch, interval)
+    return merge_stream(both, lake, "request_freshness", rematch, interval, _distinct)
+
+
+def _distinct(batch: DataFrame) -> DataFrame:
+    return batch.distinct()

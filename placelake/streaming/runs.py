@@ -6,8 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from placelake.jobs.gold import publish_recommendations
 from placelake.lake import Lake, catalog
-from placelake.lake.scratch import materialize
-from placelake.operators.ranking import first_row
 from placelake.operators.time_rules import allowed_categories
 from placelake.operators.weather import RUN_ORDER, newest_run, parse_weather
 from placelake.streaming.sinks import append_stream, merge_stream
@@ -26,16 +24,14 @@ def start_refresh(
     """
     inputs = (catalog.GOLD_LOCATIONS, catalog.GOLD_FEATURES, catalog.GOLD_RULES, catalog.GOLD_HOLIDAYS)
 
-    def refresh(lake: Lake, arrived: DataFrame) -> None:
-        published = lake.read(catalog.CONTEXT_WEATHER).selectExpr(*RUN_ORDER, "false AS is_new")
-        contenders = arrived.selectExpr("*", "true AS is_new").unionByName(published, allowMissingColumns=True)
-        newest = first_row(contenders, [*map(F.desc, RUN_ORDER), "is_new"])
-        context = materialize(parse_weather(newest.where("is_new")))
-        if not context.isEmpty():
+    def refresh(lake: Lake, context: DataFrame) -> None:
+        run = F.struct(*RUN_ORDER)
+        published = lake.read(catalog.CONTEXT_WEATHER).select(run).scalar()
+        if context.where(run <= published).isEmpty():
             publish_recommendations(lake, context, *map(lake.read, inputs), seed)
             lake.write(catalog.CONTEXT_WEATHER, context)
 
-    return merge_stream(runs, lake, "refresh", refresh, interval)
+    return merge_stream(runs, lake, "refresh", refresh, interval, lambda batch: parse_weather(newest_run(batch)))
 
 
 def start_allowed_categories(
@@ -57,8 +53,10 @@ def start_allowed_categories(
 def start_latest_weather(runs: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep the reading of each area's newest run, even if that is the default one. Older runs change nothing."""
 
-    def keep_newest(lake: Lake, arrived: DataFrame) -> None:
-        readings = parse_weather(newest_run(arrived, ["area_id"]))
+    def newest_readings(batch: DataFrame) -> DataFrame:
+        return parse_weather(newest_run(batch, ["area_id"]))
+
+    def keep_newest(lake: Lake, readings: DataFrame) -> None:
         lake.merge(catalog.AREA_WEATHER, readings, lambda stored: newest_run(stored.unionByName(readings), ["area_id"]))
 
-    return merge_stream(runs, lake, "latest_weather", keep_newest, interval)
+    return merge_stream(runs, lake, "latest_weather", keep_newest, interval, newest_readings)

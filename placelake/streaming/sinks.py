@@ -24,17 +24,23 @@ def read_appended(lake: Lake, table: Table) -> DataFrame:
 
 
 def merge_stream(
-    changes: DataFrame, lake: Lake, job: str, merge: Callable[[Lake, DataFrame], None], interval: str | None
+    changes: DataFrame,
+    lake: Lake,
+    job: str,
+    merge: Callable[[Lake, DataFrame], None],
+    interval: str | None,
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Call ``merge`` with the rows that each batch added or updated.
+    """Call ``merge`` with the rows that each batch added or updated, or with what ``condense`` makes of them.
 
-    The batch is stored first, so its state is updated once however often ``merge`` reads it. The lake that
-    ``merge`` gets takes one write per table and batch, so a batch replayed after a failure is not applied twice.
+    Those rows are stored first, so the batch and its state are computed once however often ``merge`` reads
+    them. The lake that ``merge`` gets takes one write per table and batch, so a batch that is replayed after a
+    failure is not applied twice.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            rows = store_in(scratch_folder(lake.spark, "batch"), batch)
+            rows = store_in(scratch_folder(lake.spark, "batch"), condense(batch))
             if not rows.isEmpty():
                 merge(lake.once(f"{job}-{batch_id}"), rows)
 

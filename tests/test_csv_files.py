@@ -77,6 +77,14 @@ def test_a_huge_field_is_read_whole(spark):
     assert rows_of(csv_files.named_cells(records), "value") == [('q"r,\n' * 200_000 + "end",), ("x",)]
 
 
+def test_records_are_numbered_across_pages(spark):
+    sizes = [csv_files.RECORDS_PER_PAGE * pages + more for pages in (1, 2) for more in (-1, 0, 1)]
+    contents = [b"intel_fisik_cowo\n" + b"\n".join(b"%d" % no for no in range(n)) for n in sizes]
+    cells = csv_files.named_cells(csv_files.read_records(files(spark, *contents)))
+    assert rows_of(cells) == expected_cells(enumerate(contents, 1))
+    assert load_survey(files(spark, *contents)).rejected.count() == len(contents)
+
+
 def test_survey_headers_are_validated_per_file(spark):
     loaded = load_survey(
         files(
