@@ -20,6 +20,7 @@ from placelake.sources.tables import SCHEMAS, Inputs, read_stream
 from placelake.streaming import ingest, requests, runs
 from placelake.vocabulary import DEFAULT_SEED
 
+FILE_FORMATS = {"survey": "CSV", "places": "JSON", "rules": "CSV", "holidays": "JSON", "weather": "JSON"}
 # Each streaming job with the tables whose rows it takes.
 STREAMS = {
     "refresh": (runs.start_refresh, ["run_contexts"]),
@@ -60,9 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command(_refresh)
     refresh.add_argument("--tables", help="a folder of input tables, instead of the file options")
-    for source, kind in (
-        ("survey", "CSV"), ("places", "JSON"), ("rules", "CSV"), ("holidays", "JSON"), ("weather", "JSON")
-    ):
+    for source, kind in FILE_FORMATS.items():
         refresh.add_argument(f"--{source}", help=f"{kind} files: a path, folder or glob")
     refresh.add_argument("--as-of", type=datetime.fromisoformat, help="the instant, in UTC unless it has an offset")
     refresh.add_argument("--seed", type=int, default=DEFAULT_SEED, help="shuffles places with equal scores")

@@ -9,9 +9,7 @@ from placelake.operators.joins import StoredLookup
 from placelake.operators.places import describe_elements, score_places, top_places, valid_places
 from placelake.operators.recommend import recommend_by_area
 from placelake.operators.weather import newest_run, parse_weather
-
-AREA = ["area_id"]
-DOWNLOAD = ["area_id", "fetched_at"]
+from placelake.vocabulary import AREA, DOWNLOAD
 
 
 def publish_area_places(lake: Lake, elements: DataFrame) -> None:
@@ -30,9 +28,8 @@ def publish_area_places(lake: Lake, elements: DataFrame) -> None:
         published = lake.read(catalog.AREA_PLACES).where("position = 1").selectExpr(*AREA, "fetched_at AS published_at")
         is_newer = "fetched_at IS NOT NULL AND (published_at IS NULL OR fetched_at > published_at)"
         winners = StoredLookup(arrived.join(published, AREA, "left").where(is_newer).select(*DOWNLOAD))
-        lists = top_places(
-            score_places(winners.join(valid_places(elements), DOWNLOAD, "left_semi"), DOWNLOAD), DOWNLOAD
-        )
+        locations = winners.join(valid_places(elements), DOWNLOAD, "left_semi")
+        lists = top_places(score_places(locations, DOWNLOAD), DOWNLOAD)
         lake.upsert(catalog.AREA_PLACES, lists, AREA, replacing=winners.rows)
 
         seen = arrived.drop("fetched_at")

@@ -1,11 +1,12 @@
 """A stored history of what each past run would have recommended."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placelake.functions.clock import instant
 from placelake.lake import Lake, catalog
 from placelake.operators.recommend import recommend
 from placelake.operators.time_rules import local_time
@@ -21,9 +22,18 @@ def backfill_recommendations(
     ``week`` is a ``timetable``. A run becomes up to 80 rows, so the runs are arranged by date before that
     happens and the history itself is never shuffled. A busy date is spread over several tasks.
     """
-    dated = local_time(runs)
+    history, dated = catalog.RECOMMENDATION_HISTORY, local_time(runs)
     if dates is not None:
-        dated = dated.where(F.col("local_date").isin(*dates))
+        dated = dated.where(_on_local_dates(dates))
     contexts = parse_weather(dated).select("context_id", "ts", "main")
     arranged = contexts.repartitionByRange(shuffle_partitions(lake.spark), "ts", "context_id")
-    lake.write(catalog.RECOMMENDATION_HISTORY, recommend(arranged, week, holidays))
+    lake.write(history, recommend(arranged, week, holidays), replacing=lake.partitions_for(history, dated))
+
+
+def _on_local_dates(dates: Collection[date]) -> Column:
+    """The wider range on ``ts`` selects nothing further, but lets the scan skip files."""
+    if not dates:
+        return F.lit(False)
+    first, last = (datetime.combine(day, time()) for day in (min(dates), max(dates)))
+    in_range = F.col("ts").between(instant(first - timedelta(days=1)), instant(last + timedelta(days=2)))
+    return in_range & F.col("local_date").isin(*dates)

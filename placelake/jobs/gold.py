@@ -12,6 +12,7 @@ from placelake.operators.places import score_places, top_places
 from placelake.operators.recommend import recommend, timetable
 from placelake.operators.survey import count_archetypes, sort_archetypes
 from placelake.operators.weather import newest_run, parse_weather
+from placelake.session import one_row
 from placelake.vocabulary import DEFAULT_SEED
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ def publish_weather(lake: Lake, runs: DataFrame) -> DataFrame:
 
 def context_at(spark: SparkSession, as_of: datetime, weather: str) -> DataFrame:
     """The one-row context of a chosen instant and weather condition."""
-    return spark.range(1, numPartitions=1).select(
+    return one_row(spark).select(
         F.expr("bigint(NULL) AS context_id"), instant(as_of).alias("ts"), F.lit(weather).alias("main")
     )
 

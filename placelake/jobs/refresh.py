@@ -11,7 +11,7 @@ from placelake.jobs import gold, silver
 from placelake.lake import Lake, catalog
 from placelake.lake.scratch import scratch_scope
 from placelake.operators.weather import parse_weather
-from placelake.session import run_together
+from placelake.session import one_row, run_together
 from placelake.sources.snapshots import number_by_path, read_files
 from placelake.sources.tables import Inputs
 from placelake.vocabulary import DEFAULT_SEED
@@ -110,4 +110,4 @@ def refresh_gold(
 
 def _run_without_weather(lake: Lake, moment: datetime) -> DataFrame:
     unknown = ("bigint(NULL) AS context_id", "bigint(NULL) AS area_id", "int(NULL) AS status", "string(NULL) AS body")
-    return lake.spark.range(1, numPartitions=1).selectExpr(*unknown).withColumn("ts", instant(moment))
+    return one_row(lake.spark).selectExpr(*unknown).withColumn("ts", instant(moment))

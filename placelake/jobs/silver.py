@@ -56,5 +56,5 @@ def _store(lake: Lake, table: Table, load: Callable[[], Loaded]) -> DataFrame:
         with cached(loaded.parsed):
             lake.write(quarantine, loaded.rejected)
             lake.write(table, loaded.rows)
-        log.info("%s: %d files and records quarantined", table.name, lake.read(quarantine).count())
+        log.info("quarantined files and records of %s: %d", table.name, lake.read(quarantine).count())
     return lake.read(table)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from placelake.lake.folders import Folder
 from placelake.lake.scratch import scratch_folder
+from placelake.session import one_row
 
 _REVISION = re.compile(r"revision=(?P<number>\d{8})(?:-(?P<delivery>.+))?")
 _BUCKET = re.compile(r"bucket_of_(?P<buckets>\d+)=")
@@ -119,7 +120,7 @@ class Lake:
 
     def empty(self, table: Table) -> DataFrame:
         """No rows, with the table's columns and types."""
-        return self.spark.range(1).limit(0).select(F.from_json(F.lit("{}"), table.schema).alias("row")).select("row.*")
+        return one_row(self.spark).limit(0).select(F.from_json(F.lit("{}"), table.schema).alias("row")).select("row.*")
 
     def write(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Replace the table, or the partitions that ``rows`` fall in and those listed in ``replacing``."""

@@ -24,21 +24,17 @@ def learn_respondent_segments(responses: DataFrame, k: int = 5, seed: int = DEFA
     """
     bits = sum((answers(name).cast("int") * (1 << bit) for bit, name in enumerate(ASKED)), F.lit(0))
     profiled = responses.select("response_id", bits.alias("profile")).where("profile > 0")
+    # One sorted file, so that the random starts depend on the seed alone.
     profiles = materialize(profiled.groupBy("profile").count().coalesce(1).sortWithinPartitions("profile"))
-    as_vector = array_to_vector(
-        F.expr(f"transform(sequence(0, {len(ASKED) - 1}), bit -> double(bit_get(profile, bit)))")
-    )
     n_segments = min(k, profiles.count())
     if n_segments > 1:
-        points = profiles.withColumn("features", as_vector)
-        segments = _best_clustering(points, n_segments, seed).transform(points).selectExpr(
-            "profile", "prediction + 1 AS segment"
-        )
+        flags = F.expr(f"transform(sequence(0, {len(ASKED) - 1}), bit -> double(bit_get(profile, bit)))")
+        points = profiles.withColumn("features", array_to_vector(flags))
+        clustered = _best_clustering(points, n_segments, seed).transform(points)
     else:
-        segments = profiles.selectExpr("profile", "1 AS segment")
-    return profiled.join(F.broadcast(segments), "profile").selectExpr(
-        "response_id", "bit_count(profile) AS n_answered", "segment"
-    )
+        clustered = profiles.withColumn("prediction", F.lit(0))
+    segments = clustered.selectExpr("profile", "bit_count(profile) AS n_answered", "prediction + 1 AS segment")
+    return profiled.join(F.broadcast(segments), "profile").drop("profile")
 
 
 def _best_clustering(points: DataFrame, k: int, seed: int) -> KMeansModel:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from placelake.functions.clock import day_name, parse_date, wall_clock
 from placelake.functions.lookups import literal, look_up
 from placelake.functions.text import fold
+from placelake.session import one_row
 from placelake.vocabulary import DAY_NAMES, HOLIDAY_DAY, LABELS, Lookup
 
 SLOT = ["day_category", "local_hour"]
@@ -49,7 +50,7 @@ def slot_rules(rules: DataFrame, dictionary: Lookup = LABELS) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, 23)) AS local_hour")
         .where("start_hour <= local_hour AND local_hour < end_hour")
     )
-    blank_week = rules.sparkSession.range(1, numPartitions=1).select(F.inline(week_slots()))
+    blank_week = one_row(rules.sparkSession).select(F.inline(week_slots()))
     return (
         blank_week.unionByName(matches, allowMissingColumns=True)
         .groupBy(*SLOT)

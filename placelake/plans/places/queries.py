@@ -7,10 +7,11 @@ from placelake.jobs import areas, gold, incremental
 from placelake.lake import Lake, catalog
 from placelake.operators import places
 from placelake.operators.joins import StoredLookup
-from placelake.plans.shared import AREA, ranked_places, scored_places
+from placelake.plans.shared import ranked_places, scored_places
 from placelake.reports import geography, map_quality
 from placelake.sources.deliveries import split_deliveries
 from placelake.sources.tables import Inputs
+from placelake.vocabulary import AREA
 
 
 def valid_places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from placelake.lake import Lake, catalog
 from placelake.operators import recommend
 from placelake.operators.places import PLACE
 from placelake.plans.shared import (
-    AREA,
     MONDAY_EVENING,
     RAIN,
     answer_counts,
@@ -21,7 +20,7 @@ from placelake.plans.shared import (
 )
 from placelake.reports import coverage, history
 from placelake.sources.tables import Inputs
-from placelake.vocabulary import DEFAULT_SEED
+from placelake.vocabulary import AREA, DEFAULT_SEED
 
 
 def gold_recommendations(

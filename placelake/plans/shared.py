@@ -15,7 +15,6 @@ from placelake.session import run_together
 from placelake.sources.tables import Inputs
 from placelake.vocabulary import DEFAULT_SEED
 
-AREA = ["area_id"]
 # The instant (UTC) and weather of the queries that show a single moment: Monday 18:00 local time, in the rain.
 MONDAY_EVENING = datetime(2024, 1, 8, 10)
 RAIN = "Rain"

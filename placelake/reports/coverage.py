@@ -14,9 +14,7 @@ from placelake.operators.recommend import union_candidates
 from placelake.operators.sequences import look_back
 from placelake.operators.serving import distinct_requests, wanted
 from placelake.operators.time_rules import SLOT, assign_slots, match_time_rule, slot_rules
-from placelake.vocabulary import AFFINITIES, FALLBACK, LABELS, LIST_LENGTH, PERSONALIZED, TOP_PLACES
-
-AREA = ["area_id"]
+from placelake.vocabulary import AFFINITIES, AREA, FALLBACK, LABELS, LIST_LENGTH, PERSONALIZED, TOP_PLACES
 
 
 def opening_hours(rules: DataFrame) -> DataFrame:

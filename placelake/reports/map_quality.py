@@ -7,9 +7,8 @@ from placelake.lake.scratch import materialize
 from placelake.operators.joins import join_lookup
 from placelake.operators.places import PLACE, describe_elements, usable_coordinate, valid_places
 from placelake.operators.sequences import look_back
-from placelake.vocabulary import UNCLASSIFIED
+from placelake.vocabulary import DOWNLOAD, UNCLASSIFIED
 
-DOWNLOAD = ["area_id", "fetched_at"]
 # 2^14 registers have a standard error of 0.8%, and count a few hundred values all but exactly.
 SKETCH_PRECISION = 14
 

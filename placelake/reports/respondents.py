@@ -22,6 +22,7 @@ from placelake.operators.survey import (
     unpivot_survey,
 )
 from placelake.operators.time_rules import expand_labels, split_labels
+from placelake.session import one_row
 from placelake.vocabulary import AFFINITIES, ARCHETYPES, UNKNOWN
 
 
@@ -70,9 +71,8 @@ def trait_itemsets(responses: DataFrame, min_percent: int = 1, max_traits: int =
     """The sets of traits named together in at least two, and ``min_percent``, of an archetype's answers."""
     totals = F.broadcast(materialize(_totals(responses)))
     needed = F.expr(f"greatest(2, (total * {min_percent:d} + 99) div 100) AS needed")
-    baskets = survey_answers(responses).join(totals, "archetype").select(
-        "archetype", traits("ciri_fisik").alias("items"), needed
-    )
+    counted = survey_answers(responses).join(totals, "archetype")
+    baskets = counted.select("archetype", traits("ciri_fisik").alias("items"), needed)
     frequent = frequent_itemsets(baskets, "archetype", max_traits).where("size(items) > 1")
     return frequent.join(totals, "archetype").selectExpr(
         "archetype",
@@ -86,9 +86,7 @@ def trait_itemsets(responses: DataFrame, min_percent: int = 1, max_traits: int =
 def habitat_affinity(responses: DataFrame) -> DataFrame:
     """The categories of the places where respondents meet each archetype, beside the built-in affinities."""
     named = survey_answers(responses).select("archetype", F.posexplode(expand_labels(split_labels("habitat"))))
-    every_archetype = responses.sparkSession.range(1, numPartitions=1).select(
-        F.explode(all_archetypes()).alias("archetype")
-    )
+    every_archetype = one_row(responses.sparkSession).select(F.explode(all_archetypes()).alias("archetype"))
     built_in = every_archetype.select("archetype", F.explode(look_up(AFFINITIES, "archetype")))
     # The dictionary bounds the pairs, and an answer that names any category has exactly one at position 0.
     both = named.unionByName(built_in, allowMissingColumns=True)

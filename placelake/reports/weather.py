@@ -21,9 +21,8 @@ from placelake.operators.weather import (
     weather_advice,
     weather_summary,
 )
-from placelake.vocabulary import DEFAULT_READING, OFFLINE_READING
-
-AREA = ["area_id"]
+from placelake.session import one_row
+from placelake.vocabulary import AREA, DEFAULT_READING, OFFLINE_READING
 
 
 def advice_by_area(locations: DataFrame, runs: DataFrame) -> DataFrame:
@@ -35,12 +34,13 @@ def advice_by_area(locations: DataFrame, runs: DataFrame) -> DataFrame:
 
 def panels_at_request_time(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """The weather summary that was current in each request's area when it was made, or else the offline one."""
-    readings = parse_weather(runs).drop("is_default")
-    seen = join_as_of(distinct_requests(requests, *AREA, "ts"), readings, AREA, "request_id", "context_id")
-    offline = constant_reading(OFFLINE_READING)
-    shown = (F.coalesce(f"state.{name}", offline[name]).alias(name) for name in READING)
-    panels = weather_summary(seen.select("request_id", "state.context_id", *shown))
-    return panels.select("request_id", "context_id", "main", *SUMMARY)
+    shown = ["main", *SUMMARY]
+    panels = weather_summary(parse_weather(runs)).select(*AREA, *RUN_ORDER, F.struct(*shown).alias("panel"))
+    no_reading = one_row(runs.sparkSession).select(constant_reading(OFFLINE_READING).alias("reading"))
+    offline = weather_summary(no_reading.select("reading.*")).select(F.struct(*shown)).scalar()
+    seen = join_as_of(distinct_requests(requests, *AREA, "ts"), panels, AREA, "request_id", "context_id")
+    settled = seen.withColumn("panel", F.coalesce("state.panel", offline))
+    return settled.select("request_id", "state.context_id", "panel.*")
 
 
 def daily_report(runs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -24,6 +24,11 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session is set up to split a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

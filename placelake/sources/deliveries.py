@@ -1,8 +1,10 @@
-"""Cutting a stored table into deliveries in order of arrival, to take an incremental job through its history."""
+"""Cutting a stored table into deliveries in order of arrival, to take an incremental job through its history.
+
+``arrival`` names an id or timestamp column that is never null.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 DELIVERIES = 3
 # The boundaries between deliveries are estimated from about this many rows. All rows are delivered.
@@ -10,16 +12,20 @@ _BOUNDARY_SAMPLE = 10_000
 
 
 def delivery_number(rows: DataFrame, arrival: str, n: int = DELIVERIES) -> Column:
-    """Puts each row in one of ``n`` deliveries of similar size, numbered from 0 along an id or timestamp column."""
-    is_time = isinstance(rows.schema[arrival].dataType, TimestampNTZType)
-    position = f"bigint({arrival} - TIMESTAMP_NTZ '1970-01-01')" if is_time else arrival
-    shares = ", ".join(str(i / n) for i in range(1, n + 1))
-    some_rows = rows.sample(_BOUNDARY_SAMPLE / max(rows.count(), _BOUNDARY_SAMPLE), seed=0)
-    ends = some_rows.selectExpr(f"percentile_approx({position}, array({shares}), 100)").first()[0] or []
-    return F.expr(" + ".join(["0", *(f"int({position} > {end}L)" for end in ends[:-1])]))
+    """Puts each row in one of ``n`` deliveries of similar size, numbered from 0."""
+    return F.expr(" + ".join(["0", *(f"int({arrival} > {end})" for end in _boundaries(rows, arrival, n))]))
 
 
 def split_deliveries(rows: DataFrame, arrival: str, n: int = DELIVERIES) -> list[DataFrame]:
-    """All of ``rows`` as ``n`` consecutive deliveries."""
-    number = delivery_number(rows, arrival, n)
-    return [rows.where(number == i) for i in range(n)]
+    """All of ``rows`` as consecutive deliveries, ``n`` unless there are no rows. Their ranges reach the scan."""
+    ends = _boundaries(rows, arrival, n)
+    after, up_to = ["true", *(f"{arrival} > {end}" for end in ends)], [*(f"{arrival} <= {end}" for end in ends), "true"]
+    return [rows.where(f"{start} AND {end}") for start, end in zip(after, up_to)]
+
+
+def _boundaries(rows: DataFrame, arrival: str, n: int) -> list[str]:
+    """The last arrival of each delivery but the final one, as SQL."""
+    shares = ", ".join(str(i / n) for i in range(1, n + 1))
+    some_rows = rows.sample(_BOUNDARY_SAMPLE / max(rows.count(), _BOUNDARY_SAMPLE), seed=0)
+    ends = some_rows.selectExpr(f"CAST(percentile_approx({arrival}, array({shares})) AS array<string>)").first()[0]
+    return [f"CAST('{end}' AS {dict(rows.dtypes)[arrival]})" for end in (ends or [])[:-1]]

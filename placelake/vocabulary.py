@@ -8,6 +8,10 @@ from collections.abc import Mapping, Sequence
 
 Lookup = Mapping[str, Sequence[str]]
 
+# The keys of a town that the lake serves, and of one download of its map.
+AREA = ["area_id"]
+DOWNLOAD = ["area_id", "fetched_at"]
+
 # The archetypes in display order, each with the prefix of its two survey columns.
 # Healing has no questions of its own and reads Active's.
 SURVEY_PREFIXES: Mapping[str, str] = {

@@ -131,6 +131,8 @@ def test_backfilling_a_date_replaces_only_that_date(spark, lake):
         backfill_recommendations(lake, runs, week, table(spark, "holidays", []), dates)
     history = lake.read(catalog.RECOMMENDATION_HISTORY)
     assert rows_of(history, "local_date", "nama_tempat") == [(date(2024, 1, 8), "old"), (date(2024, 1, 9), "new")]
+    backfill_recommendations(lake, runs, week.limit(0), table(spark, "holidays", []), [date(2024, 1, 8)])
+    assert rows_of(lake.read(catalog.RECOMMENDATION_HISTORY), "nama_tempat") == [("new",)]
 
 
 def test_shuffled_recommendations_differ_from_the_stable_ones_only_in_ties(spark, any_dir):

@@ -4,11 +4,13 @@ import pytest
 
 from placelake.jobs import gold
 from placelake.lake import catalog
+from placelake.lake.scratch import scratch_scope
 from placelake.operators.places import valid_places
 from placelake.plans.recommendations.queries import gold_recommendations
 from placelake.plans.streams.queries import stream_refresh
-from placelake.sources.tables import read_stream
+from placelake.sources.tables import Inputs, read_stream
 from placelake.streaming import ingest, requests, runs
+from placelake.streaming.replay import replay
 from placelake.vocabulary import FAIR_BORDER, RAIN_BORDER
 from tests.helpers import at, defined_by_sql, element, failing_writes, map_file, published, request, rows_of, run, table
 
@@ -63,6 +65,16 @@ def test_a_late_run_never_overwrites_a_newer_reading(lake, feed):
     assert rows_of(lake.read(catalog.AREA_WEATHER), "context_id", "main") == [(1, "Clouds"), (4, "Rain")]
 
 
+def test_a_job_goes_live_after_a_replay_of_its_history(spark, lake, feed, tmp_path):
+    history = [element("Kopi", fetched_at=at(days=day)) for day in range(6)]
+    table(spark, "map_elements", history).write.parquet(f"{tmp_path}/history/map_elements.parquet")
+    with scratch_scope():
+        replay(ingest.start_top_places, Inputs(spark, f"{tmp_path}/history"), lake, "map_elements")
+    assert len(lake.superseded(catalog.GOLD_LOCATIONS)) == 2
+    feed(ingest.start_top_places, map_elements=[element("Kopi")])
+    assert rows_of(lake.read(catalog.GOLD_LOCATIONS), "score") == [(7,)]
+
+
 def test_a_job_with_an_interval_keeps_running(spark, lake, tmp_path):
     query = runs.start_latest_weather(read_stream(spark, "run_contexts", f"{tmp_path}/in*"), lake, "100 milliseconds")
     try:
