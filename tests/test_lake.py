@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -117,3 +118,9 @@ def test_a_scratch_scope_removes_only_what_it_made(spark, tmp_path):
                 materialize(kept)
                 assert len(list(tmp_path.iterdir())) == 3
     assert len(list(tmp_path.iterdir())) == 2 and rows_of(kept) == [(1, "a")]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Lake.temporary(SimpleNamespace(conf={}, sparkContext=context))
