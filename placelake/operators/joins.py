@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, UserDefinedType
 
 from placelake.lake.scratch import materialize, scratch_folder, store_in
 from placelake.session import shuffle_partitions
 
-MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_BYTES = 16 << 20
 MAX_HOT_KEYS = 1_000_000
 ROWS_PER_SALT = 250_000
 
@@ -17,7 +18,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """Join ``rows``, where one key may hold a large share, to a ``lookup`` with a few rows per key.
 
     The lookup is stored and measured. A small one is broadcast, so ``rows`` are not shuffled at all. For a
-    larger one the hot keys are salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    larger one the hot keys are salted. Both give the rows of a plain join, also where the sides' key types differ.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     return StoredLookup(lookup).join(rows, on, how)
 
@@ -26,11 +28,9 @@ class StoredLookup:
     """A lookup that has been computed once and measured, for use in one or more joins."""
 
     def __init__(self, lookup: DataFrame) -> None:
-        spark = lookup.sparkSession
-        folder = scratch_folder(spark, "lookup")
+        folder = scratch_folder(lookup.sparkSession, "lookup")
         self.rows = store_in(folder, lookup)
-        may_broadcast = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        self.fits_broadcast = may_broadcast and folder.size_in_bytes() <= MAX_BROADCAST_BYTES
+        self.fits_broadcast = folder.size_in_bytes() <= MAX_BROADCAST_BYTES and fits_broadcast(self.rows)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows`` joined to this lookup, as in ``join_lookup``."""
@@ -40,16 +40,38 @@ class StoredLookup:
         return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether rows that are cheap to read are also small once unpacked, which their size on disk does not tell."""
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    unpacked = stored.agg(F.sum(_unpacked_bytes(F.struct("*"), stored.schema))).first()[0]
+    return (unpacked or 0) <= MAX_BROADCAST_BYTES
+
+
+def _unpacked_bytes(value: Column, data_type: DataType) -> Column:
+    """About what a value takes in a row in memory: a word, and whatever it points to."""
+    if isinstance(data_type, StructType):
+        held = sum((_unpacked_bytes(value[field.name], field.dataType) for field in data_type), F.lit(0))
+    elif isinstance(data_type, ArrayType):
+        zero = F.lit(0).cast("bigint")
+        held = F.aggregate(value, zero, lambda total, item: total + _unpacked_bytes(item, data_type.elementType))
+    elif isinstance(data_type, (MapType, UserDefinedType)):
+        held = F.octet_length(value.cast("string"))
+    else:
+        held = F.octet_length(value) if isinstance(data_type, (StringType, BinaryType)) else F.lit(0)
+    return F.zeroifnull(held).cast("bigint") + 8
+
+
 def salt_hot_keys(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides: it splits each hot key of ``rows``, whose lookup rows are copied to match.
 
     A key gets as many salts as its size calls for, and other keys get one. The size that makes a key hot is at
     least a fixed share of all rows, which bounds both the broadcast list of hot keys and the copies.
     """
-    types = dict(rows.dtypes)
-    if mismatched := [name for name, data_type in lookup.dtypes if name in on and data_type != types[name]]:
-        raise TypeError(f"the two sides have different types for {mismatched}, so equal keys would hash differently")
-    rows, lookup = (side.withColumn("_key", F.xxhash64(*on)) for side in (rows, lookup))
+    # Equal keys hash alike only in one type, and a union settles on the one in which the join compares them.
+    common = rows.select(*on).union(lookup.select(*on)).schema
+    key = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+    rows, lookup = (side.withColumn("_key", key) for side in (rows, lookup))
     counts = materialize(rows.groupBy("_key").count())
     total = counts.agg(F.sum("count")).first()[0] or 0
     quarter_partition = total // (4 * shuffle_partitions(rows.sparkSession))
