@@ -1,5 +1,6 @@
 """Strict JSON. On its own ``from_json`` accepts single quotes, ``NaN``, trailing text and half a document."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A key that no document can know. No result depends on its value.
+_SEAL = f"k{secrets.token_hex(8)}"
+
 
 def utf8_text(content: Column) -> Column:
     """Bytes as text, or null unless all of them are valid UTF-8."""
@@ -16,22 +20,44 @@ def utf8_text(content: Column) -> Column:
 def parse_document(text: Column | str, data_type: str) -> Column:
     """The value of text that is exactly one complete JSON value fitting ``data_type``, else null.
 
-    The text is parsed inside an envelope. The envelope's last field is only reached, and its array only has
-    one item, if the text ends where its first value ends.
+    The type is a struct or an array of structs. The text is parsed as the first item of an array whose second item is
+    a seal. That only turns up in its place if the text ends where its first value ends, and a text that closes the
+    array itself can neither forge the seal nor open the array again.
     """
+    is_array = data_type.startswith("array<")
+    seal = f'[{{"{_SEAL}":true}}]' if is_array else f'{{"{_SEAL}":true}}'
+    sealed_type = data_type.replace("struct<", f"struct<{_SEAL}: boolean, ", 1)
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}')),
-        f"values array<{data_type}>, ended boolean, malformed string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}")),
+        f"{_SEAL} array<{sealed_type}>, malformed string",
         {**STRICT_JSON, "columnNameOfCorruptRecord": "malformed"},
     )
 
     def value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["ended"] & parsed["malformed"].isNull() & (F.size(values) == 1), F.get(values, 0))
+        first, second = (F.get(parsed[_SEAL], place) for place in (0, 1))
+        is_sealed = (F.get(second, 0) if is_array else second)[_SEAL] & parsed["malformed"].isNull()
+        bare = F.transform(first, lambda item: item.dropFields(_SEAL)) if is_array else first.dropFields(_SEAL)
+        return F.when(is_sealed, bare)
 
     return given(envelope, value)
 
 
+def parse_items(text: Column, key: str, item_type: str) -> Column:
+    """The array under a document's ``key``, read item by item, so that one that does not fit spoils no other.
+
+    An item that is not an object is null. That includes a string which spells one out: once escapes are blanked,
+    only real objects still have quotes.
+    """
+
+    def as_texts(document: Column) -> Column:
+        return parse_document(document, f"struct<{key}: array<string>>")[key]
+
+    def parse(item: Column, blanked: Column) -> Column:
+        return F.when(blanked.contains('"'), F.from_json(item, item_type, STRICT_JSON))
+
+    return F.zip_with(as_texts(text), as_texts(F.regexp_replace(text, r"\\.", "_")), parse)
+
+
 def given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly value evaluated once however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelake.functions.documents import computed_once, given, parse_document
+from placelake.functions.documents import computed_once, given, parse_document, parse_items
 from placelake.functions.lookups import is_indoor, is_rain, literal
 from placelake.functions.numbers import degrees_label
 from placelake.functions.text import title_case
@@ -25,7 +25,7 @@ SUMMARY = ("temp_label", "title", "area_mode", "status")
 RUN_ORDER = ("ts", "context_id")
 
 _CONDITION = "struct<main: string, description: string>"
-_RESPONSE = "struct<weather: array<{item}>, main: struct<temp: double>>"
+_MEASURES = "main: struct<temp: double>"
 
 
 def constant_reading(reading: tuple[str, float, str]) -> Column:
@@ -49,13 +49,14 @@ def parse_weather(runs: DataFrame) -> DataFrame:
 
 
 def _parse_body(text: Column) -> Column:
-    """Only the first item of ``weather`` matters, so a body that fails gets a second try that skips the others."""
+    """Only the first item of ``weather`` matters, so a body that fails gets a second try, item by item."""
 
-    def with_first_item(body: Column) -> Column:
-        return body.withField("weather", F.array(F.from_json(F.get(body["weather"], 0), _CONDITION)))
+    def with_items(body: Column) -> Column:
+        weather = parse_items(text, "weather", _CONDITION)
+        return F.when(body.isNotNull(), F.struct(weather.alias("weather"), body["main"].alias("main")))
 
-    as_declared, items_as_text = (parse_document(text, _RESPONSE.format(item=item)) for item in (_CONDITION, "string"))
-    return F.coalesce(as_declared, given(items_as_text, with_first_item))
+    as_declared = parse_document(text, f"struct<weather: array<{_CONDITION}>, {_MEASURES}>")
+    return F.coalesce(as_declared, given(parse_document(text, f"struct<{_MEASURES}>"), with_items))
 
 
 def usable_readings(runs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelake.functions.documents import STRICT_JSON, computed_once, parse_document, utf8_text
+from placelake.functions.documents import computed_once, parse_document, parse_items, utf8_text
 from placelake.operators.places import valid_places
 from placelake.sources.loaded import Loaded, rejected_files
 from placelake.sources.snapshots import PLACES
@@ -21,8 +21,7 @@ def read_documents(files: DataFrame) -> DataFrame:
     """
     text = utf8_text(F.col("content"))
     as_declared = parse_document(text, f"struct<elements: array<{_ELEMENT}>>")["elements"]
-    as_text = parse_document(text, "struct<elements: array<string>>")["elements"]
-    one_by_one = F.transform(as_text, lambda element: F.from_json(element, _ELEMENT, STRICT_JSON))
+    one_by_one = parse_items(text, "elements", _ELEMENT)
     parsed = files.withColumn("elements", computed_once(F.coalesce(as_declared, one_by_one)))
     malformed = F.isnull("elements") & parse_document(text, "struct<elements: string>").isNull()
     return parsed.select("file_id", "path", "elements", F.when(malformed, "not_a_json_object").alias("rejection"))

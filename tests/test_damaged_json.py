@@ -4,6 +4,7 @@ import json
 import random
 
 from placelake.operators.weather import parse_weather
+from placelake.sources.calendars import load_holidays
 from placelake.sources.map_files import load_locations
 from placelake.sources.snapshots import select_snapshot
 from tests.helpers import at, rows_of, table
@@ -16,6 +17,9 @@ MAP = (
     '{"version": 6, "elements": [{"lat": 1.5, "lon": 2, "nodes": [1, 2], "tags": {"name": "A", "x": "y"}}, '
     '{"center": {"lat": 3, "lon": -4.25}, "tags": {"name": "B"}}], "meta": {"a": null}}'
 )
+CALENDAR = '[{"date": "2024-01-01", "name": "Tahun Baru"}]'
+# Each would close or continue a wrapper around the document.
+TAILS = ['],"x":[1', '],"ended":true} junk', "]} junk", ',{}],"x":[1', ',[{}]],"x":[1', ",null]}", ",{}"]
 
 
 def damaged(document: str, seed: int, n: int = 6000) -> list[str]:
@@ -78,3 +82,29 @@ def test_map_documents(spark):
     assert rows_of(select_snapshot(landed), "file_id") == [(i,) for i, document in documents if document]
     assert rows_of(loaded.rejected, "file_id") == [(i,) for i, document in documents if document is None]
     assert len(places) > 200 and rows_of(loaded.rows, "file_id", "element_no", "lat", "lon") == places
+
+
+def test_no_tail_makes_a_document_complete(spark):
+    def with_tails(document):
+        return list(enumerate(document + tail for tail in [" \n", *TAILS]))
+
+    runs = table(spark, "run_contexts", [(i, 1, at(), 200, body) for i, body in with_tails(WEATHER)])
+    assert rows_of(parse_weather(runs).where("NOT is_default"), "context_id") == [(0,)]
+    downloads = [(i, "places", str(i), "download", at(), 200, text.encode()) for i, text in with_tails(MAP)]
+    landed = table(spark, "landed_files", downloads)
+    assert rows_of(select_snapshot(landed), "file_id") == [(0,)]
+    assert rows_of(load_locations(landed).rows, "file_id") == [(0,), (0,)]
+    calendars = [(i, "holidays", str(i), text.encode()) for i, text in with_tails(CALENDAR)]
+    loaded = load_holidays(table(spark, "bundled_files", calendars))
+    assert (loaded.rows.count(), loaded.rejected.count()) == (1, len(TAILS))
+
+
+def test_a_string_that_spells_out_an_object_is_no_object(spark):
+    place, condition = {"lat": 1, "lon": 2, "tags": {"name": 'A "B" \\'}}, {"main": "Rain", "description": "hujan"}
+    document = json.dumps({"elements": [json.dumps(place), place, [place]]}).encode()
+    loaded = load_locations(table(spark, "landed_files", [(1, "places", "map", "bundled", at(), None, document)]))
+    assert rows_of(loaded.rows, "element_no", "nama_tempat") == [(2, 'A "B" \\')]
+    lists = [json.dumps(condition)], [condition, json.dumps(condition)]
+    runs = [(i, 1, at(), 200, json.dumps({"weather": items, "main": {"temp": 1}})) for i, items in enumerate(lists)]
+    readings = parse_weather(table(spark, "run_contexts", runs))
+    assert rows_of(readings, "context_id", "main") == [(0, "Clouds"), (1, "Rain")]
