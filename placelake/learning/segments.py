@@ -1,7 +1,6 @@
 """Audience segments by the archetypes that respondents answer."""
 
 from functools import partial
-from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +13,7 @@ from placelake.session import run_together
 from placelake.vocabulary import DEFAULT_SEED
 
 RESTARTS = 4
+MAX_STARTS = 40
 
 
 def learn_respondent_segments(responses: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -39,9 +39,10 @@ def learn_respondent_segments(responses: DataFrame, k: int = 5, seed: int = DEFA
 
 def _best_clustering(points: DataFrame, k: int, seed: int) -> KMeansModel:
     """The tightest of several random starts among those that leave no segment empty."""
-    for first in count(seed, RESTARTS):
+    for first in range(seed, seed + MAX_STARTS, RESTARTS):
         starts = [KMeans(k=k, seed=first + i, initMode="random", weightCol="count") for i in range(RESTARTS)]
         models = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
         for model in sorted(models, key=lambda model: model.summary.trainingCost):
             if all(model.summary.clusterSizes):
                 return model
+    raise RuntimeError(f"none of {MAX_STARTS} random starts gave {k} segments")

@@ -6,6 +6,7 @@ the later slices need to know. The cuts only decide where work runs: every row i
 of the plain window.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from placelake.functions.clock import minutes, period_number
 from placelake.lake.scratch import materialize
+from placelake.operators.joins import join_lookup
 from placelake.session import shuffle_partitions
 
 ROWS_PER_SLICE = 1_000_000
@@ -46,15 +48,17 @@ def look_back(
     results = [f"coalesce({name}, _carried_{name}) AS {name}" for name in latest]
     if number:
         results.append(f"_number + coalesce(_rows_before, 0L) AS {number}")
-    carried = F.broadcast(_carried_into_slices(sliced, by, list(latest)))
+    # The rows are already partitioned and sorted by these keys, so a merge join costs them nothing.
+    carried = _carried_into_slices(sliced, by, list(latest)).hint("merge")
     return scanned.join(carried, [*by, "_slice"], "left").selectExpr(*rows.columns, *results)
 
 
 def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``_order`` and ``_slice``, which rises along a group and is null for a group that needs no cut.
+    """Add ``_order`` and ``_slice``, which rises along a group and is null unless the group ``_is_cut``.
 
     Cuts are placed at rows picked by hash, so a group gets cuts in proportion to its size, also where many of
-    its rows share an instant. At most ``MAX_CUTS`` cuts are broadcast.
+    its rows share an instant. There are at most ``MAX_CUTS``, and those of varying width are measured before they
+    are broadcast.
     """
     by = list(by)
     total = rows.count()
@@ -68,7 +72,9 @@ def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | st
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
     )
-    located = ordered.join(F.broadcast(cuts), by, "left").withColumn("_slice", F.expr("if(_cuts IS NULL, NULL, 0)"))
+    varies = re.search("string|binary|array<|map<", ordered.select(*by, "_order").schema.simpleString())
+    located = join_lookup(ordered, cuts, by, "left") if varies else ordered.join(F.broadcast(cuts), by, "left")
+    located = located.withColumns({"_is_cut": F.isnotnull("_cuts"), "_slice": F.expr("if(_cuts IS NULL, NULL, 0)")})
     # A binary search for the number of cuts up to the row, unrolled so that it stays in generated code.
     for power in reversed(range((2 * n_slices).bit_length())):
         step = 1 << power
@@ -80,17 +86,8 @@ def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | st
 
 def _carried_into_slices(sliced: DataFrame, by: list[str], names: list[str]) -> DataFrame:
     """One row per slice of a group that was cut, so at most two rows per cut."""
-    summaries = (
-        sliced.groupBy(*by, "_slice")
-        .agg(
-            F.count("_slice").alias("_rows"),
-            *(
-                F.expr(f"max_by(_own_{name}, _order) FILTER (WHERE _own_{name} IS NOT NULL) AS {name}")
-                for name in names
-            ),
-        )
-        .where("_rows > 0")
-    )
+    lasts = (f"max_by(_own_{name}, _order) FILTER (WHERE _own_{name} IS NOT NULL) AS {name}" for name in names)
+    summaries = sliced.where("_is_cut").groupBy(*by, "_slice").agg(F.expr("count(*) AS _rows"), *map(F.expr, lasts))
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return summaries.select(
         *by,

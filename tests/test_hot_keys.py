@@ -96,6 +96,21 @@ def test_lookup_join_is_the_same_broadcast_or_salted(spark, skewed, how):
         assert rows_of(joins.join_lookup(skewed, lookup, ["key"], how)) == expected
 
 
+@pytest.mark.parametrize(("left", "right"), [("bigint", "int"), ("int", "double"), ("bigint", "string")])
+def test_both_lookup_joins_match_keys_of_differing_types(spark, skewed, left, right):
+    rows, lookup = skewed.selectExpr("id", f"{left}(key) AS key"), spark.range(9).selectExpr(f"{right}(id) AS key")
+    for chosen in ({}, NO_BROADCAST):
+        with settings(spark, chosen):
+            assert rows_of(joins.join_lookup(rows, lookup, ["key"])) == rows_of(rows.join(lookup, "key"))
+
+
+@pytest.mark.parametrize("value", ["{}", "array(struct({}))", "map(1, {})"])
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, value):
+    text = value.format("repeat('x', 20000)")
+    assert joins.StoredLookup(spark.range(10).selectExpr("id", f"{text} AS value")).fits_broadcast
+    assert not joins.StoredLookup(spark.range(2000).selectExpr("id", f"{text} AS value")).fits_broadcast
+
+
 def test_a_lookup_beyond_the_limit_spreads_the_hot_key(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
     with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
