@@ -37,6 +37,13 @@ def table(spark: SparkSession, name: str, rows: Iterable[tuple | dict]) -> DataF
     return frame(spark, SCHEMAS[name], rows)
 
 
+def write_tables(spark: SparkSession, folder: object, tables: dict[str, list]) -> str:
+    """A folder with all input tables, each in several files. Those that are not given are empty."""
+    for name in SCHEMAS:
+        table(spark, name, tables.get(name, [])).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def element(
     name: str | None, amenity: str | None = "cafe", lat: float | None = -3.3, lon: float | None = 114.6, **more
 ) -> dict:

@@ -6,20 +6,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from placelake.plans.definitions import all_queries, sql_names
-from placelake.sources.tables import SCHEMAS
 from tests.awkward_tables import awkward_tables
-from tests.helpers import NO_BROADCAST, assert_same_rows, defined_by_sql, plan_of, rows_of, settings, table
+from tests.helpers import NO_BROADCAST, assert_same_rows, defined_by_sql, plan_of, rows_of, settings, write_tables
 
 QUERIES = all_queries()
 DEFINED = [name for name in sql_names() if name in QUERIES]
 
 
-def write_tables(spark, folder, tables):
-    for name in SCHEMAS:
-        table(spark, name, tables.get(name, [])).repartition(3).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("awkward"), awkward_tables(seed=8))
