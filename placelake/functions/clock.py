@@ -65,3 +65,9 @@ def submission_date(stamp: Column) -> Column:
     """The date of a real time written as ``M/d/yyyy H:mm:ss`` or ``yyyy-MM-dd HH:mm:ss``, else null."""
     month_first = F.when(stamp.rlike(_FORM_STAMP), F.regexp_replace(stamp, _FORM_STAMP, "$3-$1-$2"))
     return month_first.otherwise(F.regexp_extract(stamp, _ISO_STAMP, 1)).try_cast("date")
+
+
+def submission_instant(stamp: Column) -> Column:
+    """The instant of a local time that ``submission_date`` can read, else null."""
+    local = F.concat(submission_date(stamp).cast("string"), F.regexp_extract(stamp, " .*", 0))
+    return local.try_cast("timestamp_ntz") - minutes(LOCAL_OFFSET_MINUTES)

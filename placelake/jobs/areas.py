@@ -9,6 +9,8 @@ from placelake.operators.joins import StoredLookup
 from placelake.operators.places import describe_elements, score_places, top_places, valid_places
 from placelake.operators.recommend import recommend_by_area
 from placelake.operators.weather import newest_run, parse_weather
+from placelake.session import run_together
+from placelake.settings import DEFAULT_SETTINGS, Settings
 from placelake.vocabulary import AREA, DOWNLOAD
 
 
@@ -44,12 +46,41 @@ def read_area_places(lake: Lake) -> DataFrame:
 
 
 def publish_area_recommendations(
-    lake: Lake, runs: DataFrame, places: DataFrame, features: DataFrame, rules: DataFrame, holidays: DataFrame
+    lake: Lake,
+    runs: DataFrame,
+    places: DataFrame,
+    features: DataFrame,
+    rules: DataFrame,
+    holidays: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> None:
-    """Replace the recommendations of each area that has a run and ranked ``places``; the others keep theirs."""
+    """Publish the weather of each area's newest run, and ``republish_areas`` for those runs."""
     with scratch_scope():
-        places = materialize(places)
-        contexts = materialize(parse_weather(newest_run(runs, AREA)))
-        refreshed = places.where("position = 1").select(*AREA).join(contexts, AREA, "left_semi")
-        rows = recommend_by_area(contexts, places, features, rules, holidays)
-        lake.upsert(catalog.AREA_RECOMMENDATIONS, rows, AREA, replacing=refreshed)
+        places, contexts = run_together(
+            lake.spark, lambda: materialize(places), lambda: materialize(parse_weather(newest_run(runs, AREA)))
+        )
+        run_together(
+            lake.spark,
+            lambda: publish_area_weather(lake, contexts),
+            lambda: republish_areas(lake, contexts, places, features, rules, holidays, settings),
+        )
+
+
+def republish_areas(
+    lake: Lake,
+    contexts: DataFrame,
+    places: DataFrame,
+    features: DataFrame,
+    rules: DataFrame,
+    holidays: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> None:
+    """Replace the recommendations of each area that has a context and ranked ``places``; the others keep theirs."""
+    refreshed = places.where("position = 1").select(*AREA).join(contexts, AREA, "left_semi")
+    rows = recommend_by_area(contexts, places, features, rules, holidays, settings)
+    lake.upsert(catalog.AREA_RECOMMENDATIONS, rows, AREA, replacing=refreshed)
+
+
+def publish_area_weather(lake: Lake, readings: DataFrame) -> None:
+    """Keep the newest of each area's stored reading and these."""
+    lake.merge(catalog.AREA_WEATHER, readings, lambda stored: newest_run(stored.unionByName(readings), AREA))

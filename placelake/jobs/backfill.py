@@ -12,22 +12,29 @@ from placelake.operators.recommend import recommend
 from placelake.operators.time_rules import local_time
 from placelake.operators.weather import parse_weather
 from placelake.session import shuffle_partitions
+from placelake.settings import DEFAULT_SETTINGS, Settings
 
 
 def backfill_recommendations(
-    lake: Lake, runs: DataFrame, week: DataFrame, holidays: DataFrame, dates: Collection[date] | None = None
+    lake: Lake,
+    runs: DataFrame,
+    week: DataFrame,
+    holidays: DataFrame,
+    dates: Collection[date] | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> None:
     """Write the recommendations of all runs, or of those on the given local ``dates``, replacing only their dates.
 
     ``week`` is a ``timetable``. A run becomes up to 80 rows, so the runs are arranged by date before that
     happens and the history itself is never shuffled. A busy date is spread over several tasks.
     """
-    history, dated = catalog.RECOMMENDATION_HISTORY, local_time(runs)
+    history, dated = catalog.RECOMMENDATION_HISTORY, local_time(runs, settings.zone)
     if dates is not None:
         dated = dated.where(_on_local_dates(dates))
-    contexts = parse_weather(dated).select("context_id", "ts", "main")
-    arranged = contexts.repartitionByRange(shuffle_partitions(lake.spark), "ts", "context_id")
-    lake.write(history, recommend(arranged, week, holidays), replacing=lake.partitions_for(history, dated))
+    arranged = dated.select("context_id", "ts", "status", "body")
+    arranged = arranged.repartitionByRange(shuffle_partitions(lake.spark), "ts", "context_id")
+    rows = recommend(parse_weather(arranged), week, holidays, settings.zone, settings.indoor)
+    lake.write(history, rows, replacing=lake.partitions_for(history, dated))
 
 
 def _on_local_dates(dates: Collection[date]) -> Column:

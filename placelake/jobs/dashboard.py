@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from placelake.lake import Lake, catalog
-from placelake.operators.serving import serve
+from placelake.operators.serving import serve, serve_by_area
 from placelake.vocabulary import DEFAULT_SEED
 
 
@@ -13,3 +13,8 @@ def serve_requests(requests: DataFrame, lake: Lake, seed: int = DEFAULT_SEED) ->
     A lake without recommendations serves no picks, and one without weather shows the offline reading.
     """
     return serve(requests, lake.read(catalog.RECOMMENDATIONS), lake.read(catalog.CONTEXT_WEATHER), seed)
+
+
+def serve_area_requests(requests: DataFrame, lake: Lake, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``serve_requests`` for many towns: each request gets the picks and the weather of its own area."""
+    return serve_by_area(requests, lake.read(catalog.AREA_RECOMMENDATIONS), lake.read(catalog.AREA_WEATHER), seed)

@@ -1,5 +1,7 @@
 """Publishing the gold tables. An empty input never replaces a good table."""
 
+import hashlib
+import json
 import logging
 from datetime import datetime
 
@@ -9,10 +11,11 @@ from pyspark.sql import functions as F
 from placelake.functions.clock import instant
 from placelake.lake import Lake, Table, catalog
 from placelake.operators.places import score_places, top_places
-from placelake.operators.recommend import recommend, timetable
+from placelake.operators.recommend import recommend_now
 from placelake.operators.survey import count_archetypes, sort_archetypes
 from placelake.operators.weather import newest_run, parse_weather
 from placelake.session import one_row
+from placelake.settings import DEFAULT_SETTINGS, Settings
 from placelake.vocabulary import DEFAULT_SEED
 
 log = logging.getLogger(__name__)
@@ -33,10 +36,10 @@ def publish_weather(lake: Lake, runs: DataFrame) -> DataFrame:
     return _publish(lake, catalog.CONTEXT_WEATHER, parse_weather(newest_run(runs)), runs)
 
 
-def context_at(spark: SparkSession, as_of: datetime, weather: str) -> DataFrame:
+def context_at(spark: SparkSession, as_of: datetime, weather: str, context_id: int | None = None) -> DataFrame:
     """The one-row context of a chosen instant and weather condition."""
     return one_row(spark).select(
-        F.expr("bigint(NULL) AS context_id"), instant(as_of).alias("ts"), F.lit(weather).alias("main")
+        F.lit(context_id).cast("bigint").alias("context_id"), instant(as_of).alias("ts"), F.lit(weather).alias("main")
     )
 
 
@@ -48,25 +51,52 @@ def publish_recommendations(
     rules: DataFrame,
     holidays: DataFrame,
     seed: int | None = DEFAULT_SEED,
-) -> int | None:
-    """Publish the recommendations for a one-row ``context`` and return how many rows that gave.
+    settings: Settings = DEFAULT_SETTINGS,
+) -> bool:
+    """Publish the recommendations for a one-row ``context``, and tell whether that was done.
 
-    Without ``places`` the old table stays and the result is None. Places that match nobody publish an empty one.
+    Without ``places`` the old table stays. Places that match nobody publish an empty one.
     """
-    rows = recommend(context, timetable(places, features, rules, seed), holidays)
-    if not lake.publish_guarded(catalog.RECOMMENDATIONS, rows, guard=places):
+    rows = recommend_now(context, places, features, rules, holidays, seed, settings)
+    published = lake.publish_guarded(catalog.RECOMMENDATIONS, rows, guard=places)
+    if not published:
         log.warning("no valid place: the earlier recommendations stay")
-        return None
-    published = count_published(lake)
-    log.info("%d recommendations published", published)
     return published
 
 
+def publish_run(
+    lake: Lake, ts: datetime, context_id: int | None, weather: str, seed: int, settings: Settings = DEFAULT_SETTINGS
+) -> bool:
+    """``publish_recommendations`` for one run from the lake's gold tables, as batch and streams all do.
+
+    Each run shuffles tied places anew. A table that only stands because its last input was empty counts as empty.
+    """
+    inputs = (catalog.GOLD_LOCATIONS, catalog.GOLD_FEATURES, catalog.GOLD_RULES, catalog.GOLD_HOLIDAYS)
+    tables = (lake.empty(table) if lake.is_kept(table) else lake.read(table) for table in inputs)
+    noted, context = lake.noting(json.dumps(_run_key(ts, context_id))), context_at(lake.spark, ts, weather, context_id)
+    return publish_recommendations(noted, context, *tables, run_seed(seed, ts, context_id), settings)
+
+
+def is_newer_than_published(lake: Lake, ts: datetime, context_id: int) -> bool:
+    """Whether a run comes after the one whose recommendations the lake shows. A run that was refused is not that."""
+    return _run_key(ts, context_id) > json.loads(lake.note(catalog.RECOMMENDATIONS) or "[]")
+
+
+def run_seed(seed: int, ts: datetime, context_id: int | None) -> int:
+    """The seed with which one run shuffles its ties."""
+    digest = hashlib.sha256(json.dumps([seed, *_run_key(ts, context_id)]).encode()).digest()
+    return int.from_bytes(digest[:7], "big")
+
+
 def count_published(lake: Lake) -> int:
     """The number of recommendations that readers of the lake see."""
     return lake.read(catalog.RECOMMENDATIONS).count()
 
 
+def _run_key(ts: datetime, context_id: int | None) -> list:
+    return [ts.isoformat(timespec="microseconds"), *([] if context_id is None else [context_id])]
+
+
 def _publish(lake: Lake, table: Table, rows: DataFrame, source: DataFrame) -> DataFrame:
     """``rows`` as read back. For an empty ``source`` there are none, although the old table stays."""
     return lake.read(table) if lake.publish_guarded(table, rows, guard=source) else lake.empty(table)

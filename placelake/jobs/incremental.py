@@ -1,12 +1,15 @@
-"""Merging map deliveries into stored tables. Deliveries may come in any order, and may come twice."""
+"""Merging map deliveries into stored tables. Deliveries may come in any order, and may come twice.
+
+A delivery appends its changes and rewrites nothing; the lake compacts the tables now and then.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placelake.lake import Lake, catalog
+from placelake.lake import Lake, catalog, folds
 from placelake.lake.scratch import materialize, scratch_scope
+from placelake.operators.joins import join_lookup
 from placelake.operators.places import PLACE, describe_elements, valid_places
-from placelake.operators.ranking import first_row
 
 ELEMENT = ["element_type", "element_id"]
 
@@ -15,14 +18,20 @@ def upsert_elements(lake: Lake, delivery: DataFrame) -> None:
     """Keep the current version of every element, with its place columns, which are null if it is no valid place.
 
     The greatest version wins, then the latest download, then the smallest area. An old version that arrives
-    late therefore loses, and a repeated delivery changes nothing.
+    late therefore loses, and a repeated delivery changes nothing. Only rows that win are stored.
     """
-    order = [F.desc("version"), F.desc("fetched_at"), "area_id"]
+    elements = catalog.ELEMENTS
     described = describe_elements(delivery).withColumns(
         {name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in PLACE}
     )
-    offered = described.selectExpr(*catalog.ELEMENTS.columns)
-    lake.merge(catalog.ELEMENTS, offered, lambda stored: first_row(stored.unionByName(offered), order, ELEMENT))
+    standing = F.struct("version", "fetched_at", F.bitwise_not("area_id").alias("area"))
+    with scratch_scope():
+        offered = materialize(folds.current_elements(described.selectExpr(*elements.columns)))
+        stored = lake.read(elements, lake.partitions_for(elements, offered), folded=False)
+        rivals = join_lookup(stored.select(*ELEMENT, standing.alias("rival")), offered.select(ELEMENT), ELEMENT)
+        to_beat = rivals.groupBy(*ELEMENT).agg(F.max("rival").alias("rival"))
+        winners = offered.join(to_beat, ELEMENT, "left").where(F.isnull("rival") | (standing > F.col("rival")))
+        lake.append(elements, winners)
 
 
 def merge_place_scores(lake: Lake, delivery: DataFrame, name: str) -> None:
@@ -30,17 +39,7 @@ def merge_place_scores(lake: Lake, delivery: DataFrame, name: str) -> None:
 
     The name is committed together with the new scores, so a stop at any point neither loses nor doubles a count.
     """
-    lake = lake.once(name)
-    if lake.already_has(catalog.PLACE_SCORES):
-        return
-
-    def totals(scores: DataFrame) -> DataFrame:
-        measures = ("sum(score) AS score", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
-        return scores.groupBy(*PLACE).agg(*map(F.expr, measures))
-
     records = valid_places(delivery).selectExpr(
         *PLACE, "1L AS score", "fetched_at AS first_seen", "fetched_at AS last_seen"
     )
-    with scratch_scope():
-        added = materialize(totals(records))
-        lake.merge(catalog.PLACE_SCORES, added, lambda stored: totals(stored.unionByName(added)))
+    lake.once(name).append(catalog.PLACE_SCORES, folds.total_scores(records))

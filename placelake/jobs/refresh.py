@@ -1,21 +1,26 @@
 """One whole refresh: raw files to bronze, silver, gold and the published recommendations."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from placelake.functions.clock import instant
 from placelake.jobs import gold, silver
 from placelake.lake import Lake, catalog
 from placelake.lake.scratch import scratch_scope
+from placelake.lake.store import SPARED_WRITES
 from placelake.operators.weather import parse_weather
 from placelake.session import one_row, run_together
+from placelake.settings import DEFAULT_SETTINGS, Settings
 from placelake.sources.snapshots import number_by_path, read_files
 from placelake.sources.tables import Inputs
 from placelake.vocabulary import DEFAULT_SEED
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RawInputs:
@@ -55,57 +60,85 @@ class RawInputs:
 
 
 def refresh_lake(
-    inputs: RawInputs, lake: Lake, as_of: datetime | None = None, seed: int = DEFAULT_SEED, run_name: str | None = None
+    inputs: RawInputs,
+    lake: Lake,
+    as_of: datetime | None = None,
+    seed: int = DEFAULT_SEED,
+    run_name: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> int | None:
     """Refresh every table. Returns the number of recommendations published, or None if no place was valid.
 
     The weather is that of the newest run, and so is the instant unless ``as_of`` is given. Without a run the
     default reading and the clock stand in. A stopped refresh can always be run again; under the same
-    ``run_name`` it skips the tables that it had completed.
+    ``run_name`` it skips the tables that it had completed. A process that refreshes again and again expires its
+    own older copies.
     """
     if run_name is not None:
         lake = lake.once(run_name)
     refresh_silver(inputs, lake)
-    return refresh_gold(inputs.run_contexts, lake, as_of, seed)
+    published = refresh_gold(inputs.run_contexts, lake, as_of, seed, settings)
+    lake.expire(SPARED_WRITES)
+    return published
 
 
 def refresh_silver(inputs: RawInputs, lake: Lake) -> None:
     """The first half of a refresh: land the raw files and clean them. Nothing that visitors see changes."""
-    spark = lake.spark
 
     def data_files() -> None:
         files = silver.land_bronze(lake, inputs.landed_files)
-        run_together(spark, lambda: silver.build_survey(lake, files), lambda: silver.build_locations(lake, files))
-
-    def config_files() -> None:
-        files = silver.land_config(lake, inputs.bundled_files)
-        run_together(
-            spark, lambda: silver.build_rules(lake, files), lambda: silver.build_holidays(lake, files, inputs.holidays)
-        )
+        run_together(lake.spark, lambda: silver.build_survey(lake, files), lambda: silver.build_locations(lake, files))
 
     with scratch_scope():
-        run_together(spark, data_files, config_files)
+        run_together(lake.spark, data_files, lambda: _load_config(lake, inputs.bundled_files, inputs.holidays))
 
 
 def refresh_gold(
-    runs: DataFrame | None, lake: Lake, as_of: datetime | None = None, seed: int = DEFAULT_SEED
+    runs: DataFrame | None,
+    lake: Lake,
+    as_of: datetime | None = None,
+    seed: int = DEFAULT_SEED,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> int | None:
     """The second half of a refresh: derive gold from the lake's silver tables and publish the recommendations."""
     stand_in = _run_without_weather(lake, as_of or datetime.now(timezone.utc))
-    rules, holidays = lake.read(catalog.RULES_DATA), lake.read(catalog.HOLIDAYS)
-    context, places, features, *_ = run_together(
+
+    def current_run() -> Row:
+        reading = gold.publish_weather(lake, stand_in if runs is None else runs)
+        dated = reading if as_of is None else reading.withColumn("ts", instant(as_of))
+        return dated.first() or parse_weather(stand_in).first()
+
+    run, *_ = run_together(
         lake.spark,
-        lambda: gold.publish_weather(lake, stand_in if runs is None else runs),
+        current_run,
         lambda: gold.publish_locations(lake, lake.read(catalog.LOCATIONS)),
         lambda: gold.publish_features(lake, lake.read(catalog.SURVEY_DATA)),
-        lambda: lake.write(catalog.GOLD_RULES, rules),
-        lambda: lake.write(catalog.GOLD_HOLIDAYS, holidays),
+        lambda: _promote_config(lake),
+    )
+    if not gold.publish_run(lake, run.ts, run.context_id, run.main, seed, settings):
+        return None
+    published = gold.count_published(lake)
+    log.info("%d recommendations published", published)
+    return published
+
+
+def publish_config(lake: Lake, bundled_files: DataFrame, holidays: DataFrame | None = None) -> None:
+    """Take only the rule and calendar files to gold, where the streaming refreshes read them for each batch."""
+    with scratch_scope():
+        _load_config(lake, bundled_files, holidays)
+    _promote_config(lake)
+
+
+def _load_config(lake: Lake, bundled_files: DataFrame, holidays: DataFrame | None) -> None:
+    files = silver.land_config(lake, bundled_files)
+    run_together(
+        lake.spark, lambda: silver.build_rules(lake, files), lambda: silver.build_holidays(lake, files, holidays)
     )
-    if context.isEmpty():
-        context = parse_weather(stand_in)
-    elif as_of is not None:
-        context = context.withColumn("ts", instant(as_of))
-    return gold.publish_recommendations(lake, context, places, features, rules, holidays, seed)
+
+
+def _promote_config(lake: Lake) -> None:
+    lake.write(catalog.GOLD_RULES, lake.read(catalog.RULES_DATA))
+    lake.write(catalog.GOLD_HOLIDAYS, lake.read(catalog.HOLIDAYS))
 
 
 def _run_without_weather(lake: Lake, moment: datetime) -> DataFrame:

@@ -6,21 +6,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from placelake.lake import Lake, Table, catalog
-from placelake.lake.scratch import cached
+from placelake.lake.scratch import cached, materialize
 from placelake.sources.calendars import load_holidays
 from placelake.sources.loaded import Loaded
 from placelake.sources.map_files import load_locations
 from placelake.sources.rule_files import load_rules
-from placelake.sources.snapshots import select_snapshot
+from placelake.sources.snapshots import FILE, choose_snapshots, fetch, select_snapshot
 from placelake.sources.survey_files import load_survey
 
 log = logging.getLogger(__name__)
 
 
 def land_bronze(lake: Lake, landed_files: DataFrame) -> DataFrame:
-    """Keep the best usable snapshot of each raw file, byte for byte, and return what bronze now holds."""
-    lake.write(catalog.RAW_FILES, select_snapshot(landed_files))
-    return lake.read(catalog.RAW_FILES)
+    """Keep the best usable snapshot of each raw file, byte for byte, and return what bronze now holds.
+
+    A snapshot that bronze already holds is not stored again, and a file without a usable one is marked as gone.
+    """
+    bronze = catalog.RAW_FILES
+    if not lake.exists(bronze):
+        lake.write(bronze, select_snapshot(landed_files))
+    elif not lake.already_has(bronze):
+        chosen, held = materialize(choose_snapshots(landed_files)), lake.read(bronze).drop("content")
+        new = materialize(chosen.join(held, held.columns, "left_anti"))
+        gone = materialize(held.join(chosen, FILE, "left_anti").select(FILE))
+        if not (new.isEmpty() and gone.isEmpty()):
+            lake.append(bronze, fetch(landed_files, new).unionByName(gone, allowMissingColumns=True))
+    return lake.read(bronze)
 
 
 def land_config(lake: Lake, bundled_files: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import dataclasses
 from collections.abc import Iterable
 
+from placelake.lake import folds
+from placelake.lake.folders import Folder
 from placelake.lake.store import Lake, Table
 
 _PLACE = "kategori string, nama_tempat string, lat double, lon double"
@@ -18,8 +20,10 @@ _RECOMMENDATION = (
 )
 _SNAPSHOT = "file_id bigint, source string, path string, origin string, landed_at timestamp_ntz"
 
+# A refresh appends the files that changed, and a row without a ``file_id`` for each one that is gone.
+RAW_FILES = Table("bronze", "raw_files", f"{_SNAPSHOT}, digest string, content binary", fold=folds.latest_files)
+
 # Replaced whole by each refresh.
-RAW_FILES = Table("bronze", "raw_files", f"{_SNAPSHOT}, content binary")
 CONFIG_FILES = Table("bronze", "config_files", "file_id bigint, source string, path string, content binary")
 SURVEY_DATA = Table(
     "silver",
@@ -48,13 +52,14 @@ ELEMENTS = Table(
     "element_type string, element_id bigint, version int, area_id bigint, fetched_at timestamp_ntz, "
     "nama_tempat string, kategori string, lat double, lon double",
     bucket_by="element_type, element_id",
+    fold=folds.current_elements,
 )
 PLACE_SCORES = Table(
     "gold",
     "place_scores",
     f"{_PLACE}, score bigint, first_seen timestamp_ntz, last_seen timestamp_ntz",
-    # By whole degrees, so that the delivery of one town rewrites few buckets.
-    bucket_by="floor(lat), floor(lon)",
+    bucket_by="kategori, nama_tempat, lat, lon",
+    fold=folds.total_scores,
 )
 RECOMMENDATION_HISTORY = Table(
     "gold",
@@ -82,10 +87,19 @@ INVALID_ELEMENTS = Table(
 # Kept by the streaming jobs.
 LOADED_SNAPSHOTS = Table("bronze", "loaded_snapshots", _SNAPSHOT, bucket_by="path")
 LOCATIONS_BY_PATH = Table("silver", "locations_by_path", f"path string, {_LOCATION}", bucket_by="path")
+SURVEY_BY_PATH = Table("silver", "survey_data_by_path", f"path string, {SURVEY_DATA.schema}", bucket_by="path")
+STREAMED_TOP_PLACES = Table("gold", "streamed_top_places", GOLD_LOCATIONS.schema)
+AREA_SCORES = Table(
+    "gold", "area_scores", f"area_id bigint, {_PLACE}, score bigint", bucket_by="area_id", fold=folds.total_area_scores
+)
+AREA_TOP_PLACES = Table("gold", "area_top_places", f"area_id bigint, {GOLD_LOCATIONS.schema}", bucket_by="area_id")
 RUN_LOG = Table("silver", "run_log", "context_id bigint, area_id bigint, ts timestamp_ntz", daily_by="ts")
 AREA_WEATHER = Table("gold", "area_weather", f"{_READING}, is_default boolean")
 AREA_FEATURES = Table(
-    "gold", "area_features", "area_id bigint, archetype string, jumlah bigint, needs_fallback boolean"
+    "gold",
+    "area_features",
+    "area_id bigint, archetype string, jumlah bigint, needs_fallback boolean",
+    fold=folds.total_answers,
 )
 SERVED_PICKS = Table(
     "gold",
@@ -99,18 +113,22 @@ HOURLY_DEMAND = Table(
     "hourly_demand",
     "area_id bigint, hour_start timestamp_ntz, wanted string, n_requests bigint, n_late bigint",
     daily_by="hour_start",
+    fold=folds.total_demand,
 )
 VISITS = Table(
     "gold",
     "visits",
     "session_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, n_requests bigint, n_choices bigint",
     daily_by="end_ts",
+    fold=folds.whole_visits,
 )
 REQUEST_FRESHNESS = Table(
     "gold",
     "request_freshness",
-    "request_id bigint, area_id bigint, ts timestamp_ntz, context_id bigint, age_seconds bigint, is_stale boolean",
+    "request_id bigint, area_id bigint, ts timestamp_ntz, context_id bigint, run_ts timestamp_ntz, "
+    "age_seconds bigint, is_stale boolean",
     daily_by="ts",
+    fold=folds.best_matches,
 )
 # Spark's streaming file sink appends to this one, so it is read with ``streaming.sinks.read_appended``.
 ALLOWED_CATEGORIES = Table("gold", "allowed_categories", "context_id bigint, kategori string, rule_id bigint")
@@ -130,9 +148,13 @@ def quarantine_of(table: Table) -> Table:
     return dataclasses.replace(table, layer="quarantine", schema=schema)
 
 
-def written(lake: Lake) -> list[Table]:
-    """The tables declared here that the lake holds."""
-    return [table for table in globals().values() if isinstance(table, Table) and lake.exists(table)]
+def written(lake: Lake, with_auxiliary: bool = False) -> list[Table]:
+    """The tables declared here that the lake holds; if asked, also their quarantines and the streams' memories."""
+    tables = [table for table in globals().values() if isinstance(table, Table)]
+    if with_auxiliary:
+        jobs = (Folder(lake.spark, lake.root) / "streams").names()
+        tables += [*map(quarantine_of, tables), *map(seen_requests, jobs)]
+    return [table for table in tables if lake.exists(table)]
 
 
 def register_views(lake: Lake, tables: Iterable[Table] = RECOMMENDATION_INPUTS) -> None:

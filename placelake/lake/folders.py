@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can read: HDFS, an object store or a shared disk."""
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,7 +19,7 @@ class Folder:
 
     @cached_property
     def path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def file_system(self):
@@ -27,11 +28,15 @@ class Folder:
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder does not exist."""
-        if not self.exists():
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted relative paths that match a glob, fetched in one call; none if the folder does not exist."""
+        escaped = Folder(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri))
+        matches = self.file_system.globStatus((escaped / pattern).path)
+        if matches is None:
             return []
-        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in listed.split("\n") if path)
 
     def size_in_bytes(self) -> int:
         return self.file_system.getContentSummary(self.path).getLength()
@@ -43,3 +48,24 @@ class Folder:
     def move_to(self, target: "Folder") -> None:
         if not self.file_system.rename(self.path, target.path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file in this folder, or None if there is none."""
+        if not (self / name).exists():
+            return None
+        stream = self.file_system.open((self / name).path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Put a new small file in this folder."""
+        stream = self.file_system.create((self / name).path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

@@ -5,11 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from placelake.lake.folders import Folder
+from placelake.lake.raw_content import read_parquet, write_options
 
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_folders", default=None)
 
@@ -46,8 +49,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def store_in(folder: Folder, rows: DataFrame) -> DataFrame:
     """Write ``rows`` to an empty scratch folder and read them back, in the folder's session."""
-    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.uri)
-    return folder.spark.read.schema(rows.schema).parquet(folder.uri)
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", **write_options(rows.schema)}
+    rows.write.mode("append").options(**options).parquet(folder.uri)
+    return read_parquet(folder.spark, rows.schema, folder.uri)
 
 
 @contextmanager
@@ -67,5 +71,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="placelake-"))
-    return context.getCheckpointDir()
+    return Path(_local_root().name).as_uri()
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, and goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="placelake-", ignore_cleanup_errors=True)

@@ -2,36 +2,46 @@
 
 Every write is an ordinary Spark write into a new folder::
 
-    <root>/<layer>/<table>/revision=00000007/[<partition>=<value>/]part-*.parquet
+    <root>/<layer>/<table>/revision=00000007[.added][-<delivery>]/[<partition>=<value>/]part-*.parquet
 
 Readers take the newest folder that has Spark's ``_SUCCESS`` marker; for a partitioned table they do so per
-partition. Nothing is overwritten or deleted. A table has one writer at a time.
+partition. An ``.added`` revision does not hide the ones before it. A table has one writer at a time.
 """
 
 import dataclasses
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placelake.lake.folders import Folder
+from placelake.lake.raw_content import read_parquet, write_options
 from placelake.lake.scratch import scratch_folder
-from placelake.session import one_row
+from placelake.session import no_rows
 
-_REVISION = re.compile(r"revision=(?P<number>\d{8})(?:-(?P<delivery>.+))?")
-_BUCKET = re.compile(r"bucket_of_(?P<buckets>\d+)=")
+# A partition is compacted once a day at a half-hourly pace.
+MAX_ADDITIONS = 48
+# Jobs that expire as they go leave readers this many writes to finish.
+SPARED_WRITES = 2
+
+_REVISION = re.compile(r"revision=(?P<number>\d{8})(?P<added>\.added)?(?:-(?P<delivery>.+))?")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+_EXPIRED, _NOTE, _KEPT = "_expired_deliveries", "_NOTE", "_KEPT"
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's place, its declared schema and the unit that a write replaces, which by default is all of it.
 
-    At most one of the last three is given: a column with one partition per value, a timestamp
-    column with one per date, or the SQL keys whose hash picks a bucket.
+    At most one of three is given: a column with one partition per value, a timestamp column with one per date, or
+    the SQL keys whose hash picks a bucket. ``fold`` makes the current rows of the rows of several revisions, for a
+    table to which changes are appended; it sees each row's ``revision``.
     """
 
     layer: str
@@ -40,16 +50,25 @@ class Table:
     partition_by: str | None = None
     daily_by: str | None = None
     bucket_by: str | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
+
+    @cached_property
+    def struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
+        return self.struct.fieldNames()
 
     @property
     def is_partitioned(self) -> bool:
         return bool(self.partition_by or self.daily_by or self.bucket_by)
 
 
+# The revisions that this process has made, by lake root and table. It never removes any other.
+_own_revisions: dict[str, dict[Table, set[str]]] = defaultdict(lambda: defaultdict(set))
+
+
 @dataclass(frozen=True)
 class Lake:
     """The tables under one root, which may be any Hadoop URI.
@@ -62,6 +81,7 @@ class Lake:
     root: str
     buckets: int | None = None
     delivery: str | None = None
+    next_note: str | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
@@ -77,6 +97,10 @@ class Lake:
             raise ValueError(f"a delivery is named with letters, digits, '_', '.' and '-', not {delivery!r}")
         return dataclasses.replace(self, delivery=delivery)
 
+    def noting(self, text: str) -> "Lake":
+        """The same lake, where a write commits this ``note`` together with its rows, even if they are none."""
+        return dataclasses.replace(self, next_note=text)
+
     def folder(self, table: Table) -> Folder:
         return Folder(self.spark, self.root) / table.layer / table.name
 
@@ -86,67 +110,116 @@ class Lake:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been written in full."""
-        return next(self._complete_revisions(table), None) is not None
+        return self._newest(table) is not None
+
+    def note(self, table: Table) -> str | None:
+        """What the table's last write noted."""
+        newest = self._newest(table)
+        return newest and newest.read_text(_NOTE)
+
+    def is_kept(self, table: Table) -> bool:
+        """Whether the table only stands because ``publish_guarded`` has since refused to empty it."""
+        newest = self._newest(table)
+        return newest is not None and (newest / _KEPT).exists()
 
     def already_has(self, table: Table) -> bool:
-        """Whether the delivery named in ``once`` has been written to ``table`` in full."""
-        return self.delivery is not None and next(self._complete_revisions(table, self.delivery), None) is not None
+        """Whether the delivery named in ``once`` has been written to ``table`` in full, even if it has expired."""
+        if self.delivery is None:
+            return False
+        expired = self.folder(table) / _EXPIRED / f"delivery={self.delivery}"
+        return self._newest(table, self.delivery) is not None or expired.exists()
 
     def partitions(self, table: Table) -> set[str]:
         """The partitions that the table has."""
-        return set(self._current_partitions(table))
+        return set(_current(self._parts(table)))
 
     def partitions_for(self, table: Table, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in: some of a fixed number of buckets, or dates."""
         _, value = self._partitioning(table)
         return {partition for (partition,) in rows.selectExpr(f"string({value})").distinct().collect()}
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions.
+    def read(self, table: Table, partitions: Collection[str] | None = None, folded: bool = True) -> DataFrame:
+        """The current rows, or those of some partitions. Unless ``folded``, appended changes come as they are stored.
 
-        A table that was never written in full is empty. One that cannot be read raises when it is used.
+        A table that was never written in full is empty. One whose folder holds data that the lake did not write, or
+        that has lost its files, raises at once; one whose files are damaged raises when it is used.
         """
-        if table.is_partitioned:
-            folders = list(self._current_partitions(table, partitions).values())
-        else:
-            newest = next(self._complete_revisions(table), None)
-            folders = [newest] if newest else []
-        if not folders:
+        folder = self.folder(table)
+        entries = folder.names("[^_.]*")
+        if foreign := [name for name in entries if re.search(r"^part-|\.parquet$|=", name) and not _revision(name)]:
+            raise OSError(f"{folder.uri} holds data outside its revisions: {foreign[0]}")
+        current = _current(self._parts(table))
+        parts = [part for value, own in current.items() if partitions is None or value in partitions for part in own]
+        if not parts:
+            return self.empty(table)
+        if not table.is_partitioned and (lost := [part for part in parts if not (folder / part).names("part-*")]):
+            raise OSError(f"{folder.uri}/{lost[0]} is committed but has no files")
+        schema = StructType([*table.struct]).add("revision", "string")
+        paths = ((folder / part).uri for part in parts)
+        rows = read_parquet(self.spark, schema, *paths, basePath=folder.uri, **_STRICT_READ)
+        if folded and table.fold and len({_revision(part)[0] for part in parts}) > 1:
+            rows = table.fold(rows)
+        return rows.selectExpr(*table.columns)
+
+    def read_stored(self, table: Table) -> DataFrame:
+        """The rows in all of the table's data files, current or not."""
+        if not self.folder(table).exists():
             return self.empty(table)
-        reader = self.spark.read.schema(table.schema).options(
-            basePath=self.folder(table).uri, ignoreCorruptFiles="false", ignoreMissingFiles="false"
-        )
-        return reader.parquet(*(folder.uri for folder in folders)).selectExpr(*table.columns)
+        everything = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+        return read_parquet(self.spark, table.struct, self.folder(table).uri, **everything)
 
     def empty(self, table: Table) -> DataFrame:
         """No rows, with the table's columns and types."""
-        return one_row(self.spark).limit(0).select(F.from_json(F.lit("{}"), table.schema).alias("row")).select("row.*")
+        return no_rows(self.spark, table.struct)
 
-    def write(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Replace the table, or the partitions that ``rows`` fall in and those listed in ``replacing``."""
+    def write(self, table: Table, rows: DataFrame, replacing: Collection[str] = (), adding: bool = False) -> None:
+        """Replace the table, or the partitions that ``rows`` fall in and those listed in ``replacing``.
+
+        With ``adding``, nothing is replaced.
+        """
         if self.already_has(table):
             return
         number = max((int(revision["number"]) for revision in self._revisions(table)), default=0) + 1
-        target = self.folder(table) / (f"revision={number:08d}" + (f"-{self.delivery}" if self.delivery else ""))
-        rows, partition = rows.selectExpr(*table.columns).to(StructType.fromDDL(table.schema)), None
+        name = f"revision={number:08d}" + ".added" * adding + (f"-{self.delivery}" if self.delivery else "")
+        target = self.folder(table) / name
+        rows, partition = rows.selectExpr(*table.columns).to(table.struct), None
+        _own_revisions[self.root][table].add(name)
         if table.is_partitioned:
             partition, value = self._partitioning(table)
             rows = rows.withColumn(partition, F.expr(value))
             for replaced in replacing:
                 (target / f"{partition}={replaced}").create()
-        rows.write.mode("append").options(**_MARK_SUCCESS).parquet(target.uri, partitionBy=partition)
+        if self.next_note is not None:
+            target.write_text(_NOTE, self.next_note)
+        writer = rows.write.mode("append").options(**_MARK_SUCCESS, **write_options(table.struct))
+        writer.parquet(target.uri, partitionBy=partition)
 
     def publish_guarded(self, table: Table, rows: DataFrame, guard: DataFrame) -> bool:
         """Write only if ``guard`` has rows, so that an empty input never wipes out a good table."""
         if guard.isEmpty():
+            if newest := self._newest(table):
+                (newest / _KEPT).create()
             return False
         self.write(table, rows)
         return True
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Store ``rows``, already folded among themselves, beside the others. The cost follows their number."""
+        self.write(table, self._packed(table, rows) if table.is_partitioned else rows, (), True)
+        self.compact(table, MAX_ADDITIONS)
+
+    def compact(self, table: Table, tolerated: int = 0) -> None:
+        """Rewrite as one the partitions that have more than ``tolerated`` additions. Readers see no change."""
+        scattered = {value for value, own in _current(self._parts(table)).items() if len(own) > 1 + tolerated}
+        unnamed = dataclasses.replace(self, delivery=None)
+        if scattered and table.is_partitioned:
+            unnamed.rewrite(table, self.read(table, scattered), scattered)
+        elif scattered:
+            unnamed.write(table, self.read(table))
+
     def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Replace ``partitions`` by ``rows``, packed into few files. A large partition is split over tasks."""
-        partition, value = self._partitioning(table)
-        self.write(table, rows.withColumn(partition, F.expr(value)).hint("rebalance", partition), partitions)
+        """Replace ``partitions`` by ``rows``."""
+        self.write(table, self._packed(table, rows), partitions)
 
     def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the partitions that ``changes`` fall in, as ``combine(their stored rows)``."""
@@ -164,16 +237,39 @@ class Lake:
         fresh = rows.selectExpr(*table.columns)
         self.merge(table, replaced, lambda stored: stored.join(replaced, list(keys), "left_anti").unionByName(fresh))
 
-    def superseded(self, table: Table) -> list[str]:
-        """The revisions that no new reader will open, for a retention policy to expire.
+    def superseded(self, table: Table, spared_writes: int = 0) -> list[str]:
+        """The revisions, and partitions of others, that no reader has opened since ``spared_writes`` writes ago."""
+        return [(self.folder(table) / part).uri for part in self._superseded(table, spared_writes)]
 
-        A revision should outlive its last readers and the time in which its delivery might be offered again.
+    def release(self, table: Table, spared_writes: int = 0) -> list[str]:
+        """What is ``superseded``, with its deliveries recorded elsewhere so that it can be removed safely."""
+        return [(self.folder(table) / part).uri for part in self._released(table, spared_writes)]
+
+    def expire(self, spared_writes: int = 0) -> None:
+        """Remove what is ``superseded`` of the revisions that this process has made. Their deliveries stay known.
+
+        Whatever an earlier run wrote stays, for the storage's own retention rules to remove. So does a folder in
+        which somebody has put a file of their own.
         """
-        revisions = [revision.uri for revision in self._complete_revisions(table)]
-        if not table.is_partitioned:
-            return revisions[1:]
-        in_use = {folder.uri.rpartition("/")[0] for folder in self._current_partitions(table).values()}
-        return [uri for uri in revisions if uri not in in_use]
+        for table, own in list(_own_revisions[self.root].items()):
+            folder = self.folder(table)
+            for part in self._released(table, spared_writes) if len(own) > 1 + spared_writes else ():
+                if _revision(part)[0] in own and _holds_only_lake_files(folder / part):
+                    folder.file_system.delete((folder / part).path, True)
+                    own.discard(part)
+
+    def _released(self, table: Table, spared_writes: int) -> list[str]:
+        superseded = self._superseded(table, spared_writes)
+        markers = {f"delivery={name}" for part in superseded if (name := _revision(part)["delivery"])}
+        expired = self.folder(table) / _EXPIRED
+        for marker in markers and markers - set(expired.names()):
+            (expired / marker).create()
+        return superseded
+
+    def _packed(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows of each partition together, for few files. A large partition is split over tasks."""
+        partition, value = self._partitioning(table)
+        return rows.withColumn(partition, F.expr(value)).hint("rebalance", partition)
 
     def _partitioning(self, table: Table) -> tuple[str, str]:
         """The name of the partition column, which records the number of buckets, and the SQL for its value."""
@@ -181,28 +277,56 @@ class Lake:
             return table.partition_by, table.partition_by
         if table.daily_by:
             return "utc_date", f"to_date({table.daily_by})"
-        names = (name for revision in self._complete_revisions(table) for name in revision.names())
-        recorded = (int(bucket["buckets"]) for bucket in map(_BUCKET.match, names) if bucket)
+        recorded = (int(re.search(r"/bucket_of_(\d+)=", part)[1]) for part in self._parts(table))
         buckets = next(recorded, self.buckets or self.spark.sparkContext.defaultParallelism)
         return f"bucket_of_{buckets}", f"pmod(xxhash64({table.bucket_by}), {buckets})"
 
     def _revisions(self, table: Table) -> list[re.Match]:
         """Newest first, complete or not."""
-        return list(filter(None, map(_REVISION.fullmatch, reversed(self.folder(table).names()))))
-
-    def _complete_revisions(self, table: Table, delivery: str | None = None) -> Iterator[Folder]:
-        for revision in self._revisions(table):
-            folder = self.folder(table) / revision[0]
-            if delivery in (None, revision["delivery"]) and (folder / "_SUCCESS").exists():
-                yield folder
-
-    def _current_partitions(self, table: Table, wanted: Collection[str] | None = None) -> dict[str, Folder]:
-        current: dict[str, Folder] = {}
-        for revision in self._complete_revisions(table):
-            for name in revision.names():
-                value = name.partition("=")[2]
-                if value and (wanted is None or value in wanted):
-                    current.setdefault(value, revision / name)
-            if wanted is not None and len(current) == len(wanted):
-                break
-        return current
+        return list(filter(None, map(_revision, reversed(self.folder(table).names()))))
+
+    def _newest(self, table: Table, delivery: str | None = None) -> Folder | None:
+        named = (revision[0] for revision in self._revisions(table) if delivery in (None, revision["delivery"]))
+        folders = (self.folder(table) / name for name in named)
+        return next((folder for folder in folders if (folder / "_SUCCESS").exists()), None)
+
+    def _listing(self, table: Table) -> dict[str, list[str]]:
+        """The complete revisions, newest first, each with the relative paths of its folders of data."""
+        entries = self.folder(table).names("revision=*/*" if table.is_partitioned else "revision=*/_SUCCESS")
+        complete = (_revision(entry) for entry in reversed(entries) if entry.endswith("/_SUCCESS"))
+        listing = {name[0]: [] if table.is_partitioned else [name[0]] for name in complete if name}
+        for entry in entries:
+            name, _, inner = entry.partition("/")
+            if name in listing and "=" in inner:
+                listing[name].append(entry)
+        return listing
+
+    def _parts(self, table: Table) -> list[str]:
+        return [part for parts in self._listing(table).values() for part in parts]
+
+    def _superseded(self, table: Table, spared_writes: int) -> list[str]:
+        earlier = list(self._listing(table).items())[spared_writes:]
+        in_use = {part for own in _current([part for _, parts in earlier for part in parts]).values() for part in own}
+        superseded = []
+        for name, parts in earlier[1:]:
+            superseded += [name] if in_use.isdisjoint(parts) else [part for part in parts if part not in in_use]
+        return superseded
+
+
+def _revision(part: str) -> re.Match | None:
+    return _REVISION.fullmatch(part.partition("/")[0])
+
+
+def _current(parts: list[str]) -> dict[str, list[str]]:
+    """For each partition, its folders from the newest back to the last one that replaced it."""
+    current: dict[str, list[str]] = {}
+    for part in parts:
+        own = current.setdefault(part.partition("/")[2].partition("=")[2], [])
+        if not own or _revision(own[-1])["added"]:
+            own.append(part)
+    return current
+
+
+def _holds_only_lake_files(folder: Folder) -> bool:
+    ours = rf"\w+=[^/]+|(\w+=[^/]+/)?part-[^/]+\.parquet|_SUCCESS|{_NOTE}|{_KEPT}"
+    return all(re.fullmatch(ours, name) for name in [*folder.names(), *folder.names("*/*")])

@@ -14,7 +14,17 @@ from placelake.operators.places import PLACE
 from placelake.operators.ranking import top_k
 from placelake.operators.time_rules import SLOT, assign_slots, match_time_rule, week_slots
 from placelake.operators.weather import weather_advice
-from placelake.vocabulary import AFFINITIES, FALLBACK, FALLBACK_POOL, LABELS, LIST_LENGTH, PERSONALIZED, Lookup
+from placelake.settings import DEFAULT_SETTINGS, Settings
+from placelake.vocabulary import (
+    AFFINITIES,
+    FALLBACK,
+    FALLBACK_POOL,
+    INDOOR_CATEGORIES,
+    LABELS,
+    LIST_LENGTH,
+    PERSONALIZED,
+    Lookup,
+)
 
 RECOMMENDATION = (
     "archetype", "nama_tempat", "lat", "lon", "kategori", "score",
@@ -90,22 +100,54 @@ def timetable(
     return ranked.select(*SLOT, "archetype", "rank_urutan", "position", *PLACE, "score", "metode")
 
 
-def recommend(contexts: DataFrame, week: DataFrame, holidays: DataFrame, zone: str | None = None) -> DataFrame:
+def recommend(
+    contexts: DataFrame,
+    week: DataFrame,
+    holidays: DataFrame,
+    zone: str | None = None,
+    indoor: Sequence[str] = INDOOR_CATEGORIES,
+) -> DataFrame:
     """The recommendations for every context (``ts``, ``main``), from the ``timetable`` given as ``week``.
 
     The contexts keep their columns, gain their local time, and are not shuffled.
     """
-    return weather_advice(assign_slots(contexts, holidays, zone).join(F.broadcast(week), SLOT))
+    return weather_advice(assign_slots(contexts, holidays, zone).join(F.broadcast(week), SLOT), indoor)
+
+
+def recommend_now(
+    context: DataFrame,
+    places: DataFrame,
+    features: DataFrame,
+    rules: DataFrame,
+    holidays: DataFrame,
+    seed: int | None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The recommendations for a ``context`` of one row. Only its own slot is ranked."""
+    now = _with_categories(context, rules, holidays, settings)
+    now = now.select(F.struct("context_id", "ts", "main", "categories")).scalar()
+    candidates = union_candidates(places, features, affinities=settings.affinities)
+    allowed = filter_allowed(candidates.select("*", F.inline(F.array(now))).where("ts IS NOT NULL"))
+    return weather_advice(rank_candidates(allowed, [], seed), settings.indoor)
 
 
 def recommend_by_area(
-    contexts: DataFrame, places: DataFrame, features: DataFrame, rules: DataFrame, holidays: DataFrame
+    contexts: DataFrame,
+    places: DataFrame,
+    features: DataFrame,
+    rules: DataFrame,
+    holidays: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The recommendations of each area from its own places and survey, for its one row of ``contexts``."""
-    now = match_time_rule(assign_slots(contexts, holidays), rules).select("area_id", "context_id", "main", "categories")
-    allowed = filter_allowed(union_candidates(places, features, ["area_id"]).join(now, "area_id"))
+    now = _with_categories(contexts, rules, holidays, settings).select("area_id", "context_id", "main", "categories")
+    allowed = filter_allowed(union_candidates(places, features, ["area_id"], settings.affinities).join(now, "area_id"))
     ranked = rank_candidates(allowed, ["area_id"], seed=None)
-    return weather_advice(ranked).select("area_id", "context_id", *RECOMMENDATION)
+    return weather_advice(ranked, settings.indoor).select("area_id", "context_id", *RECOMMENDATION)
+
+
+def _with_categories(contexts: DataFrame, rules: DataFrame, holidays: DataFrame, settings: Settings) -> DataFrame:
+    return match_time_rule(assign_slots(contexts, holidays, settings.zone), rules, settings.labels)
 
 
 def _surveyed(features: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -8,11 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelake.functions.lookups import all_archetypes
+from placelake.operators.joins import join_lookup
 from placelake.operators.places import PLACE, map_links
-from placelake.operators.weather import SUMMARY, weather_or_default, weather_summary
-from placelake.vocabulary import DEFAULT_ARCHETYPE, LIST_LENGTH, PICKS_SHOWN, POPULAR_LIST, UNKNOWN
+from placelake.operators.weather import READING, SUMMARY, constant_reading, weather_or_default, weather_summary
+from placelake.vocabulary import (
+    AREA,
+    DEFAULT_ARCHETYPE,
+    LIST_LENGTH,
+    OFFLINE_READING,
+    PICKS_SHOWN,
+    POPULAR_LIST,
+    UNKNOWN,
+)
 
 CARD = ("nama_tempat", "kategori", "lat", "lon", "pesan_strategi", "warna_border", "maps_url")
+_POSITION_AND_ROLE = ("draw + 1 AS position", "if(draw = 0, 'hero', 'alternative') AS role")
 
 
 def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
@@ -87,16 +97,9 @@ def sample_picks(resolved: DataFrame, recommendations: DataFrame, seed: int, n:
     and a request gets the same draw in whichever task or batch it turns up.
     """
     ranks = recommendations.groupBy("archetype").agg(F.collect_list("rank_urutan").alias("ranks"))
-    lots = f"transform(ranks, r -> struct(xxhash64({seed:d}L, request_id, r) AS lot, r AS rank))"
-    return (
-        resolved.join(F.broadcast(ranks), "archetype")
-        .selectExpr(
-            "request_id", "archetype", f"posexplode(slice(sort_array({lots}), 1, {n:d}).rank) AS (draw, rank_urutan)"
-        )
-        .join(F.broadcast(map_links(recommendations)), ["archetype", "rank_urutan"])
-        .selectExpr(
-            "request_id", "draw + 1 AS position", "if(draw = 0, 'hero', 'alternative') AS role", "archetype", *CARD
-        )
+    drawn = resolved.join(F.broadcast(ranks), "archetype").selectExpr("request_id", "archetype", _draw(seed, n))
+    return drawn.join(F.broadcast(map_links(recommendations)), ["archetype", "rank_urutan"]).selectExpr(
+        "request_id", *_POSITION_AND_ROLE, "archetype", *CARD
     )
 
 
@@ -110,3 +113,34 @@ def serve(requests: DataFrame, recommendations: DataFrame, weather: DataFrame, s
     panel = weather_summary(weather_or_default(weather)).select(F.struct(*SUMMARY)).scalar()
     picks = pick_places(distinct_requests(requests, "archetype"), recommendations, seed)
     return picks.withColumn("panel", panel).select(*picks.columns, "panel.*")
+
+
+def serve_by_area(requests: DataFrame, recommendations: DataFrame, weather: DataFrame, seed: int) -> DataFrame:
+    """``serve`` from the recommendations and weather of each request's own area. An area without rows serves nothing.
+
+    These tables grow with the areas, so they are measured before they are broadcast, or a busy area is salted.
+    """
+    lists = recommendations.groupBy(*AREA, "archetype").agg(F.collect_list("rank_urutan").alias("ranks"))
+    menus = lists.groupBy(*AREA).agg(
+        F.expr("map_from_entries(collect_list(struct(archetype, ranks))) AS lists"),
+        F.get(F.array_intersect(all_archetypes(), F.collect_list("archetype")), 0).alias("first_option"),
+    )
+    shown = F.when(F.map_contains_key("lists", choice()), choice()).otherwise(F.col("first_option"))
+    drawn = (
+        join_lookup(distinct_requests(requests, *AREA, "archetype"), menus, AREA)
+        .withColumn("archetype", shown)
+        .withColumn("ranks", F.expr("lists[archetype]"))
+        .selectExpr("request_id", *AREA, "archetype", _draw(seed, PICKS_SHOWN))
+    )
+    readings = recommendations.join(weather.select(*AREA, F.struct(*READING).alias("reading")), AREA, "left")
+    readings = readings.withColumn("reading", F.coalesce("reading", constant_reading(OFFLINE_READING)))
+    key = [*AREA, "archetype", "rank_urutan"]
+    cards = weather_summary(map_links(readings).select("*", "reading.*")).select(*key, "context_id", *CARD, *SUMMARY)
+    return join_lookup(drawn, cards, key).selectExpr(
+        "request_id", *_POSITION_AND_ROLE, *AREA, "context_id", "archetype", *CARD, *SUMMARY
+    )
+
+
+def _draw(seed: int, n: int) -> str:
+    lots = f"transform(ranks, r -> struct(xxhash64({seed:d}L, request_id, r) AS lot, r AS rank))"
+    return f"posexplode(slice(sort_array({lots}), 1, {n:d}).rank) AS (draw, rank_urutan)"

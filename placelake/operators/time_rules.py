@@ -100,8 +100,8 @@ def match_time_rule(slotted: DataFrame, rules: DataFrame, dictionary: Lookup = L
 
 
 def allowed_categories(
-    contexts: DataFrame, rules: DataFrame, holidays: DataFrame, zone: str | None = None
+    contexts: DataFrame, rules: DataFrame, holidays: DataFrame, zone: str | None = None, dictionary: Lookup = LABELS
 ) -> DataFrame:
     """One row per ``context_id`` and ``kategori`` allowed at its instant, with the ``rule_id`` that allows it."""
-    matched = match_time_rule(assign_slots(contexts, holidays, zone), rules)
+    matched = match_time_rule(assign_slots(contexts, holidays, zone), rules, dictionary)
     return matched.selectExpr("context_id", "explode(categories) AS kategori", "rule_id")

@@ -1,16 +1,21 @@
 """Queries that load raw files and run the lake."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelake.jobs import gold, silver
+from placelake.jobs import gold, incremental, silver
 from placelake.jobs.refresh import RawInputs, refresh_lake, refresh_silver
+from placelake.jobs.retention import expire_lake
 from placelake.lake import Lake, catalog
+from placelake.lake.scratch import materialize
 from placelake.operators.recommend import RECOMMENDATION
 from placelake.plans.shared import publish_gold_inputs
 from placelake.reports import file_audit
 from placelake.session import run_together
 from placelake.sources import csv_files
+from placelake.sources.deliveries import split_deliveries
 from placelake.sources.snapshots import PLACES, SURVEY
 from placelake.sources.tables import Inputs
 
@@ -30,6 +35,26 @@ def lake_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audit.table_sizes(lake, catalog.REFRESHED_TABLES)
 
 
+def lake_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that ten tables read as and store, after two refreshes, an expiry and a repeat of every delivery."""
+    inputs, lake = _raw_inputs(spark, data_dir), Lake.temporary(spark)
+    deliveries = split_deliveries(Inputs(spark, data_dir).map_elements, "fetched_at")
+
+    def refresh_offline_then_online() -> None:
+        refresh_lake(replace(inputs, landed_files=inputs.landed_files.where("origin != 'download'")), lake)
+        refresh_lake(inputs, lake)
+
+    def merge_scores() -> None:
+        for number, delivery in enumerate(deliveries):
+            incremental.merge_place_scores(lake, delivery, f"delivery-{number}")
+
+    run_together(spark, refresh_offline_then_online, merge_scores)
+    expire_lake(lake)
+    run_together(spark, lambda: silver.land_bronze(lake, inputs.landed_files), merge_scores)
+    tables = {table.name: table for table in (*catalog.REFRESHED_TABLES, catalog.PLACE_SCORES)}
+    return file_audit.storage_report(lake, tables | {"bronze_files": catalog.RAW_FILES})
+
+
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot that bronze keeps of each raw file, with the size and digest of the stored bytes."""
     stored = silver.land_bronze(Lake.temporary(spark), Inputs(spark, data_dir).landed_files)
@@ -69,7 +94,7 @@ def csv_line_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every landed survey file under its column's name. Rejected records go to quarantine."""
-    records = csv_files.read_records(_survey_files(spark, data_dir).select("file_id", "path", "content"))
+    records = materialize(csv_files.read_records(_survey_files(spark, data_dir).select("file_id", "path", "content")))
     Lake.temporary(spark).write(catalog.quarantine_of(catalog.SURVEY_DATA), csv_files.rejected_records(records))
     return csv_files.named_cells(records)
 

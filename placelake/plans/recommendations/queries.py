@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placelake.jobs.areas import publish_area_recommendations
 from placelake.jobs.backfill import backfill_recommendations
 from placelake.lake import Lake, catalog
 from placelake.operators import recommend
@@ -13,14 +12,17 @@ from placelake.plans.shared import (
     MONDAY_EVENING,
     RAIN,
     answer_counts,
+    past_refreshes,
+    publish_areas,
     publish_moment,
     ranked_places,
     reproducible_week,
     scored_places,
 )
 from placelake.reports import coverage, history
+from placelake.settings import Settings, lookup_table
 from placelake.sources.tables import Inputs
-from placelake.vocabulary import AREA, DEFAULT_SEED
+from placelake.vocabulary import AFFINITIES, AREA, DEFAULT_SEED, INDOOR_CATEGORIES, LABELS
 
 
 def gold_recommendations(
@@ -63,10 +65,26 @@ def fallback_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current recommendations of every area, each from its own places, survey and weather, as published."""
-    inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
-    places, features = ranked_places(inputs, AREA), answer_counts(inputs, AREA)
-    publish_area_recommendations(lake, inputs.run_contexts, places, features, inputs.time_rules, inputs.holidays)
-    return lake.read(catalog.AREA_RECOMMENDATIONS)
+    return publish_areas(Inputs(spark, data_dir), Lake.temporary(spark))
+
+
+def configured_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area's recommendations for a deployment in Adelaide that has lookup tables of its own."""
+    labels = {**LABELS, "cafe": ("cafe", "bakery"), "pasar malam": ("marketplace", "food_court")}
+    affinities = {**AFFINITIES, "Social Butterfly": ("bakery", "hotel", "marketplace", "restaurant")}
+    indoor = sorted({*INDOOR_CATEGORIES, "bakery", "hotel"} - {"cafe"})
+    settings = Settings.from_tables(
+        "Australia/Adelaide",
+        lookup_table(spark, labels, "label"),
+        lookup_table(spark, affinities, "archetype"),
+        lookup_table(spark, {"indoor": indoor}, "shelter"),
+    )
+    return publish_areas(Inputs(spark, data_dir), Lake.temporary(spark), settings)
+
+
+def refresh_replay(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """What each past run would have published from the data on hand then, with ties rotating from run to run."""
+    return past_refreshes(Inputs(spark, data_dir)).recommendations(seed)
 
 
 def recommendation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placelake.jobs import gold
-from placelake.jobs.dashboard import serve_requests
+from placelake.jobs.dashboard import serve_area_requests, serve_requests
 from placelake.lake import Lake, catalog
 from placelake.operators import serving
-from placelake.plans.shared import MONDAY_EVENING, RAIN, places_and_features, publish_moment
+from placelake.plans.shared import (
+    MONDAY_EVENING,
+    RAIN,
+    past_refreshes,
+    places_and_features,
+    publish_areas,
+    publish_moment,
+)
 from placelake.reports import audience
 from placelake.session import run_together
 from placelake.sources.tables import Inputs
@@ -19,6 +26,19 @@ def serve_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_requests(inputs.pick_requests, lake)
 
 
+def serve_area_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's picks and weather summary from what is published for its own area."""
+    inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
+    publish_areas(inputs, lake)
+    return serve_area_requests(inputs.pick_requests, lake)
+
+
+def dashboard_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list that each visitor was shown, as the menu changed with every refresh and the session remembered."""
+    inputs = Inputs(spark, data_dir)
+    return past_refreshes(inputs).dashboard_views(inputs.pick_requests)
+
+
 def archetype_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's menu: the archetypes that have published recommendations, in display order."""
     menu = serving.archetype_options(publish_moment(Inputs(spark, data_dir), Lake.temporary(spark)))

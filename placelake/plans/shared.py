@@ -6,14 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from placelake.jobs import gold
+from placelake.jobs.areas import publish_area_recommendations
 from placelake.lake import Lake, catalog
 from placelake.lake.scratch import materialize
 from placelake.operators.places import score_places, top_places, valid_places
 from placelake.operators.recommend import timetable
 from placelake.operators.survey import count_archetypes, survey_answers
+from placelake.reports.replay import Refreshes
 from placelake.session import run_together
+from placelake.settings import DEFAULT_SETTINGS, Settings
 from placelake.sources.tables import Inputs
-from placelake.vocabulary import DEFAULT_SEED
+from placelake.vocabulary import AREA, DEFAULT_SEED
 
 # The instant (UTC) and weather of the queries that show a single moment: Monday 18:00 local time, in the rain.
 MONDAY_EVENING = datetime(2024, 1, 8, 10)
@@ -61,3 +64,18 @@ def publish_gold_inputs(inputs: Inputs, lake: Lake) -> None:
         lambda: gold.publish_features(lake, survey_answers(inputs.survey_responses)),
         lambda: lake.write(catalog.GOLD_RULES, inputs.time_rules),
     )
+
+
+def publish_areas(inputs: Inputs, lake: Lake, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Publish the recommendations and weather of every area, and read the recommendations back."""
+    places, features = ranked_places(inputs, AREA), answer_counts(inputs, AREA)
+    tables = inputs.run_contexts, places, features, inputs.time_rules, inputs.holidays
+    publish_area_recommendations(lake, *tables, settings)
+    return lake.read(catalog.AREA_RECOMMENDATIONS)
+
+
+def past_refreshes(inputs: Inputs) -> Refreshes:
+    """Every run with the data that was on hand for it."""
+    return Refreshes.reconstruct(
+        inputs.run_contexts, inputs.map_elements, inputs.survey_responses, inputs.time_rules, inputs.holidays
+    )

@@ -4,11 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placelake.jobs.refresh import publish_config
 from placelake.lake import Lake, catalog
+from placelake.operators.survey import count_archetypes
 from placelake.operators.time_rules import parse_dates
 from placelake.plans.shared import publish_gold_inputs, publish_moment
 from placelake.sources.tables import Inputs
-from placelake.streaming import ingest, requests, runs
+from placelake.streaming import files, ingest, requests, runs
 from placelake.streaming.replay import replay
 from placelake.streaming.sinks import read_appended
 
@@ -22,6 +24,25 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(catalog.RECOMMENDATIONS)
 
 
+def stream_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommendations once every raw file and run has streamed through the lake, with each archetype's answers."""
+    inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
+    publish_config(lake, inputs.bundled_files, inputs.holidays)
+    replay(files.start_lake_refresh, inputs, lake, "landed_files", "run_contexts")
+    counts = count_archetypes(lake.read(catalog.SURVEY_BY_PATH))
+    return _with_answers(lake.read(catalog.RECOMMENDATIONS).drop("ts"), counts, ["archetype"])
+
+
+def stream_area_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area's recommendations once all elements, responses and runs have streamed in, with its answers."""
+    inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
+    lake.write(catalog.GOLD_RULES, inputs.time_rules)
+    lake.write(catalog.GOLD_HOLIDAYS, parse_dates(inputs.holidays))
+    replay(ingest.start_area_refresh, inputs, lake, "map_elements", "survey_responses", "run_contexts")
+    counts = lake.read(catalog.AREA_FEATURES)
+    return _with_answers(lake.read(catalog.AREA_RECOMMENDATIONS), counts, ["area_id", "archetype"])
+
+
 def stream_allowed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories allowed at each run, evaluated as it arrives."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
@@ -40,7 +61,7 @@ def stream_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_location_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver locations of each path's best map snapshot."""
     lake = Lake.temporary(spark)
-    replay(ingest.start_location_ingest, Inputs(spark, data_dir), lake, "landed_files")
+    replay(files.start_location_ingest, Inputs(spark, data_dir), lake, "landed_files")
     return lake.read(catalog.LOCATIONS_BY_PATH)
 
 
@@ -84,4 +105,8 @@ def stream_request_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the age of its area's last refresh, or that there was none in the hour before."""
     lake = Lake.temporary(spark)
     replay(requests.start_request_freshness, Inputs(spark, data_dir), lake, "pick_requests", "run_contexts")
-    return lake.read(catalog.REQUEST_FRESHNESS).drop("area_id", "ts")
+    return lake.read(catalog.REQUEST_FRESHNESS).drop("area_id", "ts", "run_ts")
+
+
+def _with_answers(published: DataFrame, counts: DataFrame, on: list[str]) -> DataFrame:
+    return published.join(counts, on, "left").selectExpr(*published.columns, "nvl(jumlah, 0) AS jumlah")

@@ -1,5 +1,6 @@
 """Accounting for raw files: what became of each, and what was set aside."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from placelake.lake import Lake, Table, catalog
 from placelake.lake.scratch import cached, materialize
+from placelake.operators.joins import join_lookup
 from placelake.sources.loaded import Loaded
 from placelake.sources.map_files import load_locations
 from placelake.sources.snapshots import best_snapshots, is_usable
@@ -17,10 +19,11 @@ def landed_file_audit(landed: DataFrame) -> DataFrame:
     """Each landed file's ``verdict`` (unusable, superseded, rejected or loaded) and, if loaded, its record counts."""
     checked = materialize(landed.withColumn("is_usable", is_usable()).drop("content"))
     chosen_ids = materialize(best_snapshots(checked.where("is_usable")).selectExpr("file_id", "true AS is_chosen"))
-    chosen = landed.join(chosen_ids, "file_id", "left_semi")
+    chosen = join_lookup(landed, chosen_ids, ["file_id"], "left_semi")
     surveys, maps = load_survey(chosen), load_locations(chosen)
     with cached(surveys.parsed), cached(maps.parsed):
-        tallies = materialize(_tally(surveys, "records", "record_no").union(_tally(maps, "elements", "element_no")))
+        of_surveys = _tally(surveys, "count(record_no)", "record_no")
+        tallies = materialize(of_surveys.union(_tally(maps, "nvl(sum(array_size(elements)), 0)", "element_no")))
     verdict = (
         "CASE WHEN NOT is_usable THEN 'unusable' WHEN is_chosen IS NULL THEN 'superseded' "
         "WHEN n_records IS NULL THEN 'rejected' ELSE 'loaded' END AS verdict"
@@ -29,9 +32,8 @@ def landed_file_audit(landed: DataFrame) -> DataFrame:
     return audited.selectExpr("file_id", "source", verdict, "n_records", "n_dropped", "n_silver_rows")
 
 
-def _tally(loaded: Loaded, items: str, item_no: str) -> DataFrame:
-    n_records = F.expr(f"coalesce(sum(array_size({items})), 0) AS n_records")
-    files = loaded.parsed.where("rejection IS NULL").groupBy("file_id").agg(n_records)
+def _tally(loaded: Loaded, n_records: str, item_no: str) -> DataFrame:
+    files = loaded.parsed.where("rejection IS NULL").groupBy("file_id").agg(F.expr(n_records).alias("n_records"))
     kept = loaded.rows.groupBy("file_id").agg(F.count_distinct(item_no).alias("n_kept"), F.count("*").alias("n_rows"))
     return files.join(kept, "file_id", "left").selectExpr(
         "file_id", "n_records", "n_records - coalesce(n_kept, 0) AS n_dropped", "coalesce(n_rows, 0) AS n_silver_rows"
@@ -53,3 +55,16 @@ def table_sizes(lake: Lake, tables: tuple[Table, ...]) -> DataFrame:
         for table in tables
     )
     return reduce(DataFrame.union, sizes)
+
+
+def storage_report(lake: Lake, tables: Mapping[str, Table]) -> DataFrame:
+    """Per ``table_name``: the ``n_rows`` it reads as, the ``n_stored_rows`` in its files and its ``total_score``."""
+
+    def measures(name: str, table: Table) -> DataFrame:
+        score = "nvl(sum(score), 0)" if "score" in table.columns else "0L"
+        current = lake.read(table).selectExpr("count(*) AS n_rows", "0L AS n_stored_rows", f"{score} AS total_score")
+        stored = lake.read_stored(table).selectExpr("0L", "count(*)", "0L")
+        return current.union(stored).withColumn("table_name", F.lit(name))
+
+    both = reduce(DataFrame.union, (measures(name, table) for name, table in tables.items()))
+    return both.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in both.columns[:-1]))

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,6 +31,11 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return one_row(spark).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session is set up to split a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

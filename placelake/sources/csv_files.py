@@ -81,18 +81,19 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def split_records(tables: DataFrame) -> DataFrame:
-    """One row per record of ``split_files``, with its ``record_no``, its text (``record``) and its ``fields``.
+    """One row per record of ``split_files``, with its ``record_no``, its ``fields`` and its text, ``record``.
 
-    ``reason`` says why a record is rejected and is null for the others.
+    ``reason`` says why a record is rejected, and only then is its text kept. A page without records leaves one row
+    without a ``record_no``, so that every file can still be accounted for.
     """
     records = tables.selectExpr(
-        "* EXCEPT (header, records)", "size(header) AS width", "posexplode(records) AS (pos, record)"
+        "* EXCEPT (header, records)", "size(header) AS width", "posexplode_outer(records) AS (pos, record)"
     ).withColumn("fields", computed_once(_fields("record")))
     unclosed, too_long = F.element_at("fields", -1).rlike(_UNCLOSED_FIELD), F.expr("size(fields) > width")
     reason = F.when(unclosed, "unclosed_quote").when(too_long, "too_many_fields")
     record_no = F.expr(f"page * {RECORDS_PER_PAGE}L + pos + 1")
     parsed = records.withColumns({"record_no": record_no, "reason": reason, "fields": F.transform("fields", _unquote)})
-    return parsed.drop("page", "pos", "width")
+    return parsed.withColumn("record", F.expr("nvl2(reason, record, NULL)")).drop("page", "pos", "width")
 
 
 def read_columns(tables: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -118,13 +119,18 @@ def read_records(files: DataFrame) -> DataFrame:
 def named_cells(records: DataFrame) -> DataFrame:
     """One row per accepted record of ``read_records`` and ``column_name``, with its ``value`` or null."""
     return (
-        records.where("reason IS NULL")
+        accepted_records(records)
         .selectExpr("file_id", "record_no", "fields", "inline(columns)")
         .selectExpr("file_id", "record_no", "column_name", "get(fields, int(place) - 1) AS value")
         .withColumn("value", null_if_token("value"))
     )
 
 
+def accepted_records(records: DataFrame) -> DataFrame:
+    """The records that are not rejected."""
+    return records.where("record_no IS NOT NULL AND reason IS NULL")
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The rejected records, as quarantine rows."""
     return records.where("reason IS NOT NULL").select("file_id", "path", "record_no", "reason", "record")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placelake.functions.numbers import nearest_integer
 from placelake.operators.sequences import look_back
-from placelake.sources.csv_files import read_columns, rejected_records, split_files
+from placelake.sources.csv_files import accepted_records, read_columns, rejected_records, split_files
 from placelake.sources.loaded import Loaded
 from placelake.sources.snapshots import RULES
 
@@ -20,6 +20,6 @@ def load_rules(files: DataFrame) -> Loaded:
     """
     tables = split_files(files.where(F.col("source") == RULES).select("source", "file_id", "path", "content"))
     records = read_columns(tables, _CELLS)
-    typed = records.where("reason IS NULL").withColumns({hour: nearest_integer(hour) for hour in _HOURS})
+    typed = accepted_records(records).withColumns({hour: nearest_integer(hour) for hour in _HOURS})
     numbered = look_back(typed, ["source"], ["file_id", "record_no"], number="rule_id")
     return Loaded(records, numbered.select("rule_id", *_CELLS), rejected_records(records))

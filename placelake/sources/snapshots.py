@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelake.functions.documents import parse_document, utf8_text
+from placelake.operators.joins import StoredLookup
 from placelake.operators.ranking import first_row
 from placelake.operators.sequences import look_back
 
 SURVEY, PLACES, RULES, HOLIDAYS = "survey", "places", "rules", "holidays"
+# What the snapshots of one file share.
+FILE = ["source", "path"]
 
 
 def read_files(spark: SparkSession, path: str, source: str) -> DataFrame:
@@ -47,12 +50,35 @@ def is_usable() -> Column:
     )
 
 
+def describe_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Each distinct snapshot with the ``digest`` of its content in place of that, and its number of ``copies``."""
+    described = snapshots.groupBy("file_id", *FILE, "origin", "landed_at", F.md5("content").alias("digest"))
+    return described.agg(F.count("*").alias("copies"))
+
+
 def best_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per ``source`` and ``path``: a download before a shipped copy before any other, then the latest."""
     by_origin = F.expr("CASE origin WHEN 'download' THEN 1 WHEN 'bundled' THEN 2 ELSE 3 END")
-    return first_row(snapshots, [by_origin, F.desc("landed_at"), F.desc("file_id")], ["source", "path"])
+    return first_row(snapshots, [by_origin, F.desc("landed_at"), F.desc("file_id")], FILE)
+
+
+def choose_snapshots(landed: DataFrame) -> DataFrame:
+    """The description of the best usable snapshot of each file. A file without a usable one has no row."""
+    return best_snapshots(describe_snapshots(landed.where(is_usable())))
+
+
+def fetch(landed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The landed rows that are described in ``chosen``, once each and with their ``digest``.
+
+    The ids come to the bytes, which move only if the ids are too many to broadcast or a snapshot came twice.
+    """
+    wanted = StoredLookup(chosen.select("file_id", "digest", "copies"))
+    files = wanted.join(landed, ["file_id"])
+    if not wanted.rows.where("copies > 1").isEmpty():
+        files = files.where("copies = 1").union(first_row(files.where("copies > 1"), ["file_id"], FILE))
+    return files.drop("copies")
 
 
 def select_snapshot(landed: DataFrame) -> DataFrame:
-    """The best usable snapshot of each file. A file without a usable one has no row."""
-    return best_snapshots(landed.where(is_usable()))
+    """The best usable snapshot of each file, with its content."""
+    return fetch(landed, choose_snapshots(landed))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelake.operators.survey import ASKED, FORM_CELLS, RESPONDENT_CELLS, drop_unanswered, unpivot_survey
-from placelake.sources.csv_files import read_columns, rejected_records, split_files
+from placelake.sources.csv_files import accepted_records, read_columns, rejected_records, split_files
 from placelake.sources.loaded import Loaded, rejected_files
 from placelake.sources.snapshots import SURVEY
 from placelake.vocabulary import HABITAT_SUFFIX, TRAIT_SUFFIX
@@ -14,7 +14,7 @@ def load_survey(files: DataFrame) -> Loaded:
     """One row per record of the survey files and archetype that it answers.
 
     A file is rejected whole if it has an archetype's trait column without its location column, the timestamp
-    or the gender. ``parsed`` is the files' ``split_files``, with their ``rejection``.
+    or the gender. ``parsed`` is the records, split into their cells, with their file's ``rejection``.
     """
     lacks_respondent = " OR ".join(f"NOT array_contains(header, '{cell}')" for cell in RESPONDENT_CELLS)
     incomplete = " OR ".join(
@@ -23,8 +23,9 @@ def load_survey(files: DataFrame) -> Loaded:
         for prefix in ASKED.values()
     )
     tables = split_files(files.where(F.col("source") == SURVEY).select("file_id", "path", "content"))
-    parsed = tables.selectExpr("*", f"explode(array(if({incomplete}, 'missing_column', NULL))) AS rejection")
-    records = read_columns(parsed.where("rejection IS NULL"), FORM_CELLS)
-    forms = records.where("reason IS NULL").select("file_id", "record_no", *FORM_CELLS)
-    rejected = rejected_files(parsed.where("page = 0")).unionByName(rejected_records(records))
-    return Loaded(parsed, drop_unanswered(unpivot_survey(forms)), rejected)
+    judged = tables.selectExpr("*", f"explode(array(if({incomplete}, 'missing_column', NULL))) AS rejection")
+    pages = judged.where("rejection IS NULL OR page = 0")
+    records = read_columns(pages.withColumn("records", F.expr("nvl2(rejection, NULL, records)")), FORM_CELLS)
+    forms = accepted_records(records).select("file_id", "path", "record_no", *FORM_CELLS)
+    rejected = rejected_files(records).unionByName(rejected_records(records))
+    return Loaded(records, drop_unanswered(unpivot_survey(forms)), rejected)

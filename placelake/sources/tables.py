@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from placelake.lake.catalog import RULES_DATA
+from placelake.lake.raw_content import read_parquet, reading_session
 from placelake.operators.survey import FORM_CELLS
 
 SCHEMAS = {
@@ -49,12 +51,13 @@ class Inputs:
     holidays = _table("holidays", "The rows of the calendar database.")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return read_parquet(self.spark, StructType.fromDDL(SCHEMAS[name]), f"{self.folder}/{name}.parquet")
 
 
 def read_stream(spark: SparkSession, name: str, path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear under ``path``, as a stream with the schema of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+    schema = StructType.fromDDL(SCHEMAS[name])
+    reader = reading_session(spark, schema).readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(path)

@@ -1,65 +1,114 @@
-"""Jobs on the streams of map files, map elements and survey responses."""
+"""Jobs on the streams of map elements and survey responses."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placelake.lake import Lake, catalog
+from placelake.jobs.areas import publish_area_weather, republish_areas
+from placelake.lake import Lake, Table, catalog, folds
 from placelake.lake.scratch import materialize
+from placelake.operators.joins import join_lookup
 from placelake.operators.places import PLACE, score_places, top_places, valid_places
 from placelake.operators.survey import answers
+from placelake.operators.weather import newest_run, parse_weather
 from placelake.session import run_together
-from placelake.sources.map_files import load_locations
-from placelake.sources.snapshots import PLACES, best_snapshots, select_snapshot
+from placelake.settings import DEFAULT_SETTINGS, Settings
+from placelake.streaming.runs import REFRESH_INTERVAL
 from placelake.streaming.sinks import merge_stream
-from placelake.vocabulary import ARCHETYPES
+from placelake.vocabulary import ARCHETYPES, AREA
 
 
-def start_location_ingest(landed_files: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Replace a path's silver locations whenever a usable snapshot outranks the one loaded for it.
+def start_top_places(elements: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+    """Keep the exact score of every place in state, and replace the published top places after each batch.
 
-    The loaded snapshots have a table of their own, because one that gave no rows still outranks others. It is
-    written last, so a batch that stopped halfway is still seen as new when it is replayed.
+    Scores only rise, so a place that a batch did not touch cannot enter the list. The new list is found among the
+    job's own last one and the batch's best, and the work per batch does not grow with history.
     """
 
-    def ingest(lake: Lake, arrived: DataFrame) -> None:
-        ledger, locations = catalog.LOADED_SNAPSHOTS, catalog.LOCATIONS_BY_PATH
-        current = lake.read(ledger, lake.partitions_for(ledger, arrived))
-        offered = arrived.join(current, ["path", "file_id"], "left_anti")
-        best = best_snapshots(offered.unionByName(current, allowMissingColumns=True))
-        winners = materialize(best.where("content IS NOT NULL"))
-        loaded, paths = load_locations(winners), winners.select("path")
-        run_together(
+    def republish(lake: Lake, best_rescored: DataFrame) -> None:
+        lake.write(catalog.STREAMED_TOP_PLACES, _best_of(lake.read(catalog.STREAMED_TOP_PLACES), best_rescored))
+        lake.write(catalog.GOLD_LOCATIONS, lake.read(catalog.STREAMED_TOP_PLACES))
+
+    return merge_stream(score_places(valid_places(elements)), lake, "top_places", republish, interval, top_places)
+
+
+def start_archetype_counts(responses: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+    """Keep each area's number of answers for all archetypes, and whether each still needs the fallback."""
+
+    def store(lake: Lake, recounted: DataFrame) -> None:
+        lake.upsert(catalog.AREA_FEATURES, _by_archetype(recounted), AREA)
+
+    return merge_stream(_answer_counts(_answered(responses)), lake, "archetype_counts", store, interval)
+
+
+def start_area_refresh(
+    elements: DataFrame,
+    responses: DataFrame,
+    runs: DataFrame,
+    lake: Lake,
+    interval: str | None = REFRESH_INTERVAL,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> StreamingQuery:
+    """Keep each area's scores, answer counts and weather, and republish the areas that a batch of any of them touches.
+
+    Counts are appended, and only the places that a batch names are ranked against an area's list. Rules and holidays
+    are read from the lake. This job includes those for the answer counts and the latest weather.
+    """
+    kinds = {
+        "place": valid_places(elements).select(*AREA, *PLACE),
+        "response": _answered(responses),
+        "run": runs,
+    }
+
+    def refresh(lake: Lake, arrived: DataFrame) -> None:
+        new = {kind: arrived.where(F.col("kind") == kind).select(rows.columns) for kind, rows in kinds.items()}
+        touched, *_ = run_together(
             lake.spark,
-            lambda: lake.upsert(locations, loaded.rows, ["path"], replacing=paths),
-            lambda: lake.upsert(catalog.quarantine_of(locations), loaded.rejected, ["path"], replacing=paths),
+            lambda: materialize(arrived.select(*AREA).distinct()),
+            lambda: _add_places(lake, new["place"]),
+            lambda: lake.append(catalog.AREA_FEATURES, _by_archetype(_answer_counts(new["response"]))),
+            lambda: publish_area_weather(lake, parse_weather(newest_run(new["run"], AREA))),
         )
-        lake.upsert(ledger, winners, ["path"])
+        contexts = lake.read(catalog.AREA_WEATHER).join(touched, AREA, "left_semi")
+        features = lake.read(catalog.AREA_FEATURES).where("NOT needs_fallback")
+        rules, holidays = lake.read(catalog.GOLD_RULES), lake.read(catalog.GOLD_HOLIDAYS)
+        places = _of_areas(lake, catalog.AREA_TOP_PLACES, touched)
+        republish_areas(lake, contexts, places, features, rules, holidays, settings)
 
-    maps = landed_files.where(F.col("source") == PLACES)
-    return merge_stream(maps, lake, "location_ingest", ingest, interval, select_snapshot)
+    labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    everything = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), labelled)
+    return merge_stream(everything, lake, "area_refresh", refresh, interval)
 
 
-def start_top_places(elements: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep the exact score of every place in state, and republish the top places after each batch.
+def _add_places(lake: Lake, locations: DataFrame) -> None:
+    scores, lists, place = catalog.AREA_SCORES, catalog.AREA_TOP_PLACES, [*AREA, *PLACE]
+    added = materialize(score_places(locations, AREA))
+    if buckets := lake.partitions_for(scores, added):
+        lake.append(scores, added)
+        counts = join_lookup(lake.read(scores, buckets, folded=False), added.select(place), place, "left_semi")
+        areas = materialize(added.select(*AREA).distinct())
+        best = _best_of(_of_areas(lake, lists, areas), folds.total_area_scores(counts), *AREA)
+        lake.upsert(lists, best, AREA, replacing=areas)
 
-    Scores only rise, so a place that a batch did not touch cannot enter the list. The new list is found among
-    the old one and the batch's best, and the work per batch does not grow with history.
-    """
 
-    def republish(lake: Lake, best_rescored: DataFrame) -> None:
-        contenders = lake.read(catalog.GOLD_LOCATIONS).unionByName(best_rescored)
-        lake.write(catalog.GOLD_LOCATIONS, top_places(contenders.groupBy(*PLACE).agg(F.max("score").alias("score"))))
+def _of_areas(lake: Lake, table: Table, areas: DataFrame) -> DataFrame:
+    return lake.read(table, lake.partitions_for(table, areas)).join(areas, AREA, "left_semi")
 
-    return merge_stream(score_places(valid_places(elements)), lake, "top_places", republish, interval, top_places)
 
+def _best_of(listed: DataFrame, rescored: DataFrame, *by: str) -> DataFrame:
+    contenders = listed.unionByName(rescored, allowMissingColumns=True)
+    return top_places(contenders.groupBy(*by, *PLACE).agg(F.max("score").alias("score")), by)
 
-def start_archetype_counts(responses: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep each area's number of answers for all archetypes, and whether each still needs the fallback."""
-    counts = responses.groupBy("area_id").agg(*(F.count_if(answers(name)).alias(name) for name in ARCHETYPES))
 
-    def store(lake: Lake, recounted: DataFrame) -> None:
-        rows = recounted.unpivot("area_id", ARCHETYPES, "archetype", "jumlah")
-        lake.upsert(catalog.AREA_FEATURES, rows.selectExpr("*", "jumlah = 0 AS needs_fallback"), ["area_id"])
+def _answered(responses: DataFrame) -> DataFrame:
+    return responses.select(*AREA, *(answers(name).alias(name) for name in ARCHETYPES))
+
+
+def _answer_counts(answered: DataFrame) -> DataFrame:
+    return answered.groupBy(*AREA).agg(*(F.count_if(name).alias(name) for name in ARCHETYPES))
+
 
-    return merge_stream(counts, lake, "archetype_counts", store, interval)
+def _by_archetype(counts: DataFrame) -> DataFrame:
+    return counts.unpivot(AREA, ARCHETYPES, "archetype", "jumlah").selectExpr("*", "jumlah = 0 AS needs_fallback")

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placelake.functions.clock import hour_start, minutes, seconds_between
-from placelake.lake import Lake, catalog
+from placelake.functions.clock import hour_start, minutes, period_number, seconds_between
+from placelake.lake import Lake, catalog, folds
 from placelake.lake.scratch import materialize
-from placelake.operators.sequences import join_as_of, merge_spans
+from placelake.operators.joins import join_lookup
+from placelake.operators.sequences import join_as_of
 from placelake.operators.serving import pick_places, wanted
-from placelake.session import run_together
 from placelake.streaming.sinks import merge_stream
 from placelake.vocabulary import DEFAULT_SEED
 
 LATE_AFTER_MINUTES = 30
-VISIT_GAP_MINUTES = 30
 FRESH_FOR_MINUTES = 60
 
 
@@ -32,12 +31,11 @@ def for_new_requests(
     seen = catalog.seen_requests(job)
 
     def deduplicate(lake: Lake, arrived: DataFrame) -> None:
-        days = lake.partitions_for(seen, arrived)
-        earlier = lake.read(seen, days)
+        earlier = lake.read(seen, lake.partitions_for(seen, arrived))
         new = materialize(arrived.join(earlier, "request_id", "left_anti"))
         if not new.isEmpty():
             handle(lake, new)
-            lake.rewrite(seen, earlier.union(new.select(seen.columns)), days)
+            lake.append(seen, new)
 
     return merge_stream(requests, lake, job, deduplicate, interval, _distinct)
 
@@ -55,7 +53,7 @@ def start_serve_picks(
 
 
 def start_hourly_demand(requests: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Count requests per area, UTC hour and wanted archetype. A batch rewrites only the dates that it touches."""
+    """Count requests per area, UTC hour and wanted archetype. A batch appends only its own counts."""
     is_late = F.col("received_at") - F.col("ts") > minutes(LATE_AFTER_MINUTES)
     as_count = {
         "hour_start": hour_start("ts"),
@@ -64,13 +62,8 @@ def start_hourly_demand(requests: DataFrame, lake: Lake, interval: str | None =
         "n_late": is_late.cast("int"),
     }
 
-    def totals(counts: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("n_requests", "n_late"))
-        return counts.groupBy("area_id", "hour_start", "wanted").agg(*sums)
-
     def add(lake: Lake, new: DataFrame) -> None:
-        added = new.withColumns(as_count).select(catalog.HOURLY_DEMAND.columns)
-        lake.merge(catalog.HOURLY_DEMAND, added, lambda stored: totals(stored.union(added)))
+        lake.append(catalog.HOURLY_DEMAND, folds.total_demand(new.withColumns(as_count)))
 
     return for_new_requests(requests.drop("session_id"), lake, "hourly_demand", add, interval)
 
@@ -78,18 +71,15 @@ def start_hourly_demand(requests: DataFrame, lake: Lake, interval: str | None =
 def start_visits(requests: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Group each session's requests into visits. A late request may extend a stored visit or merge two.
 
-    Visits are stored by the date of their end, and a batch only reopens the dates that its earliest request
-    can reach.
+    A batch appends only the parts of visits that its own requests form. They are joined up when the table is read or
+    compacted, so a request costs one row however late it is.
     """
 
     def extend(lake: Lake, new: DataFrame) -> None:
-        earliest = new.agg(F.to_date(F.min("ts") - minutes(VISIT_GAP_MINUTES)).cast("string")).first()[0]
-        reopened = {day for day in lake.partitions(catalog.VISITS) if day >= earliest}
         spans = new.selectExpr(
             "session_id", "ts AS start_ts", "ts AS end_ts", "1L AS n_requests", "bigint(has_choice) AS n_choices"
-        ).unionByName(lake.read(catalog.VISITS, reopened))
-        visits = merge_spans(spans, ["session_id"], VISIT_GAP_MINUTES, {"n_requests": "sum", "n_choices": "sum"})
-        lake.rewrite(catalog.VISITS, visits, reopened)
+        )
+        lake.append(catalog.VISITS, folds.whole_visits(spans))
 
     in_sessions = requests.where("session_id IS NOT NULL").selectExpr(
         "request_id", "session_id", "ts", "archetype IS NOT NULL AS has_choice"
@@ -105,6 +95,7 @@ def match_recent_runs(requests: DataFrame, runs: DataFrame) -> DataFrame:
     return recent.select(
         *requests.columns,
         "state.context_id",
+        F.col("state.ts").alias("run_ts"),
         seconds_between("state.ts", "ts").alias("age_seconds"),
         F.isnull("state").alias("is_stale"),
     )
@@ -115,24 +106,26 @@ def start_request_freshness(
 ) -> StreamingQuery:
     """Match the two streams, so that requests served without a recent refresh are flagged.
 
-    A stream-stream join would need a watermark and could not take a verdict back. Instead both sides are
-    stored by date, and a batch matches again only the dates that its requests and runs bear on.
+    A stream-stream join would need a watermark and could not take a verdict back. Instead both sides are stored by
+    date. A batch matches its own requests and those that closely follow one of its runs in the same area, and
+    appends only the verdicts that are new.
     """
     matches, run_log, request_columns = catalog.REQUEST_FRESHNESS, catalog.RUN_LOG, ["request_id", "area_id", "ts"]
     both = requests.select(request_columns).unionByName(runs.select(run_log.columns), allowMissingColumns=True)
-    bears_until = f"if(request_id IS NULL, ts + INTERVAL {FRESH_FOR_MINUTES} MINUTES, ts)"
+    period, reach = period_number("ts", FRESH_FOR_MINUTES), minutes(FRESH_FOR_MINUTES)
 
     def rematch(lake: Lake, arrived: DataFrame) -> None:
-        touched = arrived.selectExpr(f"explode(array(ts, {bears_until})) AS ts")
-        days, eves, _ = run_together(
-            lake.spark,
-            lambda: lake.partitions_for(matches, touched),
-            lambda: lake.partitions_for(run_log, touched.selectExpr("ts - INTERVAL 1 DAY AS ts")),
-            lambda: lake.upsert(run_log, arrived.where("request_id IS NULL"), ["context_id"]),
-        )
-        new = arrived.where("request_id IS NOT NULL").select(request_columns)
-        affected = lake.read(matches, days).select(request_columns).union(new).distinct()
-        lake.rewrite(matches, match_recent_runs(affected, lake.read(run_log, days | eves)), days)
+        around = F.explode(F.array(F.col("ts") - reach, "ts", F.col("ts") + reach)).alias("ts")
+        days = lake.partitions_for(matches, arrived.select(around))
+        new_runs = arrived.where("request_id IS NULL")
+        lake.append(run_log, new_runs.join(lake.read(run_log, days), "context_id", "left_anti"))
+        verdicts, nearby = lake.read(matches, days, folded=False), ["area_id", "period"]
+        followed = new_runs.select("area_id", F.explode(F.array(period, period + 1)).alias("period")).distinct()
+        reopened = join_lookup(verdicts.withColumn("period", period), followed, nearby, "left_semi")
+        affected = reopened.select(request_columns).union(arrived.select(request_columns).dropna()).distinct()
+        rematched = match_recent_runs(affected, lake.read(run_log, days))
+        verdict = F.struct("request_id", "context_id").alias("verdict")
+        lake.append(matches, rematched.select("*", verdict).join(verdicts.select(verdict), "verdict", "left_anti"))
 
     return merge_stream(both, lake, "request_freshness", rematch, interval, _distinct)
 

@@ -1,37 +1,43 @@
 """Jobs on the stream of refresh runs."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placelake.jobs.gold import publish_recommendations
+from placelake.jobs import gold
+from placelake.jobs.areas import publish_area_weather
 from placelake.lake import Lake, catalog
 from placelake.operators.time_rules import allowed_categories
-from placelake.operators.weather import RUN_ORDER, newest_run, parse_weather
-from placelake.streaming.sinks import append_stream, merge_stream
+from placelake.operators.weather import newest_run, parse_weather
+from placelake.settings import DEFAULT_SETTINGS, Settings
+from placelake.streaming.sinks import append_stream, for_each_batch, merge_stream
 from placelake.vocabulary import DEFAULT_SEED
 
 REFRESH_INTERVAL = "30 minutes"
 
 
 def start_refresh(
-    runs: DataFrame, lake: Lake, interval: str | None = REFRESH_INTERVAL, seed: int = DEFAULT_SEED
+    runs: DataFrame,
+    lake: Lake,
+    interval: str | None = REFRESH_INTERVAL,
+    seed: int = DEFAULT_SEED,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
     """Republish recommendations and weather whenever a run newer than the published one arrives.
 
-    Places, survey counts, rules and holidays are read from the lake each time, so a batch job can update them
-    while this runs. The weather is written last and marks a run as published.
+    Places, survey counts, rules and holidays are read from the lake each time, so other jobs can update them while
+    this runs. Without a valid place nothing is published, and the run still counts as new if it comes again.
     """
-    inputs = (catalog.GOLD_LOCATIONS, catalog.GOLD_FEATURES, catalog.GOLD_RULES, catalog.GOLD_HOLIDAYS)
 
-    def refresh(lake: Lake, context: DataFrame) -> None:
-        run = F.struct(*RUN_ORDER)
-        published = lake.read(catalog.CONTEXT_WEATHER).select(run).scalar()
-        if context.where(run <= published).isEmpty():
-            publish_recommendations(lake, context, *map(lake.read, inputs), seed)
-            lake.write(catalog.CONTEXT_WEATHER, context)
+    def refresh(lake: Lake, batch: DataFrame) -> None:
+        newest = parse_weather(newest_run(batch)).select(catalog.CONTEXT_WEATHER.columns).toArrow()
+        for run in newest.to_pylist():
+            if gold.is_newer_than_published(lake, run["ts"], run["context_id"]):
+                gold.publish_run(lake, run["ts"], run["context_id"], run["main"], seed, settings)
+            # Also true when a batch that stopped between the two writes is replayed.
+            if lake.already_has(catalog.RECOMMENDATIONS):
+                lake.write(catalog.CONTEXT_WEATHER, lake.spark.createDataFrame(newest, catalog.CONTEXT_WEATHER.struct))
 
-    return merge_stream(runs, lake, "refresh", refresh, interval, lambda batch: parse_weather(newest_run(batch)))
+    return for_each_batch(runs, lake, "refresh", refresh, interval)
 
 
 def start_allowed_categories(
@@ -40,6 +46,7 @@ def start_allowed_categories(
     interval: str | None = None,
     rules: DataFrame | None = None,
     holidays: DataFrame | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
     """Append the categories allowed at each run's own instant. The job keeps no state.
 
@@ -47,7 +54,8 @@ def start_allowed_categories(
     """
     rules = lake.read(catalog.GOLD_RULES) if rules is None else rules
     holidays = lake.read(catalog.GOLD_HOLIDAYS) if holidays is None else holidays
-    return append_stream(allowed_categories(runs, rules, holidays), lake, catalog.ALLOWED_CATEGORIES, interval)
+    allowed = allowed_categories(runs, rules, holidays, settings.zone, settings.labels)
+    return append_stream(allowed, lake, catalog.ALLOWED_CATEGORIES, interval)
 
 
 def start_latest_weather(runs: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -56,7 +64,4 @@ def start_latest_weather(runs: DataFrame, lake: Lake, interval: str | None = Non
     def newest_readings(batch: DataFrame) -> DataFrame:
         return parse_weather(newest_run(batch, ["area_id"]))
 
-    def keep_newest(lake: Lake, readings: DataFrame) -> None:
-        lake.merge(catalog.AREA_WEATHER, readings, lambda stored: newest_run(stored.unionByName(readings), ["area_id"]))
-
-    return merge_stream(runs, lake, "latest_weather", keep_newest, interval, newest_readings)
+    return merge_stream(runs, lake, "latest_weather", publish_area_weather, interval, newest_readings)

@@ -1,15 +1,20 @@
-"""The two ways in which a stream writes to the lake."""
+"""The ways in which a stream writes to the lake."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placelake.lake import Lake, Table
+from placelake.lake.folders import Folder
 from placelake.lake.scratch import scratch_folder, scratch_scope, store_in
+from placelake.lake.store import SPARED_WRITES
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
+Handler = Callable[[Lake, DataFrame], None]
+
 
 def append_stream(rows: DataFrame, lake: Lake, table: Table, interval: str | None) -> StreamingQuery:
     """Append ``rows`` to ``table`` exactly once, through Spark's file sink."""
@@ -23,33 +28,46 @@ def read_appended(lake: Lake, table: Table) -> DataFrame:
     return lake.spark.read.schema(table.schema).parquet(folder.uri) if folder.exists() else lake.empty(table)
 
 
+def for_each_batch(changes: DataFrame, lake: Lake, job: str, handle: Handler, interval: str | None) -> StreamingQuery:
+    """Call ``handle`` with the rows that each batch added or updated.
+
+    The lake that it gets takes one write per table and batch, so a batch that is replayed after a failure is not
+    applied twice. The job's own superseded writes are expired as it goes.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(lake.once(f"{job}-{batch_id}"), batch)
+        lake.expire(SPARED_WRITES)
+
+    return _start(changes.writeStream.outputMode("update").foreachBatch(apply), lake, job, interval)
+
+
 def merge_stream(
     changes: DataFrame,
     lake: Lake,
     job: str,
-    merge: Callable[[Lake, DataFrame], None],
+    merge: Handler,
     interval: str | None,
     condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Call ``merge`` with the rows that each batch added or updated, or with what ``condense`` makes of them.
+    """``for_each_batch`` that has rows, or with what ``condense`` makes of them.
 
-    Those rows are stored first, so the batch and its state are computed once however often ``merge`` reads
-    them. The lake that ``merge`` gets takes one write per table and batch, so a batch that is replayed after a
-    failure is not applied twice.
+    Those rows are stored first, so the batch and its state are computed once however often ``merge`` reads them.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            rows = store_in(scratch_folder(lake.spark, "batch"), condense(batch))
-            if not rows.isEmpty():
-                merge(lake.once(f"{job}-{batch_id}"), rows)
+    def store_and_merge(lake: Lake, batch: DataFrame) -> None:
+        rows = store_in(scratch_folder(lake.spark, "batch"), condense(batch))
+        if not rows.isEmpty():
+            merge(lake, rows)
 
-    return _start(changes.writeStream.outputMode("update").foreachBatch(apply), lake, job, interval)
+    return for_each_batch(changes, lake, job, store_and_merge, interval)
 
 
 def _start(writer: DataStreamWriter, lake: Lake, job: str, interval: str | None) -> StreamingQuery:
     """State grows with the data, so it is kept in RocksDB, one store per core, unless the session says otherwise."""
-    spark = lake.spark
+    spark, owners = lake.spark, Folder(lake.spark, lake.root) / "streams" / job
+    _refuse_another_checkpoint(owners, Folder(spark, lake.checkpoint_location(job)))
     defaults = {
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
@@ -60,7 +78,19 @@ def _start(writer: DataStreamWriter, lake: Lake, job: str, interval: str | None)
     try:
         for key in unset:
             spark.conf.set(key, defaults[key])
-        return writer.option("checkpointLocation", lake.checkpoint_location(job)).start()
+        query = writer.option("checkpointLocation", lake.checkpoint_location(job)).start()
     finally:
         for key in unset:
             spark.conf.unset(key)
+    (owners / query.id).create()
+    return query
+
+
+def _refuse_another_checkpoint(owners: Folder, checkpoint: Folder) -> None:
+    """A new checkpoint numbers its batches from 0 again, and the tables would take them for replays and drop them."""
+    known, query_id = owners.names(), json.loads(checkpoint.read_text("metadata") or "{}").get("id")
+    if known and query_id not in known:
+        raise RuntimeError(
+            f"the lake holds batches of the stream {known[0]}, but {checkpoint.uri} is not its checkpoint; "
+            "restore that, or replay the input into a new lake"
+        )

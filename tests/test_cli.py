@@ -5,7 +5,7 @@ from placelake.lake import catalog
 from placelake.plans.definitions import all_queries
 from placelake.streaming.sinks import read_appended
 from tests import town
-from tests.helpers import at, map_file, request, rows_of, run, table
+from tests.helpers import at, element, map_file, request, rows_of, run, table, write_tables
 
 
 def test_from_plain_files_to_served_picks(spark, lake, tmp_path, capsys):
@@ -63,3 +63,22 @@ def test_a_refresh_needs_inputs(lake, capsys):
     with pytest.raises(SystemExit):
         main(["refresh", "--lake", lake.root])
     assert "--places and --rules" in capsys.readouterr().err
+
+
+def test_areas_are_published_under_own_settings_and_served(spark, lake, tmp_path):
+    tables = {
+        "map_elements": [element("Bank", "bank"), element("Gym", "gym")],
+        "survey_responses": [{"response_id": 1, "area_id": 1, "sporty_fisik_cowo": "kuat"}],
+        "run_contexts": [run(1, at())],
+        "time_rules": [(1, "Senin", 0, 1, None, None, None, "Uang")],
+        "pick_requests": [request(1, at())],
+    }
+    folder = write_tables(spark, tmp_path / "tables", tables)
+    (tmp_path / "labels").write_text("label,kategori\nuang,bank\nuang,gym\n")
+    (tmp_path / "affinities").write_text("archetype,kategori\nSporty,bank\n")
+    lookups = [f"--{name}={tmp_path / name}" for name in ("labels", "affinities")]
+    main(["areas", "--lake", lake.root, "--tables", folder, "--zone", "UTC", *lookups])
+    main(["expire", "--lake", lake.root])
+    asked = f"--requests={folder}/pick_requests.parquet"
+    main(["serve", "--by-area", "--lake", lake.root, asked, "--output", f"{tmp_path}/picks"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/picks"), "archetype", "nama_tempat") == [("Sporty", "Bank")]

@@ -37,6 +37,21 @@ def test_an_unreadable_table_is_an_error(spark, lake):
         lake.read(PLAIN).count()
 
 
+def test_a_committed_revision_that_lost_its_files_is_an_error(spark, lake):
+    revision = Path(lake.folder(PLAIN).uri, "revision=00000001")
+    revision.mkdir(parents=True)
+    (revision / "_SUCCESS").touch()
+    with pytest.raises(OSError, match="no files"):
+        lake.read(PLAIN)
+
+
+@pytest.mark.parametrize("partition_by", [None, "key"])
+def test_data_outside_the_revisions_is_an_error(spark, lake, partition_by):
+    pairs(spark, (1, "a")).write.parquet(lake.folder(PLAIN).uri, partitionBy=partition_by)
+    with pytest.raises(OSError, match="outside its revisions"):
+        lake.read(PLAIN)
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, lake):
     lake.write(PLAIN, pairs(spark, (1, "old")))
     opened = lake.read(PLAIN)

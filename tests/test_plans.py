@@ -1,13 +1,20 @@
 """The physical plans have the shapes that large inputs need."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from placelake.lake import catalog
+from placelake.lake.raw_content import FILES_PER_BATCH
+from placelake.lake.scratch import cached
 from placelake.operators.recommend import recommend
 from placelake.operators.serving import pick_places
 from placelake.plans.definitions import all_queries
 from placelake.plans.shared import reproducible_week
+from placelake.sources.snapshots import choose_snapshots, select_snapshot
+from placelake.sources.survey_files import load_survey
 from placelake.sources.tables import Inputs
 from tests.helpers import NO_BROADCAST, plan_of, published, settings
 
@@ -61,3 +68,28 @@ def test_scans_read_only_what_is_needed(spark, data_dir, name, read):
 def test_a_filter_on_a_reading_does_not_parse_the_response_again(spark, data_dir):
     steps = plan_of(QUERIES["approx_temperature_quantiles"](spark, data_dir)).splitlines()
     assert sum("from_json" in step for step in steps) == 1
+
+
+def test_raw_bytes_are_not_shuffled_to_choose_among_them(spark, data_dir):
+    landed = Inputs(spark, data_dir).landed_files
+    assert "content#" not in plan_of(choose_snapshots(landed)).rpartition("HashAggregate")[0]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert "Exchange" not in steps_above(plan_of(select_snapshot(landed)), "landed_files")
+
+
+def test_raw_files_are_written_in_small_groups_and_read_in_small_batches(spark, lake, data_dir):
+    batch_size = "spark.sql.parquet.columnarReaderBatchSize"
+    files = spark.range(40, numPartitions=1).selectExpr("id AS file_id", "binary(repeat(id, 500000)) AS content")
+    with settings(spark, {"spark.sql.parquet.compression.codec": "none"}):
+        lake.write(catalog.RAW_FILES, files.unionByName(lake.empty(catalog.RAW_FILES), allowMissingColumns=True))
+    assert sum(pq.read_metadata(path).num_row_groups for path in Path(lake.root).rglob("*.parquet")) >= 3
+    for rows in (lake.read(catalog.RAW_FILES), Inputs(spark, data_dir).landed_files):
+        scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().last()
+        assert scan.relation().sparkSession().conf().get(batch_size) == str(FILES_PER_BATCH)
+        assert rows.sparkSession is spark and spark.conf.get(batch_size) == "4096"
+
+
+def test_survey_records_are_split_into_fields_once(spark, data_dir):
+    loaded = load_survey(Inputs(spark, data_dir).landed_files)
+    with cached(loaded.parsed):
+        assert "regexp" not in plan_of(loaded.rows).partition("InMemoryTableScan")[0]

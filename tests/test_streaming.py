@@ -3,15 +3,19 @@
 import pytest
 
 from placelake.jobs import gold
-from placelake.lake import catalog
+from placelake.jobs.dashboard import serve_area_requests
+from placelake.jobs.refresh import publish_config, refresh_gold, refresh_lake
+from placelake.lake import Lake, catalog
 from placelake.lake.scratch import scratch_scope
 from placelake.operators.places import valid_places
+from placelake.plans.ingestion.queries import lake_refresh
 from placelake.plans.recommendations.queries import gold_recommendations
-from placelake.plans.streams.queries import stream_refresh
+from placelake.plans.streams.queries import stream_lake_refresh, stream_refresh
 from placelake.sources.tables import Inputs, read_stream
-from placelake.streaming import ingest, requests, runs
+from placelake.streaming import files, ingest, requests, runs
 from placelake.streaming.replay import replay
-from placelake.vocabulary import FAIR_BORDER, RAIN_BORDER
+from placelake.vocabulary import DEFAULT_SEED, FAIR_BORDER, FALLBACK, PERSONALIZED, RAIN_BORDER
+from tests import town
 from tests.helpers import at, defined_by_sql, element, failing_writes, map_file, published, request, rows_of, run, table
 
 
@@ -55,7 +59,8 @@ def test_streamed_refresh_ends_at_the_newest_run(spark, any_dir):
     *_, (_, context_id, ts, main) = rows_of(
         defined_by_sql(any_dir, "context_weather"), "is_current", "context_id", "ts", "main"
     )
-    expected = rows_of(gold_recommendations(spark, any_dir, as_of=ts, weather=main))
+    seed = gold.run_seed(DEFAULT_SEED, ts, context_id)
+    expected = rows_of(gold_recommendations(spark, any_dir, as_of=ts, weather=main, seed=seed))
     assert rows_of(stream_refresh(spark, any_dir)) == [(context_id, ts, *row) for row in expected]
 
 
@@ -95,7 +100,7 @@ def test_a_better_snapshot_replaces_its_path_even_with_nothing(lake, feed, monke
         rejected = rows_of(lake.read(catalog.quarantine_of(catalog.LOCATIONS_BY_PATH)), "file_id")
         return rows_of(lake.read(catalog.LOCATIONS_BY_PATH), "path", "nama_tempat"), rejected
 
-    job, cut_off = ingest.start_location_ingest, map_file("x")[:-1]
+    job, cut_off = files.start_location_ingest, map_file("x")[:-1]
     feed(
         job,
         landed_files=[snapshot(1, "a", "leftover", map_file("a1", "a2")), snapshot(2, "b", "bundled", map_file("b"))],
@@ -169,3 +174,95 @@ def test_a_late_run_takes_a_verdict_back(lake, feed):
     assert verdicts() == [(1, 9, 3600, False), (2, None, None, True)]
     feed(job, pick_requests=[request(1, at(50)), request(3, at(0.01))], run_contexts=[])
     assert verdicts() == [(1, 9, 3600, False), (2, None, None, True), (3, 9, 600, False)]
+
+
+def test_a_late_request_or_run_writes_one_row_and_leaves_the_rest_alone(lake, feed):
+    tables = catalog.VISITS, catalog.HOURLY_DEMAND, catalog.seen_requests("visits"), catalog.REQUEST_FRESHNESS
+
+    def stored_after(arrived, late_runs):
+        feed(requests.start_visits, pick_requests=arrived)
+        feed(requests.start_hourly_demand, pick_requests=[])
+        feed(requests.start_request_freshness, pick_requests=[], run_contexts=late_runs)
+        return [lake.read_stored(stored).count() for stored in tables]
+
+    assert stored_after([request(i, at(90 * i), session_id=i % 7) for i in range(60)], []) == [60] * 4
+    assert stored_after([request(99, at(1), session_id=0)], [run(1, at(80))]) == [61, 61, 61, 62]
+    assert lake.read(catalog.VISITS).count() == 60
+
+
+@pytest.mark.parametrize("job", [runs.start_latest_weather, runs.start_allowed_categories])
+def test_a_new_checkpoint_on_used_tables_is_refused(feed, tmp_path, monkeypatch, job):
+    feed(job, run_contexts=[run(1, at())])
+    monkeypatch.setattr(Lake, "checkpoint_location", lambda lake, name: f"{tmp_path}/reset")
+    with pytest.raises(RuntimeError, match="not its checkpoint"):
+        feed(job, run_contexts=[run(2, at(30))])
+
+
+def test_the_streamed_top_places_replace_those_of_a_batch(spark, lake, feed):
+    gold.publish_locations(lake, valid_places(table(spark, "map_elements", [element("Kopi"), element("Gone")] * 5)))
+    feed(ingest.start_top_places, map_elements=[element("Kopi")] * 2)
+    assert rows_of(lake.read(catalog.GOLD_LOCATIONS), "nama_tempat", "score") == [("Kopi", 2)]
+
+
+def test_a_refused_run_counts_when_it_comes_again_and_each_run_rotates_the_ties(spark, lake, feed):
+    def shown_after(*arrived):
+        feed(runs.start_refresh, run_contexts=arrived)
+        return rows_of(lake.read(catalog.RECOMMENDATIONS), "archetype", "rank_urutan", "nama_tempat")
+
+    assert shown_after(run(1, at())) == [] and not lake.exists(catalog.CONTEXT_WEATHER)
+    gold.publish_locations(lake, valid_places(table(spark, "map_elements", [element(f"Kopi {i}") for i in range(20)])))
+    first, second = shown_after(run(1, at())), shown_after(run(2, at(30)))
+    assert len(first) == len(second) == 80 and first != second
+
+
+def test_batch_and_stream_agree_after_an_empty_survey(spark, lake, feed):
+    later = run(2, at(630), "Rain")
+    refresh_lake(town.raw_inputs(spark), lake)
+    refresh_lake(town.raw_inputs(spark, survey=b""), lake)
+    feed(runs.start_refresh, run_contexts=[later])
+    streamed = rows_of(lake.read(catalog.RECOMMENDATIONS))
+    assert refresh_gold(table(spark, "run_contexts", [later]), lake) == 40
+    assert rows_of(lake.read(catalog.RECOMMENDATIONS)) == streamed
+
+
+def test_new_files_change_the_recommendations_without_a_new_run(spark, lake, feed, monkeypatch):
+    def snapshot(file_id, source, content):
+        return file_id, source, "same path", "bundled", at(file_id), None, content
+
+    def sporty_after(landed, arrived=()):
+        feed(files.start_lake_refresh, landed_files=landed, run_contexts=arrived)
+        best = lake.read(catalog.RECOMMENDATIONS).where("archetype = 'Sporty' AND rank_urutan = 1")
+        return rows_of(best, "context_id", "nama_tempat", "metode")
+
+    publish_config(lake, town.raw_inputs(spark).bundled_files)
+    assert sporty_after([snapshot(1, "places", town.MAP), snapshot(2, "survey", town.SURVEY)]) == []
+    assert sporty_after([], [town.RAINY_MONDAY_EVENING]) == [(1, "Taman B", PERSONALIZED)]
+    with failing_writes(monkeypatch, catalog.RECOMMENDATIONS):
+        sporty_after([snapshot(3, "survey", b"sporty_fisik_cowo\nno other column")], [run(9, at())])
+    assert sporty_after([snapshot(4, "places", b"{}")]) == [(1, "Kopi A", FALLBACK)]
+    assert rows_of(lake.read(catalog.RAW_FILES), "file_id") == [(3,), (4,)]
+    assert rows_of(lake.read(catalog.quarantine_of(catalog.SURVEY_BY_PATH)), "reason") == [("missing_column",)]
+
+
+def test_the_streamed_lake_ends_as_one_whole_refresh_does(spark, any_dir):
+    streamed = stream_lake_refresh(spark, any_dir)
+    assert rows_of(streamed.drop("context_id", "jumlah")) == rows_of(lake_refresh(spark, any_dir))
+    assert all((jumlah == 0) == (metode == FALLBACK) for jumlah, metode in rows_of(streamed, "jumlah", "metode"))
+
+
+def test_an_arrival_changes_the_picks_of_its_own_area_only(spark, lake, feed, monkeypatch):
+    asked = table(spark, "pick_requests", [request(area, at(), area_id=area) for area in (1, 2)])
+
+    def served_after(elements=(), responses=(), arrived=()):
+        feed(ingest.start_area_refresh, map_elements=elements, survey_responses=responses, run_contexts=arrived)
+        return rows_of(serve_area_requests(asked, lake), "area_id", "archetype", "nama_tempat")
+
+    other = 2, "Sporty", "Warung"
+    both_runs = [run(area, at(), area_id=area) for area in (1, 2)]
+    assert served_after([element("Warung", area_id=2)], arrived=both_runs) == [other]
+    with failing_writes(monkeypatch, catalog.AREA_TOP_PLACES):
+        served_after([element("Kopi")])
+    assert served_after() == [(1, "Sporty", "Kopi"), other]
+    first_answer = {"response_id": 1, "area_id": 1, "sporty_fisik_cowo": "kuat"}
+    assert served_after([element("Kopi")], [first_answer]) == [(1, "Active", "Kopi"), other]
+    assert set(rows_of(lake.read(catalog.AREA_RECOMMENDATIONS), "area_id", "score")) == {(1, 2), (2, 1)}
