@@ -2,10 +2,11 @@
 
 1. Documents with the same words become one node, whatever their number.
 2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Each candidate gets one home block of bounded size, beside the other members of its largest bucket. Two blocks
-   with a common bucket form a tile, and a text travels once to each of its tiles, however many bands agree. Every
-   candidate pair thus lies in exactly one tile, and a crowded bucket is spread over many.
-4. A tile compares the full n-gram sets. It returns link counts and a spanning forest, never its pairs.
+3. Each candidate joins the crowd of its largest bucket. In a large crowd, the nodes within half the allowed distance
+   of one pivot form a core. The triangle inequality links them all, so their pairs are never looked at.
+4. Crowds are cut into blocks of bounded size, and two blocks with a common bucket form a tile. A text travels once
+   to each of its tiles, however many bands agree, so every other candidate pair lies in exactly one tile.
+5. A tile compares the full n-gram sets. It returns link counts and a spanning forest, never its pairs.
 """
 
 import math
@@ -26,7 +27,7 @@ from placelake.operators.components import connected_components
 from placelake.operators.joins import join_lookup
 from placelake.operators.ranking import first_row
 
-_NODES_PER_BLOCK = 512
+_NODES_PER_BLOCK = 256
 _COLUMNS_AT_ONCE = 4096
 _KEY = "struct<unnamed: boolean, doc_id: bigint, content: bigint>"
 _SIGNED = f"key {_KEY}, digest binary, n_grams bigint, bands array<bigint>"
@@ -102,10 +103,10 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     nodes = alike.agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     nodes = materialize(nodes.withColumns({"node": F.monotonically_increasing_id(), "lot": F.xxhash64("digest")}))
 
-    visits = nodes.select("node", "key", "copies").join(_blocks_to_meet(nodes, similarity.block_grams), "node")
-    tiles = rows.join(visits, "key").selectExpr("node", "copies", "home", "text", "explode(blocks) AS other")
-    tiles = tiles.withColumns({"low": F.least("home", "other"), "high": F.greatest("home", "other")})
-    verified = materialize(tiles.groupBy("low", "high").applyInArrow(_verifier(similarity), _VERIFIED))
+    members = _bucket_members(nodes)
+    candidates = _crowds(rows, nodes, members, similarity)
+    tiles = _tiles(candidates, members, similarity.block_grams).groupBy("low", "high")
+    verified = materialize(tiles.applyInArrow(_verifier(similarity), _VERIFIED).union(_core_links(candidates)))
 
     components = connected_components(verified.where("node != root").selectExpr("node AS a", "root AS b"))
     links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
@@ -118,21 +119,51 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     return signed, join_lookup(related, keepers, ["component"]).select("digest", "copies", "n_links", "keeper")
 
 
-def _blocks_to_meet(nodes: DataFrame, block_grams: int) -> DataFrame:
-    """Each ``node`` that shares a bucket, with its ``home`` block and all ``blocks`` that have such a bucket."""
-    load = F.greatest("n_grams", F.lit(math.ceil(block_grams / _NODES_PER_BLOCK))).alias("load")
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` and ``band`` that it shares, with that bucket's ``size`` and its ``leader``, the lowest lot."""
     entries = nodes.select("node", "lot", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.count("*").alias("size"), F.min("lot").alias("leader")).where("size > 1")
-    members = materialize(join_lookup(entries.drop("lot"), buckets, ["band"]))
+    return materialize(join_lookup(entries.drop("lot"), buckets, ["band"]))
+
+
+def _crowds(rows: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each candidate with its ``text``, its ``load``, its ``crowd`` and, if it belongs to a core, the ``pivot``."""
+    load = F.greatest("n_grams", F.lit(math.ceil(similarity.block_grams / _NODES_PER_BLOCK))).alias("load")
     largest = members.groupBy("node").agg(F.min(F.struct(-F.col("size"), "leader"))["leader"].alias("leader"))
-    led = materialize(largest.join(nodes.select("node", "lot", load), "node"))
-    crowded = led.groupBy("leader").agg(F.ceil(F.sum("load") / block_grams).alias("parts")).where("parts > 1")
-    homes = join_lookup(led, crowded, ["leader"], "left")
-    homes = homes.selectExpr("node", "xxhash64(leader, pmod(lot, nvl(parts, 1))) AS home")
-    housed = materialize(members.select("node", "band").join(homes, "node"))
-    shared = housed.groupBy("band").agg(F.collect_set("home").alias("blocks")).where("size(blocks) > 1")
-    blocks = F.array_union(F.flatten(F.collect_set("blocks")), F.array("home")).alias("blocks")
-    return join_lookup(housed, shared, ["band"], "left").groupBy("node", "home").agg(blocks)
+    wanted = largest.join(nodes.select("node", "key", "copies", "lot", load), "node")
+    led = materialize(first_row(join_lookup(rows, wanted, ["key"]), ["lot"], ["node"]).drop("key"))
+    sizes = led.groupBy("leader").agg(F.sum("load").alias("load"), F.min_by("node", "lot").alias("node"))
+    pivots = join_lookup(led, sizes.where(F.col("load") > similarity.block_grams).select("node"), ["node"])
+    paired = join_lookup(led, pivots.selectExpr("leader", "node AS pivot", "text AS pivot_text"), ["leader"], "left")
+    # Texts of very different lengths are not worth sending. The tiles deal with whatever stays out of a core.
+    is_alike = F.expr("abs(octet_length(text) - octet_length(pivot_text)) <= octet_length(text) / 4")
+    is_core = _within_half_the_distance(similarity)(*(F.when(is_alike, F.col(name)) for name in ("text", "pivot_text")))
+    sorted_out = paired.withColumn("pivot", F.when(is_core, F.col("pivot")))
+    crowd = F.xxhash64("leader", F.isnull("pivot")).alias("crowd")
+    return materialize(sorted_out.select("node", "copies", "lot", "load", "text", "pivot", crowd))
+
+
+def _tiles(candidates: DataFrame, members: DataFrame, block_grams: int) -> DataFrame:
+    """Each candidate once for every tile, named by its ``low`` and ``high`` block, in which it has to be compared."""
+    sizes = candidates.groupBy("crowd").agg(F.ceil(F.sum("load") / block_grams).alias("parts"))
+    sized = join_lookup(candidates, sizes, ["crowd"]).withColumn("own", F.struct("crowd", "parts"))
+    housed = materialize(members.select("node", "band").join(sized.select("node", "own"), "node"))
+    mixed = housed.groupBy("band").agg(F.collect_set("own").alias("crowds")).where("size(crowds) > 1")
+    met = join_lookup(housed, mixed, ["band"]).groupBy("node").agg(F.flatten(F.collect_set("crowds")).alias("crowds"))
+    to_meet = "filter(array_union(array(own), nvl(crowds, array())), other -> pivot IS NULL OR other != own)"
+    visits = sized.join(met, "node", "left").selectExpr(
+        "node", "copies", "text", "xxhash64(crowd, pmod(lot, parts)) AS home", f"inline({to_meet})"
+    )
+    blocks = "home", F.xxhash64("crowd", "part")
+    return visits.withColumn("part", F.expr("explode(sequence(0L, parts - 1))")).select(
+        "node", "copies", "text", "home", F.least(*blocks).alias("low"), F.greatest(*blocks).alias("high")
+    )
+
+
+def _core_links(candidates: DataFrame) -> DataFrame:
+    cores = candidates.where("pivot IS NOT NULL").select("node", "copies", "pivot")
+    sizes = cores.groupBy("pivot").agg(F.sum("copies").alias("size"))
+    return join_lookup(cores, sizes, ["pivot"]).selectExpr("node", "pivot AS root", "size - copies AS n_links")
 
 
 def _grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,14 +196,24 @@ def _signer(similarity: Similarity):
     return sign
 
 
+def _within_half_the_distance(similarity: Similarity):
+    @F.arrow_udf("boolean")
+    def is_close(texts: pa.Array, others: pa.Array) -> pa.Array:
+        close = np.zeros(len(texts), bool)
+        for row in np.flatnonzero(others.is_valid()):
+            pair = pa.concat_arrays([texts.slice(row, 1), others.slice(row, 1)])
+            close[row] = _similarities(pair, similarity.n)[0, 1] > (1 + similarity.threshold) / 2
+        return pa.array(close)
+
+    return is_close
+
+
 def _verifier(similarity: Similarity):
     schema = arrow_schema(_VERIFIED)
 
     def verify(tile: pa.Table) -> pa.Table:
-        nodes, once = np.unique(tile["node"].to_numpy(), return_index=True)
-        tile = tile.take(once)
-        common, sizes = _overlaps(*_grams(Words(tile["text"]), similarity.n))
-        linked = common / (sizes[:, None] + sizes - common) >= similarity.threshold
+        tile = tile.sort_by("node")
+        nodes, linked = tile["node"].to_numpy(), _similarities(tile["text"], similarity.n) >= similarity.threshold
         # Two nodes of one block are counted in that block's tile with itself, and only there.
         side = nodes if tile["low"][0] == tile["high"][0] else tile["home"].to_numpy()
         linked &= side[:, None] != side
@@ -182,8 +223,9 @@ def _verifier(similarity: Similarity):
     return verify
 
 
-def _overlaps(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct n-grams each two different texts have in common, and how many each text has."""
+def _similarities(texts: pa.Array, n: int) -> np.ndarray:
+    """The Jaccard similarity of each two different texts, by products of the n-grams that more than one has."""
+    grams, counts = _grams(Words(texts), n)
     order = np.argsort(grams, kind="stable")
     grams, text = grams[order], owners(counts)[order]
     distinct = is_first(grams) | is_first(text)
@@ -196,7 +238,7 @@ def _overlaps(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
         has = np.zeros((len(counts), column[stop - 1] - column[start] + 1), np.float32)
         has[text[start:stop], column[start:stop] - column[start]] = 1
         common += has @ has.T
-    return common, sizes
+    return common / (sizes[:, None] + sizes - common)
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:

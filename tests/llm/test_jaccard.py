@@ -1,7 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from placelake.llm import jaccard
 from placelake.llm.jaccard import Similarity, drop_near_duplicates, similarity_join
 from placelake.llm.queries import ngram_jaccard_join
 from tests import by_hand
@@ -42,14 +44,28 @@ def test_the_banding_reaches_the_recall_with_no_band_to_spare(threshold, recall)
 
 
 def test_a_crowd_of_near_copies_in_many_tiles_equals_all_pairs(spark):
-    crowd, chain = prose(1, 150), [f"w{i}" for i in range(400)]
-    texts = [edited(crowd, i, i % 5) for i in range(150)] + [" ".join(chain[i : i + 100]) for i in range(0, 300, 8)]
+    crowd, chain = prose(1, 250), [f"w{i}" for i in range(400)]
+    texts = [edited(crowd, i, i % 7) for i in range(150)] + [" ".join(chain[i : i + 100]) for i in range(0, 300, 8)]
     texts += [prose(i, 60) for i in range(100, 140)] + [" ".join(chain[:n]) for n in (11, 12, 14)]
+    texts += [edited(prose(2, 400), i, 1 if i % 5 else 9) for i in range(40)]
     rows = list(zip(random.Random(2).sample(range(1000), len(texts)), texts))
     with settings(spark, NO_BROADCAST):
         assert rows_of(similarity_join(documents(spark, rows), Similarity(block_grams=3000))) == joined_by_hand(rows)
 
 
+def test_a_core_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    tiles, travelled = jaccard._tiles, []
+
+    def counted(*arguments):
+        travelled.append(tiles(*arguments))
+        return travelled[0]
+
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(1, 200)), "id").alias("text"))
+    assert set(rows_of(similarity_join(docs), "class_id", "n_links", "n_copies")) == {(0, 4999, 0)}
+    assert travelled[0].count() < 2 * 5000
+
+
 def test_odd_rows(spark):
     text, long = prose(1, 100), prose(2, 40_000)
     rows = [*enumerate(ODD_TEXTS), (10, None), (11, " one "), (12, "one two"), (20, long), (21, edited(long, 1, 90))]
