@@ -9,16 +9,16 @@ from placelake.llm.batches import offsets_of, owners, ranges, runs, utf8_bytes
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 # The increment and the two multipliers of SplitMix64.
-_GOLDEN, _FIRST_ROUND, _SECOND_ROUND = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_GOLDEN, _INNER, _OUTER = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit numbers in which every bit affects every other."""
     mixed = values.astype(np.uint64, copy=False) + _GOLDEN
     mixed ^= mixed >> 30
-    mixed *= _FIRST_ROUND
+    mixed *= _INNER
     mixed ^= mixed >> 27
-    mixed *= _SECOND_ROUND
+    mixed *= _OUTER
     mixed ^= mixed >> 31
     return mixed
 
