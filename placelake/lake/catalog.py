@@ -153,7 +153,7 @@ def written(lake: Lake, with_auxiliary: bool = False) -> list[Table]:
     tables = [table for table in globals().values() if isinstance(table, Table)]
     if with_auxiliary:
         jobs = (Folder(lake.spark, lake.root) / "streams").names()
-        tables += [*map(quarantine_of, tables), *map(seen_requests, jobs)]
+        tables += [*(quarantine_of(table) for table in tables if table.layer == "silver"), *map(seen_requests, jobs)]
     return [table for table in tables if lake.exists(table)]
 
 

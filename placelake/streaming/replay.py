@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from placelake.lake import Lake
 from placelake.lake.folders import Folder
+from placelake.lake.raw_content import write_options
 from placelake.lake.scratch import scratch_folder
 from placelake.session import run_together
 from placelake.sources.deliveries import DELIVERIES, delivery_number
@@ -34,7 +35,8 @@ def replay(
     def stage(name: str) -> None:
         rows = inputs.read(name)
         numbered = rows.withColumn("delivery", delivery_number(rows, ARRIVAL[name], batches))
-        numbered.write.partitionBy("delivery").parquet((work / "waiting" / name).uri)
+        writer = numbered.write.options(**write_options(rows.schema)).partitionBy("delivery")
+        writer.parquet((work / "waiting" / name).uri)
         (work / "inbox" / name).create()
 
     run_together(spark, *(lambda name=name: stage(name) for name in tables))
