@@ -45,6 +45,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, chunk_bytes: int
     Words are runs of anything but ASCII white space, compared unchanged and judged on the input. Extensions are
     compared by a 63-bit fingerprint within a bounded bucket, so about one window in 10^13 is mistaken.
 
+    A task needs about 40 times ``chunk_bytes`` of memory. Beyond a terabyte, raise it with the square root of the
+    corpus, so that a chunk still has many keys to pack together for each bucket.
+
     Repeats within a document stay, and so do repeats between rows with one id. A null id comes after all others.
     A null text is empty, a long one is searched whole, no rows give no rows, and other columns are ignored.
     """
