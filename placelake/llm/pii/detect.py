@@ -8,7 +8,7 @@ from placelake.llm.batches import map_texts, text_slices
 from placelake.llm.pii.examples import plant_entities
 from placelake.llm.pii.patterns import pattern_spans
 from placelake.llm.pii.tagger import Tagger
-from placelake.llm.rows import texts, whole_text
+from placelake.llm.rows import lottery, texts, whole_text
 
 SAMPLE_SIZE = 1200
 PASSAGE_CHARS = 400
@@ -27,9 +27,11 @@ def fit_tagger(
     The sample is one passage of ``passage_chars`` from each of at most ``sample_size`` documents, drawn by hash. That
     bounds the training and the model. With spans labelled by hand, call ``Tagger.train`` instead.
     """
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    start = 1 + F.pmod(lot, F.greatest(F.length("text") - passage_chars, F.lit(1)))
-    drawn = texts(docs).where("text != ''").select(lot.alias("lot"), F.substring("text", start, passage_chars))
+    lot = lottery(seed, "doc_id", "text")
+    # Without this first cut, every task would send a whole sample of its own to be merged.
+    shortlist = texts(docs.where((F.col("text") != "") & (lot * docs.count() < 2 * sample_size)))
+    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - passage_chars, F.lit(1)))
+    drawn = shortlist.select(lot.alias("lot"), F.substring("text", start, passage_chars))
     passages = [passage for _, passage in drawn.orderBy("lot").take(sample_size)]
     return Tagger.train(*plant_entities(passages, sample_size, seed))
 
