@@ -32,20 +32,22 @@ class Forest:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` as a ``vector`` of doubles with its ``dimension``, for the rows that take part.
+    """``vec_id`` and ``embedding`` as a ``vector`` of doubles, for the rows that take part.
 
-    Those with a null id, or a vector that is null, empty, zero, or has a null or non-finite component, do not. Rows
-    that share an id count once, with the least of their usable vectors. Other columns are ignored.
+    Those with a null id, or a vector that is null, empty, zero, or has a null or non-finite component, do not. Other
+    columns are ignored.
     """
     typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
-    usable = typed.where(
+    return typed.where(
         "vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
     )
-    return usable.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("dimension", F.size("vector"))
 
 
 def build_forest(embeddings: DataFrame, shard_values: int = SHARD_VALUES, leaf_size: int = LEAF_SIZE) -> Forest:
-    """Index every usable vector. Shards go by a hash of the id, so each has about ``shard_values`` numbers."""
+    """Index every usable vector. Shards go by a hash of the id, so each has about ``shard_values`` numbers.
+
+    Rows with one id and dimension count once, with the least of their vectors. The vectors are shuffled once.
+    """
     if leaf_size < 2:
         raise ValueError("a leaf holds at least two vectors")
     n_values = embeddings.agg(F.sum(F.array_size("embedding"))).first()[0] or 0
@@ -59,8 +61,9 @@ def build_forest(embeddings: DataFrame, shard_values: int = SHARD_VALUES, leaf_s
         placed = {"position": np.arange(len(order)), "near": shells[:, 0], "far": shells[:, 1]}
         return pa.table(kept | placed, schema=schema)
 
-    dealt = usable_vectors(embeddings).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
-    return Forest(materialize(dealt.groupBy("shard", "dimension").applyInArrow(plant, _TREES)), n_shards, leaf_size)
+    tree = {"shard": F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)), "dimension": F.size("vector")}
+    dealt = _least_vector(usable_vectors(embeddings).withColumns(tree).repartition(*tree), *tree)
+    return Forest(materialize(dealt.groupBy(*tree).applyInArrow(plant, _TREES)), n_shards, leaf_size)
 
 
 def search(
@@ -75,8 +78,8 @@ def search(
     With a ``relaxation`` of 1 the search is exact. A larger one skips more of each tree, and a neighbour that it
     misses is at most that many times nearer than the k-th found. A task holds one block of queries and one tree.
 
-    ``queries`` has ``vec_id`` and ``embedding``, and only its ``usable_vectors`` are answered. A query meets the
-    vectors of its own dimension except the one with its id, and gets all of them if they are fewer than ``k``.
+    ``queries`` has ``vec_id`` and ``embedding``, and its ``usable_vectors`` are answered once per id. A query meets
+    the vectors of its own dimension except the one with its id, and gets all of them if they are fewer than ``k``.
     Scores are in double precision, equal ones go by id, and no rows on either side give no rows.
     """
     if k < 1 or relaxation < 1:
@@ -95,8 +98,11 @@ def search(
         return pa.table([query_ids[query], found.ids[query, place], found.scores[query, place]], schema=schema)
 
     trees = forest.trees.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1}L)) AS block")
-    blocks = usable_vectors(queries).selectExpr(
-        "*", f"pmod(xxhash64(vec_id), {n_blocks}) AS block", f"explode(sequence(0L, {forest.n_shards - 1}L)) AS shard"
+    blocks = _least_vector(usable_vectors(queries)).selectExpr(
+        "*",
+        "size(vector) AS dimension",
+        f"pmod(xxhash64(vec_id), {n_blocks}) AS block",
+        f"explode(sequence(0L, {forest.n_shards - 1}L)) AS shard",
     )
     task = "shard", "dimension", "block"
     found = trees.groupBy(*task).cogroup(blocks.groupBy(*task)).applyInArrow(search_tree, _FOUND)
@@ -111,5 +117,9 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return n_found / n_exact if n_exact else 1.0
 
 
+def _least_vector(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by, "vec_id").agg(F.min("vector").alias("vector"))
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
