@@ -20,6 +20,9 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Every batch of a stream runs the same few hundred plans, which these two keep from being compiled again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("placelake").config(map={**defaults, **(settings or {})})
