@@ -19,13 +19,15 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     Each pass contracts bounded chunks of edges to one root per piece. A node that lies in several chunks ties
     their roots together, and those ties are the much smaller graph of the next pass. Edges are split by range,
     so node names that sort by locality finish in two or three passes. Roots are drawn by a fresh hash in each
-    pass, so other graphs, long chains included, still shrink geometrically.
+    pass, so other graphs, long chains included, still shrink geometrically. Once the ties left fit one chunk, one
+    more pass finishes.
     """
     node_type = edges.schema["a"].dataType.simpleString()
     edges, passes = materialize(edges.select("a", "b")), []
-    while not edges.isEmpty():
+    while n_edges := edges.count():
         lots = (f"xxhash64({len(passes)}, {end}) AS {end}_lot" for end in "ab")
-        drawn = edges.repartitionByRange("a", "b").selectExpr("a", "b", *lots)
+        is_last = bool(passes) and n_edges <= edges_per_chunk
+        drawn = (edges.repartition(1) if is_last else edges.repartitionByRange("a", "b")).selectExpr("a", "b", *lots)
         stars = drawn.mapInArrow(_chunk_contraction(edges_per_chunk), f"node {node_type}, root {node_type}")
         # A node has at most one root per chunk.
         roots = materialize(stars.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
