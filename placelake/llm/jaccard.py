@@ -105,7 +105,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
     members = _bucket_members(nodes)
     candidates = _crowds(rows, nodes, members, similarity)
-    tiles = _tiles(candidates, members, similarity.block_grams).groupBy("low", "high")
+    # Tiles differ widely in size, which ranges even out over the tasks and a hash would not.
+    tiles = _tiles(candidates, members, similarity.block_grams).repartitionByRange("low", "high").groupBy("low", "high")
     verified = materialize(tiles.applyInArrow(_verifier(similarity), _VERIFIED).union(_core_links(candidates)))
 
     components = connected_components(verified.where("node != root").selectExpr("node AS a", "root AS b"))
