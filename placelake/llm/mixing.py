@@ -11,6 +11,7 @@ its slot from that by arithmetic.
 import json
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,28 +42,39 @@ aggregate(
 )"""
 
 
-def temperature_weights(docs: DataFrame, temperature: float = 2.0, parts: int = 1000) -> dict[str | None, int]:
-    """Whole weights that add up to about ``parts`` and follow each source's rows to the power ``1 / temperature``.
+def temperature_plan(docs: DataFrame, temperature: float = 2.0, parts: int = 2000) -> tuple[Weights, int]:
+    """Weights that add up to about ``parts`` and hold back the large sources, and the slots for which they last.
 
-    Above 1, this holds back the large sources. Every source gets at least 1. More sources than ``MAX_PERIOD`` cannot
-    each have a weight and raise an error; group them first.
+    A source's share of all rows is set by its size to the power ``1 / temperature``. None is asked for more rows than
+    it has, so a stray small source does not cut the mixture short. Every source gets a weight of at least 1. More
+    sources than ``MAX_PERIOD`` cannot each have one and raise an error; group them first.
     """
-    counts = docs.groupBy(F.col("source").cast("string")).count().take(MAX_PERIOD + 1)
-    if len(counts) > MAX_PERIOD:
+    sizes = dict(docs.groupBy(F.col("source").cast("string")).count().take(MAX_PERIOD + 1))
+    if len(sizes) > MAX_PERIOD:
         raise ValueError(f"there are more than {MAX_PERIOD} sources")
-    total = math.fsum(n_rows ** (1 / temperature) for _, n_rows in counts)
-    return {source: max(1, round(parts * n_rows ** (1 / temperature) / total)) for source, n_rows in counts}
+    tempered = {source: size ** (1 / temperature) for source, size in sizes.items()}
+    n_rows, whole = sum(sizes.values()), math.fsum(tempered.values())
+    wanted = {source: min(sizes[source], round(n_rows * share / whole)) for source, share in tempered.items()}
+    periods = max(1, Fraction(sum(wanted.values()), parts))
+    weights = {source: max(1, rows // periods) for source, rows in wanted.items()}
+    return weights, math.floor(periods * sum(weights.values()))
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None, epochs: int = 1, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    n_slots: int | None = None,
+    block_size: int = 1,
+    size: Column | None = None,
+    epochs: int = 1,
+    seed: int = 0,
 ) -> DataFrame:
     """Schedule every row: add ``epoch``, ``block``, its ``release``, ``deadline`` and ``slot``, and ``selected``.
 
     Each source is shuffled by ``seed``, anew for each of its ``epochs``, and cut into blocks of ``block_size`` rows.
     Given a ``size`` such as a token count, blocks are measured in that and a row is in the block where it starts.
-    The mixture is the ``selected`` rows in slot order: it ends at the first slot whose source has run out, since
-    nothing after that could keep to the weights. No source meets in one task.
+    The mixture is the ``selected`` rows in slot order. It has ``n_slots``, of which a source that runs out leaves its
+    own empty; by default it ends before the first such slot. No source meets in one task.
 
     Null is a source like any other. A source without a positive weight has no slots and is not selected; a weight
     without rows is ignored. A null or negative size is 0. Rows with null or repeated ids are each scheduled, equal
@@ -83,7 +95,8 @@ def mix_sources(
     stock = rows.join(F.broadcast(wanted), "stratum", "left_semi").groupBy("stratum.source").sum("size").collect()
     n_blocks = {source: -(-total // block_size) for source, total in stock if total}
     cycle = pfair_cycle(spark, {source: weights[source] for source in n_blocks})
-    horizon = cycle.join(_by_source(spark, n_blocks, "block"), "stratum").agg(F.min(_slot())).scalar()
+    first_empty = cycle.join(_by_source(spark, n_blocks, "block"), "stratum").agg(F.min(_slot()))
+    horizon = first_empty.scalar() if n_slots is None else F.lit(n_slots)
 
     shuffled = rows.withColumn("lot", (F.col("epoch") + lottery(seed, "epoch", "id")) / epochs)
     ranked = running_total(shuffled, "stratum", "lot", ["content"], F.col("size"))
@@ -99,9 +112,9 @@ def mix_sources(
     return unboxed(scheduled, "epoch", "block", "release", "deadline", "slot", "selected")
 
 
-def take_mixture(docs: DataFrame, weights: Weights, seed: int = 0) -> DataFrame:
+def take_mixture(docs: DataFrame, weights: Weights, n_slots: int | None = None, seed: int = 0) -> DataFrame:
     """The rows that ``mix_sources`` selects, one per block, unchanged and in the order of their slots."""
-    scheduled = mix_sources(boxed(docs, doc_id=F.col("doc_id"), source=F.col("source")), weights, seed=seed)
+    scheduled = mix_sources(boxed(docs, doc_id=F.col("doc_id"), source=F.col("source")), weights, n_slots, seed=seed)
     return unboxed(scheduled.where("selected").orderBy("slot"))
 
 

@@ -74,9 +74,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's turn in a mixture whose weights follow the square roots of the sources' sizes."""
+    """Each document's turn in a mixture that holds back the large sources by the square roots of their sizes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mixing.mix_sources(docs, mixing.temperature_weights(docs))
+    return mixing.mix_sources(docs, *mixing.temperature_plan(docs))
 
 
 def token_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

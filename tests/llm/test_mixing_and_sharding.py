@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from placelake.llm.mixing import mix_sources, pfair_cycle, take_mixture, temperature_weights
+from placelake.llm.mixing import mix_sources, pfair_cycle, take_mixture, temperature_plan
 from placelake.llm.queries import source_mixing, stratified_sharding
 from placelake.llm.rows import lottery, running_total
 from placelake.llm.sharding import assign_shards, write_shards
@@ -68,21 +68,30 @@ def test_the_mixture_keeps_its_weights_until_a_source_runs_out(spark):
     assert [(row.slot, row.selected) for row in scheduled if row.source == "rare"] == [(None, False)]
 
 
+def test_a_plan_holds_back_a_hot_source_and_a_stray_one_does_not_end_it(spark):
+    docs = corpus(spark, {"hot": 6400, "a": 900, "b": 900, "stray": 1})
+    weights, n_slots = temperature_plan(docs, parts=648)
+    order = [source for _, source in rows_of(mix_sources(docs, weights, n_slots).where("selected"), "slot", "source")]
+    assert (weights, n_slots, order.count("stray")) == ({"hot": 467, "a": 90, "b": 90, "stray": 1}, 6454, 1)
+    assert all(abs(order.count(source) - n_slots * weights[source] / 648) < 1 for source in ("hot", "a", "b"))
+    assert_fair(order[:648], weights)
+
+
 def test_blocks_by_size_and_further_epochs(spark):
     docs = corpus(spark, {"a": 40, "b": 10})
     size = F.expr("CASE WHEN doc_id > 0 THEN IF(source = 'a', 5, 20) END")
-    chosen = mix_sources(docs, {"a": 1, "b": 2}, 20, size, epochs=2).where("selected").collect()
+    chosen = mix_sources(docs, {"a": 1, "b": 2}, None, 20, size, epochs=2).where("selected").collect()
     assert Counter(row.doc_id for row in chosen if row.source == "b") == dict.fromkeys(range(40, 50), 2)
     assert sum(row.source == "a" and row.doc_id > 0 for row in chosen) == 40
 
 
 def test_mixing_odd_rows_and_no_rows(spark):
     docs = odd_corpus(spark, "slot", "weight", "lot", "size")
-    assert temperature_weights(docs, parts=3) == {"a": 2, None: 1}
+    assert temperature_plan(docs) == ({"a": 3, None: 1}, 4)
     assert rows_of(mix_sources(docs, {"a": 4, None: 1}), "slot", "weight") == [(slot, "extra") for slot in range(5)]
     taken = take_mixture(docs, {"a": 4, None: 1})
     assert taken.dtypes == docs.dtypes and [row.source for row in taken.collect()] == ["a"] * 4 + [None]
-    assert take_mixture(docs.limit(0), temperature_weights(docs.limit(0))).count() == 0
+    assert take_mixture(docs.limit(0), *temperature_plan(docs.limit(0))).count() == 0
     with pytest.raises(ValueError, match="whole numbers"):
         mix_sources(docs, {"a": 0.5})
 

@@ -24,8 +24,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     assert rows_of(unique, "doc_id") == [(i,) for i in (*range(80), 111)]
     texts = [text.replace("me@example.org", "[EMAIL]") for _, text in rows_of(unique, "doc_id", "text")]
     assert [row[1:] for row in rows_of(masked, "doc_id", "text", "n_chars")] == [(text, len(text)) for text in texts]
-    sources = Counter(source for (source,) in rows_of(mixed, "source"))
-    assert sources[None] == 16 and 32 <= sources["web"] <= 35
+    assert Counter(source for (source,) in rows_of(mixed, "source")) == {None: 16, "web": 54}
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(mixed, "doc_id")
 
 
