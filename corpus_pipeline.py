@@ -29,8 +29,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, null being one, by the square roots of their sizes until the first of them runs out."""
-    return mixing.take_mixture(docs, mixing.temperature_weights(docs))
+    """Interleave the sources, null being one, and hold back the large ones by the square roots of their sizes."""
+    return mixing.take_mixture(docs, *mixing.temperature_plan(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
