@@ -14,7 +14,6 @@ from placelake.operators.places import score_places, top_places
 from placelake.operators.recommend import recommend_now
 from placelake.operators.survey import count_archetypes, sort_archetypes
 from placelake.operators.weather import newest_run, parse_weather
-from placelake.session import one_row
 from placelake.settings import DEFAULT_SETTINGS, Settings
 from placelake.vocabulary import DEFAULT_SEED
 
@@ -37,8 +36,8 @@ def publish_weather(lake: Lake, runs: DataFrame) -> DataFrame:
 
 
 def context_at(spark: SparkSession, as_of: datetime, weather: str, context_id: int | None = None) -> DataFrame:
-    """The one-row context of a chosen instant and weather condition."""
-    return one_row(spark).select(
+    """The one-row context of a chosen instant and weather condition, which the optimizer sees as constants."""
+    return spark.sql("SELECT 1").select(
         F.lit(context_id).cast("bigint").alias("context_id"), instant(as_of).alias("ts"), F.lit(weather).alias("main")
     )
 

@@ -123,12 +123,14 @@ def recommend_now(
     seed: int | None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """The recommendations for a ``context`` of one row. Only its own slot is ranked."""
-    now = _with_categories(context, rules, holidays, settings)
-    now = now.select(F.struct("context_id", "ts", "main", "categories")).scalar()
-    candidates = union_candidates(places, features, affinities=settings.affinities)
-    allowed = filter_allowed(candidates.select("*", F.inline(F.array(now))).where("ts IS NOT NULL"))
-    return weather_advice(rank_candidates(allowed, [], seed), settings.indoor)
+    """The recommendations for a ``context`` of one row. Only its own slot is ranked.
+
+    The hand-kept rules, the calendar and the candidates among 300 places each need one task, and so no shuffle.
+    """
+    now = F.inline(F.array(context.select(F.struct("context_id", "ts", "main")).scalar()))
+    candidates = union_candidates(places, features, affinities=settings.affinities).select("*", now)
+    allowed = filter_allowed(_with_categories(candidates, rules.coalesce(1), holidays.coalesce(1), settings))
+    return weather_advice(rank_candidates(allowed.coalesce(1), [], seed), settings.indoor)
 
 
 def recommend_by_area(

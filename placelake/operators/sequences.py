@@ -48,8 +48,10 @@ def look_back(
     results = [f"coalesce({name}, _carried_{name}) AS {name}" for name in latest]
     if number:
         results.append(f"_number + coalesce(_rows_before, 0L) AS {number}")
+    # Unless rows are counted, a summary needs only those with a value, and one to stand for its slice.
+    telling = "true" if number else " OR ".join(["_may_cut", *(f"_own_{name} IS NOT NULL" for name in latest)])
     # The rows are already partitioned and sorted by these keys, so a merge join costs them nothing.
-    carried = _carried_into_slices(sliced, by, list(latest)).hint("merge")
+    carried = _carried_into_slices(sliced.where(telling), by, list(latest)).hint("merge")
     return scanned.join(carried, [*by, "_slice"], "left").selectExpr(*rows.columns, *results)
 
 
@@ -64,10 +66,12 @@ def slice_groups(rows: DataFrame, by: Sequence[str], order: Sequence[Column | st
     total = rows.count()
     n_slices = min(max(8 * shuffle_partitions(rows.sparkSession), total // ROWS_PER_SLICE), MAX_CUTS // 2)
     ordered = rows.withColumn("_order", F.struct(*order))
+    draw = F.xxhash64(*by, "_order")
+    ordered = ordered.withColumn("_may_cut", F.pmod(draw, F.lit(total // n_slices + 1)) == 0)
     cuts = (
-        ordered.select(*by, "_order", F.xxhash64(*by, "_order").alias("_draw"))
-        .where(f"pmod(_draw, {total // n_slices + 1}) = 0")
-        .orderBy("_draw")
+        ordered.where("_may_cut")
+        .select(*by, "_order")
+        .orderBy(draw)
         .limit(2 * n_slices)
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))

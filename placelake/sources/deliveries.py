@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DELIVERIES = 3
-# The boundaries between deliveries are estimated from about this many rows. All rows are delivered.
-_BOUNDARY_SAMPLE = 10_000
+# The boundaries between deliveries are estimated to within one part in this many. All rows are delivered.
+_ACCURACY = 100
 
 
 def delivery_number(rows: DataFrame, arrival: str, n: int = DELIVERIES) -> Column:
@@ -26,6 +26,6 @@ def split_deliveries(rows: DataFrame, arrival: str, n: int = DELIVERIES) -> list
 def _boundaries(rows: DataFrame, arrival: str, n: int) -> list[str]:
     """The last arrival of each delivery but the final one, as SQL."""
     shares = ", ".join(str(i / n) for i in range(1, n + 1))
-    some_rows = rows.sample(_BOUNDARY_SAMPLE / max(rows.count(), _BOUNDARY_SAMPLE), seed=0)
-    ends = some_rows.selectExpr(f"CAST(percentile_approx({arrival}, array({shares})) AS array<string>)").first()[0]
+    estimate = f"percentile_approx({arrival}, array({shares}), {_ACCURACY})"
+    ends = rows.selectExpr(f"CAST({estimate} AS array<string>)").first()[0]
     return [f"CAST('{end}' AS {dict(rows.dtypes)[arrival]})" for end in (ends or [])[:-1]]
