@@ -24,7 +24,7 @@ CAPACITY = 1024
 END_OF_DOCUMENT = 2
 PIECES_PER_PARTITION = 100_000
 
-_ENCODED_BYTES = 8 << 20
+_ENCODED_BYTES = 2 << 20
 _STAIRCASES = 32
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACED = "item bigint, length bigint, sequence_id bigint, offset bigint, part bigint, n_bins bigint, bound bigint"
