@@ -24,7 +24,7 @@ from placelake.llm.batches import arrow_schema, is_first, map_texts, offsets_of,
 from placelake.llm.rows import boxed, content_hash, unboxed, whole_text
 from placelake.llm.words import Words, scramble, span_hashes
 from placelake.operators.components import connected_components
-from placelake.operators.joins import join_lookup
+from placelake.operators.joins import StoredLookup, join_lookup
 from placelake.operators.ranking import first_row
 
 _NODES_PER_BLOCK = 256
@@ -84,9 +84,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The row with the smallest id of each class of ``similarity_join``, unchanged. Of repeated rows, one stays."""
     signed, classes = _classify(docs, similarity)
     judged = join_lookup(signed.select("key", "digest"), classes, ["digest"], "left")
-    keepers = judged.where("keeper IS NULL OR keeper = key").select("key")
-    kept = boxed(docs, key=_row_key(), content=content_hash(docs)).join(keepers, "key", "left_semi")
-    return unboxed(first_row(kept, ["content"], ["key"]))
+    verdicts = judged.groupBy("key", F.expr("keeper IS NULL OR keeper = key").alias("stays")).count()
+    exceptions = StoredLookup(verdicts.where("NOT stays OR count > 1").select("key", "stays"))
+    marked = exceptions.join(boxed(docs, key=_row_key(), content=content_hash(docs)), ["key"], "left")
+    kept = marked.where("stays IS NULL")
+    if not exceptions.rows.where("stays").isEmpty():
+        kept = kept.union(first_row(marked.where("stays"), ["content"], ["key"]))
+    return unboxed(kept)
 
 
 def _row_key() -> Column:
