@@ -6,6 +6,7 @@ import pytest
 
 from placelake.jobs.refresh import RawInputs, refresh_gold, refresh_lake, refresh_silver
 from placelake.lake import Lake, catalog
+from placelake.lake.store import SPARED_WRITES
 from placelake.plans.ingestion import queries
 from placelake.sources.tables import Inputs
 from placelake.vocabulary import ARCHETYPES, FALLBACK, PERSONALIZED, RAIN_ADVICE
@@ -87,6 +88,7 @@ def test_empty_inputs_after_a_good_refresh(spark, lake, uninterrupted):
 
     everyone = town.SURVEY.replace(b"Gender,", b"Gender,techie_fisik_cowo,techie_lokasi,") + b"\nt3,P" + b",x" * 14
     assert refresh_lake(town.raw_inputs(spark, survey=everyone, rules=b"day_category\n"), lake) == 0
+    assert max(len(lake.superseded(refreshed)) for refreshed in catalog.REFRESHED_TABLES) == SPARED_WRITES
 
 
 def test_a_refresh_of_the_landed_files(spark, any_dir):
