@@ -18,10 +18,17 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Consecutive runs of whole texts, each with less than ``slice_bytes`` before its last text."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of whole texts, each with less than ``slice_bytes`` before its last text.
+
+    After the last one, the allocators hand back what they hold in reserve. A worker outlives its task, and would
+    otherwise keep the peaks of all the operators that it has run.
+    """
     numbers = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // slice_bytes
-    return [slice(start, stop) for start, stop in pairwise([*np.flatnonzero(is_first(numbers)), len(texts)])]
+    for start, stop in pairwise([*np.flatnonzero(is_first(numbers)), len(texts)]):
+        yield slice(start, stop)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_texts(
