@@ -12,19 +12,24 @@ from placelake.lake.scratch import scratch_folder, scratch_scope, store_in
 from placelake.llm import jaccard, mixing, pii, quality
 from placelake.llm.queries import packing_manifest, read_table
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the standard policy rejects, null and empty texts among it. Repeated rows are each judged."""
+    _use_small_batches(spark)
     return quality.keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of copies and near copies. Texts without words form no group."""
+    _use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and count ``n_chars`` anew. Every row stays, and a null text stays null."""
+    _use_small_batches(spark)
     return pii.redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -35,6 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a sequence of at most 1,024 tokens. A null text is only its end token."""
+    _use_small_batches(spark)
     return packing_manifest(docs)
 
 
@@ -55,3 +61,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = store_in(output, stage(spark, docs, sf_dir))
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A batch of texts is held off the heap on both sides of a task. A size that the session has set is respected."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
