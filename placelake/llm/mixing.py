@@ -12,17 +12,23 @@ import json
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from types import EllipsisType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelake.lake.scratch import cached
 from placelake.llm.rows import boxed, content_hash, lottery, running_total, unboxed
 from placelake.session import one_row
 
 MAX_PERIOD = 10_000
+# As a key of the weights, this makes one source of all those that they do not name.
+OTHERS = ...
 
-Weights = Mapping[str | None, int]
+Source = str | None | EllipsisType
+Weights = Mapping[Source, int]
 
+_STRATUM = "struct<source: string, pooled: boolean>"
 _EARLIEST_DEADLINE_FIRST = """
 aggregate(
     sequence(0, period - 1),
@@ -42,19 +48,25 @@ aggregate(
 )"""
 
 
-def temperature_plan(docs: DataFrame, temperature: float = 2.0, parts: int = 2000) -> tuple[Weights, int]:
+def temperature_plan(
+    docs: DataFrame, temperature: float = 2.0, parts: int = 2000, max_named: int = 1000
+) -> tuple[Weights, int]:
     """Weights that add up to about ``parts`` and hold back the large sources, and the slots for which they last.
 
     A source's share of all rows is set by its size to the power ``1 / temperature``. None is asked for more rows than
-    it has, so a stray small source does not cut the mixture short. Every source gets a weight of at least 1. More
-    sources than ``MAX_PERIOD`` cannot each have one and raise an error; group them first.
+    it has, so a stray small source does not cut the mixture short. The ``max_named`` largest sources each get a
+    weight of at least 1, equal ones going by name. Any further ones, however many, add their shares up in ``OTHERS``.
     """
-    sizes = dict(docs.groupBy(F.col("source").cast("string")).count().take(MAX_PERIOD + 1))
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"there are more than {MAX_PERIOD} sources")
-    tempered = {source: size ** (1 / temperature) for source, size in sizes.items()}
-    n_rows, whole = sum(sizes.values()), math.fsum(tempered.values())
-    wanted = {source: min(sizes[source], round(n_rows * share / whole)) for source, share in tempered.items()}
+    tempered = F.pow("count", 1 / temperature)
+    with cached(docs.groupBy(F.col("source").cast("string").alias("source")).count()) as sizes:
+        # Decimals add up to the same in any order.
+        n_rows, whole = sizes.agg(F.sum("count"), F.sum(tempered.cast("decimal(38, 9)"))).first()
+        if not n_rows:
+            return {}, 0
+        asked = F.least("count", F.bround(tempered * n_rows / float(whole)).cast("bigint"))
+        wanted = dict(sizes.orderBy(F.desc("count"), "source").select("source", asked).take(max_named))
+        if len(wanted) == max_named and (further := sizes.agg(F.sum(asked)).first()[0] - sum(wanted.values())):
+            wanted[OTHERS] = further
     periods = max(1, Fraction(sum(wanted.values()), parts))
     weights = {source: max(1, rows // periods) for source, rows in wanted.items()}
     return weights, math.floor(periods * sum(weights.values()))
@@ -76,24 +88,25 @@ def mix_sources(
     The mixture is the ``selected`` rows in slot order. It has ``n_slots``, of which a source that runs out leaves its
     own empty; by default it ends before the first such slot. No source meets in one task.
 
-    Null is a source like any other. A source without a positive weight has no slots and is not selected; a weight
-    without rows is ignored. A null or negative size is 0. Rows with null or repeated ids are each scheduled, equal
-    deadlines go by source name, no rows give no rows, and all columns stay except those that the new ones replace.
+    Null is a source like any other. Sources that ``weights`` does not name are scheduled as one under the key
+    ``OTHERS``. A source without a positive weight has no slots and is not selected; a weight without rows is ignored.
+    A null or negative size is 0. Rows with null or repeated ids are each scheduled, equal deadlines go by source
+    name, no rows give no rows, and all columns stay except those that the new ones replace.
     """
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs are at least 1")
     spark = docs.sparkSession
     rows = boxed(
         docs,
-        stratum=F.struct(F.col("source").cast("string").alias("source")),
+        stratum=_stratum_of_row(weights),
         id=F.col("doc_id"),
         content=content_hash(docs),
         size=F.lit(1) if size is None else F.greatest(size.cast("bigint"), F.lit(0)),
         epoch=F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))),
     )
     wanted = _by_source(spark, {source: weight for source, weight in _checked(weights).items() if weight}, "weight")
-    stock = rows.join(F.broadcast(wanted), "stratum", "left_semi").groupBy("stratum.source").sum("size").collect()
-    n_blocks = {source: -(-total // block_size) for source, total in stock if total}
+    stock = rows.join(F.broadcast(wanted), "stratum", "left_semi").groupBy("stratum").sum("size").collect()
+    n_blocks = {OTHERS if pooled else source: -(-total // block_size) for (source, pooled), total in stock if total}
     cycle = pfair_cycle(spark, {source: weights[source] for source in n_blocks})
     first_empty = cycle.join(_by_source(spark, n_blocks, "block"), "stratum").agg(F.min(_slot()))
     horizon = first_empty.scalar() if n_slots is None else F.lit(n_slots)
@@ -121,17 +134,17 @@ def take_mixture(docs: DataFrame, weights: Weights, n_slots: int | None = None,
 def pfair_cycle(spark: SparkSession, weights: Weights) -> DataFrame:
     """One period for positive weights: each ``stratum`` with its reduced ``weight``, ``period`` and ``slots``."""
     divisor = math.gcd(*weights.values())
-    sources = sorted(weights, key=lambda source: (source is None, source))
+    sources = sorted(weights, key=lambda source: (source is OTHERS, source is None, source))
     reduced = [weights[source] // divisor for source in sources]
     if sum(reduced) > MAX_PERIOD:
         raise ValueError(f"in lowest terms the weights add up to {sum(reduced)}; round them to {MAX_PERIOD} or less")
     setting = one_row(spark).select(
-        F.from_json(F.lit(json.dumps(sources)), "array<string>").alias("sources"),
+        F.from_json(F.lit(json.dumps(list(map(_stratum, sources)))), f"array<{_STRATUM}>").alias("strata"),
         F.from_json(F.lit(json.dumps(reduced)), "array<int>").alias("weights"),
         F.lit(sum(reduced)).alias("period"),
     )
     picks = setting.where("period > 0").selectExpr("*", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (slot, pick)")
-    turns = picks.selectExpr("struct(sources[pick] AS source) AS stratum", "weights[pick] AS weight", "period", "slot")
+    turns = picks.selectExpr("strata[pick] AS stratum", "weights[pick] AS weight", "period", "slot")
     return turns.groupBy("stratum", "weight", "period").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
 
 
@@ -139,6 +152,17 @@ def _slot() -> Column:
     return F.expr("(block div weight) * period + slots[int(block % weight)]")
 
 
+def _stratum(source: Source) -> dict:
+    return {"source": None if source is OTHERS else source, "pooled": source is OTHERS}
+
+
+def _stratum_of_row(weights: Weights) -> Column:
+    source = F.col("source").cast("string")
+    named = [name for name in weights if isinstance(name, str)]
+    pooled = ~F.when(source.isNull(), None in weights).otherwise(source.isin(named)) & (OTHERS in weights)
+    return F.struct(F.when(~pooled, source).alias("source"), pooled.alias("pooled"))
+
+
 def _checked(weights: Weights) -> Weights:
     if not all(isinstance(weight, int) and weight >= 0 for weight in weights.values()):
         raise ValueError("weights are whole numbers of parts, such as 70, 25 and 5, and not negative")
@@ -146,6 +170,6 @@ def _checked(weights: Weights) -> Weights:
 
 
 def _by_source(spark: SparkSession, values: Weights, name: str) -> DataFrame:
-    entries = json.dumps([{"stratum": {"source": source}, name: value} for source, value in values.items()])
-    schema = f"array<struct<stratum: struct<source: string>, {name}: bigint>>"
+    entries = json.dumps([{"stratum": _stratum(source), name: value} for source, value in values.items()])
+    schema = f"array<struct<stratum: {_STRATUM}, {name}: bigint>>"
     return one_row(spark).select(F.inline(F.from_json(F.lit(entries), schema)))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from placelake.llm.mixing import mix_sources, pfair_cycle, take_mixture, temperature_plan
+from placelake.llm.mixing import OTHERS, mix_sources, pfair_cycle, take_mixture, temperature_plan
 from placelake.llm.queries import source_mixing, stratified_sharding
 from placelake.llm.rows import lottery, running_total
 from placelake.llm.sharding import assign_shards, write_shards
@@ -77,6 +77,23 @@ def test_a_plan_holds_back_a_hot_source_and_a_stray_one_does_not_end_it(spark):
     assert_fair(order[:648], weights)
 
 
+def test_sources_without_a_name_in_the_weights_share_one_weight(spark):
+    weights = {"web": 5, None: 1, "rare": 0, OTHERS: 4}
+    chosen = rows_of(mix_sources(corpus(spark), weights).where("selected"), "slot", "source")
+    assert {source for _, source in chosen} == {"web", None, "books", "code"}
+    assert_fair([source if source in weights else OTHERS for _, source in chosen], weights)
+
+
+def test_a_plan_keeps_a_long_tail_of_sources(spark):
+    docs = spark.range(45_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', concat('site', id)) AS source")
+    weights, n_slots = temperature_plan(docs)
+    scheduled = mix_sources(docs, weights, n_slots).toArrow().to_pylist()
+    assert len(weights) == 1001 and len({row["slot"] for row in scheduled}) == 45_000
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in scheduled)
+    chosen = Counter(row["source"] for row in scheduled if row["selected"])
+    assert len(chosen) > 29_950 and chosen["hot"] == pytest.approx(45_000 * 15_000**0.5 / 30_122, rel=0.05)
+
+
 def test_blocks_by_size_and_further_epochs(spark):
     docs = corpus(spark, {"a": 40, "b": 10})
     size = F.expr("CASE WHEN doc_id > 0 THEN IF(source = 'a', 5, 20) END")
