@@ -65,9 +65,11 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES, insults: Collec
     return evaluate_rules(measured.select("doc_id", "measured.*"), rules)
 
 
-def store_ledger(docs: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+def store_ledger(
+    docs: DataFrame, path: str, rules: Sequence[Rule] = RULES, insults: Collection[str] = INSULTS
+) -> DataFrame:
     """Write the ledger to a new Parquet folder and open it, so that no later question reads a text."""
-    ledger = build_ledger(docs, rules)
+    ledger = build_ledger(docs, rules, insults)
     ledger.write.parquet(path)
     return docs.sparkSession.read.schema(ledger.schema).parquet(path)
 
@@ -133,9 +135,9 @@ def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
     return _patterns(ledger).groupBy(*verdicts).agg(F.sum("count").alias("n_documents"))
 
 
-def keep_good(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def keep_good(docs: DataFrame, policy: Policy = STANDARD, insults: Collection[str] = INSULTS) -> DataFrame:
     """The rows that the policy keeps, unchanged. Each is judged by its own ledger entry, without a shuffle."""
-    measured = boxed(docs, measured=measure(whole_text())).select("row", "measured.*")
+    measured = boxed(docs, measured=measure(whole_text(), insults)).select("row", "measured.*")
     return unboxed(evaluate_rules(measured, policy.rules).where(keeps(policy)))
 
 

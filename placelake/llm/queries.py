@@ -8,8 +8,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelake.lake.folders import Folder
 from placelake.lake.scratch import scratch_folder
 from placelake.llm import jaccard, mixing, neighbours, packing, pii, quality, sharding, substrings, token_counts, warc
+from placelake.llm.insults import learn_insults
+from placelake.llm.measurements import INSULTS
 from placelake.llm.pii.patterns import KINDS
 from placelake.llm.rows import whole_text
 
@@ -27,6 +30,14 @@ def sql_definition(name: str) -> str:
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def known_insults(docs: DataFrame, data_dir: str) -> list[str]:
+    """The built-in English insults, and those that the ``labels`` of ``data_dir`` reveal if it has that table."""
+    spark = docs.sparkSession
+    if "labels.parquet" not in Folder(spark, data_dir).names():
+        return INSULTS
+    return [*INSULTS, *learn_insults(docs, read_table(spark, data_dir, "labels"))]
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of these documents goes among the training sequences, with a checksum of its token ids."""
     pieces = packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
@@ -55,8 +66,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements and failure bits, with the verdicts of the base and the standard policy."""
-    path = (scratch_folder(spark, "quality") / "ledger").uri
-    ledger = quality.store_ledger(read_table(spark, data_dir, "documents"), path)
+    docs, path = read_table(spark, data_dir, "documents"), (scratch_folder(spark, "quality") / "ledger").uri
+    ledger = quality.store_ledger(docs, path, insults=known_insults(docs, data_dir))
     return quality.apply_policy(ledger).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~quality.keeps(quality.BASE)).alias("base_failed"),
