@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placelake.lake.scratch import scratch_folder, scratch_scope, store_in
 from placelake.llm import jaccard, mixing, pii, quality
-from placelake.llm.queries import packing_manifest, read_table
+from placelake.llm.queries import known_insults, packing_manifest, read_table
 
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
@@ -18,7 +18,7 @@ ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerB
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the standard policy rejects, null and empty texts among it. Repeated rows are each judged."""
     _use_small_batches(spark)
-    return quality.keep_good(docs)
+    return quality.keep_good(docs, insults=known_insults(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
