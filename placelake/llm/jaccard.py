@@ -1,7 +1,8 @@
 """A self-join on the Jaccard similarity of word n-grams, by MinHash banding.
 
 1. Documents with the same words become one node, whatever their number.
-2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
+2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates. A common passage fills
+   buckets with unrelated nodes, so a node in a crowded one is let go if too many of its n-grams are its alone.
 3. Each candidate joins the crowd of its largest bucket. In a large crowd, the nodes within half the allowed distance
    of one pivot form a core. The triangle inequality links them all, so their pairs are never looked at.
 4. Crowds are cut into blocks of bounded size, and two blocks with a common bucket form a tile. A text travels once
@@ -107,8 +108,10 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     nodes = alike.agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     nodes = materialize(nodes.withColumns({"node": F.monotonically_increasing_id(), "lot": F.xxhash64("digest")}))
 
-    members = _bucket_members(nodes)
-    candidates = _crowds(rows, nodes, members, similarity)
+    members = _bucket_members(nodes.select("node", "lot", F.explode("bands").alias("band")))
+    fetched = _fetch_texts(rows, nodes, members, similarity.block_grams)
+    members = _without_loners(fetched, members, similarity)
+    candidates = _crowds(fetched, members, similarity)
     # Tiles differ widely in size, which ranges even out over the tasks and a hash would not.
     tiles = _tiles(candidates, members, similarity.block_grams).repartitionByRange("low", "high").groupBy("low", "high")
     verified = materialize(tiles.applyInArrow(_verifier(similarity), _VERIFIED).union(_core_links(candidates)))
@@ -124,21 +127,51 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     return signed, join_lookup(related, keepers, ["component"]).select("digest", "copies", "n_links", "keeper")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` and ``band`` that it shares, with that bucket's ``size`` and its ``leader``, the lowest lot."""
-    entries = nodes.select("node", "lot", F.explode("bands").alias("band"))
+def _bucket_members(entries: DataFrame) -> DataFrame:
+    """Each ``node`` and ``band`` that it shares, with that bucket's ``size`` and its ``leader``, the lowest ``lot``."""
     buckets = entries.groupBy("band").agg(F.count("*").alias("size"), F.min("lot").alias("leader")).where("size > 1")
-    return materialize(join_lookup(entries.drop("lot"), buckets, ["band"]))
+    return materialize(join_lookup(entries, buckets, ["band"]))
 
 
-def _crowds(rows: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _fetch_texts(rows: DataFrame, nodes: DataFrame, members: DataFrame, block_grams: int) -> DataFrame:
+    """Each node that shares a bucket, with its ``text`` and the ``load`` that it puts on a block."""
+    load = F.greatest("n_grams", F.lit(math.ceil(block_grams / _NODES_PER_BLOCK))).alias("load")
+    wanted = nodes.select("node", "key", "copies", "lot", "n_grams", load).join(_nodes_of(members), "node")
+    return materialize(first_row(join_lookup(rows, wanted, ["key"]), ["lot"], ["node"]).drop("key"))
+
+
+def _without_loners(fetched: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members, less those nodes of crowded buckets that cannot have a link.
+
+    A node's similarity to any bucket mate is at most the share of its n-grams that some other node has too. The
+    n-grams of all its mates are counted, so no link is lost.
+    """
+    crowded = members.where(F.col("size") > _NODES_PER_BLOCK)
+    if crowded.isEmpty():
+        return members
+    suspects = materialize(fetched.select("node", "n_grams").join(_nodes_of(crowded), "node"))
+    their_bands = members.join(suspects, "node", "left_semi").select("band").distinct()
+    mates = _nodes_of(join_lookup(members, their_bands, ["band"]))
+    compared = join_lookup(fetched.select("node", "text"), mates, ["node"])
+    claims = map_texts(compared, _claimer(similarity.n), "gram bigint, node bigint")
+    sole = claims.groupBy("gram").agg(F.expr("IF(count(*) = 1, max(node), NULL) AS node"))
+    at_best = (F.col("n_grams") - F.col("count")) / F.col("n_grams")
+    loners = materialize(sole.groupBy("node").count().join(suspects, "node").where(at_best < similarity.threshold))
+    if loners.isEmpty():
+        return members
+    return _bucket_members(members.select("node", "lot", "band").join(loners, "node", "left_anti"))
+
+
+def _nodes_of(members: DataFrame) -> DataFrame:
+    return members.select("node").distinct()
+
+
+def _crowds(fetched: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each candidate with its ``text``, its ``load``, its ``crowd`` and, if it belongs to a core, the ``pivot``."""
-    load = F.greatest("n_grams", F.lit(math.ceil(similarity.block_grams / _NODES_PER_BLOCK))).alias("load")
     largest = members.groupBy("node").agg(F.min(F.struct(-F.col("size"), "leader"))["leader"].alias("leader"))
-    wanted = largest.join(nodes.select("node", "key", "copies", "lot", load), "node")
-    led = materialize(first_row(join_lookup(rows, wanted, ["key"]), ["lot"], ["node"]).drop("key"))
+    led = join_lookup(fetched, largest, ["node"])
     sizes = led.groupBy("leader").agg(F.sum("load").alias("load"), F.min_by("node", "lot").alias("node"))
-    pivots = join_lookup(led, sizes.where(F.col("load") > similarity.block_grams).select("node"), ["node"])
+    pivots = join_lookup(fetched, sizes.where(F.col("load") > similarity.block_grams).drop("load"), ["node"])
     paired = join_lookup(led, pivots.selectExpr("leader", "node AS pivot", "text AS pivot_text"), ["leader"], "left")
     # Texts of very different lengths are not worth sending. The tiles deal with whatever stays out of a core.
     is_alike = F.expr("abs(octet_length(text) - octet_length(pivot_text)) <= octet_length(text) / 4")
@@ -201,6 +234,19 @@ def _signer(similarity: Similarity):
     return sign
 
 
+def _claimer(n: int):
+    def claim(batch: pa.RecordBatch) -> dict:
+        """Each distinct n-gram of the batch once, with its node, or with null if several have it."""
+        grams, counts = _grams(Words(batch["text"]), n)
+        order = np.argsort(grams)
+        grams, nodes = grams[order], np.repeat(batch["node"].to_numpy(), counts)[order]
+        heads = np.flatnonzero(is_first(grams))
+        least, greatest = np.minimum.reduceat(nodes, heads), np.maximum.reduceat(nodes, heads)
+        return {"gram": grams[heads].view(np.int64), "node": pa.array(least, mask=least != greatest)}
+
+    return claim
+
+
 def _within_half_the_distance(similarity: Similarity):
     @F.arrow_udf("boolean")
     def is_close(texts: pa.Array, others: pa.Array) -> pa.Array:

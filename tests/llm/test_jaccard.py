@@ -53,14 +53,32 @@ def test_a_crowd_of_near_copies_in_many_tiles_equals_all_pairs(spark):
         assert rows_of(similarity_join(documents(spark, rows), Similarity(block_grams=3000))) == joined_by_hand(rows)
 
 
-def test_a_core_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    tiles, travelled = jaccard._tiles, []
+@pytest.fixture
+def travelled(monkeypatch):
+    """The texts that a join has sent to its tiles."""
+    tiles, sent = jaccard._tiles, []
 
     def counted(*arguments):
-        travelled.append(tiles(*arguments))
-        return travelled[0]
+        sent.append(tiles(*arguments))
+        return sent[0]
 
     monkeypatch.setattr(jaccard, "_tiles", counted)
+    return sent
+
+
+def test_texts_that_share_only_a_passage_are_not_compared_and_links_among_them_stay(spark, travelled):
+    def with_own_words(name, n_words):
+        return " ".join([*(f"w{i}" for i in range(84)), *(f"{name}-{i}" for i in range(n_words))])
+
+    # The passage has 80 n-grams. With 20 more a text is right at the threshold, and with 21 just below it.
+    related = list(enumerate(with_own_words(*own) for own in [("a", 0), ("b", 20), ("c", 30), ("c", 31), ("c", 31)]))
+    unrelated = [(i, with_own_words(i, 21)) for i in range(10, 3000)]
+    joined = rows_of(similarity_join(documents(spark, related + unrelated)))
+    assert joined == joined_by_hand(related) + [(i, i, 0, 0) for i, _ in unrelated]
+    assert joined[1] == (1, 0, 1, 0) and travelled[0].count() < 20
+
+
+def test_a_core_of_near_copies_is_linked_without_comparing_its_pairs(spark, travelled):
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(1, 200)), "id").alias("text"))
     assert set(rows_of(similarity_join(docs), "class_id", "n_links", "n_copies")) == {(0, 4999, 0)}
     assert travelled[0].count() < 2 * 5000
