@@ -5,53 +5,39 @@ Block ``j`` (from 0) of a source with the share ``w`` is released at slot ``floo
 ``t``, every source has then had ``w * t`` blocks, give or take less than one.
 
 Weights are whole numbers, so the schedule repeats after their sum. One period is worked out, and every block finds
-its slot from that by arithmetic.
+its slot from that by arithmetic. In a long period, sources of equal weight share a lane and take its turns in
+rotation. Each turn of the lane lies within the window of the block that gets it, so the bound holds for every source.
 """
 
 import json
 import math
-from collections.abc import Mapping
-from fractions import Fraction
+from collections.abc import Callable, Mapping
 from types import EllipsisType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placelake.lake.scratch import cached
+from placelake.lake.scratch import cached, materialize
+from placelake.llm.pfair import period_slots
 from placelake.llm.rows import boxed, content_hash, lottery, running_total, unboxed
+from placelake.operators.joins import StoredLookup
 from placelake.session import one_row
 
-MAX_PERIOD = 10_000
+# A period up to this long is broadcast, and a longer one is joined.
+SHORT_PERIOD = 10_000
 # As a key of the weights, this makes one source of all those that they do not name.
 OTHERS = ...
 
 Source = str | None | EllipsisType
 Weights = Mapping[Source, int]
+# Adds ``weight``, ``period`` and ``slot`` to rows with a ``stratum`` and a ``block``.
+Schedule = Callable[[DataFrame], DataFrame]
 
 _STRATUM = "struct<source: string, pooled: boolean>"
-_EARLIEST_DEADLINE_FIRST = """
-aggregate(
-    sequence(0, period - 1),
-    named_struct('served', transform(weights, weight -> 0), 'picks', CAST(array() AS array<int>)),
-    (state, slot) -> transform(
-        array(array_min(transform(weights, (weight, number) -> IF(
-            state.served[number] * period div weight <= slot,
-            named_struct('deadline', ((state.served[number] + 1) * period + weight - 1) div weight, 'number', number),
-            NULL
-        ))).number),
-        pick -> named_struct(
-            'served', transform(state.served, (served, number) -> IF(number = pick, served + 1, served)),
-            'picks', array_append(state.picks, pick)
-        )
-    )[0],
-    state -> state.picks
-)"""
-
-
-def temperature_plan(
-    docs: DataFrame, temperature: float = 2.0, parts: int = 2000, max_named: int = 1000
-) -> tuple[Weights, int]:
-    """Weights that add up to about ``parts`` and hold back the large sources, and the slots for which they last.
+
+
+def temperature_plan(docs: DataFrame, temperature: float = 2.0, max_named: int = 1000) -> tuple[Weights, int]:
+    """Weights that hold back the large sources, each the very number of rows asked of its source, and their sum.
 
     A source's share of all rows is set by its size to the power ``1 / temperature``. None is asked for more rows than
     it has, so a stray small source does not cut the mixture short. The ``max_named`` largest sources each get a
@@ -63,13 +49,11 @@ def temperature_plan(
         n_rows, whole = sizes.agg(F.sum("count"), F.sum(tempered.cast("decimal(38, 9)"))).first()
         if not n_rows:
             return {}, 0
-        asked = F.least("count", F.bround(tempered * n_rows / float(whole)).cast("bigint"))
+        asked = F.least("count", F.greatest(F.bround(tempered * n_rows / float(whole)).cast("bigint"), F.lit(1)))
         wanted = dict(sizes.orderBy(F.desc("count"), "source").select("source", asked).take(max_named))
         if len(wanted) == max_named and (further := sizes.agg(F.sum(asked)).first()[0] - sum(wanted.values())):
             wanted[OTHERS] = further
-    periods = max(1, Fraction(sum(wanted.values()), parts))
-    weights = {source: max(1, rows // periods) for source, rows in wanted.items()}
-    return weights, math.floor(periods * sum(weights.values()))
+    return wanted, sum(wanted.values())
 
 
 def mix_sources(
@@ -90,8 +74,9 @@ def mix_sources(
 
     Null is a source like any other. Sources that ``weights`` does not name are scheduled as one under the key
     ``OTHERS``. A source without a positive weight has no slots and is not selected; a weight without rows is ignored.
-    A null or negative size is 0. Rows with null or repeated ids are each scheduled, equal deadlines go by source
-    name, no rows give no rows, and all columns stay except those that the new ones replace.
+    A null or negative size is 0. Rows with null or repeated ids are each scheduled, no rows give no rows, and all
+    columns stay except those that the new ones replace. Equal deadlines go by source name in a short period, and
+    otherwise to the larger weight.
     """
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs are at least 1")
@@ -105,21 +90,22 @@ def mix_sources(
         epoch=F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))),
     )
     wanted = _by_source(spark, {source: weight for source, weight in _checked(weights).items() if weight}, "weight")
-    stock = rows.join(F.broadcast(wanted), "stratum", "left_semi").groupBy("stratum").sum("size").collect()
-    n_blocks = {OTHERS if pooled else source: -(-total // block_size) for (source, pooled), total in stock if total}
-    cycle = pfair_cycle(spark, {source: weights[source] for source in n_blocks})
-    first_empty = cycle.join(_by_source(spark, n_blocks, "block"), "stratum").agg(F.min(_slot()))
-    horizon = first_empty.scalar() if n_slots is None else F.lit(n_slots)
+    stock = rows.groupBy("stratum").agg(F.expr(f"(sum(size) + {block_size - 1:d}) div {block_size:d} AS block"))
+    sources = materialize(stock.where("block > 0").join(wanted, "stratum"))
+    schedule = _own_lanes(sources) if _is_short(weights) else _shared_lanes(sources, seed)
+    if n_slots is None:
+        horizon = schedule(sources.drop("weight")).agg(F.min("slot")).scalar()
+    else:
+        horizon = F.lit(n_slots)
 
     shuffled = rows.withColumn("lot", (F.col("epoch") + lottery(seed, "epoch", "id")) / epochs)
     ranked = running_total(shuffled, "stratum", "lot", ["content"], F.col("size"))
     blocks = ranked.withColumn("block", F.expr(f"before div {block_size:d}"))
-    scheduled = blocks.join(F.broadcast(cycle), "stratum", "left").withColumns(
+    scheduled = schedule(blocks).withColumns(
         {
             "release": F.expr("block * period div weight"),
             "deadline": F.expr("((block + 1) * period + weight - 1) div weight"),
-            "slot": _slot(),
-            "selected": F.coalesce(_slot() < horizon, F.lit(False)),
+            "selected": F.coalesce(F.col("slot") < horizon, F.lit(False)),
         }
     )
     return unboxed(scheduled, "epoch", "block", "release", "deadline", "slot", "selected")
@@ -136,20 +122,51 @@ def pfair_cycle(spark: SparkSession, weights: Weights) -> DataFrame:
     divisor = math.gcd(*weights.values())
     sources = sorted(weights, key=lambda source: (source is OTHERS, source is None, source))
     reduced = [weights[source] // divisor for source in sources]
-    if sum(reduced) > MAX_PERIOD:
-        raise ValueError(f"in lowest terms the weights add up to {sum(reduced)}; round them to {MAX_PERIOD} or less")
-    setting = one_row(spark).select(
-        F.from_json(F.lit(json.dumps(list(map(_stratum, sources)))), f"array<{_STRATUM}>").alias("strata"),
-        F.from_json(F.lit(json.dumps(reduced)), "array<int>").alias("weights"),
+    turns = period_slots(spark, reduced).select(
+        _constants(list(map(_stratum, sources)), _STRATUM)[F.col("lane")].alias("stratum"),
+        _constants(reduced, "bigint")[F.col("lane")].alias("weight"),
         F.lit(sum(reduced)).alias("period"),
+        "slot",
     )
-    picks = setting.where("period > 0").selectExpr("*", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (slot, pick)")
-    turns = picks.selectExpr("strata[pick] AS stratum", "weights[pick] AS weight", "period", "slot")
     return turns.groupBy("stratum", "weight", "period").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
 
 
-def _slot() -> Column:
-    return F.expr("(block div weight) * period + slots[int(block % weight)]")
+def _is_short(weights: Weights) -> bool:
+    return sum(weights.values()) <= SHORT_PERIOD * math.gcd(*weights.values())
+
+
+def _own_lanes(sources: DataFrame) -> Schedule:
+    listed = sources.select("stratum", "weight").collect()
+    weights = {OTHERS if pooled else source: weight for (source, pooled), weight in listed}
+    cycle = F.broadcast(pfair_cycle(sources.sparkSession, weights))
+    slot = F.expr("(block div weight) * period + slots[int(block % weight)]")
+    return lambda blocks: blocks.join(cycle, "stratum", "left").withColumn("slot", slot)
+
+
+def _shared_lanes(sources: DataFrame, seed: int) -> Schedule:
+    """Only the distinct weights are collected, of which a period of ``n`` slots has fewer than ``sqrt(2 * n)``."""
+    spark = sources.sparkSession
+    counts = dict(sorted(sources.groupBy("weight").count().collect(), reverse=True))
+    shares = [weight * count for weight, count in counts.items()]
+    lanes = one_row(spark).select(F.posexplode(_constants(list(counts), "bigint")).alias("lane", "weight"))
+    drawn = sources.join(F.broadcast(lanes), "weight").withColumn("lot", lottery(seed, "stratum"))
+    seated = running_total(drawn, "lane", "lot", ["stratum"], F.lit(1))
+    seats = StoredLookup(seated.selectExpr("stratum", "weight", "lane", "before AS seat", "total AS n_seats"))
+    # The planner cannot see that there is a row for every slot, and would broadcast them.
+    turns = period_slots(spark, shares).hint("merge")
+    # Rows without a weight match no turn, and are spread by their block.
+    turn = F.expr("coalesce(block % weight * n_seats + seat, block)")
+
+    def schedule(blocks: DataFrame) -> DataFrame:
+        waiting = seats.join(blocks, ["stratum"], "left").withColumns({"turn": turn, "period": F.lit(sum(shares))})
+        placed = waiting.join(turns, ["lane", "turn"], "left")
+        return placed.withColumn("slot", F.expr("(block div weight) * period + slot"))
+
+    return schedule
+
+
+def _constants(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
 def _stratum(source: Source) -> dict:

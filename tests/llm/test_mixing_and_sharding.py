@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from placelake.llm.mixing import OTHERS, mix_sources, pfair_cycle, take_mixture, temperature_plan
+from placelake.llm.pfair import period_slots
 from placelake.llm.queries import source_mixing, stratified_sharding
 from placelake.llm.rows import lottery, running_total
 from placelake.llm.sharding import assign_shards, write_shards
@@ -57,6 +58,17 @@ def test_a_period_is_earliest_deadline_first_and_never_a_block_off(spark, parts)
     assert_fair(expected * 2, weights)
 
 
+@pytest.mark.parametrize("weights", [(40,) + (1,) * 6, (597, 131, 131, 17, 2, 1), (89, 55, 34, 21, 13, 8, 5, 3, 2, 1)])
+def test_stretches_join_up_to_a_single_pass(spark, weights):
+    period, served, expected = sum(weights), Counter(), []
+    for slot in range(period):
+        released = [lane for lane, weight in enumerate(weights) if served[lane] * period // weight <= slot]
+        pick = min(released, key=lambda lane: -(-(served[lane] + 1) * period // weights[lane]))
+        expected.append((slot, pick, served[pick]))
+        served[pick] += 1
+    assert rows_of(period_slots(spark, weights, stretch=1), "slot", "lane", "turn") == expected
+
+
 def test_the_mixture_keeps_its_weights_until_a_source_runs_out(spark):
     weights = {"web": 50, "books": 30, "code": 10, None: 4}
     scheduled = mix_sources(corpus(spark), weights | {"absent": 9, "rare": 0}).collect()
@@ -70,11 +82,16 @@ def test_the_mixture_keeps_its_weights_until_a_source_runs_out(spark):
 
 def test_a_plan_holds_back_a_hot_source_and_a_stray_one_does_not_end_it(spark):
     docs = corpus(spark, {"hot": 6400, "a": 900, "b": 900, "stray": 1})
-    weights, n_slots = temperature_plan(docs, parts=648)
+    weights, n_slots = temperature_plan(docs)
     order = [source for _, source in rows_of(mix_sources(docs, weights, n_slots).where("selected"), "slot", "source")]
-    assert (weights, n_slots, order.count("stray")) == ({"hot": 467, "a": 90, "b": 90, "stray": 1}, 6454, 1)
-    assert all(abs(order.count(source) - n_slots * weights[source] / 648) < 1 for source in ("hot", "a", "b"))
-    assert_fair(order[:648], weights)
+    asked = {"hot": 4653, "a": 900, "b": 900, "stray": 1}
+    assert (weights, n_slots, Counter(order)) == (asked, 6454, asked)
+    assert_fair(order, asked)
+
+
+def test_a_plan_takes_every_row_of_hundreds_of_equal_sources(spark):
+    docs = spark.range(7000).selectExpr("id AS doc_id", "concat('site', id % 700) AS source")
+    assert rows_of(take_mixture(docs, *temperature_plan(docs))) == rows_of(docs)
 
 
 def test_sources_without_a_name_in_the_weights_share_one_weight(spark):
