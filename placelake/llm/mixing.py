@@ -16,8 +16,9 @@ from types import EllipsisType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from placelake.lake.scratch import cached, materialize
+from placelake.lake.scratch import materialize
 from placelake.llm.pfair import period_slots
 from placelake.llm.rows import boxed, content_hash, lottery, running_total, unboxed
 from placelake.operators.joins import StoredLookup
@@ -36,29 +37,26 @@ Schedule = Callable[[DataFrame], DataFrame]
 _STRATUM = "struct<source: string, pooled: boolean>"
 
 
-def temperature_plan(docs: DataFrame, temperature: float = 2.0, max_named: int = 1000) -> tuple[Weights, int]:
-    """Weights that hold back the large sources, each the very number of rows asked of its source, and their sum.
+def temperature_plan(docs: DataFrame, temperature: float = 2.0) -> tuple[DataFrame, int]:
+    """A table of every ``source`` and its ``weight``, the very number of rows asked of it, and the sum of those.
 
-    A source's share of all rows is set by its size to the power ``1 / temperature``. None is asked for more rows than
-    it has, so a stray small source does not cut the mixture short. The ``max_named`` largest sources each get a
-    weight of at least 1, equal ones going by name. Any further ones, however many, add their shares up in ``OTHERS``.
+    A source's share of all rows is set by its size to the power ``1 / temperature``, which holds back the large ones.
+    Each is asked for at least one row and no more than it has, so a stray small source does not cut the mixture short.
     """
     tempered = F.pow("count", 1 / temperature)
-    with cached(docs.groupBy(F.col("source").cast("string").alias("source")).count()) as sizes:
-        # Decimals add up to the same in any order.
-        n_rows, whole = sizes.agg(F.sum("count"), F.sum(tempered.cast("decimal(38, 9)"))).first()
-        if not n_rows:
-            return {}, 0
-        asked = F.least("count", F.greatest(F.bround(tempered * n_rows / float(whole)).cast("bigint"), F.lit(1)))
-        wanted = dict(sizes.orderBy(F.desc("count"), "source").select("source", asked).take(max_named))
-        if len(wanted) == max_named and (further := sizes.agg(F.sum(asked)).first()[0] - sum(wanted.values())):
-            wanted[OTHERS] = further
-    return wanted, sum(wanted.values())
+    sizes = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
+    # Decimals add up to the same in any order.
+    n_rows, whole = sizes.agg(F.sum("count"), F.sum(tempered.cast("decimal(38, 9)"))).first()
+    if not n_rows:
+        return sizes.withColumnRenamed("count", "weight"), 0
+    asked = F.least("count", F.greatest(F.bround(tempered * n_rows / float(whole)).cast("bigint"), F.lit(1)))
+    weights = sizes.select("source", asked.alias("weight"))
+    return weights, weights.agg(F.sum("weight")).first()[0]
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     n_slots: int | None = None,
     block_size: int = 1,
     size: Column | None = None,
@@ -72,27 +70,28 @@ def mix_sources(
     The mixture is the ``selected`` rows in slot order. It has ``n_slots``, of which a source that runs out leaves its
     own empty; by default it ends before the first such slot. No source meets in one task.
 
-    Null is a source like any other. Sources that ``weights`` does not name are scheduled as one under the key
-    ``OTHERS``. A source without a positive weight has no slots and is not selected; a weight without rows is ignored.
+    ``weights`` is a mapping or, for any number of sources, a table with one ``weight`` for each ``source``. Null is a
+    source like any other. Sources that a mapping does not name are scheduled as one if it has the key ``OTHERS``.
+    A source without a positive weight has no slots and is not selected; a weight without rows is ignored.
     A null or negative size is 0. Rows with null or repeated ids are each scheduled, no rows give no rows, and all
-    columns stay except those that the new ones replace. Equal deadlines go by source name in a short period, and
-    otherwise to the larger weight.
+    columns stay except those that the new ones replace. Equal deadlines go by source name for a mapping with a short
+    period, and otherwise to the larger weight.
     """
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs are at least 1")
-    spark = docs.sparkSession
+    is_table = isinstance(weights, DataFrame)
     rows = boxed(
         docs,
-        stratum=_stratum_of_row(weights),
+        stratum=_stratum_of_row({} if is_table else weights),
         id=F.col("doc_id"),
         content=content_hash(docs),
         size=F.lit(1) if size is None else F.greatest(size.cast("bigint"), F.lit(0)),
         epoch=F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))),
     )
-    wanted = _by_source(spark, {source: weight for source, weight in _checked(weights).items() if weight}, "weight")
+    wanted = _by_stratum(docs.sparkSession, weights).where("weight > 0")
     stock = rows.groupBy("stratum").agg(F.expr(f"(sum(size) + {block_size - 1:d}) div {block_size:d} AS block"))
     sources = materialize(stock.where("block > 0").join(wanted, "stratum"))
-    schedule = _own_lanes(sources) if _is_short(weights) else _shared_lanes(sources, seed)
+    schedule = _own_lanes(sources) if not is_table and _is_short(weights) else _shared_lanes(sources, seed)
     if n_slots is None:
         horizon = schedule(sources.drop("weight")).agg(F.min("slot")).scalar()
     else:
@@ -111,7 +110,7 @@ def mix_sources(
     return unboxed(scheduled, "epoch", "block", "release", "deadline", "slot", "selected")
 
 
-def take_mixture(docs: DataFrame, weights: Weights, n_slots: int | None = None, seed: int = 0) -> DataFrame:
+def take_mixture(docs: DataFrame, weights: Weights | DataFrame, n_slots: int | None = None, seed: int = 0) -> DataFrame:
     """The rows that ``mix_sources`` selects, one per block, unchanged and in the order of their slots."""
     scheduled = mix_sources(boxed(docs, doc_id=F.col("doc_id"), source=F.col("source")), weights, n_slots, seed=seed)
     return unboxed(scheduled.where("selected").orderBy("slot"))
@@ -180,13 +179,12 @@ def _stratum_of_row(weights: Weights) -> Column:
     return F.struct(F.when(~pooled, source).alias("source"), pooled.alias("pooled"))
 
 
-def _checked(weights: Weights) -> Weights:
+def _by_stratum(spark: SparkSession, weights: Weights | DataFrame) -> DataFrame:
+    if isinstance(weights, DataFrame):
+        if not isinstance(weights.schema["weight"].dataType, IntegralType):
+            raise ValueError("a table of weights holds whole numbers")
+        return weights.select(_stratum_of_row({}).alias("stratum"), F.col("weight").cast("bigint").alias("weight"))
     if not all(isinstance(weight, int) and weight >= 0 for weight in weights.values()):
         raise ValueError("weights are whole numbers of parts, such as 70, 25 and 5, and not negative")
-    return weights
-
-
-def _by_source(spark: SparkSession, values: Weights, name: str) -> DataFrame:
-    entries = json.dumps([{"stratum": _stratum(source), name: value} for source, value in values.items()])
-    schema = f"array<struct<stratum: {_STRATUM}, {name}: bigint>>"
-    return one_row(spark).select(F.inline(F.from_json(F.lit(entries), schema)))
+    entries = [{"stratum": _stratum(source), "weight": weight} for source, weight in weights.items()]
+    return one_row(spark).select(F.inline(_constants(entries, f"struct<stratum: {_STRATUM}, weight: bigint>")))

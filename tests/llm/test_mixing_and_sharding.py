@@ -85,7 +85,7 @@ def test_a_plan_holds_back_a_hot_source_and_a_stray_one_does_not_end_it(spark):
     weights, n_slots = temperature_plan(docs)
     order = [source for _, source in rows_of(mix_sources(docs, weights, n_slots).where("selected"), "slot", "source")]
     asked = {"hot": 4653, "a": 900, "b": 900, "stray": 1}
-    assert (weights, n_slots, Counter(order)) == (asked, 6454, asked)
+    assert (dict(weights.collect()), n_slots, Counter(order)) == (asked, 6454, asked)
     assert_fair(order, asked)
 
 
@@ -105,10 +105,23 @@ def test_a_plan_keeps_a_long_tail_of_sources(spark):
     docs = spark.range(45_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', concat('site', id)) AS source")
     weights, n_slots = temperature_plan(docs)
     scheduled = mix_sources(docs, weights, n_slots).toArrow().to_pylist()
-    assert len(weights) == 1001 and len({row["slot"] for row in scheduled}) == 45_000
+    assert weights.count() == 30_001 and len({row["slot"] for row in scheduled}) == 45_000
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in scheduled)
     chosen = Counter(row["source"] for row in scheduled if row["selected"])
-    assert len(chosen) > 29_950 and chosen["hot"] == pytest.approx(45_000 * 15_000**0.5 / 30_122, rel=0.05)
+    assert len(chosen) == 30_001 and chosen["hot"] == round(45_000 * 15_000**0.5 / 30_122)
+
+
+def test_each_of_thousands_of_sources_is_never_a_block_off(spark):
+    docs = corpus(spark, {f"site{i}": 1 + i % 9 for i in range(3000)} | {"hot": 5000, None: 300})
+    weights, n_slots = temperature_plan(docs)
+    chosen = rows_of(mix_sources(docs, weights).where("selected"), "slot", "source")
+    asked, served = dict(weights.collect()), Counter()
+    assert [slot for slot, _ in chosen] == list(range(len(chosen)))
+    for slot, source in chosen[:n_slots]:
+        share = Fraction(asked[source], n_slots)
+        assert slot * share - 1 < served[source] < (slot + 1) * share
+        served[source] += 1
+    assert served == asked
 
 
 def test_blocks_by_size_and_further_epochs(spark):
@@ -121,7 +134,8 @@ def test_blocks_by_size_and_further_epochs(spark):
 
 def test_mixing_odd_rows_and_no_rows(spark):
     docs = odd_corpus(spark, "slot", "weight", "lot", "size")
-    assert temperature_plan(docs) == ({"a": 3, None: 1}, 4)
+    weights, n_slots = temperature_plan(docs)
+    assert (dict(weights.collect()), n_slots) == ({"a": 3, None: 1}, 4)
     assert rows_of(mix_sources(docs, {"a": 4, None: 1}), "slot", "weight") == [(slot, "extra") for slot in range(5)]
     taken = take_mixture(docs, {"a": 4, None: 1})
     assert taken.dtypes == docs.dtypes and [row.source for row in taken.collect()] == ["a"] * 4 + [None]
