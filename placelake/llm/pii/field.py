@@ -7,18 +7,21 @@ from dataclasses import dataclass
 
 import numpy as np
 
-MAX_SWEEPS = 50
-_TOLERANCE = 0.02
+_TOLERANCE, _PATIENCE = 0.02, 10
 _STEP, _MOMENTUM, _PRIOR_PRECISION, _LEAST_DOUBT = 1.0, 0.85, 0.01, 0.02
 
 
 @dataclass(frozen=True)
 class Graph:
-    """The ``features`` of each node, a row per template, and the two ``ends`` and the ``kind`` of each edge."""
+    """The ``features`` of each node, a row per template, and the two ``ends`` and the ``kind`` of each edge.
+
+    ``voices`` is how much of its second end's message each edge brings to its first end, by default all of it.
+    """
 
     features: np.ndarray
     ends: np.ndarray
     kinds: np.ndarray
+    voices: np.ndarray | float = 1.0
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,8 @@ class Field:
     def _propagate(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
         """Loopy sum-product: the log beliefs, and the log messages along all edges and then against them.
 
-        A sweep renews only the messages of nodes that heard news in the sweep before.
+        A sweep renews only the messages of nodes that heard news in the sweep before, until none is due. A message
+        that keeps swinging on a loop takes ever smaller steps, so the sweeps end without limiting how far news travels.
         """
         beliefs = sum(self.node_weights.take(template, axis=1) for template in graph.features)
         n_edges, n_kinds = len(graph.kinds), self.edge_weights.shape[2]
@@ -46,17 +50,20 @@ class Field:
         kinds = np.concatenate([graph.kinds, graph.kinds + n_kinds])
         potentials = np.exp(np.concatenate([self.edge_weights, self.edge_weights.transpose(1, 0, 2)], axis=2))
         messages, due = np.zeros((len(beliefs), 2 * n_edges), beliefs.dtype), np.arange(2 * n_edges)
-        for _ in range(MAX_SWEEPS):
-            if not len(due):
-                break
+        voices, moves = np.ones(2 * n_edges, beliefs.dtype), np.zeros(2 * n_edges, beliefs.dtype)
+        voices[n_edges:] = graph.voices
+        while len(due):
             heard_elsewhere = beliefs.take(sender[due], axis=1) - messages.take(due - n_edges, axis=1)
             sent = np.einsum("ae,abe->be", _softmax(heard_elsewhere, 0), potentials.take(kinds[due], axis=2))
-            change = np.log(sent / sent.sum(axis=0)) - messages.take(due, axis=1)
+            damping = 1 + moves[due] // _PATIENCE
+            change = (voices[due] * np.log(sent / sent.sum(axis=0)) - messages.take(due, axis=1)) / damping
             for label, of_label in enumerate(change):
                 messages[label, due] += of_label
                 np.add.at(beliefs[label], receiver[due], of_label)
+            moved = due[np.abs(change).max(axis=0) > _TOLERANCE * voices[due]]
+            moves[moved] += 1
             has_news = np.zeros(beliefs.shape[1], bool)
-            has_news[receiver[due[np.abs(change).max(axis=0) > _TOLERANCE]]] = True
+            has_news[receiver[moved]] = has_news[sender[moved[moves[moved] > _PATIENCE]]] = True
             due = np.flatnonzero(has_news[sender])
         return beliefs, messages
 

@@ -1,7 +1,7 @@
 """The skip-chain model (Sutton and McCallum, 2004): tokens, their features, and the edges between them.
 
-Chain edges join neighbouring tokens. A skip edge joins a token to its previous mention in the document, however far
-back, where mentions may differ in case and accents. A cue at one mention ("Dr. Okoro") thus labels the others.
+Chain edges join neighbouring tokens. Skip edges join all mentions of a token in a document, which may differ in case
+and accents, to one hub: the first with a cue, or else the first. A cue ("Dr. Okoro") is thus one edge from the others.
 Only cues speak for personal data, so a document without any is left alone. Tokens of plain lower-case letters are
 fixed as not personal; they serve as context and need no variable.
 """
@@ -144,15 +144,17 @@ class Tagger:
 def _graph(tokens: Tokens, nodes: np.ndarray, words: np.ndarray, cues: np.ndarray) -> tuple[Graph, np.ndarray]:
     """The graph on these tokens, and for every feature that there can be, whether it is a cue."""
     second = np.flatnonzero(~_after_gap(nodes) & ~is_first(tokens.row[nodes]))
-    earlier, later = _mentions(tokens, nodes)
-    kinds = [
-        np.where(tokens.follows_closely(nodes[second]), _CLOSE, _APART),
-        np.where(tokens.shape[nodes[earlier]] == tokens.shape[nodes[later]], _SAME, _SIMILAR),
-    ]
-    is_repeat = np.bincount(later, minlength=len(nodes))
+    is_close = tokens.follows_closely(nodes[second])
     own_cues = [find(context, cues) + 1 for context in tokens.contexts(nodes)]
-    continuing, carried_cue = second[kinds[0] == _CLOSE], np.zeros(len(nodes), np.int64)
+    continuing, carried_cue = second[is_close], np.zeros(len(nodes), np.int64)
     carried_cue[continuing] = np.max(own_cues, axis=0)[continuing - 1]
+    is_cued = _carried_on(np.any(own_cues, axis=0), np.bincount(continuing, minlength=len(nodes)) > 0)
+    hubs, repeats, voices = _mentions(tokens, nodes, is_cued)
+    kinds = [
+        np.where(is_close, _CLOSE, _APART),
+        np.where(tokens.shape[nodes[hubs]] == tokens.shape[nodes[repeats]], _SAME, _SIMILAR),
+    ]
+    is_repeat = np.bincount(repeats, minlength=len(nodes))
     templates = [
         *((cue, np.arange(len(cues) + 1) > 0) for cue in (*own_cues, carried_cue)),
         (find(tokens.hashes[nodes], words) + 1, np.zeros(len(words) + 1, bool)),
@@ -161,8 +163,9 @@ def _graph(tokens: Tokens, nodes: np.ndarray, words: np.ndarray, cues: np.ndarra
     ]
     values, is_cue = zip(*templates)
     features = np.array(values, np.int64) + offsets_of(list(map(len, is_cue)))[:-1, None]
-    ends = np.array([np.append(second - 1, earlier), np.append(second, later)])
-    return Graph(features, ends, np.concatenate(kinds)), np.concatenate(is_cue)
+    ends = np.array([np.append(second - 1, hubs), np.append(second, repeats)])
+    graph = Graph(features, ends, np.concatenate(kinds), np.append(np.ones(len(second)), voices))
+    return graph, np.concatenate(is_cue)
 
 
 def _after_gap(numbers: np.ndarray) -> np.ndarray:
@@ -170,12 +173,23 @@ def _after_gap(numbers: np.ndarray) -> np.ndarray:
     return is_first(numbers - np.arange(len(numbers)))
 
 
-def _mentions(tokens: Tokens, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of consecutive mentions that no chain edge joins, as places in ``nodes``: fewer than one per token."""
+def _carried_on(opens: np.ndarray, continues: np.ndarray) -> np.ndarray:
+    """Whether each item ``opens`` a run, or is reached from one that does by items that each continue the last."""
+    places = np.arange(len(opens))
+    return opens[np.maximum.accumulate(np.where(opens | ~continues, places, 0))]
+
+
+def _mentions(tokens: Tokens, nodes: np.ndarray, is_cued: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The skip edges, fewer than one per token: hub and mention as places in ``nodes``, and the mention's voice.
+
+    A token's bare mentions share one voice at their hub. Each speaks a little against it, so many would outvote a cue.
+    """
     places = np.flatnonzero(tokens.end[nodes] - tokens.start[nodes] >= _MIN_MENTION_LENGTH)
     keys = tokens.hashes[nodes[places]] + scramble(tokens.row[nodes[places]])
-    order = np.argsort(keys, kind="stable")
-    again = np.flatnonzero(~is_first(keys[order]))
-    earlier, later = places[order[again - 1]], places[order[again]]
-    distant = nodes[later] - nodes[earlier] > 1
-    return earlier[distant], later[distant]
+    order = np.lexsort((~is_cued[places], keys))
+    places, is_hub = places[order], is_first(keys[order])
+    token, repeats = np.cumsum(is_hub)[~is_hub] - 1, places[~is_hub]
+    hubs, is_bare = places[is_hub][token], ~is_cued[repeats]
+    voices = 1 / np.where(is_bare, np.bincount(token, is_bare)[token], 1)
+    distant = np.abs(nodes[repeats] - nodes[hubs]) > 1
+    return hubs[distant], repeats[distant], voices[distant]

@@ -77,6 +77,20 @@ def test_one_cue_labels_distant_and_similar_mentions(tagger):
     assert added(tagger, text.replace("Dr. ", "")) == []
 
 
+def test_evidence_travels_the_whole_of_a_long_chain():
+    field = Field(np.array([[0.0, 0.0], [0.0, 9.0]]), np.array([[0.0, -20.0], [-20.0, 0.0]])[:, :, None])
+    nodes = np.arange(300)
+    graph = Graph((nodes == 0).astype(int)[None], np.array([nodes[:-1], nodes[1:]]), np.zeros(299, int))
+    assert field.marginals(graph)[1].min() > 0.99
+
+
+@pytest.mark.parametrize(("before", "after"), [(0, 200), (300, 300), (5000, 0)])
+def test_one_cue_labels_any_number_of_mentions(tagger, before, after):
+    text = "then Okoro left. " * before + "we met Dr. Okoro there. " + "then Okoro left. " * after
+    assert added(tagger, text) == [("name", "Okoro")] * (before + 1 + after)
+    assert added(tagger, text.replace("Dr. ", "")) == []
+
+
 def test_mentions_do_not_reach_across_documents(tagger):
     found = tagger.tag(["ask Mr. Okoro or Dr", "Okoro is a town"], [[], []], 0.8)
     assert found == [[("name", 8, 13)], []]
