@@ -2,6 +2,7 @@
 
 An entity appears once after a cue and some times bare. Decoys have the same forms and repeat as often, but lack the
 cue. A bare mention can therefore be told from a decoy only through its skip edges, which teaches their weights.
+Some names and secrets are in lower case, and some cues lead only into the prose, as in "contact the office".
 """
 
 import random
@@ -30,7 +31,10 @@ DECOYS = {
     "account": "{}|{}|version {}|total: {}|part number {}".split("|"),
     "secret": '{}|{}|commit {}|checksum: {}|colour = "{}"|size={}'.split("|"),
 }
+# Cues that are also everyday words.
+_IDLE_CUES = "contact|patient|dear|written by|signed by|call|phone|mobile|account|passport|token|password is".split("|")
 _BARE_MENTIONS = (0, 0, 0, 1, 1, 2, 3, 8)
+_LOWER_CASE_SHARE, _IDLE_CUE_SHARE = 0.25, 0.3
 
 Phrase = list[tuple[str, str | None]]
 
@@ -51,7 +55,10 @@ def plant_entities(passages: Sequence[str], n_examples: int, seed: int) -> tuple
         phrases: list[Phrase] = [[(word, None)] for word in words]
         # Nobody could tell where a name ends that is set right beside a capitalised word.
         openings = [at for at, pair in enumerate(pairwise(words), 1) if "".join(pair).islower()] or [0]
-        for phrase in _mentions(draws, draws.choice(kinds), True) + _mentions(draws, draws.choice(kinds), False):
+        planted = _mentions(draws, draws.choice(kinds), True) + _mentions(draws, draws.choice(kinds), False)
+        if draws.random() < _IDLE_CUE_SHARE:
+            planted.append([(draws.choice(_IDLE_CUES), None)])
+        for phrase in planted:
             at = openings.pop(draws.randrange(len(openings))) if len(openings) > 1 else openings[0]
             phrases[at] = [*phrase, (" " if len(phrases[at]) == 1 and at else "; ", None), *phrases[at]]
         text, spans = "", []
@@ -70,13 +77,16 @@ def _mentions(draws: random.Random, kind: str, is_personal: bool) -> list[Phrase
     before, after = draws.choice((CUES if is_personal else DECOYS)[kind]).split("{}")
     phrases = [[(before, None), (value, label), (after or draws.choice(["", "", ".", ","]), None)]]
     for _ in range(draws.choice(_BARE_MENTIONS)):
-        forms = [value, value, *value.split(), value.split()[-1].upper()] if kind == "name" else [value]
+        surname = value.split()[-1]
+        forms = [value, value, *value.split(), surname.upper(), surname.lower()] if kind == "name" else [value]
         opening = draws.choice(["", "", f"{_word(draws)}. ", f"{_word(draws)}.\n", f"\n{_word(draws).title()} "])
         phrases.append([(opening, None), (draws.choice(forms), label), (draws.choice(["", "", ".", ","]), None)])
     return phrases
 
 
 def _invent(draws: random.Random, kind: str) -> str:
+    if kind in ("name", "secret") and draws.random() < _LOWER_CASE_SHARE:
+        return (" " if kind == "name" else "").join(_word(draws) for _ in range(draws.choice((1, 2, 2))))
     if kind == "name":
         return " ".join(_word(draws).capitalize() for _ in range(draws.choice((1, 2, 2))))
     if kind == "secret":

@@ -2,8 +2,8 @@
 
 Chain edges join neighbouring tokens. Skip edges join all mentions of a token in a document, which may differ in case
 and accents, to one hub: the first with a cue, or else the first. A cue ("Dr. Okoro") is thus one edge from the others.
-Only cues speak for personal data, so a document without any is left alone. Tokens of plain lower-case letters are
-fixed as not personal; they serve as context and need no variable.
+Only cues speak for personal data, so a document without any is left alone. A token of plain lower-case or caseless
+letters therefore needs a variable only where it follows a cue or repeats a token that does.
 """
 
 import unicodedata
@@ -67,9 +67,18 @@ class Tokens:
         form = self.holds | (classes[self.start] == _UPPER) << 3
         self.shape = form + 16 * np.searchsorted(_LENGTHS, self.end - self.start, "right")
 
-    def variables(self) -> np.ndarray:
-        """The tokens with a capital or a digit."""
-        return np.flatnonzero(self.holds != _LOWER)
+    def variables(self, words: np.ndarray, cues: np.ndarray) -> np.ndarray:
+        """The tokens with a capital or a digit, those that a cue introduces, and all other mentions of these.
+
+        What a cue introduces goes on over tokens with a capital or a digit, and from a plain token that is not among
+        the common ``words`` to the next.
+        """
+        every, is_plain = np.arange(len(self.start)), self.holds == _LOWER
+        after_cue = np.any([find(context, cues) >= 0 for context in self.contexts(every)], axis=0)
+        after_rare = np.roll(is_plain & (find(self.hashes, words) < 0), 1)
+        is_cued = _carried_on(after_cue, self.follows_closely(every) & (~is_plain | after_rare))
+        keys, is_long = self.hashes + scramble(self.row), self.end - self.start >= _MIN_MENTION_LENGTH
+        return np.flatnonzero(~is_plain | is_cued | (find(keys, np.unique(keys[is_cued & is_long])) >= 0))
 
     def contexts(self, tokens: np.ndarray) -> np.ndarray:
         """Hashes of the one, two and three tokens before each of these, and of any sentence end right before it."""
@@ -111,24 +120,26 @@ class Tagger:
     def train(cls, texts: Sequence[str], entities: Sequence[Sequence[Span]]) -> "Tagger":
         """Learn from texts and their personal spans, whose kinds are among ``LABELS``.
 
-        A context is a cue if it comes up several times and is mostly followed by personal data.
+        A context is a cue if it comes up several times and is mostly followed by personal data, plain words aside.
         """
         alphabet = Alphabet.of_unicode()
         tokens = Tokens(texts, alphabet)
-        nodes = tokens.variables()
-        labels = tokens.marked(entities, LABELS)[nodes].clip(min=0)
+        marks = tokens.marked(entities, LABELS).clip(min=0)
+        nodes = np.flatnonzero((tokens.holds != _LOWER) | (marks > 0))
+        labels = marks[nodes]
         words, counts = np.unique(tokens.hashes, return_counts=True)
         contexts, which, seen = np.unique(tokens.contexts(nodes).ravel(), return_inverse=True, return_counts=True)
         opens_entity = (labels > 0) & (is_first(labels) | ~tokens.follows_closely(nodes) | _after_gap(nodes))
         followed = np.bincount(which, np.tile(opens_entity, _CUE_WORDS))
         words, cues = words[counts >= _MIN_WORD_COUNT], contexts[(followed >= _MIN_CUE_COUNT) & (2 * followed > seen)]
+        nodes = tokens.variables(words, cues)
         graph, may_raise = _graph(tokens, nodes, words, cues)
-        return cls(alphabet, words, cues, fit_field(graph, labels, len(LABELS), may_raise, _N_EDGE_KINDS))
+        return cls(alphabet, words, cues, fit_field(graph, marks[nodes], len(LABELS), may_raise, _N_EDGE_KINDS))
 
     def tag(self, texts: Sequence[str], known: Sequence[Sequence[Span]], confidence: float) -> list[list[Span]]:
         """The spans that the model adds to each text's ``known`` ones, which they never overlap."""
         tokens = Tokens(texts, self.alphabet)
-        nodes = tokens.variables()
+        nodes = tokens.variables(self.words, self.cues)
         chances = self.field.marginals(_graph(tokens, nodes, self.words, self.cues)[0])[1:]
         sure = (chances.max(axis=0) >= confidence) & (tokens.marked(known, KINDS)[nodes] < 0)
         found, labels = nodes[sure], chances[:, sure].argmax(axis=0) + 1
@@ -155,9 +166,11 @@ def _graph(tokens: Tokens, nodes: np.ndarray, words: np.ndarray, cues: np.ndarra
         np.where(tokens.shape[nodes[hubs]] == tokens.shape[nodes[repeats]], _SAME, _SIMILAR),
     ]
     is_repeat = np.bincount(repeats, minlength=len(nodes))
+    word = find(tokens.hashes[nodes], words) + 1
     templates = [
         *((cue, np.arange(len(cues) + 1) > 0) for cue in (*own_cues, carried_cue)),
-        (find(tokens.hashes[nodes], words) + 1, np.zeros(len(words) + 1, bool)),
+        (word, np.zeros(len(words) + 1, bool)),
+        ((word > 0) & (tokens.holds[nodes] == _LOWER), np.zeros(2, bool)),
         (2 * tokens.shape[nodes] + is_repeat, np.zeros(2 * _N_SHAPES, bool)),
         (2 * (tokens.gaps[nodes] // _SPACE) + is_repeat, np.zeros(2 * _N_GAPS, bool)),
     ]

@@ -12,6 +12,7 @@ from placelake.llm.pii import find_personal_data, fit_tagger, redact
 from placelake.llm.pii.examples import plant_entities
 from placelake.llm.pii.field import Field, Graph
 from placelake.llm.pii.patterns import KINDS, pattern_spans
+from placelake.llm.pii.tagger import Tagger
 from placelake.llm.queries import personal_data
 from tests.helpers import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -91,6 +92,18 @@ def test_one_cue_labels_any_number_of_mentions(tagger, before, after):
     assert added(tagger, text.replace("Dr. ", "")) == []
 
 
+def test_lower_case_is_found_after_a_cue_and_as_a_repeat(tagger):
+    assert added(tagger, "password: correcthorse") == [("secret", "correcthorse")]
+    assert added(tagger, "my name is maria lopez") == [("name", "maria lopez")]
+    assert added(tagger, "we met Dr. Okoro there. then okoro left") == [("name", "Okoro"), ("name", "okoro")]
+
+
+def test_common_words_of_the_corpus_are_left_alone_after_a_cue():
+    passages = [f"{prose(i, 40)} it was in the room and was calm" for i in range(300)]
+    tagger = Tagger.train(*plant_entities(passages, 1200, seed=0))
+    assert added(tagger, "please contact the office. the patient was in the room and was calm") == []
+
+
 def test_mentions_do_not_reach_across_documents(tagger):
     found = tagger.tag(["ask Mr. Okoro or Dr", "Okoro is a town"], [[], []], 0.8)
     assert found == [[("name", 8, 13)], []]
