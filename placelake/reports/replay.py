@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placelake.functions.clock import submission_instant
-from placelake.functions.lookups import all_archetypes
+from placelake.functions.lookups import all_archetypes, literal
 from placelake.lake.scratch import materialize
 from placelake.operators.automata import run_automaton
 from placelake.operators.joins import join_lookup
@@ -15,7 +15,7 @@ from placelake.operators.recommend import RECOMMENDATION, filter_allowed, union_
 from placelake.operators.sequences import join_as_of
 from placelake.operators.serving import distinct_requests
 from placelake.operators.survey import survey_answers
-from placelake.operators.time_rules import assign_slots, match_time_rule
+from placelake.operators.time_rules import SLOT, assign_slots, match_time_rule, slot_rules
 from placelake.operators.weather import parse_weather, weather_advice
 from placelake.session import run_together
 from placelake.vocabulary import (
@@ -28,12 +28,13 @@ from placelake.vocabulary import (
     PICKS_SHOWN,
 )
 
-_SITUATION = ["situation"]
+# Every candidate carries this key, so it holds no lists: a slot stands for its categories, and a bit for an archetype.
+_SITUATION = [*DOWNLOAD, *SLOT, "surveyed"]
 
 
 @dataclass(frozen=True)
 class Refreshes:
-    """Past ``runs``, each with its ``situation``: its download, its rule and the archetypes answered by then.
+    """Past ``runs``, each with its situation: its download, what its rule allows and the archetypes answered by then.
 
     Many runs share a situation and differ only in how their ties fall. ``lists`` therefore has, for each situation and
     archetype, the ``contenders`` that can make the list: at most the download's 300 places.
@@ -58,15 +59,19 @@ class Refreshes:
         downloads = places.where("position = 1").selectExpr(*AREA, "fetched_at AS ts", "0L AS tie")
         contexts = parse_weather(runs).select("context_id", *AREA, "ts", "main")
         supplied = join_lookup(join_as_of(contexts, downloads, AREA, "context_id", "tie"), surveys, AREA, "left")
-        surveyed = "nvl(filter(survey, answer -> answer.since <= ts).archetype, array()) AS surveyed"
+        answered = F.expr("filter(survey, answer -> answer.since <= ts).archetype")
+        surveyed = F.aggregate(answered, F.lit(0), lambda bits, archetype: bits + _bit(archetype))
+        slotted = assign_slots(supplied, holidays).join(F.broadcast(_first_slots_alike(rules)), SLOT)
         situated = materialize(
-            match_time_rule(assign_slots(supplied, holidays), rules).selectExpr(
-                *contexts.columns, f"struct(area_id, state.ts AS fetched_at, categories, {surveyed}) AS situation"
+            slotted.withColumns({"fetched_at": F.col("state.ts"), "surveyed": F.zeroifnull(surveyed)}).select(
+                *contexts.columns, "fetched_at", "first_alike.*", "surveyed"
             )
         )
-        situations = materialize(situated.select(_SITUATION).distinct()).select(*_SITUATION, "situation.*")
-        features = situations.selectExpr(*_SITUATION, "explode(surveyed) AS archetype")
-        allowed = filter_allowed(union_candidates(situations.join(places, DOWNLOAD), features, _SITUATION))
+        situations = materialize(situated.select(_SITUATION).distinct())
+        # Both sides grow with the areas and are far larger in memory than on disk, so neither may be broadcast.
+        on_hand = match_time_rule(situations.join(places.hint("merge"), DOWNLOAD), rules)
+        features = F.broadcast(_surveyed_sets(runs.sparkSession))
+        allowed = filter_allowed(union_candidates(on_hand, features, ["surveyed"]))
         everyone = F.sort_array(F.collect_list(F.struct("position", *PLACE, "score", "metode"))).alias("everyone")
         lowest = f"nvl(get(everyone, {LIST_LENGTH - 1}).score, 0)"
         lists = allowed.groupBy(*_SITUATION, "archetype").agg(everyone)
@@ -79,7 +84,7 @@ class Refreshes:
         drawn = f"sort_array(transform(contenders, (place, no) -> struct(-place.score, {lot}, no AS no))).no"
         chosen = f"transform(slice({drawn}, 1, {LIST_LENGTH}), no -> contenders[no])"
         listed = join_lookup(self.runs, self.lists, _SITUATION).selectExpr(
-            "context_id", *AREA, "situation.fetched_at", "main", "archetype", f"posexplode({chosen}) AS (no, place)"
+            "context_id", *DOWNLOAD, "main", "archetype", f"posexplode({chosen}) AS (no, place)"
         )
         ranked = listed.selectExpr("*", "place.*", "no + 1L AS rank_urutan")
         return weather_advice(ranked).select("context_id", *DOWNLOAD, *RECOMMENDATION)
@@ -112,3 +117,21 @@ class Refreshes:
             shown.alias("archetype"),
             F.least(F.zeroifnull(F.try_element_at("state.lengths", shown)), F.lit(PICKS_SHOWN)).alias("n_picks"),
         )
+
+
+def _first_slots_alike(rules: DataFrame) -> DataFrame:
+    """The 168 slots, each with ``first_alike``: the least slot that allows the same categories."""
+    alike = Window.partitionBy(F.sort_array("categories"))
+    return slot_rules(rules).select(*SLOT, F.min(F.struct(*SLOT)).over(alike).alias("first_alike"))
+
+
+def _bit(archetype: Column) -> Column:
+    """The power of two that stands for an archetype in ``surveyed``."""
+    return literal({name: 1 << no for no, name in enumerate(ARCHETYPES)}, "map<string,int>")[archetype]
+
+
+def _surveyed_sets(spark: SparkSession) -> DataFrame:
+    """Every value of ``surveyed`` with each ``archetype`` in it: 1,024 rows, whatever the size of the inputs."""
+    sets = spark.range(1 << len(ARCHETYPES), numPartitions=1).selectExpr("int(id) AS surveyed")
+    pairs = sets.withColumn("archetype", F.explode(all_archetypes()))
+    return pairs.where(F.col("surveyed").bitwiseAND(_bit(F.col("archetype"))) != 0)

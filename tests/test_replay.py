@@ -3,11 +3,13 @@
 from collections import Counter
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from placelake.jobs.dashboard import serve_area_requests
 from placelake.jobs.gold import context_at
 from placelake.lake import catalog
+from placelake.operators import joins
 from placelake.operators.automata import run_automaton
 from placelake.operators.places import PLACE, score_places, top_places, valid_places
 from placelake.operators.recommend import recommend_now
@@ -31,6 +33,28 @@ def answer(prefix, timestamp):
     return {"response_id": 1, "area_id": 1, "timestamp": timestamp, f"{prefix}_fisik_cowo": "kuat"}
 
 
+@pytest.fixture
+def large_lookups(monkeypatch):
+    """The lookups that get stored, each treated as too large for a broadcast."""
+    stored, store_in = [], joins.store_in
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "store_in", lambda folder, rows: stored.append(rows) or store_in(folder, rows))
+    return stored
+
+
+def broadcasts_by_area(*frames):
+    """The schemas of the planned broadcasts that have rows for every area, and so grow with the input."""
+    steps, schemas = [rows._jdf.queryExecution().executedPlan() for rows in frames], []
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            step = step.initialPlan()
+        if step.nodeName() == "BroadcastExchange":
+            schemas.append(step.schema().catalogString())
+        steps += [step.children().apply(no) for no in range(step.children().size())]
+    return [schema for schema in schemas if "area_id" in schema]
+
+
 def test_an_automaton_on_a_hot_group_equals_a_loop(spark):
     rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 0, id % 99) AS key", "int(pmod(hash(id), 5)) AS add")
     states, expected = {}, []
@@ -61,6 +85,15 @@ def test_a_run_sees_only_what_was_on_hand_and_a_session_remembers_a_replacement(
     ]
 
 
+def test_the_menus_of_all_areas_do_not_meet_in_a_broadcast(spark, large_lookups):
+    runs, elements = [run(n, at(), area_id=n) for n in (1, 2)], [element("Bank", "bank", area_id=n) for n in (1, 2)]
+    past = refreshes(spark, runs, elements, [answer("sporty", "1/8/2024 7:00:00")])
+    asked = [request(n, at(), session_id=n, area_id=n) for n in (1, 2)]
+    views = past.dashboard_views(table(spark, "pick_requests", asked))
+    assert rows_of(views) == [(1, 1, 7, "Sporty", "Active", 1), (2, 2, 8, "Sporty", "Sporty", 1)]
+    assert large_lookups and broadcasts_by_area(views, *large_lookups) == []
+
+
 def test_ties_rotate_evenly_beyond_the_tenth_rank_and_repeat_for_a_seed(spark):
     runs, elements = [run(n, at()) for n in range(300)], [element(f"Kopi {n}") for n in range(15)]
     lists = refreshes(spark, runs, elements).recommendations(seed=5).toArrow()
