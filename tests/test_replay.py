@@ -23,9 +23,9 @@ from tests.helpers import at, defined_by_sql, element, frame, request, rows_of,
 GYM_ON_MONDAY = (1, "Senin", 0, 24, None, None, None, "Gym")
 
 
-def refreshes(spark, runs, elements, responses=()):
+def refreshes(spark, runs, elements, responses=(), rules=(GYM_ON_MONDAY,)):
     tables = {"run_contexts": runs, "map_elements": elements, "survey_responses": responses}
-    tables |= {"time_rules": [GYM_ON_MONDAY], "holidays": []}
+    tables |= {"time_rules": rules, "holidays": []}
     return Refreshes.reconstruct(*(table(spark, name, rows) for name, rows in tables.items()))
 
 
@@ -94,6 +94,19 @@ def test_the_menus_of_all_areas_do_not_meet_in_a_broadcast(spark, large_lookups)
     assert large_lookups and broadcasts_by_area(views, *large_lookups) == []
 
 
+def test_hours_that_allow_the_same_share_their_lists_and_none_is_broadcast(spark, large_lookups):
+    hours = [(1, 8, "Gym, Taman Kota"), (1, 9, "Taman Kota"), (2, 10, "Taman Kota, Gym")]
+    rules = [(rule_id, "Senin", hour, hour + 1, None, None, None, labels) for rule_id, hour, labels in hours]
+    runs, elements = [run(n, at(60 * n)) for n in range(4)], [element("Gym", "gym")] * 2 + [element("Taman", "park")]
+    past = refreshes(spark, runs, elements, [answer("sporty", "1/8/2024 7:00:00")], rules)
+    lists = past.recommendations().where("archetype = 'Sporty'")
+    assert rows_of(lists, "context_id", "rank_urutan", "nama_tempat") == [
+        (0, 1, "Gym"), (0, 2, "Taman"), (1, 1, "Taman"), (2, 1, "Gym"), (2, 2, "Taman")
+    ]
+    assert large_lookups and broadcasts_by_area(lists, *large_lookups) == []
+    assert past.lists.where("archetype = 'Sporty'").count() == 2
+
+
 def test_ties_rotate_evenly_beyond_the_tenth_rank_and_repeat_for_a_seed(spark):
     runs, elements = [run(n, at()) for n in range(300)], [element(f"Kopi {n}") for n in range(15)]
     lists = refreshes(spark, runs, elements).recommendations(seed=5).toArrow()
