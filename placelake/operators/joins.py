@@ -14,14 +14,19 @@ MAX_HOT_KEYS = 1_000_000
 ROWS_PER_SALT = 250_000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, bulky: bool = False
+) -> DataFrame:
     """Join ``rows``, where one key may hold a large share, to a ``lookup`` with a few rows per key.
 
     The lookup is stored and measured. A small one is broadcast, so ``rows`` are not shuffled at all. For a
     larger one the hot keys are salted. Both give the rows of a plain join, also where the sides' key types differ.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    A ``bulky`` lookup, whose rows hold long lists, is always salted and never stored: Parquet is read thousands of
+    rows at a time, into memory that Spark cannot spill.
     """
-    return StoredLookup(lookup).join(rows, on, how)
+    return _join_salted(rows, lookup, on, how) if bulky else StoredLookup(lookup).join(rows, on, how)
 
 
 class StoredLookup:
@@ -36,8 +41,12 @@ class StoredLookup:
         """``rows`` joined to this lookup, as in ``join_lookup``."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), list(on), how)
-        spread, copies = salt_hot_keys(rows, self.rows, on)
-        return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return _join_salted(rows, self.rows, on, how)
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    spread, copies = salt_hot_keys(rows, lookup, on)
+    return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(stored: DataFrame) -> bool:

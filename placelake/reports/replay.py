@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelake.functions.clock import submission_instant
@@ -17,7 +17,7 @@ from placelake.operators.serving import distinct_requests
 from placelake.operators.survey import survey_answers
 from placelake.operators.time_rules import SLOT, assign_slots, match_time_rule, slot_rules
 from placelake.operators.weather import parse_weather, weather_advice
-from placelake.session import run_together
+from placelake.session import one_row, run_together
 from placelake.vocabulary import (
     ARCHETYPES,
     AREA,
@@ -30,6 +30,8 @@ from placelake.vocabulary import (
 
 # Every candidate carries this key, so it holds no lists: a slot stands for its categories, and a bit for an archetype.
 _SITUATION = [*DOWNLOAD, *SLOT, "surveyed"]
+# All that decides an archetype's candidates, before a rule narrows them down.
+_OFFER = [*DOWNLOAD, "archetype", "is_surveyed"]
 
 
 @dataclass(frozen=True)
@@ -68,23 +70,20 @@ class Refreshes:
             )
         )
         situations = materialize(situated.select(_SITUATION).distinct())
+        is_surveyed = F.col("surveyed").bitwiseAND(_bit(F.col("archetype"))) != 0
+        wanted = situations.withColumn("archetype", F.explode(all_archetypes())).withColumn("is_surveyed", is_surveyed)
         # Both sides grow with the areas and are far larger in memory than on disk, so neither may be broadcast.
-        on_hand = match_time_rule(situations.join(places.hint("merge"), DOWNLOAD), rules)
-        features = F.broadcast(_surveyed_sets(runs.sparkSession))
-        allowed = filter_allowed(union_candidates(on_hand, features, ["surveyed"]))
-        everyone = F.sort_array(F.collect_list(F.struct("position", *PLACE, "score", "metode"))).alias("everyone")
-        lowest = f"nvl(get(everyone, {LIST_LENGTH - 1}).score, 0)"
-        lists = allowed.groupBy(*_SITUATION, "archetype").agg(everyone)
-        contenders = f"filter(everyone, place -> place.score >= {lowest}) AS contenders"
-        return cls(situated, lists.selectExpr(*_SITUATION, "archetype", contenders))
+        allowed = filter_allowed(match_time_rule(wanted.join(_offers(places).hint("merge"), _OFFER), rules))
+        lists = _contenders(allowed, [*_OFFER, *SLOT, "surveyed", "metode"], F.flatten(F.collect_list("contenders")))
+        return cls(situated, lists.select(*_SITUATION, "archetype", "metode", "contenders"))
 
     def recommendations(self, seed: int = DEFAULT_SEED) -> DataFrame:
         """The lists of every run. Ties fall by a hash of seed, run, archetype and place, inside each run's own row."""
         lot = f"xxhash64({seed:d}L, context_id, archetype, place.position)"
         drawn = f"sort_array(transform(contenders, (place, no) -> struct(-place.score, {lot}, no AS no))).no"
         chosen = f"transform(slice({drawn}, 1, {LIST_LENGTH}), no -> contenders[no])"
-        listed = join_lookup(self.runs, self.lists, _SITUATION).selectExpr(
-            "context_id", *DOWNLOAD, "main", "archetype", f"posexplode({chosen}) AS (no, place)"
+        listed = join_lookup(self.runs, self.lists, _SITUATION, bulky=True).selectExpr(
+            "context_id", *DOWNLOAD, "main", "archetype", "metode", f"posexplode({chosen}) AS (no, place)"
         )
         ranked = listed.selectExpr("*", "place.*", "no + 1L AS rank_urutan")
         return weather_advice(ranked).select("context_id", *DOWNLOAD, *RECOMMENDATION)
@@ -130,8 +129,22 @@ def _bit(archetype: Column) -> Column:
     return literal({name: 1 << no for no, name in enumerate(ARCHETYPES)}, "map<string,int>")[archetype]
 
 
-def _surveyed_sets(spark: SparkSession) -> DataFrame:
-    """Every value of ``surveyed`` with each ``archetype`` in it: 1,024 rows, whatever the size of the inputs."""
-    sets = spark.range(1 << len(ARCHETYPES), numPartitions=1).selectExpr("int(id) AS surveyed")
-    pairs = sets.withColumn("archetype", F.explode(all_archetypes()))
-    return pairs.where(F.col("surveyed").bitwiseAND(_bit(F.col("archetype"))) != 0)
+def _offers(places: DataFrame) -> DataFrame:
+    """Each download's ``contenders`` per category, for every archetype as if it were surveyed and as if it were not.
+
+    Rules allow whole categories, so a place that cannot make the list within its own can make it in no situation.
+    """
+    either_way = places.selectExpr("*", "explode(array(true, false)) AS is_surveyed")
+    everybody = one_row(places.sparkSession).select(F.explode(all_archetypes()).alias("archetype"))
+    features = F.broadcast(everybody.withColumn("is_surveyed", F.lit(True)))
+    # This one shuffle serves the grouping here, the join with the situations and the grouping of their lists.
+    candidates = union_candidates(either_way, features, ["is_surveyed"]).repartition(*_OFFER)
+    place = F.struct("position", *PLACE, "score")
+    return _contenders(candidates, [*_OFFER, "metode", "kategori"], F.collect_list(place))
+
+
+def _contenders(rows: DataFrame, by: list[str], gathered: Column) -> DataFrame:
+    """Of the places ``gathered`` in each group, those that score at least as much as the last one on a full list."""
+    lowest = f"nvl(get(everyone, {LIST_LENGTH - 1}).score, 0)"
+    groups = rows.groupBy(*by).agg(F.sort_array(gathered).alias("everyone"))
+    return groups.selectExpr(*by, f"filter(everyone, place -> place.score >= {lowest}) AS contenders")

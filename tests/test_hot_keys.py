@@ -96,6 +96,14 @@ def test_lookup_join_is_the_same_broadcast_or_salted(spark, skewed, how):
         assert rows_of(joins.join_lookup(skewed, lookup, ["key"], how)) == expected
 
 
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_a_bulky_lookup_gives_the_rows_of_a_plain_join(spark, skewed, how):
+    lookup = spark.range(1000).selectExpr("id % 500 AS key", "id AS found")
+    joined = joins.join_lookup(skewed, lookup, ["key"], how, bulky=True)
+    assert "SortMergeJoin" in plan_of(joined)
+    assert rows_of(joined) == rows_of(skewed.join(lookup, "key", how))
+
+
 @pytest.mark.parametrize(("left", "right"), [("bigint", "int"), ("int", "double"), ("bigint", "string")])
 def test_both_lookup_joins_match_keys_of_differing_types(spark, skewed, left, right):
     rows, lookup = skewed.selectExpr("id", f"{left}(key) AS key"), spark.range(9).selectExpr(f"{right}(id) AS key")

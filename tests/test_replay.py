@@ -15,6 +15,7 @@ from placelake.operators.places import PLACE, score_places, top_places, valid_pl
 from placelake.operators.recommend import recommend_now
 from placelake.plans.recommendations.queries import refresh_replay
 from placelake.plans.serving.queries import serve_area_picks
+from placelake.reports import replay
 from placelake.reports.replay import Refreshes
 from placelake.settings import DEFAULT_SETTINGS, Settings
 from placelake.vocabulary import ARCHETYPES, FALLBACK, PERSONALIZED, RAIN_BORDER
@@ -107,6 +108,33 @@ def test_hours_that_allow_the_same_share_their_lists_and_none_is_broadcast(spark
     assert past.lists.where("archetype = 'Sporty'").count() == 2
 
 
+def test_the_lists_are_neither_stored_nor_broadcast_however_small_they_look(spark):
+    past = refreshes(spark, [run(1, at())], [element("Bank", "bank")])
+    lists = past.recommendations()
+    assert rows_of(lists, "archetype", "nama_tempat") == [(archetype, "Bank") for archetype in sorted(ARCHETYPES)]
+    assert broadcasts_by_area(lists) == []
+    assert not any("contenders" in spark.read.parquet(path).columns for path in lists.inputFiles())
+
+
+def test_situations_meet_categories_rather_than_places_and_keep_every_tie(spark, monkeypatch):
+    met, filter_allowed = [], replay.filter_allowed
+    monkeypatch.setattr(replay, "filter_allowed", lambda rows: met.append(rows) or filter_allowed(rows))
+    hours = [(8, "Gym"), (9, "Taman Kota"), (10, "Gym, Taman Kota")]
+    rules = [(hour, "Senin", hour, hour + 1, None, None, None, labels) for hour, labels in hours]
+    scores = {"gym": [4] * 6 + [2] * 6 + [1] * 5, "park": [3] * 5 + [1] * 9}
+    elements = [
+        element(f"{kategori} {no}", kategori)
+        for kategori, of_places in scores.items()
+        for no, score in enumerate(of_places)
+        for _ in range(score)
+    ]
+    runs = [run(n, at(60 * n)) for n in range(3)]
+    past = refreshes(spark, runs, elements, [answer("sporty", "1/8/2024 7:00:00")], rules)
+    kept = past.lists.where("archetype = 'Sporty'").select("local_hour", "contenders.score").collect()
+    assert dict(kept) == {8: [4] * 6 + [2] * 6, 9: [3] * 5 + [1] * 9, 10: [4] * 6 + [3] * 5}
+    assert [rows.where("archetype = 'Sporty'").count() for rows in met] == [len(hours) * len(scores)]
+
+
 def test_ties_rotate_evenly_beyond_the_tenth_rank_and_repeat_for_a_seed(spark):
     runs, elements = [run(n, at()) for n in range(300)], [element(f"Kopi {n}") for n in range(15)]
     lists = refreshes(spark, runs, elements).recommendations(seed=5).toArrow()
